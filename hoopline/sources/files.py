@@ -1,0 +1,77 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hoopline.session import shared_folder
+
+
+class Location:
+    """A file or folder, addressed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it is absent."""
+        if not self.exists():
+            return []
+        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
+
+    def touch(self) -> None:
+        """Create this file, empty."""
+        self._file_system.createNewFile(self._path)
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder. It is the only kind that the library moves or removes."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
+        self._markers: list[Location] = []
+
+    def mark(self, name: str) -> None:
+        """Put an empty marker file in the folder."""
+        self._markers.append(self / name)
+        self._markers[-1].touch()
+
+    def move_to(self, target: Location) -> None:
+        """Give the folder its final name, which must still be free."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove the folder. Its markers go first, so half a folder never looks complete."""
+        for made in (*self._markers, self):
+            self._file_system.delete(made._path, True)
+
+
+@contextmanager
+def spilled(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as Parquet in the shared folder for the length of a ``with`` block.
+
+    The copy is computed once, survives lost executors, and tells the planner its true size.
+    """
+    folder = ScratchFolder(Location(spark, shared_folder(spark)))
+    try:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
