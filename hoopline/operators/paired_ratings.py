@@ -137,7 +137,7 @@ def _shared_teams(pairs: DataFrame, team: Sequence[str]) -> DataFrame:
     sides = pairs.withColumn("team_id", F.explode(F.array("team_a", "team_b")))
     places = sides.select(*team, "block").distinct()
     shared = places.groupBy(*team).agg(F.count("*").alias("blocks")).where("blocks > 1")
-    return materialize(places.join(shared, list(team)))
+    return materialize(places.join(shared, list(team)).toDF(*team, "block", "blocks"))
 
 
 def _next_step(model: RatingModel, pulls: DataFrame, softest: float) -> DataFrame:

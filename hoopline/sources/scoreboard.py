@@ -85,6 +85,12 @@ def fixtures(boards: DataFrame) -> DataFrame:
     )
 
 
+def upcoming_fixtures(polls: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
+    """The key and both team ids of every fixture on a coming board. Batch only."""
+    coming = fixtures(upcoming_boards(polls, start, days))
+    return coming.select(*FIXTURE_KEY, "home_team_id", "away_team_id")
+
+
 def next_slate(polls: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """The fixtures on each league's first coming board that is not empty. Batch only."""
     game_days = upcoming_boards(polls, start, days).where(F.size("games") > 0)

@@ -220,6 +220,7 @@ class Warehouse:
         f"{LANDED['game_log']}, reason string", ("game_id", "team_id", "fetched_at")
     )
     failed_games = _Declared("job string, season string, game_id string", ("job", "game_id"))
+    unpaired_games = _Declared("game_id string, team_rows bigint, problem string", ("game_id",))
     run_log = _Declared(
         "run_id string, stage string, outcome string, detail string, ended_at timestamp",
         ("run_id", "stage", "ended_at"),
