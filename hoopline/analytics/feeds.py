@@ -106,6 +106,7 @@ def corrections(replies: DataFrame) -> DataFrame:
     """The player lines that each valid flat reply added, removed or changed since the one before.
 
     Each reply is one row holding a map of its players, so replies are compared without a join.
+    A redelivered reply follows its own copy, and so shows no change.
     """
     flat = replies.where(F.col("endpoint") == "flat")
     timeline = Timeline.of(flat, ["request_key"], REPLY_ORDER).over(["game_id"], REPLY_ORDER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -85,6 +86,12 @@ def advanced_inputs(
     return form.selectExpr(*LABELLED_KEY, "point_diff", *carried, *_selected(_ADVANCED))
 
 
+def inputs_for(features: Sequence[str], team_stats: DataFrame) -> DataFrame:
+    """The basic or the advanced inputs, whichever a model with these ``features`` needs."""
+    build = basic_inputs if set(features) <= set(BASIC_FEATURES) else advanced_inputs
+    return build(team_stats)
+
+
 @dataclass(frozen=True)
 class ServingForm:
     """Every team's current form as a home side and as an opponent, to be joined to fixtures."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hoopline.operators.matchups import MATCHUP_ORDER, matchups
 from hoopline.operators.timeline import Timeline
-from hoopline.session import materialize
+from hoopline.session import collect_at_most, concurrently, materialize
 
 TRAINING_SHARE = Fraction(4, 5)
 CALIBRATION_FOLDS = 3
@@ -34,16 +34,39 @@ def part(rows: DataFrame, split_name: str) -> DataFrame:
     return rows.where(F.col("split_name") == split_name).drop("row_no", "split_name")
 
 
+def _up_to(last: Row | None) -> Column:
+    """Whether a row comes no later than ``last``, a struct of the matchup order."""
+    if last is None:
+        return F.lit(False)
+    return F.struct(*MATCHUP_ORDER) <= F.struct(*[F.lit(last[c]).alias(c) for c in MATCHUP_ORDER])
+
+
+def training_filter(rows: DataFrame, order: Timeline) -> Column:
+    """A condition that holds for the training part of matchup ``rows``.
+
+    Only the keys are sorted to find where that part ends, so wide rows are split by a filter.
+    """
+    training = part(with_split(rows.select(*MATCHUP_ORDER), order), TRAIN)
+    return _up_to(training.orderBy(*map(F.desc, MATCHUP_ORDER)).first())
+
+
 class Holdout(NamedTuple):
-    """Matchup rows split by time and materialized, so that both parts are cheap to read again."""
+    """Model inputs split by time. They are materialized, so both parts are cheap to read again."""
 
     training: DataFrame
     test: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Timeline) -> Holdout:
-        split = materialize(with_split(rows, order))
-        return cls(part(split, TRAIN), part(split, TEST))
+    def of(cls, inputs: DataFrame, team_stats: DataFrame) -> Holdout:
+        """Split ``inputs``, which has one row for each matchup row of ``team_stats``."""
+        rows, trains = concurrently(
+            inputs.sparkSession,
+            [
+                lambda: materialize(inputs),
+                lambda: training_filter(matchups(team_stats), chronology(team_stats)),
+            ],
+        )
+        return cls(rows.where(trains), rows.where(~trains))
 
 
 def with_folds(rows: DataFrame, order: Timeline, folds: int = CALIBRATION_FOLDS) -> DataFrame:
@@ -53,6 +76,21 @@ def with_folds(rows: DataFrame, order: Timeline, folds: int = CALIBRATION_FOLDS)
     return counted.selectExpr(*rows.columns, f"int({folds} * ({earlier}) DIV {alike}) AS fold")
 
 
+def fold_column(rows: DataFrame, folds: int = CALIBRATION_FOLDS) -> Column:
+    """The ``fold`` that ``with_folds`` gives materialized ``rows``, as an expression."""
+    keys = materialize(rows.select(*MATCHUP_ORDER, "win"))
+    ends = (
+        with_folds(keys, chronology(keys), folds)
+        .groupBy("fold", "win")
+        .agg(F.max(F.struct(*MATCHUP_ORDER)))
+    )
+    choices = [
+        F.when((F.col("win") == win) & _up_to(last), fold)
+        for fold, win, last in sorted(collect_at_most(ends, 2 * folds, "fold ends"))
+    ]
+    return F.coalesce(*choices, F.lit(0))
+
+
 def whole_day_split(team_stats: DataFrame, share: Fraction = TRAINING_SHARE) -> DataFrame:
     """One row with the first date by which ``share`` of all matchup rows have been played."""
     per_day = matchups(team_stats).groupBy("game_date").count()

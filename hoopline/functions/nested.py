@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,11 +14,19 @@ def is_first_with_id(ids: Column, own_id: Column, position: Column) -> Column:
     return F.array_position(ids, own_id) == position + 1
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once even if ``use`` reads it in a loop."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def first_per_id(lines: Column, id_field: str) -> Column:
     """Drop the structs without an id from an array, and keep the first of each repeated id."""
-    return F.filter(
-        lines, lambda line, position: is_first_with_id(lines[id_field], line[id_field], position)
-    )
+
+    def firsts(listed: Column) -> Column:
+        ids = listed[id_field]
+        return F.filter(listed, lambda line, place: is_first_with_id(ids, line[id_field], place))
+
+    return evaluated_once(lines, firsts)
 
 
 def flattened(schema: StructType, parents: tuple[str, ...] = ()) -> list[Column]:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.features.inputs import ADVANCED_FEATURES, BASIC_FEATURES, advanced_inputs, basic_inputs
-from hoopline.features.splits import TRAIN, Holdout, chronology, part, with_split
+from hoopline.features.splits import chronology, training_filter
 from hoopline.models.evaluation import evaluate, report
 from hoopline.models.win_model import STUDY_BOOSTING, Boosting, WinModel, fit_boosted
-from hoopline.operators.matchups import MATCHUP_KEY
+from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.schemas import METRICS
 from hoopline.session import collect_at_most, concurrently, materialize, small_frame
 
@@ -68,20 +68,20 @@ def tune(
 
     The test rows play no part. The least log loss is best; ties go to the simpler setting.
     """
-    spark, order = team_stats.sparkSession, chronology(team_stats)
-
-    def validation_split(games: int) -> Holdout:
-        return Holdout.of(part(with_split(basic_inputs(team_stats, games), order), TRAIN), order)
-
-    splits = dict(zip(windows, concurrently(spark, [partial(validation_split, w) for w in windows])))
+    spark, order, keys = team_stats.sparkSession, chronology(team_stats), matchups(team_stats)
+    trains = training_filter(keys, order)
+    fits = training_filter(keys.where(trains), order)
+    builds = [partial(materialize, basic_inputs(team_stats, w).where(trains)) for w in windows]
+    inputs = dict(zip(windows, concurrently(spark, builds)))
 
     def trial(games: int, depth: int) -> tuple:
-        fitting, validation = splits[games]
+        fitting, validation = inputs[games].where(fits), inputs[games].where(~fits)
         model = fit_boosted(fitting, BASIC_FEATURES, replace(boosting, depth=depth))
         scores = evaluate(model.score(validation)).select("accuracy", "roc_auc", "log_loss").first()
         return (games, depth, fitting.count(), validation.count(), *scores)
 
-    trials = concurrently(spark, [partial(trial, *pair) for pair in sorted(product(windows, depths))])
+    settings = sorted(product(windows, depths))
+    trials = concurrently(spark, [partial(trial, *setting) for setting in settings])
     best = min(trials, key=lambda outcome: outcome[-1] or 0.0)
     return small_frame(
         spark,

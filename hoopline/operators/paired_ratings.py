@@ -188,7 +188,7 @@ def fit_ratings(
             "max(abs(surplus) / stiffness)", "least(1D, min(stiffness / curvature))"
         ).first()
         if error is None or error <= model.tolerance:
-            return solved.select(*team, "rating")
+            return solved.select(*team, "rating").distinct()
         moved = _next_step(model, pulls, softest)
         shared = places.join(moved.select(*team, "rating", "last_step"), team)
     raise ArithmeticError(f"ratings did not converge in {MAX_PASSES} passes")

@@ -91,20 +91,22 @@ class Timeline:
         """Reuse the cuts for other columns of the same types; ``order`` may add tie-breakers."""
         return replace(self, keys=tuple(keys), order=tuple(order))
 
-    def slice_number(self) -> Column:
-        """The row's slice: it never falls along a group, and is 0 in groups left whole."""
+    def sliced(self, rows: DataFrame, name: str = _SLICE) -> DataFrame:
+        """Add the row's slice number. It never falls along a group, and is 0 in uncut groups."""
+        rows = rows.withColumn(name, F.lit(0))
         if not self.cuts:
-            return F.lit(0)
+            return rows
         listed = F.lit(f"[{','.join(self.cuts)}]")
         cuts = F.sort_array(F.from_json(listed, f"array<{self.cut_type.simpleString()}>"))
         point = _point([*self.keys, *self.order][: len(self.cut_type)])
-        halving_steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-        cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-        return F.when(self._in_cut_group(), cuts_passed).otherwise(0)
+        in_cut_group, passed = self._in_cut_group(), F.col(name)
+        # A binary search for the number of cuts up to the row. One projection per halving keeps
+        # it in generated code; a lambda over the array would be interpreted, and far slower.
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            reached = in_cut_group & (F.try_element_at(cuts, further) <= point)
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
+        return rows
 
     def trailing(
         self, rows: DataFrame, size: int, aggregates: Mapping[str, tuple[str, str]]
@@ -116,7 +118,7 @@ class Timeline:
         if not self.cuts:
             return self._with_trailing(rows, self.keys, size, aggregates)
         inputs = dict.fromkeys([*self.keys, *self.order, *(c for _, c in aggregates.values())])
-        padded = rows.withColumn(_SLICE, self.slice_number()).unionByName(
+        padded = self.sliced(rows).unionByName(
             self._lead_ins(rows.select(*inputs), size).withColumn("_lead_in", F.lit(True)),
             allowMissingColumns=True,
         )
@@ -129,7 +131,7 @@ class Timeline:
         Each entry of ``sums`` gives two columns: ``<name>``, the sum through the row, and
         ``<name>_total``, the sum over its whole group.
         """
-        sliced = rows.withColumn(_SLICE, F.struct(*self.keys, self.slice_number().alias("_no")))
+        sliced = self.sliced(rows).withColumn(_SLICE, F.struct(*self.keys, _SLICE))
         within = Window.partitionBy(_SLICE).orderBy(*self.order)
         so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -180,7 +182,7 @@ class Timeline:
         Only the last ``size`` rows of a slice can be needed later. Each goes to every slice that
         begins within the next ``size`` of those rows, which covers very short slices too.
         """
-        sliced = rows.where(self._in_cut_group()).withColumn(_SLICE, self.slice_number())
+        sliced = self.sliced(rows.where(self._in_cut_group()))
         tails = last_rows(sliced, [*self.keys, _SLICE], self.order, size, "_recency")
         ahead = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, size)
         later = F.array_remove(F.collect_set(_SLICE).over(ahead), F.col(_SLICE))

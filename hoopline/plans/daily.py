@@ -66,58 +66,86 @@ class DailySettings:
     as_of: date = defaults.AS_OF
     basic_boosting: Boosting = BASIC_BOOSTING
     calibrated_boosting: Boosting = CALIBRATED_BOOSTING
+    saved_model: str | None = None
     label: str = ""
 
 
 class Stages:
-    """The jobs of ``STAGES``, bound to their folders and settings."""
+    """The jobs of ``STAGES``, bound to their folders and settings.
 
-    def __init__(self, landing: Landing, warehouse: Warehouse, settings: DailySettings) -> None:
+    Streams end once they have caught up, unless they are given an interval in ``every``.
+    """
+
+    def __init__(
+        self,
+        landing: Landing,
+        warehouse: Warehouse,
+        settings: DailySettings,
+        every: str | None = None,
+    ) -> None:
         self.landing, self.warehouse, self.settings = landing, warehouse, settings
+        self.every = every
         self.season = max(settings.seasons)
 
+    @property
+    def poll_stream(self) -> DataFrame:
+        return self.landing.stream("scoreboard_polls")
+
+    @property
+    def reply_stream(self) -> DataFrame:
+        return self.landing.stream("box_replies")
+
     def _game_feeds(self) -> tuple[Warehouse, DataFrame, DataFrame]:
         return self.warehouse, self.landing.game_log, self.landing.box_replies
 
     def season_backfill(self) -> None:
+        """Load the current season's game log and tabular box scores."""
         game_loads.backfill_season(*self._game_feeds(), self.season)
 
     def player_advanced_load(self) -> None:
+        """Load the current season's wide player and team tables."""
         game_loads.load_advanced(*self._game_feeds(), self.season)
 
     def career_stats_refresh(self) -> None:
+        """Rebuild the season lines and career totals of active players."""
         careers.refresh_careers(self.warehouse, self.landing.roster, self.landing.career_lines)
 
     def live_scoreboard_snapshot(self) -> None:
-        await_all([keep_live_games(self.warehouse, self.landing.stream("scoreboard_polls"))])
+        """Keep each league's most recent scoreboard."""
+        await_all([keep_live_games(self.warehouse, self.poll_stream, self.every)])
 
     def final_games_archive(self) -> None:
-        polls, replies = self.landing.stream("scoreboard_polls"), self.landing.stream("box_replies")
-        await_all(archive_finals(self.warehouse, polls, replies))
+        """Archive finished games as their box scores arrive."""
+        await_all(archive_finals(self.warehouse, self.poll_stream, self.reply_stream, self.every))
 
     def boxscore_catchup(self) -> None:
+        """Add the games from the cutoff on that are not stored yet."""
         game_loads.catch_up(*self._game_feeds(), self.season, self.settings.cutoff)
 
     def model_dataset_rebuild(self) -> None:
+        """Rebuild both modelling tables from raw replies."""
         modelling_tables.rebuild(*self._game_feeds(), self.settings.seasons, self.settings.as_of)
 
     def model_dataset_update(self) -> None:
+        """Add unseen games to both modelling tables."""
         modelling_tables.update(*self._game_feeds(), self.settings.seasons, self.settings.as_of)
 
     def win_model_train(self) -> None:
+        """Train, test and save the 11-feature win model."""
         predictions.train_basic(
             self.warehouse.team_stats.read(),
             self.warehouse.model_folder(predictions.BASIC_MODEL),
             self.settings.basic_boosting,
         )
 
-    def next_slate_predictions(self, model_folder: str | None = None) -> None:
+    def next_slate_predictions(self) -> None:
+        """Predict each league's next game day, with a saved or a newly calibrated model."""
         predictions.predict_next_slate(
             self.warehouse,
             self.warehouse.team_stats.read(),
             self.landing.scoreboard_polls,
             self.settings.as_of,
-            model_folder,
+            self.settings.saved_model,
             self.settings.calibrated_boosting,
         )
 

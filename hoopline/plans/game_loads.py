@@ -24,6 +24,7 @@ from hoopline.sources.box_replies import (
     triaged,
 )
 from hoopline.sources.game_log import current_log
+from hoopline.sources.landed import Landing
 from hoopline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,18 @@ def replace_box_lines(warehouse: Warehouse, boxes: DataFrame) -> None:
     )
 
 
+def import_stored(warehouse: Warehouse, landing: Landing) -> None:
+    """Overwrite the three game tables with copies of those that earlier loads left."""
+    concurrently(
+        warehouse.spark,
+        [
+            partial(warehouse.team_games.overwrite, landing.stored_team_games),
+            partial(warehouse.team_boxscores.overwrite, landing.stored_team_box),
+            partial(warehouse.player_boxscores.overwrite, landing.stored_player_box),
+        ],
+    )
+
+
 def _reported(job: str, found: int, wanted: int, loaded: DataFrame) -> LoadReport:
     count = loaded.count()
     log.info("%s: %d games found, %d loaded, %d skipped", job, found, count, wanted - count)

@@ -156,8 +156,8 @@ def calibration_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows in three unshuffled folds with equal shares of wins and losses."""
     team_stats = Landing(spark, data_dir).stored_team_stats
     order = splits.chronology(team_stats)
-    training, _ = splits.Holdout.of(matchups(team_stats).select(*inputs.LABELLED_KEY), order)
-    return splits.with_folds(training, order)
+    rows = matchups(team_stats).select(*inputs.LABELLED_KEY)
+    return splits.with_folds(rows.where(splits.training_filter(rows, order)), order)
 
 
 CALIBRATION_FOLDS_SQL = f"""

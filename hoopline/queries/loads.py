@@ -1,7 +1,5 @@
 """Queries that run a loading job and return what it wrote."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from hoopline.operators.matchups import MATCHUP_KEY
 from hoopline.plans import game_loads, modelling_tables
 from hoopline.queries import sql_parts as sql
 from hoopline.schemas import COUNTS
-from hoopline.session import concurrently
 from hoopline.sources.landed import Landing
 from hoopline.sources.warehouse import Warehouse
 
@@ -66,12 +63,7 @@ SEASON_BACKFILL_SQL = _log_with_box_totals_sql("true")
 def boxscore_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add recent unseen games to copies of the stored game tables; one row per added side."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.fresh(spark)
-    copies = [
-        partial(warehouse.team_games.overwrite, landing.stored_team_games),
-        partial(warehouse.team_boxscores.overwrite, landing.stored_team_box),
-        partial(warehouse.player_boxscores.overwrite, landing.stored_player_box),
-    ]
-    concurrently(spark, copies)
+    game_loads.import_stored(warehouse, landing)
     report = game_loads.catch_up(
         warehouse, landing.game_log, landing.box_replies, CURRENT_SEASON, CATCHUP_CUTOFF
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoopline.functions.nested import evaluated_once
 from hoopline.schemas import METRIC_KEYS
 from hoopline.sources.box_replies import ROOTS, SIDES, side_path
 from hoopline.sources.documents import (
@@ -170,12 +171,12 @@ def _tabular_lines(number: int, fields: Sequence[Field]) -> Column:
             table["rowSet"], lambda cells: F.struct(*typed_cells(table["headers"], cells, fields))
         )
 
-    # Passing the set through a one-element array reads it once, not once per cell.
-    return F.flatten(F.transform(F.array(result_set(number)), lines_of))
+    return evaluated_once(result_set(number), lines_of)
 
 
 def _flat_entries(key: str, fields: Sequence[Field]) -> Column:
-    return value_at(f"{ROOTS['flat']}.{key}", f"array<{text_schema(fields)}>")
+    entries = value_at(f"{ROOTS['flat']}.{key}", f"array<{text_schema(fields)}>")
+    return F.coalesce(entries, F.array())
 
 
 def flat_players(columns: Sequence[str] | None = None) -> Column:

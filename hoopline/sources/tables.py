@@ -8,7 +8,8 @@ a time may work on a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -90,11 +91,11 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
         existed = self.exists()
-        stage = self._stage(self._conform(rows))
+        with self._staged(rows) as stage:
+            if not existed:
+                stage.move_to(self.location)
         if existed:
             self._commit(stage, _WHOLE_TABLE)
-        else:
-            stage.move_to(self.location)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table on first use."""
@@ -125,28 +126,34 @@ class Table:
         if not self.exists():
             self.overwrite(rows)
             return
-        with spilled(self.spark, self._conform(rows)) as incoming:
+        with self._staged(rows) as stage:
+            incoming, stored = self._scan(stage), self._scan(self.location)
             replaced = (incoming if keys is None else keys).select(*by).distinct()
-            stored = self._scan(self.location)
-            merged = incoming.unionByName(stored.join(replaced, list(by), "left_anti"))
-            if self._partition:
-                changed = incoming.unionByName(stored.join(replaced, list(by), "left_semi"))
-                self._overwrite_partitions(merged, self._partitions(changed))
-            elif not replaced.isEmpty():
-                self._commit(self._stage(merged), _WHOLE_TABLE)
+            kept = stored.join(replaced, list(by), "left_anti")
+            changed = incoming.unionByName(stored.join(replaced, list(by), "left_semi"))
+            scope = self._stage_kept_rows(stage, kept.select(*stored.columns), changed)
+        if scope:
+            self._commit(stage, scope)
+        else:
+            stage.remove()
 
-    def _overwrite_partitions(self, merged: DataFrame, touched: list) -> None:
+    def _stage_kept_rows(self, stage: Location, kept: DataFrame, changed: DataFrame) -> str | None:
+        """Complete the partitions that change, and say what the stage replaces, if anything."""
+        if not self._partition:
+            if changed.isEmpty():
+                return None
+            self._append(kept, stage)
+            return _WHOLE_TABLE
+        touched = self._partitions(changed)
         if not touched:
-            return
+            return None
         in_touched = F.col(self._partition).isin(touched)
-        stage = self._stage(merged.where(in_touched))
-        staged = [name for name in stage.names() if name.startswith(f"{self._partition}=")]
-        if len(staged) == len(touched):
-            self._commit(stage, _SOME_PARTITIONS)
-        else:
-            # Dynamic overwrite would leave the old rows of a partition that has become empty.
-            self._append(merged.where(~in_touched), stage)
-            self._commit(stage, _WHOLE_TABLE)
+        self._append(kept.where(in_touched), stage)
+        if sum(name.startswith(f"{self._partition}=") for name in stage.names()) == len(touched):
+            return _SOME_PARTITIONS
+        # Dynamic overwrite would leave the old rows of a partition that has become empty.
+        self._append(kept.where(~in_touched), stage)
+        return _WHOLE_TABLE
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns, which must all be there, and derive the week."""
@@ -178,14 +185,16 @@ class Table:
             rows = clustered_for_writing(rows, self._partition)
         self._writer(rows).mode("append").parquet(location.path)
 
-    def _stage(self, rows: DataFrame) -> ScratchFolder:
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[ScratchFolder]:
+        """A new staging folder that holds ``rows``. It is removed if preparing it fails."""
         stage = ScratchFolder(self._staging)
         try:
-            self._append(rows, stage)
+            self._append(self._conform(rows), stage)
+            yield stage
         except Exception:
             stage.remove()
             raise
-        return stage
 
     def _commit(self, stage: ScratchFolder, marker: str) -> None:
         stage.mark(marker)

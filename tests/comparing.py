@@ -18,6 +18,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=_sort_key)
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below a folder. Every write makes new names, so a rewrite shows."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the landed tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
