@@ -19,7 +19,8 @@ from hoopline.sources.scoreboard import is_final, live_rows
 
 # The endpoints that every completed game should have a reply from.
 EXPECTED_ENDPOINTS = ("traditional", "advanced", "tabular")
-CORRECTED_STATISTICS = ("pts", "reb", "ast")
+# The statistics in which a difference counts as a correction.
+CORRECTED = ("pts", "reb", "ast")
 
 
 def scoreboard_history(polls: DataFrame) -> DataFrame:
@@ -110,9 +111,11 @@ def corrections(replies: DataFrame) -> DataFrame:
     """
     flat = replies.where(F.col("endpoint") == "flat")
     timeline = Timeline.of(flat, ["request_key"], REPLY_ORDER).over(["game_id"], REPLY_ORDER)
-    lines = first_per_id(layouts.flat_players(["player_id", *CORRECTED_STATISTICS]), "player_id")
+    lines = first_per_id(layouts.flat_players(["player_id", *CORRECTED]), "player_id")
     by_player = F.map_from_entries(F.transform(lines, lambda line: F.struct(line.player_id, line)))
-    versions = timeline.trailing(decoded(flat, ["flat"], new=by_player), 1, {"old": ("last", "new")})
+    valid = decoded(flat, ["flat"], new=by_player)
+    versions = timeline.trailing(valid, 1, {"old": ("last", "new")})
+    numbers = [f"line.{age}.{s} AS {age}_{s}" for s in CORRECTED for age in ("old", "new")]
     paired = F.map_zip_with("old", "new", lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
     return (
         versions.select("reply_id", "game_id", F.explode(paired).alias("player_id", "line"))
@@ -123,7 +126,7 @@ def corrections(replies: DataFrame) -> DataFrame:
             "game_id",
             "CASE WHEN line.old IS NULL THEN 'added' WHEN line.new IS NULL THEN 'removed'"
             " ELSE 'changed' END AS change_kind",
-            *[f"line.{age}.{s} AS {age}_{s}" for s in CORRECTED_STATISTICS for age in ("old", "new")],
+            *numbers,
         )
     )
 

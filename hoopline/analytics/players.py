@@ -49,7 +49,9 @@ def averages(player_box: DataFrame, roster: DataFrame) -> DataFrame:
     return named_players(roster).drop("league_id").join(summary, "player_id", "right")
 
 
-def leaders(player_box: DataFrame, places: int = 10, min_games: int = QUALIFYING_GAMES) -> DataFrame:
+def leaders(
+    player_box: DataFrame, places: int = 10, min_games: int = QUALIFYING_GAMES
+) -> DataFrame:
     """Each league's best qualifying players in points, rebounds and assists per game."""
     totals = [
         F.struct(
@@ -68,7 +70,8 @@ def leaders(player_box: DataFrame, places: int = 10, min_games: int = QUALIFYING
         .withColumn("per_game", F.col("stat_total") / F.col("games"))
     )
     best_first = [F.desc("per_game"), F.desc("stat_total"), "player_id"]
-    return top_rows(qualified, ["league_id", "statistic"], best_first, places, "leader_rank").select(
+    best = top_rows(qualified, ["league_id", "statistic"], best_first, places, "leader_rank")
+    return best.select(
         "league_id", "statistic", "leader_rank", "player_id", "games", "stat_total", "per_game"
     )
 

@@ -122,7 +122,7 @@ class Commands(Stages):
 
     def stream_team_stats(self) -> None:
         """Keep team statistics at each game's newest replies."""
-        await_all(statistics.keep_team_stats(self.warehouse, self.reply_stream, self.every))
+        await_all([statistics.keep_team_stats(self.warehouse, self.reply_stream, self.every)])
 
     def stream_team_form(self) -> None:
         """Keep every team's last-20-game form current."""

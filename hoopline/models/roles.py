@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from hoopline.features.players import PROFILE_STATISTICS, standard_profiles
 
 ROLES = 5
+MAX_STARTS = 10
+
+
+def _assigned(players: DataFrame, roles: int, seed: int) -> DataFrame:
+    """Add ``cluster_id``. A start that leaves a role empty is followed by a more thorough one."""
+    wanted = players.select("profile").distinct().limit(roles).count()
+    if wanted < 2:
+        return players.withColumn("cluster_id", F.lit(0))
+    vectors = players.withColumn("features", array_to_vector("profile"))
+    kmeans = KMeans(k=wanted, predictionCol="cluster_id", maxIter=100, tol=0.005)
+    for start in range(MAX_STARTS):
+        model = kmeans.setSeed(seed + start).setInitSteps(2 + start).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            break
+    return model.transform(vectors)
 
 
 def role_clusters(player_box: DataFrame, roles: int = ROLES, seed: int = 42) -> DataFrame:
     """Each qualifying player's k-means ``cluster_id`` and ``distance`` to that cluster's mean."""
-    players = standard_profiles(player_box).withColumn("features", array_to_vector("profile"))
-    if players.isEmpty():
-        assigned = players.withColumn("cluster_id", F.lit(0))
-    else:
-        kmeans = KMeans(k=roles, predictionCol="cluster_id", maxIter=100, tol=0.005, seed=seed)
-        assigned = kmeans.fit(players).transform(players)
+    assigned = _assigned(standard_profiles(player_box), roles, seed)
     mean = F.array(*[F.avg(F.col("profile")[axis]) for axis in range(len(PROFILE_STATISTICS))])
     one_row_per_role = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
     squares = F.zip_with("profile", "mean", lambda own, middle: (own - middle) * (own - middle))

@@ -10,7 +10,12 @@ from itertools import accumulate, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.features.inputs import ADVANCED_FEATURES, BASIC_FEATURES, advanced_inputs, basic_inputs
+from hoopline.features.inputs import (
+    ADVANCED_FEATURES,
+    BASIC_FEATURES,
+    advanced_inputs,
+    basic_inputs,
+)
 from hoopline.features.splits import chronology, training_filter
 from hoopline.models.evaluation import evaluate, report
 from hoopline.models.win_model import STUDY_BOOSTING, Boosting, WinModel, fit_boosted

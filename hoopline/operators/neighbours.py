@@ -128,16 +128,16 @@ def _cells_of(candidates: DataFrame, cell_points: int) -> _SplitTree:
 
 def _nearest_candidates(candidates: DataFrame, count: int, cell_points: int) -> DataFrame:
     """Per first copy of a position, its ``count`` nearest candidates as a sorted array."""
-    cells = candidates.sparkSession.sparkContext.broadcast(_cells_of(candidates, cell_points))
+    cells = _cells_of(candidates, cell_points)
 
     @F.pandas_udf("bigint")
     def cell_of(points: pd.Series) -> pd.Series:
-        return pd.Series(cells.value.leaf_of(np.stack(points)))
+        return pd.Series(cells.leaf_of(np.stack(points)))
 
     def plan_visits(members: pd.DataFrame) -> pd.DataFrame:
         cell, asks = _Cell(members, count), members["copy_no"].to_numpy() == 1
         queries = members.assign(radius=cell.radii())[asks]
-        rows, reached = cells.value.reach(cell.points[asks], queries["radius"].to_numpy())
+        rows, reached = cells.reach(cell.points[asks], queries["radius"].to_numpy())
         return queries.iloc[rows][["id", "point", "radius"]].assign(cell=reached)
 
     def search(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:

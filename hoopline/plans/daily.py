@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hoopline import defaults
 from hoopline.models.win_model import BASIC_BOOSTING, CALIBRATED_BOOSTING, Boosting
 from hoopline.plans import careers, game_loads, modelling_tables, predictions
-from hoopline.session import small_frame
+from hoopline.session import concurrently, small_frame
 from hoopline.sources.landed import Landing
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.finals import archive_finals
@@ -36,6 +37,8 @@ STAGES = {
     "win_model_train": ("model_dataset_update",),
     "next_slate_predictions": ("model_dataset_update",),
 }
+# The last two stages share no output, and boosting leaves cores idle, so they run side by side.
+MODEL_STAGES = ("win_model_train", "next_slate_predictions")
 DAILY_TABLES = (
     "team_games",
     "team_boxscores",
@@ -153,12 +156,48 @@ class Stages:
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each of the ``DAILY_TABLES``; 0 for one never written."""
     counts = [
-        getattr(warehouse, name).read().selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        getattr(warehouse, name)
+        .read()
+        .selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in DAILY_TABLES
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
+class _Run:
+    """One run's entries in the table ``run_log``."""
+
+    def __init__(self, stages: Stages, run_id: str) -> None:
+        self._stages, self._id = stages, run_id
+        self._table, self._writing = stages.warehouse.run_log, threading.Lock()
+        entries = self._table.read().where(F.col("run_id") == run_id)
+        done = entries.where(F.col("outcome") == FINISHED).agg(F.collect_set("stage"))
+        self._finished = set(done.first()[0])
+        self.failures: list[Exception] = []
+
+    def attempt(self, stage: str) -> None:
+        """Run ``stage`` unless it has finished or needs one that has not."""
+        if stage in self._finished:
+            return
+        if missing := [need for need in STAGES[stage] if need not in self._finished]:
+            self._record(stage, BLOCKED, f"needs {', '.join(missing)}")
+            return
+        try:
+            getattr(self._stages, stage)()
+        except Exception as error:
+            self.failures.append(error)
+            self._record(stage, FAILED, f"{type(error).__name__}: {error}")
+        else:
+            self._finished.add(stage)
+            self._record(stage, FINISHED)
+
+    def _record(self, stage: str, outcome: str, detail: str | None = None) -> None:
+        log.info("run %s: %s %s", self._id, stage, outcome)
+        entry = (self._id, stage, outcome, detail, datetime.now(UTC))
+        with self._writing:
+            self._table.append(small_frame(self._table.spark, [entry], self._table.spec.columns))
+
+
 def run_daily(
     spark: SparkSession,
     input_folder: str,
@@ -174,32 +213,11 @@ def run_daily(
     run_id = f"{settings.as_of}-{digest[:12]}"
     # Each run streams from the start, so that archived finals replace what it has backfilled.
     warehouse = Warehouse(spark, output_folder, f"{output_folder}/_runs/{run_id}")
-    stages = Stages(Landing(spark, input_folder), warehouse, settings)
-    earlier = warehouse.run_log.read().where(
-        (F.col("run_id") == run_id) & (F.col("outcome") == FINISHED)
-    )
-    finished = set(earlier.agg(F.collect_set("stage")).first()[0])
-    failures = []
-
-    def record(stage: str, outcome: str, detail: str | None = None) -> None:
-        log.info("run %s: %s %s", run_id, stage, outcome)
-        entry = (run_id, stage, outcome, detail, datetime.now(UTC))
-        warehouse.run_log.append(small_frame(spark, [entry], warehouse.run_log.spec.columns))
-
-    for stage, needs in STAGES.items():
-        if stage in finished:
-            continue
-        if missing := [need for need in needs if need not in finished]:
-            record(stage, BLOCKED, f"needs {', '.join(missing)}")
-            continue
-        try:
-            getattr(stages, stage)()
-        except Exception as error:
-            failures.append(error)
-            record(stage, FAILED, f"{type(error).__name__}: {error}")
-        else:
-            finished.add(stage)
-            record(stage, FINISHED)
-    if failures:
-        raise ExceptionGroup(f"run {run_id} is unfinished; start it again to continue", failures)
+    run = _Run(Stages(Landing(spark, input_folder), warehouse, settings), run_id)
+    for stage in STAGES:
+        if stage not in MODEL_STAGES:
+            run.attempt(stage)
+    concurrently(spark, [partial(run.attempt, stage) for stage in MODEL_STAGES])
+    if run.failures:
+        raise ExceptionGroup(f"run {run_id} is unfinished; start it again", run.failures)
     return table_counts(warehouse)

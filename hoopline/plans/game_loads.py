@@ -149,7 +149,8 @@ def load_advanced(
     warehouse: Warehouse, game_log: DataFrame, replies: DataFrame, season: str
 ) -> LoadReport:
     """Load a season's wide player and team tables from the traditional and advanced replies."""
-    games = materialize(game_log.where(F.col("season") == season).select(*GAME, "season").distinct())
+    logged = game_log.where(F.col("season") == season)
+    games = materialize(logged.select(*GAME, "season").distinct())
     content = {**box_scores.wide_player_content(), "teams": layouts.wide_teams()}
     checked = materialize(
         triaged(replies_for(replies, games), box_scores.NESTED_ENDPOINTS, **content)
@@ -191,16 +192,18 @@ def upsert_final_lines(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
         .groupBy(*GAME)
         .agg(F.min("league_id").alias("league_id"), F.min("game_date").alias("game_date"))
     )
-    boxes = materialize(boxes.withColumnRenamed("fetched_at", "loaded_at").join(known, GAME, "left"))
+    loads = boxes.withColumnRenamed("fetched_at", "loaded_at")
+    boxes = materialize(loads.join(known, GAME, "left"))
     warehouse.player_boxscores.replace(box_scores.player_rows(boxes, *BOX_CONTEXT), GAME, boxes)
     return boxes.select(*GAME)
 
 
 def keep_latest_loads(warehouse: Warehouse) -> RepairReport:
-    """Rewrite a ``player_boxscores`` that was appended to blindly, keeping each game's last load."""
+    """Rewrite a blindly appended ``player_boxscores`` with only each game's latest load."""
     table = warehouse.player_boxscores
     stored = table.read()
-    total, distinct = stored.agg(F.count("*"), F.count_distinct(*table.spec.key, "loaded_at")).first()
+    line_in_load = (*table.spec.key, "loaded_at")
+    total, distinct = stored.agg(F.count("*"), F.count_distinct(*line_in_load)).first()
     table.overwrite(latest_loads(stored))
     kept = table.read().count()
     report = RepairReport(kept, repeats=total - distinct, superseded=distinct - kept)

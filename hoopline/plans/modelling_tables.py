@@ -115,7 +115,7 @@ def update(
     rows after it. ``model_dataset`` is written last: until then a restart sees the games as new.
     """
     unseen = unseen_team_stats(game_log, replies, warehouse.model_dataset.read(), seasons, as_of)
-    # A game that cannot be paired never enters model_dataset. It is new until both sides are stored.
+    # An unpairable game never enters model_dataset, so it is new only until both sides are stored.
     both_stored = warehouse.team_stats.read().groupBy(*GAME).count().where("count > 1")
     settled = both_stored.join(pairable(unseen), GAME, "left_anti")
     new_rows = materialize(unseen.join(settled, GAME, "left_anti"))
@@ -143,7 +143,8 @@ def _form_rows(rows: DataFrame, timeline: Timeline, *also: str) -> DataFrame:
 
 def build_form(warehouse: Warehouse, team_stats: DataFrame) -> None:
     """Overwrite ``matchup_form`` with the 20-game form going into every matchup row."""
-    warehouse.matchup_form.overwrite(_form_rows(_form_inputs(team_stats), team_timeline(team_stats)))
+    form = _form_rows(_form_inputs(team_stats), team_timeline(team_stats))
+    warehouse.matchup_form.overwrite(form)
 
 
 def refresh_form(warehouse: Warehouse, new_team_stats: DataFrame) -> DataFrame:
@@ -157,6 +158,7 @@ def refresh_form(warehouse: Warehouse, new_team_stats: DataFrame) -> DataFrame:
     old = same_teams.join(new, list(MATCHUP_KEY), "left_anti").select(*new.columns)
     rows = materialize(old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1))))
     form = _form_rows(rows, team_timeline(rows), "new").withColumn("is_new", F.col("new") == 1)
-    affected = materialize(form.where("is_new OR new_sum > 0").select(*table.schema.names, "is_new"))
+    changed = form.where("is_new OR new_sum > 0")
+    affected = materialize(changed.select(*table.schema.names, "is_new"))
     table.replace(affected, MATCHUP_KEY)
     return affected

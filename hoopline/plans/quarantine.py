@@ -29,7 +29,7 @@ def quarantine_replies(warehouse: Warehouse, judged_replies: DataFrame) -> None:
 def list_failed_games(
     warehouse: Warehouse, job: str, seasons: Sequence[str], failed: DataFrame
 ) -> None:
-    """Record the games that ``job`` could not load, in place of its earlier list for ``seasons``."""
+    """Record the games that ``job`` could not load, replacing its list for ``seasons``."""
     scope = small_frame(warehouse.spark, [(job, s) for s in seasons], "job string, season string")
     warehouse.failed_games.replace(failed.withColumn("job", F.lit(job)), scope.columns, scope)
 

@@ -15,7 +15,8 @@ _BASELINE = f"""{sql.MATCHUPS},
 counted AS (
     SELECT *, (coalesce(sum(win) OVER own, 0) + coalesce(sum(win) OVER against, 0) + 1)::INT AS a,
            (count(*) OVER own + count(*) OVER against + 2)::INT AS b,
-           coalesce(sum(point_diff) OVER own, 0) + coalesce(sum(point_diff) OVER against, 0) AS score
+           coalesce(sum(point_diff) OVER own, 0)
+               + coalesce(sum(point_diff) OVER against, 0) AS score
     FROM matchups
     WINDOW own AS {sql.preceding("team_id", 20)}, against AS {sql.preceding("team_id_opp", 20)}),
 baseline AS (SELECT *, a::DOUBLE / b AS p FROM counted)"""

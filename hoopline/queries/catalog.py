@@ -22,7 +22,19 @@ from hoopline.queries import (
     teams,
 )
 
-MODULES = (loads, daily, careers, feeds, audits, features, baselines, models, teams, players, streams)
+MODULES = (
+    loads,
+    daily,
+    careers,
+    feeds,
+    audits,
+    features,
+    baselines,
+    models,
+    teams,
+    players,
+    streams,
+)
 
 
 class Query(NamedTuple):

@@ -125,7 +125,8 @@ replies AS (
             THEN 'too_few_teams'
         ELSE 'valid' END AS verdict
     FROM rooted),
-valid AS (SELECT reply_id, game_id, endpoint, fetched_at, root FROM replies WHERE verdict = 'valid'),
+valid AS (
+    SELECT reply_id, game_id, endpoint, fetched_at, root FROM replies WHERE verdict = 'valid'),
 newest AS (
     SELECT * FROM valid QUALIFY row_number() OVER (
         PARTITION BY game_id, endpoint ORDER BY fetched_at DESC, reply_id DESC) = 1),

@@ -85,8 +85,8 @@ FROM finals LEFT JOIN tries USING (game_id) GROUP BY game_id, final_at, box_at""
 def stream_team_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team statistics from each game's newest traditional and advanced reply in the stream."""
     replies, warehouse = Landing(spark, data_dir).stream("box_replies"), Warehouse.fresh(spark)
-    await_all(statistics.keep_team_stats(warehouse, replies))
-    return warehouse.live_team_stats.read().drop("first_fetched_at")
+    await_all([statistics.keep_team_stats(warehouse, replies)])
+    return warehouse.live_team_stats.read().drop("fetched_at")
 
 
 STREAM_TEAM_STATS_UPSERT_SQL = f"""

@@ -60,7 +60,8 @@ def home_advantage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOME_ADVANTAGE_ROLLUP_SQL = f"""
 WITH {sql.MATCHUPS}
-SELECT ['league_season', 'league', 'season', 'all'][grouping(m.league_id, season_year) + 1] AS grain,
+SELECT ['league_season', 'league', 'season', 'all'][grouping(m.league_id, season_year) + 1]
+           AS grain,
        coalesce(m.league_id, 'all') AS league_id, coalesce(season_year::VARCHAR, 'all') AS season,
        count(*) AS games, sum(win)::BIGINT AS home_wins, avg(win) AS home_win_rate,
        avg(point_diff) AS mean_margin, stddev_samp(point_diff) AS std_margin

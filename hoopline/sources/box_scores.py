@@ -46,33 +46,26 @@ def unified_team_lines(replies: DataFrame) -> DataFrame:
 
 
 def side_content() -> dict[str, Column]:
-    """What ``newest_sides`` needs decoded from the nested replies."""
+    """What ``side_rows`` needs decoded from the nested replies."""
     return {
         "traditional": layouts.nested_teams("traditional", layouts.TEAM_STATISTICS),
         "advanced": layouts.nested_teams("advanced", layouts.ADVANCED_STATISTICS),
     }
 
 
-def newest_sides() -> list[Column]:
-    """Aggregates over a game's valid replies: the sides and the id of each endpoint's newest."""
-    return [
-        from_newest(endpoint, content).alias(name)
-        for endpoint in NESTED_ENDPOINTS
-        for name, content in ((endpoint, endpoint), (f"{endpoint}_reply_id", "reply_id"))
-    ]
-
-
-def side_rows(games: DataFrame, *columns: str) -> DataFrame:
-    """Two rows per game from the result of ``newest_sides``; none without a traditional reply.
+def side_rows(valid: DataFrame) -> DataFrame:
+    """Two rows per game from its newest replies; none for a game without a traditional one.
 
     Advanced metrics are matched by side, because the team ids in advanced replies can be wrong.
     """
+    games = valid.groupBy("game_id").agg(
+        F.max("fetched_at").alias("fetched_at"),
+        *[from_newest(name, name).alias(name) for name in NESTED_ENDPOINTS],
+        *[from_newest(name, "reply_id").alias(f"{name}_reply_id") for name in NESTED_ENDPOINTS],
+    )
     sides = games.select("*", F.posexplode("traditional").alias("position", "side"))
     return sides.selectExpr(
-        "game_id",
-        *columns,
-        "traditional_reply_id",
-        "advanced_reply_id",
+        *games.drop(*NESTED_ENDPOINTS).columns,
         "side.*",
         "advanced[position].minutes AS minutes_adv",
         *[f"advanced[position].{metric} AS {metric}" for metric in METRICS],
@@ -84,7 +77,7 @@ def dated_team_stats(valid: DataFrame, games: DataFrame) -> DataFrame:
     calendar = games.select(
         "game_id", "league_id", season_year(F.col("season")).alias("season_year"), "game_date"
     )
-    return side_rows(valid.groupBy("game_id").agg(*newest_sides())).join(calendar, "game_id")
+    return side_rows(valid).join(calendar, "game_id")
 
 
 def team_stats(replies: DataFrame, games: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ def _fields(fields: tuple[Field, ...], prefix: str = "") -> str:
     return ", ".join(f"{prefix}{field.column} {field.sql_type}" for field in fields)
 
 
+def _sides(statistics: tuple[Field, ...]) -> str:
+    return f"array<struct<{_fields((*layouts.TEAM, *statistics))}, home int>>"
+
+
 class _Declared:
     """A ``Warehouse`` attribute that gives the table of the same name."""
 
@@ -62,7 +66,9 @@ class Warehouse:
         return f"{self.folder}/models/{name}"
 
     # Games and box scores
-    team_games = _Declared(LANDED["stored_team_games"], ("game_id", "team_id"), weekly_by=_GAME_WEEK)
+    team_games = _Declared(
+        LANDED["stored_team_games"], ("game_id", "team_id"), weekly_by=_GAME_WEEK
+    )
     team_boxscores = _Declared(
         LANDED["stored_team_box"], ("game_id", "team_id"), weekly_by=_GAME_WEEK
     )
@@ -188,12 +194,19 @@ class Warehouse:
         points_for bigint, points_against bigint""",
         ("league_id", "team_id"),
     )
+    newest_box_sides = _Declared(
+        f"""game_id string, endpoint string, fetched_at timestamp, reply_id bigint,
+        traditional {_sides(layouts.TEAM_STATISTICS)},
+        advanced {_sides(layouts.ADVANCED_STATISTICS)}""",
+        ("game_id", "endpoint"),
+        weekly_by=("fetched_at",),
+    )
     live_team_stats = _Declared(
         f"""game_id string, home int, team_id bigint, traditional_reply_id bigint,
         advanced_reply_id bigint, points bigint, rebounds_total bigint, assists bigint,
-        {METRIC_COLUMNS}, first_fetched_at timestamp""",
+        {METRIC_COLUMNS}, fetched_at timestamp""",
         ("game_id", "home"),
-        weekly_by=("first_fetched_at",),
+        weekly_by=("fetched_at",),
     )
     live_team_form = _Declared(
         """team_id bigint, games int, first_game_date date, last_game_date date,

@@ -60,7 +60,9 @@ def _progress(sightings: DataFrame) -> DataFrame:
     return summary.join(changes, "game_id", "left").fillna(0, ["lead_changes"])
 
 
-def follow_games(warehouse: Warehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_games(
+    warehouse: Warehouse, polls: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep each game's latest status, lead changes and largest lead in ``game_progress``.
 
     A late poll can fall between any two others, so every sighting is needed. They are kept in a

@@ -14,8 +14,9 @@ from hoopline.functions.numbers import missing_as_zero, sum_or_zero
 from hoopline.operators.latest import last_rows
 from hoopline.plans.quarantine import quarantine_replies
 from hoopline.sources import box_scores
-from hoopline.sources.box_replies import decoded, is_valid, judged, triaged
+from hoopline.sources.box_replies import is_valid, judged, newest_replies, triaged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
+from hoopline.sources.files import spilled
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.runner import start
 
@@ -24,23 +25,24 @@ FORM_STATISTICS = ("points", "net_rating", "pie")
 
 def keep_team_stats(
     warehouse: Warehouse, replies: DataFrame, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep ``live_team_stats`` at each game's newest valid traditional and advanced reply.
 
-    The state holds both, so either may arrive first. A second stream quarantines invalid replies.
+    Both are remembered in ``newest_box_sides``, so either may arrive first. Bodies are parsed
+    once, for this and for the quarantine.
     """
-    games = (
-        decoded(replies, NESTED_ENDPOINTS, **box_scores.side_content())
-        .groupBy("game_id")
-        .agg(*box_scores.newest_sides(), F.min("fetched_at").alias("first_fetched_at"))
-    )
-    sides = box_scores.side_rows(games, "first_fetched_at")
-    invalid = triaged(replies, NESTED_ENDPOINTS).where(~is_valid())
-    replace_games = partial(warehouse.live_team_stats.replace, by=["game_id"])
-    return [
-        start(warehouse, "live_team_stats", sides, replace_games, every),
-        start(warehouse, "quarantine", invalid, partial(quarantine_replies, warehouse), every),
-    ]
+
+    def apply(new: DataFrame) -> None:
+        quarantine_replies(warehouse, new)
+        stored = warehouse.newest_box_sides.read()
+        valid = new.where(is_valid()).select(*stored.columns)
+        known = stored.join(valid.select("game_id").distinct(), "game_id", "left_semi")
+        with spilled(warehouse.spark, newest_replies(valid.unionByName(known))) as newest:
+            warehouse.newest_box_sides.replace(newest, ["game_id"])
+            warehouse.live_team_stats.replace(box_scores.side_rows(newest), ["game_id"])
+
+    checked = triaged(replies, NESTED_ENDPOINTS, **box_scores.side_content())
+    return start(warehouse, "live_team_stats", checked, apply, every)
 
 
 def keep_team_form(

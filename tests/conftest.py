@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -12,18 +13,17 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, and not by whole hours, so that any reliance on the zone shows.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+    settings = {
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, and not by whole hours, so that any reliance on the zone shows.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    # Started outside the repository, Python workers cannot import the package, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

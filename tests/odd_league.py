@@ -24,6 +24,7 @@ PLAYERS = [2**41 + number for number in range(40)]
 STATUSES = ["7:30 pm", "Q3 8:16", "Final", "Final", "Final/OT", "final", "FINAL ", "PPD", None]
 NAMES = ["Ada Quill", ' Bo "Stilts" Vex ', "Çy, Jr.", "two\nlines", "a\r\nb\\", "#1", "", None]
 MINUTES = ["34:21", "240:00", " 12 ", "34.000000:21", "7:75", "34:", "1:02:03", "DNP", "", None]
+ODD_DATES = ["2026-02-30", "2026-3-5", "2026-03-09", "TBD", "", None]
 _INT32 = {"line_no", "row_no", "season_year", "home"}
 
 
@@ -42,6 +43,12 @@ class _Maker(random.Random):
         moment = start + timedelta(hours=self.randrange(0, 24 * days, 5))
         return moment + timedelta(microseconds=self.sometimes(0, 1, 999_999, share=0.3))
 
+    def instants(self, count):
+        return sorted({self.instant() for _ in range(count)})
+
+    def metric(self):
+        return self.sometimes(self.uniform(-5, 99), None, math.nan, 0.0)
+
     def league(self):
         return self.choice(["001", "002", "03"])
 
@@ -121,7 +128,8 @@ class _Maker(random.Random):
             return {"boxScoreTraditional": box}
         advanced = endpoint == "advanced"
         box = {"homeTeam": self.side(home, advanced), "awayTeam": self.side(away, advanced)}
-        return {"boxScoreAdvanced" if advanced else "boxScoreTraditional": self.sometimes(box, None, 5)}
+        root = "boxScoreAdvanced" if advanced else "boxScoreTraditional"
+        return {root: self.sometimes(box, None, 5)}
 
     def body(self, endpoint, teams):
         text = json.dumps(self.document(endpoint, teams), ensure_ascii=self.random() < 0.5)
@@ -145,7 +153,7 @@ def _stored_team_stats(make: _Maker):
                 "points": make.sometimes(make.randint(95, 105) + team % 9, share=0.04),
                 "rebounds_total": make.count(30, 50),
                 "assists": make.count(15, 30),
-                **{m: make.sometimes(make.uniform(-5, 99), None, math.nan, 0.0) for m in METRIC_KEYS},
+                **{metric: make.metric() for metric in METRIC_KEYS},
             }
 
 
@@ -154,7 +162,7 @@ def _stored_loads(make: _Maker, line):
         game = random.Random(number)
         teams, league = game.sample(TEAMS, 2), game.choice(["001", "002"])
         day = date(2026, 1, 20) + timedelta(days=number % 25)
-        for loaded_at in sorted({make.instant() for _ in range(make.sometimes(1, 2, 3, share=0.4))}):
+        for loaded_at in make.instants(make.sometimes(1, 2, 3, share=0.4)):
             context = {"loaded_at": loaded_at, "league_id": league, "game_date": day}
             for key, values in line(make.sometimes(teams, teams[:1], [*teams, GUEST])):
                 yield {"game_id": f"{number:04d}", **key, **context, **values}
@@ -197,8 +205,8 @@ def _game_log(make: _Maker, games: dict):
         season = SEASONS[min(number % 8, 4)]
         day = date(int(season[:4]) + 1, 3, 1) + timedelta(days=make.randrange(22))
         for team in teams:
-            for fetched_at in sorted({make.instant() for _ in range(make.randint(1, 3))}):
-                written = [f"{day}T19:00:00", "2026-02-30", "2026-3-5", "2026-03-09", "TBD", "", None]
+            for fetched_at in make.instants(make.randint(1, 3)):
+                written = [f"{day}T19:00:00", *ODD_DATES]
                 yield {
                     "game_id": game,
                     "team_id": team,
@@ -249,7 +257,7 @@ def _scoreboard_polls(make: _Maker, games: dict):
 
 def _fetches(make: _Maker, numbering: str, values):
     for player in PLAYERS[:-3]:
-        for fetched_at in sorted({make.instant() for _ in range(make.randint(1, 3))}):
+        for fetched_at in make.instants(make.randint(1, 3)):
             for number in range(make.sometimes(0, 1), make.randint(2, 7)):
                 yield {"player_id": player, "fetched_at": fetched_at, numbering: number, **values()}
 

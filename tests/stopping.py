@@ -22,6 +22,6 @@ def stopped_before_writing(table_name: str):
             raise Stopped
         replace(table, *arguments, **options)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=str(Stopped())):
         patch.setattr(Table, "replace", replace_or_stop)
         yield

@@ -25,4 +25,5 @@ def test_one_command_trains_and_another_scores_from_the_saved_model(odd_dir, war
     for command in ("import-stored", "refresh-form", "win-model-train", "score-history"):
         cli.main([command, "--input", odd_dir, "--output", warehouse.folder, "--trees", "2"])
     matchup_rows = warehouse.model_dataset.read().count()
-    assert warehouse.win_scores.read().count() == warehouse.matchup_form.read().count() == matchup_rows
+    assert warehouse.win_scores.read().count() == matchup_rows
+    assert warehouse.matchup_form.read().count() == matchup_rows

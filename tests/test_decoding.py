@@ -112,11 +112,13 @@ def test_tabular_feeds_are_read_by_header_and_keep_their_request(spark):
 def test_a_static_player_list_becomes_a_roster(spark, tmp_path):
     path = tmp_path / "players.jsonl"
     path.write_text('{"id": 1, "full_name": "Ada Quill"}\n{"full_name": "No Id"}\n')
-    assert rows_of(raw_feeds.listed_roster(spark, str(path), "00")) == [(1, "Ada Quill", "00", True)]
+    roster = raw_feeds.listed_roster(spark, str(path), "00")
+    assert rows_of(roster) == [(1, "Ada Quill", "00", True)]
 
 
 def test_a_failed_poll_differs_from_an_empty_one(spark):
     game = {"gameId": "007", "gameStatusText": "Q1", "homeTeam": {"teamId": 1, "score": "12"}}
     bodies = [json.dumps({"scoreboard": {"games": games}}) for games in ([game], [])] + ["<html>"]
-    polls = raw_feeds.poll_rows(small_frame(spark, enumerate(bodies), "poll_id bigint, body string"))
+    answers = small_frame(spark, enumerate(bodies), "poll_id bigint, body string")
+    polls = raw_feeds.poll_rows(answers)
     assert rows_of(polls) == [(0, [("007", "Q1", (1, None, 12), None)]), (1, []), (2, None)]

@@ -42,7 +42,8 @@ def test_season_year_takes_another_pattern(applied):
 
 
 def test_season_label_wraps_at_the_century(applied):
-    assert applied(dates.season_label, [1999, 2008, 2200], "int") == ["1999-00", "2008-09", "2200-01"]
+    labels = applied(dates.season_label, [1999, 2008, 2200], "int")
+    assert labels == ["1999-00", "2008-09", "2200-01"]
 
 
 def test_two_decimals_agrees_with_numpy_on_halves(applied):

@@ -142,7 +142,8 @@ def test_career_totals_can_leave_out_total_lines(spark):
     lines = small_frame(
         spark,
         [(1, "Ada", team, gp, gp, 0, 0) for team, gp in [("NEW", 3), (None, 5), ("TOT", 8)]],
-        "player_id int, player_name string, team_abbreviation string, gp int, pts int, reb int, ast int",
+        """player_id int, player_name string, team_abbreviation string, gp int, pts int, reb int,
+        ast int""",
     )
     assert career_totals(lines).first().games_played == 16
     assert career_totals(lines, skip_total_lines=True).first().games_played == 8
@@ -179,7 +180,8 @@ def test_the_archive_returns_every_reply_exactly_once(spark, odd, warehouse):
         exports.append_to_archive(load, warehouse.folder)
     archived = exports.read_archive(spark, warehouse.folder)
     assert_same_rows(archived.select(*replies.columns), replies.distinct())
-    assert Path(warehouse.folder, exports.ARCHIVE_FOLDER, "feed=flat/fetch_date=2026-03-09").exists()
+    archive = Path(warehouse.folder, exports.ARCHIVE_FOLDER)
+    assert list(archive.glob("feed=flat/fetch_date=2026-03-09/*.json"))
 
 
 def test_sorting_out_replies_loses_and_doubles_none(odd, warehouse):

@@ -123,7 +123,8 @@ def test_tuning_picks_the_least_log_loss(result):
     trials, training = result("win_model_tuning"), split_rows(result, "basic_features", "train")
     fit_rows = len(training) * 4 // 5
     assert len(trials.drop_duplicates(["window_games", "max_depth"])) == len(trials) == 6
-    assert set(zip(trials.fit_rows, trials.validation_rows)) == {(fit_rows, len(training) - fit_rows)}
+    assert set(trials.fit_rows) == {fit_rows}
+    assert set(trials.validation_rows) == {len(training) - fit_rows}
     (best,) = trials[trials.is_best].itertuples()
     assert best.log_loss == trials.log_loss.min()
     assert best.roc_auc > auc(training.win[fit_rows:], training.is_home[fit_rows:])
@@ -148,7 +149,8 @@ def test_confidence_labels_are_about_as_right_as_they_claim(result):
 
 def test_published_predictions_cover_the_slate_and_agree_with_themselves(result):
     published, slate = result("next_slate_predictions"), result("next_game_slate")
-    assert len(published.merge(slate).query("date_used == game_date")) == len(published) == len(slate)
+    on_the_slate = published.merge(slate).query("date_used == game_date")
+    assert len(on_the_slate) == len(published) == len(slate)
     assert np.allclose(published.home_prob + published.away_prob, 100, atol=0.011)
     favourite = published.home_name.where(published.home_prob > 50, published.away_name)
     assert published.prediction.equals(favourite)
@@ -168,7 +170,8 @@ def test_contributions_add_up_to_the_prediction(result):
         first = pushes.iloc[0]
         assert sorted(pushes.feature) == sorted(ADVANCED_FEATURES)
         assert list(pushes.feature_value) == pytest.approx(list(inputs.loc[key][pushes.feature]))
-        assert pushes.contribution.sum() == pytest.approx(first.probability - first.base_probability)
+        moved = first.probability - first.base_probability
+        assert pushes.contribution.sum() == pytest.approx(moved)
         towards_pick = 1 if first.picked_team_id == first.home_team_id else -1
         assert (towards_pick * pushes.contribution).is_monotonic_decreasing
 
@@ -182,7 +185,7 @@ def test_margins_are_forecast_better_than_by_zero(result):
 def test_points_are_forecast_about_as_well_as_by_a_long_mean(spark, data_dir, result):
     played = appearances(Landing(spark, data_dir).stored_player_box, "game_date").toPandas()
     by_player = played.sort_values(["game_date", "game_id"]).groupby("player_id").pts
-    played = played.assign(prior_games=by_player.cumcount(), earlier=by_player.cumsum() - played.pts)
+    played["prior_games"], played["earlier"] = by_player.cumcount(), by_player.cumsum() - played.pts
     wanted = played[(played.game_date >= FORECAST_START) & (played.prior_games > 0)]
     rows = result("player_points_forecast").merge(wanted)
     assert len(rows) == len(wanted) == len(result("player_points_forecast"))
@@ -256,7 +259,8 @@ def test_test_rows_never_shape_the_model(odd, holdout, tmp_path):
         "points", F.expr("if(began > DATE '2026-01-01', 200 - points, points)")
     )
     first, second = (
-        predictions.train_calibrated(games, str(tmp_path), FEW_TREES) for games in (history, altered)
+        predictions.train_calibrated(games, str(tmp_path), FEW_TREES)
+        for games in (history, altered)
     )
     assert first.measures != second.measures
     assert_same_rows(first.model.score(holdout.test), second.model.score(holdout.test))
@@ -264,13 +268,15 @@ def test_test_rows_never_shape_the_model(odd, holdout, tmp_path):
 
 def test_a_league_learns_only_from_its_own_rows_and_needs_both_outcomes(holdout):
     def scores(training):
-        scored = league_models.score_by_league(holdout.test, league_models.fit_league_models(training))
+        models = league_models.fit_league_models(training)
+        scored = league_models.score_by_league(holdout.test, models)
         return scored.select(*KEY, "league_id", "probability")
 
     thinned = scores(holdout.training.where("league_id = '001' OR league_id = '002' AND win = 1"))
     own = F.col("league_id") == "001"
     assert_same_rows(thinned.where(own), scores(holdout.training).where(own))
-    assert set(rows_of(thinned.where(~own), "league_id", "probability")) == {("002", 0.5), ("03", 0.5)}
+    without_model = set(rows_of(thinned.where(~own), "league_id", "probability"))
+    assert without_model == {("002", 0.5), ("03", 0.5)}
 
 
 def test_an_empty_slate_leaves_the_earlier_predictions(spark, odd, holdout, warehouse):

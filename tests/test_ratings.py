@@ -23,7 +23,7 @@ def games_of(team_stats):
     for row in team_stats.collect():
         sides[row.game_date, row.game_id, row.league_id, row.season_year][row.team_id] = row
     games = [list(teams.values()) for _, teams in sorted(sides.items())]
-    return [game for game in games if len(game) == 2 and None not in (game[0].points, game[1].points)]
+    return [game for game in games if len(game) == 2 and all(s.points is not None for s in game)]
 
 
 def credit(own, other):
@@ -108,5 +108,6 @@ def test_cross_league_strength(histories, name):
         strength = (credits + 1) / exposure
 
     rows = sorted(ratings.cross_league(histories[name]).collect())
-    assert [row[:4] for row in rows] == [(*t, n, c) for t, n, c in zip(teams, np.bincount(own), credits)]
+    assert [row[:2] for row in rows] == teams
+    assert [(row.games, row.win_credit) for row in rows] == list(zip(np.bincount(own), credits))
     assert [row.strength for row in rows] == pytest.approx(strength, rel=1e-4)

@@ -2,7 +2,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from hoopline.session import CHECKPOINT_DIR, collect_at_most, concurrently, fresh_path, shared_folder
+from hoopline.session import (
+    CHECKPOINT_DIR,
+    collect_at_most,
+    concurrently,
+    fresh_path,
+    shared_folder,
+)
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

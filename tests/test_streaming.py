@@ -81,7 +81,7 @@ def test_feed_health(deliver, odd_dir):
 
 
 def test_team_stats_and_their_quarantine(deliver, odd, warehouse):
-    table = deliver(statistics.keep_team_stats, [REPLIES], "live_team_stats").drop("first_fetched_at")
+    table = deliver(statistics.keep_team_stats, [REPLIES], "live_team_stats").drop("fetched_at")
     assert_matches_sql(table, streams.STREAM_TEAM_STATS_UPSERT_SQL, odd.folder)
     invalid = judged(odd.box_replies, NESTED_ENDPOINTS).where(~is_valid())
     assert_same_rows(
@@ -115,7 +115,8 @@ def test_the_archive_of_finals_keeps_its_tables_consistent(deliver, odd, warehou
         warehouse.pending_finals.read().select("game_id"),
         finished.subtract(results.select("game_id")),
     )
-    assert_matches_sql(warehouse.live_games.read(), streams.LIVE_SCOREBOARD_SNAPSHOT_SQL, odd.folder)
+    live = warehouse.live_games.read()
+    assert_matches_sql(live, streams.LIVE_SCOREBOARD_SNAPSHOT_SQL, odd.folder)
 
 
 def test_fixture_scores_equal_batch_scoring(spark, deliver, odd, warehouse):
@@ -127,7 +128,8 @@ def test_fixture_scores_equal_batch_scoring(spark, deliver, odd, warehouse):
         return scoreboards.score_fixtures(target, polls, history, folder, AS_OF)
 
     streamed = deliver(job, [POLLS], "fixture_predictions")
-    inputs = ServingForm.as_of(history, AS_OF).inputs(upcoming_fixtures(odd.scoreboard_polls, AS_OF))
+    fixtures = upcoming_fixtures(odd.scoreboard_polls, AS_OF)
+    inputs = ServingForm.as_of(history, AS_OF).inputs(fixtures)
     expected = model.score(inputs).selectExpr(
         *FIXTURE_KEY,
         "probability AS home_probability",

@@ -100,7 +100,7 @@ def test_a_failing_computation_leaves_the_table_alone(table, tmp_path):
     assert data_files(tmp_path) == before
 
 
-def test_an_overwrite_stopped_after_deleting_is_completed_later(table, frame, monkeypatch, tmp_path):
+def test_an_overwrite_stopped_midway_is_completed_later(table, frame, monkeypatch, tmp_path):
     def delete_then_stop(self, stage):
         for file in data_files(self.location.path):
             if f"week={WEEK_2}" not in str(file):

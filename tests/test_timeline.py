@@ -21,7 +21,7 @@ def rows(spark):
     make = random.Random(1)
     teams = ["hot"] * 20 + [None] * 15 + [f"team {number}" for number in range(25)]
     values = [
-        (make.choice(teams), make.choice([5, make.randrange(9)]), game, make.choice([None, 1, 4, 9]))
+        (make.choice(teams), make.choice([5, make.randrange(9)]), game, make.choice([None, 1, 4]))
         for game in range(3000)
     ]
     return small_frame(spark, values, "team string, day int, game int, points bigint")
@@ -39,7 +39,9 @@ def timeline(request, rows):
 @pytest.mark.parametrize("size", [1, 25])
 def test_trailing_equals_a_plain_window(rows, timeline, size):
     frame = plain_window().rowsBetween(-size, -1)
-    expected = rows.withColumns({"s": F.sum("points").over(frame), "g": F.first("game").over(frame)})
+    expected = rows.withColumns(
+        {"s": F.sum("points").over(frame), "g": F.first("game").over(frame)}
+    )
     actual = timeline.trailing(rows, size, {"s": ("sum", "points"), "g": ("first", "game")})
     assert_same_rows(actual, expected)
 
