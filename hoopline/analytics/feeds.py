@@ -11,6 +11,7 @@ from hoopline.functions.dates import utc_date, utc_text
 from hoopline.functions.nested import first_per_id
 from hoopline.functions.numbers import sum_or_zero
 from hoopline.operators.timeline import Timeline
+from hoopline.session import materialize
 from hoopline.sources import box_layouts as layouts
 from hoopline.sources.box_replies import REPLY_ORDER, ROOTS, decoded, is_valid, judged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
@@ -106,17 +107,15 @@ def schema_drift(replies: DataFrame) -> DataFrame:
 def corrections(replies: DataFrame) -> DataFrame:
     """The player lines that each valid flat reply added, removed or changed since the one before.
 
-    Each reply is one row holding a map of its players, so replies are compared without a join.
-    A redelivered reply follows its own copy, and so shows no change.
+    Each reply stays one row that holds all its players, so replies are compared without a join.
     """
-    flat = replies.where(F.col("endpoint") == "flat")
-    timeline = Timeline.of(flat, ["request_key"], REPLY_ORDER).over(["game_id"], REPLY_ORDER)
     lines = first_per_id(layouts.flat_players(["player_id", *CORRECTED]), "player_id")
-    by_player = F.map_from_entries(F.transform(lines, lambda line: F.struct(line.player_id, line)))
-    valid = decoded(flat, ["flat"], new=by_player)
-    versions = timeline.trailing(valid, 1, {"old": ("last", "new")})
+    valid = materialize(decoded(replies, ["flat"], new=lines).distinct())
+    timeline = Timeline.of(valid, ["game_id"], REPLY_ORDER)
+    versions = timeline.trailing(valid, 1, {"old": ("last", "new")}).where("old != new")
+    by_player = [F.map_from_arrays(f"{age}.player_id", age) for age in ("old", "new")]
     numbers = [f"line.{age}.{s} AS {age}_{s}" for s in CORRECTED for age in ("old", "new")]
-    paired = F.map_zip_with("old", "new", lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
+    paired = F.map_zip_with(*by_player, lambda _, a, b: F.struct(a.alias("old"), b.alias("new")))
     return (
         versions.select("reply_id", "game_id", F.explode(paired).alias("player_id", "line"))
         .where("line.old IS DISTINCT FROM line.new")

@@ -12,6 +12,7 @@ from hoopline.features.players import (
     standard_profiles,
 )
 from hoopline.functions.numbers import parsed_minutes, readable_minutes
+from hoopline.operators.joins import as_lookup, matching
 from hoopline.operators.latest import latest_loads, top_rows
 from hoopline.operators.neighbours import nearest_neighbours
 from hoopline.sources.people import named_players
@@ -87,7 +88,7 @@ def absence_impact(player_box: DataFrame, team_games: DataFrame) -> DataFrame:
     results = latest_loads(team_games, *team, "wl").where(F.col("wl").isin("W", "L"))
     games, wins = F.count("*"), F.count_if(F.col("wl") == "W")
     overall = (
-        results.join(played, side, "left_semi")
+        matching(results, played, side)
         .groupBy(*team)
         .agg(games.alias("games"), wins.alias("wins"))
     )
@@ -95,7 +96,7 @@ def absence_impact(player_box: DataFrame, team_games: DataFrame) -> DataFrame:
         results.join(played, side)
         .groupBy(*team, "player_id")
         .agg(games.alias("games_with"), wins.alias("wins_with"))
-        .join(overall, team)
+        .join(as_lookup(overall), team)
         .selectExpr(
             "* EXCEPT (games, wins)",
             "games - games_with AS games_without",

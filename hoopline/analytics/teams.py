@@ -34,7 +34,10 @@ def last_games(team_stats: DataFrame, games: int = ADVANCED_FORM_GAMES) -> DataF
 
 
 def standings(team_stats: DataFrame) -> DataFrame:
-    """Each team's record and place per league and season. Point difference breaks ties."""
+    """Each team's record and place per league and season. Point difference breaks ties.
+
+    Games are summed first, so the ranking sees one row for each of a league's few teams.
+    """
     table = (
         scored_matchups(team_stats, "league_id", "season_year", "home")
         .groupBy("league_id", "season_year", "team_id")

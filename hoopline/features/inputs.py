@@ -20,6 +20,7 @@ from hoopline.features.form import (
     team_timeline,
     with_both_forms,
 )
+from hoopline.operators.joins import as_lookup
 from hoopline.operators.matchups import MATCHUP_KEY
 from hoopline.schemas import METRICS
 from hoopline.session import materialize
@@ -123,8 +124,8 @@ class ServingForm:
         """Add the 43 advanced features, seen from the home side, by the formulas of training."""
         return (
             fixtures.selectExpr("*", "1 AS home")
-            .join(self.home, "home_team_id", "left")
-            .join(self.away, "away_team_id", "left")
+            .join(as_lookup(self.home), "home_team_id", "left")
+            .join(as_lookup(self.away), "away_team_id", "left")
             .selectExpr(*fixtures.columns, *_selected(_ADVANCED))
         )
 

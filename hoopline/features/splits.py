@@ -94,6 +94,7 @@ def fold_column(rows: DataFrame, folds: int = CALIBRATION_FOLDS) -> Column:
 def whole_day_split(team_stats: DataFrame, share: Fraction = TRAINING_SHARE) -> DataFrame:
     """One row with the first date by which ``share`` of all matchup rows have been played."""
     per_day = matchups(team_stats).groupBy("game_date").count()
+    # One row per calendar day, however much is played, so this order needs no cuts.
     calendar = Timeline((), ("game_date",)).running(per_day, {"played": F.col("count")})
     played, total = F.col("played"), F.col("played_total")
     needed = total * share.numerator

@@ -35,7 +35,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def latest_batch(rows: DataFrame, key: str, stamp: str) -> DataFrame:
     """Keep, once each, all rows that carry their key's greatest ``stamp``."""
     latest = rows.groupBy(key).agg(F.max(stamp).alias(stamp))
-    return rows.join(latest, [key, stamp], "left_semi").select(*rows.columns).distinct()
+    return rows.distinct().join(latest, [key, stamp], "left_semi").select(*rows.columns)
 
 
 def latest_loads(table: DataFrame, *columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hoopline.features.form import ADVANCED_FORM_GAMES, team_timeline, with_form, with_season_form
 from hoopline.features.inputs import STREAKS
 from hoopline.functions.numbers import missing_as_zero
+from hoopline.operators.joins import matching
 from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.quarantine import list_failed_games, quarantine_replies
@@ -40,21 +41,35 @@ def _dataset_rows(team_stats: DataFrame, team_seasons: DataFrame | None = None)
     copied = ["home", *(name for name in TEAM_STATISTIC_TYPES if name != "points")]
     rows = matchups(team_stats, "league_id", "season_year", *copied, opponent=copied)
     if team_seasons is not None:
-        rows = rows.join(team_seasons, TEAM_SEASON, "left_semi")
+        rows = matching(rows, team_seasons, TEAM_SEASON)
     return with_season_form(rows, team_timeline(team_stats, "season_year")).fillna(0)
 
 
-def pairable(team_rows: DataFrame) -> DataFrame:
-    """The rows of games that name two different teams."""
-    games = team_rows.groupBy(*GAME).agg((F.min("team_id") < F.max("team_id")).alias("two"))
-    return team_rows.join(games.where("two"), GAME, "left_semi")
+def _without_settled_games(unseen: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drop the games that lack two different team ids and have both sides stored already.
+
+    Such a game never enters ``model_dataset``, and would otherwise look new to every run.
+    """
+    named = unseen.groupBy(*GAME).agg(F.count_distinct("team_id").alias("teams"))
+    unpairable = stored.join(named.where("teams < 2"), GAME, "left_semi")
+    return unseen.join(unpairable.groupBy(*GAME).count().where("count > 1"), GAME, "left_anti")
 
 
 def import_history(warehouse: Warehouse, team_stats: DataFrame) -> None:
     """Overwrite both modelling tables from team rows. Statistics that they lack are null."""
-    absent = {name: F.lit(None) for name in TEAM_STATISTIC_TYPES if name not in team_stats.columns}
-    warehouse.team_stats.overwrite(team_stats.distinct().withColumns(absent))
-    warehouse.model_dataset.overwrite(_dataset_rows(warehouse.team_stats.read()))
+    absent = {
+        name: F.lit(None).cast(sql_type)
+        for name, sql_type in TEAM_STATISTIC_TYPES.items()
+        if name not in team_stats.columns
+    }
+    rows = team_stats.withColumns(absent)
+    concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.team_stats.overwrite(rows.distinct()),
+            lambda: warehouse.model_dataset.overwrite(_dataset_rows(rows)),
+        ],
+    )
 
 
 def rebuild(
@@ -115,19 +130,16 @@ def update(
     rows after it. ``model_dataset`` is written last: until then a restart sees the games as new.
     """
     unseen = unseen_team_stats(game_log, replies, warehouse.model_dataset.read(), seasons, as_of)
-    # An unpairable game never enters model_dataset, so it is new only until both sides are stored.
-    both_stored = warehouse.team_stats.read().groupBy(*GAME).count().where("count > 1")
-    settled = both_stored.join(pairable(unseen), GAME, "left_anti")
-    new_rows = materialize(unseen.join(settled, GAME, "left_anti"))
+    new_rows = materialize(_without_settled_games(unseen, warehouse.team_stats.read()))
     new_games = new_rows.select(*GAME).distinct()
     added = new_games.count()
     log.info("model dataset: %d new games", added)
     if added:
         warehouse.team_stats.replace(new_rows, GAME)
-        stored, touched = warehouse.team_stats.read(), new_rows.select(*TEAM_SEASON).distinct()
-        their_games = stored.join(touched, TEAM_SEASON, "left_semi").select(*GAME)
+        stored = warehouse.team_stats.read()
+        their_games = matching(stored, new_rows, TEAM_SEASON).select(*GAME)
         their_rows = materialize(stored.join(their_games, GAME, "left_semi"))
-        warehouse.model_dataset.replace(_dataset_rows(their_rows, touched), TEAM_SEASON)
+        warehouse.model_dataset.replace(_dataset_rows(their_rows, new_rows), TEAM_SEASON)
     return new_games
 
 
@@ -154,7 +166,7 @@ def refresh_form(warehouse: Warehouse, new_team_stats: DataFrame) -> DataFrame:
     """
     table = warehouse.matchup_form
     new = materialize(_form_inputs(new_team_stats))
-    same_teams = table.read().join(new.select("team_id").distinct(), "team_id", "left_semi")
+    same_teams = matching(table.read(), new, ["team_id"])
     old = same_teams.join(new, list(MATCHUP_KEY), "left_anti").select(*new.columns)
     rows = materialize(old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1))))
     form = _form_rows(rows, team_timeline(rows), "new").withColumn("is_new", F.col("new") == 1)

@@ -195,7 +195,7 @@ GROUP BY game_id, endpoint, game_date HAVING count(*) FILTER (verdict = 'valid')
 
 def box_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each refetched final box score changed in the player lines before it."""
-    return feeds.corrections(Landing(spark, data_dir).read("box_replies"))
+    return feeds.corrections(Landing(spark, data_dir).box_replies)
 
 
 BOX_SCORE_CORRECTIONS_SQL = f"""

@@ -10,7 +10,7 @@ from hoopline.schemas import LANDED
 from hoopline.session import small_frame
 from hoopline.sources.box_replies import ROOTS
 from hoopline.sources.files import Location
-from hoopline.sources.tables import clustered_for_writing
+from hoopline.sources.tables import appending, clustered_for_writing
 
 PROFILE_FOLDER = "player_profiles"
 # The export's columns in order: name -> CSV header.
@@ -80,4 +80,4 @@ def append_to_archive(replies: DataFrame, folder: str) -> None:
     same_days = archived.where(F.col("fetch_date").between(first_day, last_day))
     unseen = filed.dropDuplicates(["reply_id"]).join(same_days, "reply_id", "left_anti")
     writer = clustered_for_writing(unseen, *_ARCHIVE_LAYOUT).write.partitionBy(*_ARCHIVE_LAYOUT)
-    writer.options(**_JSON).mode("append").json(f"{folder}/{ARCHIVE_FOLDER}")
+    appending(writer).options(**_JSON).json(f"{folder}/{ARCHIVE_FOLDER}")

@@ -8,6 +8,7 @@ a time may work on a table.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopline.functions.dates import utc_date
+from hoopline.operators.joins import matching, not_matching
 from hoopline.session import collect_at_most, small_frame
 from hoopline.sources.files import Location, ScratchFolder, spilled
 
@@ -77,6 +79,13 @@ class Table:
             return small_frame(self.spark, [], self.spec.columns)
         return self._scan(self.location).select(*self.schema.names)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Read only the partitions that ``rows`` would be written to."""
+        if not self._partition or not self.exists():
+            return self.read()
+        wanted = F.col(self._partition).isin(self._partitions(self._conform(rows)))
+        return self._scan(self.location).where(wanted).select(*self.schema.names)
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -100,7 +109,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table on first use."""
         if self.exists():
-            self._append(self._conform(rows), self.location)
+            self._add_new_rows(rows, self.location)
         else:
             self.overwrite(rows)
 
@@ -110,12 +119,8 @@ class Table:
         if not self.exists():
             self.overwrite(unique)
             return
-        with spilled(self.spark, self._conform(unique)) as incoming:
-            stored = self._scan(self.location)
-            if self._partition:
-                stored = stored.where(F.col(self._partition).isin(self._partitions(incoming)))
-            unseen = incoming.join(stored, list(self.spec.key), "left_anti")
-            self._append(unseen.select(*incoming.columns), self.location)
+        with spilled(self.spark, unique) as incoming:
+            self.append(incoming.join(self.read_around(incoming), list(self.spec.key), "left_anti"))
 
     def replace(self, rows: DataFrame, by: Sequence[str], keys: DataFrame | None = None) -> None:
         """Delete the stored rows that match ``keys`` in the columns ``by``, and insert ``rows``.
@@ -128,10 +133,9 @@ class Table:
             return
         with self._staged(rows) as stage:
             incoming, stored = self._scan(stage), self._scan(self.location)
-            replaced = (incoming if keys is None else keys).select(*by).distinct()
-            kept = stored.join(replaced, list(by), "left_anti")
-            changed = incoming.unionByName(stored.join(replaced, list(by), "left_semi"))
-            scope = self._stage_kept_rows(stage, kept.select(*stored.columns), changed)
+            replaced = incoming if keys is None else keys
+            changed = incoming.unionByName(matching(stored, replaced, by))
+            scope = self._stage_kept_rows(stage, not_matching(stored, replaced, by), changed)
         if scope:
             self._commit(stage, scope)
         else:
@@ -142,17 +146,17 @@ class Table:
         if not self._partition:
             if changed.isEmpty():
                 return None
-            self._append(kept, stage)
+            self._add_files(kept, stage)
             return _WHOLE_TABLE
         touched = self._partitions(changed)
         if not touched:
             return None
         in_touched = F.col(self._partition).isin(touched)
-        self._append(kept.where(in_touched), stage)
+        self._add_files(kept.where(in_touched), stage)
         if sum(name.startswith(f"{self._partition}=") for name in stage.names()) == len(touched):
             return _SOME_PARTITIONS
         # Dynamic overwrite would leave the old rows of a partition that has become empty.
-        self._append(kept.where(~in_touched), stage)
+        self._add_files(kept.where(~in_touched), stage)
         return _WHOLE_TABLE
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -180,17 +184,21 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(self._partition) if self._partition else rows.write
 
-    def _append(self, rows: DataFrame, location: Location) -> None:
+    def _add_files(self, rows: DataFrame, location: Location) -> None:
+        appending(self._writer(rows)).parquet(location.path)
+
+    def _add_new_rows(self, rows: DataFrame, location: Location) -> None:
+        conformed = self._conform(rows)
         if self._partition:
-            rows = clustered_for_writing(rows, self._partition)
-        self._writer(rows).mode("append").parquet(location.path)
+            conformed = clustered_for_writing(conformed, self._partition)
+        self._add_files(conformed, location)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[ScratchFolder]:
         """A new staging folder that holds ``rows``. It is removed if preparing it fails."""
         stage = ScratchFolder(self._staging)
         try:
-            self._append(self._conform(rows), stage)
+            self._add_new_rows(rows, stage)
             yield stage
         except Exception:
             stage.remove()
@@ -208,6 +216,16 @@ class Table:
         (stage / _PUBLISHED).touch()
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under a job attempt number of its own.
+
+    By default all writes to a folder share one, and so the next append would also commit the files
+    that a killed one left behind, doubling their rows.
+    """
+    attempt = secrets.randbelow(2**31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def clustered_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Bring each output partition's rows together, so that it gets few, full files.
 

@@ -215,6 +215,11 @@ class Warehouse:
                             pie: double>>""",
         ("team_id",),
     )
+    reply_checks = _Declared(
+        "reply_id bigint, endpoint string, window_start timestamp, invalid int, size int",
+        ("reply_id",),
+        weekly_by=("window_start",),
+    )
     feed_health = _Declared(
         """endpoint string, window_start timestamp, replies bigint, invalid_replies bigint,
         failure_rate double, body_bytes bigint""",

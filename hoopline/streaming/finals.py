@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.analytics.teams import FINAL
+from hoopline.operators.joins import matching
 from hoopline.operators.latest import top_rows
+from hoopline.operators.timeline import Timeline
 from hoopline.plans.game_loads import GAME, replace_box_lines
 from hoopline.session import concurrently
 from hoopline.sources import scoreboard
@@ -84,29 +86,26 @@ def archive_finals(
 
 def _delays(events: DataFrame) -> DataFrame:
     """One row per finished game, from all its ``final``, ``valid`` and ``invalid`` events."""
-    firsts = (
-        events.groupBy("game_id")
+    # At the same instant a valid reply goes first, so only strictly earlier failures count.
+    ordered = events.withColumn("failed", F.col("kind") == "invalid")
+    timeline = Timeline.of(ordered, GAME, ["fetched_at", "failed", "kind", "event_id"])
+    games = (
+        timeline.running(ordered, {"boxes": (F.col("kind") == "valid").cast("int")})
+        .groupBy(*GAME)
         .agg(
             F.expr("min(fetched_at) FILTER (WHERE kind = 'final') AS final_at"),
             F.expr("min(fetched_at) FILTER (WHERE kind = 'valid') AS box_at"),
+            F.expr("count_if(failed AND boxes = 0) AS failed_tries"),
         )
         .where("final_at IS NOT NULL")
     )
-    tries = (
-        events.where("kind = 'invalid'")
-        .join(firsts, "game_id")
-        .where("box_at IS NULL OR fetched_at < box_at")
-        .groupBy("game_id")
-        .agg(F.count("*").alias("failed_tries"))
-    )
     state = (
         F.when(F.col("box_at").isNotNull(), "ready")
         .when(F.col("failed_tries") >= TRIES_BEFORE_DEFERRAL, "deferred")
         .otherwise("waiting")
     )
     lag = F.unix_seconds("box_at") - F.unix_seconds("final_at")
-    counted = firsts.join(tries, "game_id", "left").fillna(0, ["failed_tries"])
-    return counted.withColumns({"lag_seconds": lag, "box_state": state})
+    return games.withColumns({"lag_seconds": lag, "box_state": state})
 
 
 def track_late_box_scores(
@@ -129,9 +128,11 @@ def track_late_box_scores(
         failed = F.col("kind") == "invalid"
         earliest = top_rows(new.where(~failed), ["game_id", "kind"], ["fetched_at"], 1, "rank")
         warehouse.box_score_events.append_new(earliest.drop("rank").unionByName(new.where(failed)))
-        games = new.select("game_id").distinct()
-        events = warehouse.box_score_events.read().join(games, "game_id", "left_semi")
-        with spilled(warehouse.spark, _delays(events)) as delays:
+        history = matching(warehouse.box_score_events.read(), new, GAME)
+        with (
+            spilled(warehouse.spark, history) as events,
+            spilled(warehouse.spark, _delays(events)) as delays,
+        ):
             warehouse.box_score_delays.replace(delays, GAME)
             warehouse.awaited_box_scores.replace(delays.where("box_at IS NULL"), GAME, delays)
 

@@ -13,6 +13,7 @@ from hoopline.features.inputs import ServingForm
 from hoopline.functions.dates import utc_date
 from hoopline.functions.picks import pick
 from hoopline.models.win_model import WinModel
+from hoopline.operators.joins import matching
 from hoopline.operators.timeline import Timeline
 from hoopline.sources import scoreboard
 from hoopline.sources.files import spilled
@@ -77,8 +78,7 @@ def follow_games(
 
     def apply(new: DataFrame) -> None:
         warehouse.game_sightings.append_new(new)
-        games = new.select("game_id").distinct()
-        history = warehouse.game_sightings.read().join(games, "game_id", "left_semi")
+        history = matching(warehouse.game_sightings.read(), new, ["game_id"])
         with spilled(warehouse.spark, history) as seen:
             warehouse.game_progress.replace(_progress(seen), ["game_id"])
 
@@ -115,9 +115,9 @@ def keep_standings(
 
     def apply(changed: DataFrame) -> None:
         warehouse.scoreboard_results.replace(changed, game)
-        leagues = changed.select("league_id").distinct()
-        results = warehouse.scoreboard_results.read().join(leagues, "league_id", "left_semi")
-        warehouse.live_standings.replace(_standings(results), ["league_id"])
+        results = matching(warehouse.scoreboard_results.read(), changed, ["league_id"])
+        with spilled(warehouse.spark, results) as counted:
+            warehouse.live_standings.replace(_standings(counted), ["league_id"])
 
     return start(warehouse, "live_standings", _newest_so_far(finals, game), apply, every)
 

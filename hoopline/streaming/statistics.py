@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.features.form import ADVANCED_FORM_GAMES
 from hoopline.functions.dates import utc_hour
 from hoopline.functions.numbers import missing_as_zero, sum_or_zero
+from hoopline.operators.joins import matching
 from hoopline.operators.latest import last_rows
 from hoopline.plans.quarantine import quarantine_replies
 from hoopline.sources import box_scores
@@ -36,7 +35,7 @@ def keep_team_stats(
         quarantine_replies(warehouse, new)
         stored = warehouse.newest_box_sides.read()
         valid = new.where(is_valid()).select(*stored.columns)
-        known = stored.join(valid.select("game_id").distinct(), "game_id", "left_semi")
+        known = matching(stored, valid, ["game_id"])
         with spilled(warehouse.spark, newest_replies(valid.unionByName(known))) as newest:
             warehouse.newest_box_sides.replace(newest, ["game_id"])
             warehouse.live_team_stats.replace(box_scores.side_rows(newest), ["game_id"])
@@ -60,8 +59,7 @@ def keep_team_form(
     values = [missing_as_zero(name).alias(name) for name in FORM_STATISTICS]
 
     def apply(new: DataFrame) -> None:
-        teams = new.select("team_id").distinct()
-        stored = warehouse.live_team_form.read().join(teams, "team_id", "left_semi")
+        stored = matching(warehouse.live_team_form.read(), new, ["team_id"])
         merged = new.unionByName(stored.select("team_id", F.inline("recent"))).distinct()
         form = (
             last_rows(merged, ["team_id"], order, games)
@@ -84,24 +82,32 @@ def keep_team_form(
 def monitor_feeds(
     warehouse: Warehouse, replies: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the volume and the failures of each endpoint and UTC hour in ``feed_health``."""
-    hours = (
-        judged(replies)
-        .select(
-            "reply_id",
-            "endpoint",
-            utc_hour(F.col("fetched_at")).alias("window_start"),
-            (~is_valid()).cast("int").alias("invalid"),
-            F.octet_length("body").alias("size"),
-        )
-        .dropDuplicates(["reply_id"])
-        .groupBy("endpoint", "window_start")
-        .agg(
-            F.count("*").alias("replies"),
-            F.sum("invalid").alias("invalid_replies"),
-            F.avg("invalid").alias("failure_rate"),
-            sum_or_zero("size").alias("body_bytes"),
-        )
+    """Keep the volume and the failures of each endpoint and UTC hour in ``feed_health``.
+
+    Each reply is noted once in ``reply_checks``, and the weeks that a batch touches are counted
+    again from there. A streaming ``dropDuplicates`` would send all copies of a reply to one task.
+    """
+    hour = ["endpoint", "window_start"]
+    checks = judged(replies).select(
+        "reply_id",
+        "endpoint",
+        utc_hour(F.col("fetched_at")).alias("window_start"),
+        (~is_valid()).cast("int").alias("invalid"),
+        F.octet_length("body").alias("size"),
     )
-    replace_hours = partial(warehouse.feed_health.replace, by=["endpoint", "window_start"])
-    return start(warehouse, "feed_health", hours, replace_hours, every)
+
+    def apply(new: DataFrame) -> None:
+        warehouse.reply_checks.append_new(new)
+        counts = (
+            warehouse.reply_checks.read_around(new)
+            .groupBy(*hour)
+            .agg(
+                F.count("*").alias("replies"),
+                F.sum("invalid").alias("invalid_replies"),
+                F.avg("invalid").alias("failure_rate"),
+                sum_or_zero("size").alias("body_bytes"),
+            )
+        )
+        warehouse.feed_health.replace(counts, hour)
+
+    return start(warehouse, "feed_health", checks, apply, every)

@@ -14,6 +14,7 @@ COLUMNS = "game_id string, player_id bigint, game_date date"
 KEY = ("game_id", "player_id")
 WEEK_1, WEEK_2, WEEK_3 = date(2026, 3, 2), date(2026, 3, 9), date(2026, 3, 16)
 STORED = [("001", 1, WEEK_1), ("001", 2, WEEK_1), ("002", 1, WEEK_1), ("003", 1, WEEK_2)]
+PLAIN = TableSpec("lines", COLUMNS, KEY)
 WEEKLY = TableSpec("lines", COLUMNS, KEY, weekly_by=("game_date",))
 
 
@@ -22,7 +23,7 @@ def frame(spark):
     return lambda *rows: small_frame(spark, rows, COLUMNS)
 
 
-@pytest.fixture(params=[WEEKLY, TableSpec("lines", COLUMNS, KEY)], ids=["weekly", "unpartitioned"])
+@pytest.fixture(params=[WEEKLY, PLAIN], ids=["weekly", "unpartitioned"])
 def table(request, spark, tmp_path, frame):
     filled = Table(spark, str(tmp_path), request.param)
     filled.overwrite(frame(*STORED))
@@ -85,6 +86,14 @@ def test_append_keeps_repeats_and_append_new_does_not(table, frame):
     assert rows_of(table.read()) == [*STORED, new, new]
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, tmp_path, frame):
+    table, new = Table(spark, str(tmp_path), PLAIN), ("004", 1, WEEK_2)
+    table.overwrite(frame(*STORED))
+    frame(new).write.parquet(f"{table.location.path}/_temporary/0/task_of_a_killed_job")
+    table.append_new(frame(new))
+    assert rows_of(table.read()) == [*STORED, new]
+
+
 def test_a_table_can_be_rewritten_from_itself_and_stays_plain_parquet(spark, table, tmp_path):
     table.overwrite(table.read().where("player_id = 2"))
     assert rows_of(spark.read.parquet(table.location.path), *table.schema.names) == [STORED[1]]
