@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators.joins import not_matching
 from hoopline.operators.latest import latest_loads
 from hoopline.plans.quarantine import list_failed_games, quarantine_log_rows, quarantine_replies
 from hoopline.session import concurrently, materialize
@@ -136,7 +137,7 @@ def catch_up(
     in_scope = (F.col("season") == season) & (F.col("game_date") >= cutoff)
     log_rows = materialize(current_log(game_log).where(in_scope))
     games = _games_of(log_rows)
-    unseen = materialize(games.join(warehouse.team_games.read(), GAME, "left_anti"))
+    unseen = materialize(not_matching(games, warehouse.team_games.read(), GAME))
     _, boxes = _tabular_boxes(replies, unseen)
     report = _reported("catch-up", games.count(), unseen.count(), boxes)
     if report.loaded:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopline.features.form import ADVANCED_FORM_GAMES, team_timeline, with_form, with_season_form
 from hoopline.features.inputs import STREAKS
 from hoopline.functions.numbers import missing_as_zero
-from hoopline.operators.joins import matching
+from hoopline.operators.joins import matching, not_matching
 from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.quarantine import list_failed_games, quarantine_replies
@@ -113,7 +113,7 @@ def unseen_team_stats(
     game_log: DataFrame, replies: DataFrame, stored: DataFrame, seasons: Sequence[str], as_of: date
 ) -> DataFrame:
     """Materialized team rows of the completed games that ``stored`` lacks."""
-    games = materialize(completed_games(game_log, as_of, seasons).join(stored, GAME, "left_anti"))
+    games = materialize(not_matching(completed_games(game_log, as_of, seasons), stored, GAME))
     return materialize(box_scores.team_stats(replies_for(replies, games), games))
 
 
