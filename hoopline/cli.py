@@ -51,8 +51,8 @@ class Commands(Stages):
 
     def daily(self) -> None:
         """Run all stages in order, continuing an unfinished run."""
-        spark = self.warehouse.spark
-        run_daily(spark, self.landing.folder, self.warehouse.folder, self.settings).show()
+        folders = (self.landing.folder, self.warehouse.folder)
+        run_daily(self.warehouse.spark, *folders, self.settings).show(truncate=False)
 
     def import_stored(self) -> None:
         """Start the game and modelling tables from the stored_* tables of the input."""

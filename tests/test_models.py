@@ -252,6 +252,12 @@ def test_a_stopped_save_leaves_the_earlier_model_usable(spark, holdout, tmp_path
     assert set(rows_of(untrained.score(holdout.test), "probability", "prediction")) == {(0.5, 0)}
 
 
+def test_training_on_no_games_saves_nothing(odd, tmp_path):
+    trained = predictions.train_basic(odd.stored_team_stats.limit(0), str(tmp_path))
+    assert trained.test_scores.isEmpty()
+    assert not list(tmp_path.iterdir())
+
+
 def test_test_rows_never_shape_the_model(odd, holdout, tmp_path):
     history = odd.stored_team_stats
     last_games = history.groupBy("game_id").agg(F.min("game_date").alias("began"))
