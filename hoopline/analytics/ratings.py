@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.blocks import MAX_GROUP_ROWS, in_blocks
-from hoopline.operators.matchups import two_team_games
-from hoopline.operators.paired_ratings import RatingModel, fit_ratings, number_teams
-from hoopline.session import collect_at_most, fresh_path, materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# Elo: everyone's first rating, the most one game can move it, and the lead that makes odds tenfold.
-ELO_START = 1500.0
-ELO_STEP = 20.0
-ELO_SCALE = 400.0
-MAX_GAME_DAYS = 100_000
+from hoopline.operators.blocks import MAX_LEAGUE_PAIRS
+from hoopline.operators.elo import replay_elo
+from hoopline.operators.matchups import from_both_sides, two_team_games
+from hoopline.operators.paired_ratings import RatingModel, fit_ratings
+from hoopline.session import materialize
 
 RIDGE_ON_MARGINS = RatingModel(logistic=False, prior_games=1, tolerance=1e-7)
 BRADLEY_TERRY = RatingModel(logistic=True, prior_games=2, tolerance=1e-5)
@@ -40,22 +30,13 @@ def _win_above_half() -> Column:
     return F.signum("margin") / 2
 
 
-def _from_both_sides(pairs: DataFrame) -> DataFrame:
-    """Each pairing twice, with ``team_id``, ``team_id_opp`` and that team's ``own_result``."""
-    return pairs.selectExpr(
-        "*",
-        "stack(2, team_a, team_b, result, team_b, team_a, -result)"
-        " AS (team_id, team_id_opp, own_result)",
-    )
-
-
-def schedule_adjusted(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_ROWS) -> DataFrame:
+def schedule_adjusted(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS) -> DataFrame:
     """Per league, season and team: the margin that it would have against an average opponent."""
     group = ["league_id", "season_year"]
     pairs = materialize(_pairings(team_stats, ["season_year"], F.col("margin")))
     ratings = fit_ratings(pairs, group, RIDGE_ON_MARGINS, max_league_pairs)
     played = (
-        _from_both_sides(pairs)
+        from_both_sides(pairs)
         .groupBy(*group, "team_id")
         .agg(F.sum("games").alias("games"), F.sum("own_result").alias("margin"))
     )
@@ -71,7 +52,7 @@ def schedule_adjusted(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_R
     )
 
 
-def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_ROWS) -> DataFrame:
+def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS) -> DataFrame:
     """Per season and team: Bradley-Terry strength on one scale for all leagues.
 
     A team of strength s beats one of strength t with probability s / (s + t).
@@ -79,7 +60,7 @@ def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_ROWS)
     pairs = materialize(_pairings(team_stats, ["season_year"], _win_above_half()))
     ratings = fit_ratings(pairs, ["season_year"], BRADLEY_TERRY, max_league_pairs)
     played = (
-        _from_both_sides(pairs)
+        from_both_sides(pairs)
         .groupBy("season_year", "team_id")
         .agg(
             F.sum("games").alias("games"),
@@ -90,69 +71,8 @@ def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_ROWS)
     return played.join(strengths, ["season_year", "team_id"])
 
 
-def _elo_change(result, games, lead, tanh):
-    """The points that a day's ``games`` move to ``team_a``, for arrays and columns alike."""
-    return ELO_STEP * (result - games * tanh(lead * (math.log(10) / ELO_SCALE / 2)) / 2)
-
-
-def _elo_of_block(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Replay all leagues of a block together, one game day at a time."""
-    teams, pairs = number_teams(pairs, ["league_id"])
-    a, b, games, result = (pairs[name].to_numpy() for name in ("a", "b", "games", "result"))
-    rating, peak = np.full(len(teams), ELO_START), np.full(len(teams), ELO_START)
-    for _, today in sorted(pairs.groupby("day").indices.items()):
-        change = _elo_change(
-            result[today], games[today], rating[a[today]] - rating[b[today]], np.tanh
-        )
-        playing = np.concatenate([a[today], b[today]])
-        np.add.at(rating, playing, np.concatenate([change, -change]))
-        peak[playing] = np.maximum(peak[playing], rating[playing])
-    played = np.bincount(np.concatenate([a, b]), np.tile(games, 2)).astype("int64")
-    return teams.assign(games=played, rating=rating, peak_rating=peak)
-
-
-def _elo_across_cluster(pairs: DataFrame) -> DataFrame:
-    """Replay leagues that are too large for a task, with one distributed step per game day."""
-    spark, team = pairs.sparkSession, ["league_id", "team_id"]
-    folder = fresh_path(spark, "elo-days")
-    pairs.write.partitionBy("day").parquet(folder)
-    pairs = spark.read.schema(pairs.schema).parquet(folder)
-    start = {"games": F.lit(0), "rating": F.lit(ELO_START), "peak_rating": F.lit(ELO_START)}
-    ratings = _from_both_sides(pairs).select(*team).distinct().withColumns(start)
-    for (day,) in sorted(collect_at_most(pairs.select("day").distinct(), MAX_GAME_DAYS, "days")):
-        today = pairs.where(F.col("day") == day)
-        for side in ("a", "b"):
-            rated = ratings.selectExpr("league_id", f"team_id AS team_{side}", f"rating AS {side}")
-            today = today.join(rated, ["league_id", f"team_{side}"])
-        change = _elo_change(F.col("result"), F.col("games"), F.col("a") - F.col("b"), F.tanh)
-        changes = _from_both_sides(today.withColumn("result", change)).selectExpr(
-            *team, "games", "own_result AS rating"
-        )
-        ratings = materialize(
-            ratings.unionByName(changes, allowMissingColumns=True)
-            .groupBy(*team)
-            .agg(
-                F.sum("games").alias("games"),
-                F.sum("rating").alias("rating"),
-                F.greatest(F.max("peak_rating"), F.sum("rating")).alias("peak_rating"),
-            )
-        )
-    return ratings
-
-
-def elo(team_stats: DataFrame, max_league_pairs: int = MAX_GROUP_ROWS) -> DataFrame:
+def elo(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS) -> DataFrame:
     """Per league and team: the final and the peak Elo rating. A day's games count together."""
     pairs = _pairings(team_stats, ["game_date"], _win_above_half())
-    pairs = materialize(pairs.withColumn("day", F.unix_date("game_date")).drop("game_date"))
-    pairs, any_split = in_blocks(pairs, ["league_id"], ["team_a", "team_b"], max_league_pairs)
-    ratings = (
-        pairs.where("pieces = 1")
-        .groupBy("block")
-        .applyInPandas(
-            _elo_of_block,
-            "league_id string, team_id bigint, games bigint, rating double, peak_rating double",
-        )
-    )
-    if any_split:
-        return ratings.unionByName(_elo_across_cluster(pairs.where("pieces > 1")))
-    return ratings
+    by_day = materialize(pairs.withColumn("day", F.unix_date("game_date")).drop("game_date"))
+    return replay_elo(by_day, max_league_pairs)

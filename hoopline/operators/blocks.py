@@ -1,4 +1,4 @@
-"""Packing many small groups, and the pieces of a few huge ones, into blocks of bounded size.
+"""Packing the pairings of many small leagues, and pieces of huge ones, into bounded blocks.
 
 A pandas task per league would be mostly overhead for the small leagues and would not fit for a
 huge one. Tasks get blocks instead.
@@ -10,39 +10,49 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.session import materialize
+from hoopline.session import materialize, ship_with_tasks
 
-BLOCK_ROWS = 100_000
-MAX_GROUP_ROWS = 1_000_000
+ship_with_tasks(__name__)
+
+BLOCK_PAIRS = 100_000
+MAX_LEAGUE_PAIRS = 1_000_000
 
 
 class Blocks(NamedTuple):
-    """Rows with ``block``, ``pieces`` (1 for a group kept whole) and ``piece`` added."""
+    """Pairings with ``block``, ``pieces`` (1 for a league kept whole) and ``piece`` added."""
 
-    rows: DataFrame
+    pairs: DataFrame
     any_split: bool
 
 
-def in_blocks(
-    rows: DataFrame, group: Sequence[str], split_by: Sequence[str], max_group_rows: int
-) -> Blocks:
-    """Assign materialized rows to blocks.
+def in_blocks(pairs: DataFrame, league: Sequence[str], max_league_pairs: int) -> Blocks:
+    """Assign materialized rows of ``team_a`` and ``team_b`` to blocks.
 
-    A group above ``max_group_rows`` is split into pieces by hashing ``split_by``.
+    The columns ``league`` name what stays together, unless it exceeds ``max_league_pairs`` rows.
     """
-    sizes = rows.groupBy(*group).count()
+    sizes = pairs.groupBy(*league).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    any_split = largest > max_group_rows
+    any_split = largest > max_league_pairs
     if any_split:
-        pieces = F.ceil(F.col("count") / max_group_rows).alias("pieces")
-        split_groups = materialize(sizes.select(*group, pieces).where("pieces > 1"))
-        rows = rows.join(split_groups, list(group), "left").fillna(1, ["pieces"])
+        pieces = F.ceil(F.col("count") / max_league_pairs).alias("pieces")
+        split_leagues = materialize(sizes.select(*league, pieces).where("pieces > 1"))
+        pairs = pairs.join(split_leagues, list(league), "left").fillna(1, ["pieces"])
     else:
-        rows = rows.withColumn("pieces", F.lit(1))
-    count = max(math.ceil(total / BLOCK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.withColumn("piece", F.pmod(F.xxhash64(*split_by), F.col("pieces")))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(*group, "piece"), F.lit(count)))
-    return Blocks(rows, any_split)
+        pairs = pairs.withColumn("pieces", F.lit(1))
+    count = max(math.ceil(total / BLOCK_PAIRS), pairs.sparkSession.sparkContext.defaultParallelism)
+    pairs = pairs.withColumn("piece", F.pmod(F.xxhash64("team_a", "team_b"), F.col("pieces")))
+    pairs = pairs.withColumn("block", F.pmod(F.xxhash64(*league, "piece"), F.lit(count)))
+    return Blocks(pairs, any_split)
+
+
+def number_teams(pairs: pd.DataFrame, group: Sequence[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """A block's distinct teams, and its pairs with the teams' row numbers as ``a`` and ``b``."""
+    sides = [pairs[[*group, s]].rename(columns={s: "team_id"}) for s in ("team_a", "team_b")]
+    both = pd.concat(sides, ignore_index=True)
+    numbers = both.groupby([*group, "team_id"], sort=False).ngroup().to_numpy()
+    teams = both.drop_duplicates(ignore_index=True)
+    return teams, pairs.assign(a=numbers[: len(pairs)], b=numbers[len(pairs) :])

@@ -64,3 +64,10 @@ def two_team_games(team_stats: DataFrame) -> DataFrame:
         .where("teams = 2 AND margin IS NOT NULL")
         .drop("teams")
     )
+
+
+def from_both_sides(pairs: DataFrame) -> DataFrame:
+    """Each row of ``team_a``, ``team_b`` and a's ``result`` as two: ``team_id``, ``own_result``."""
+    return pairs.selectExpr(
+        "*", "stack(2, team_a, result, team_b, -result) AS (team_id, own_result)"
+    )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.blocks import MAX_GROUP_ROWS, in_blocks
+from hoopline.operators.blocks import MAX_LEAGUE_PAIRS, in_blocks, number_teams
 from hoopline.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -89,15 +89,6 @@ class _Equations:
         return shift
 
 
-def number_teams(pairs: pd.DataFrame, group: Sequence[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """A block's distinct teams, and its pairs with the teams' row numbers as ``a`` and ``b``."""
-    sides = [pairs[[*group, s]].rename(columns={s: "team_id"}) for s in ("team_a", "team_b")]
-    both = pd.concat(sides, ignore_index=True)
-    numbers = both.groupby([*group, "team_id"], sort=False).ngroup().to_numpy()
-    teams = both.drop_duplicates(ignore_index=True)
-    return teams, pairs.assign(a=numbers[: len(pairs)], b=numbers[len(pairs) :])
-
-
 def _solve_block(
     model: RatingModel, group: Sequence[str], pairs: pd.DataFrame, shared: pd.DataFrame
 ) -> pd.DataFrame:
@@ -157,7 +148,7 @@ def fit_ratings(
     pairs: DataFrame,
     group: Sequence[str],
     model: RatingModel,
-    max_league_pairs: int = MAX_GROUP_ROWS,
+    max_league_pairs: int = MAX_LEAGUE_PAIRS,
 ) -> DataFrame:
     """One ``rating`` per ``group`` and ``team_id``.
 
@@ -167,7 +158,7 @@ def fit_ratings(
     """
     team = [*group, "team_id"]
     league = list(dict.fromkeys([*group, "league_id"]))
-    pairs, any_split = in_blocks(pairs, league, ["team_a", "team_b"], max_league_pairs)
+    pairs, any_split = in_blocks(pairs, league, max_league_pairs)
     may_share = any_split or "league_id" not in group
     places = _shared_teams(pairs if may_share else pairs.limit(0), team)
     shared = places.withColumns({"rating": F.lit(0.0), "last_step": F.lit(0.0)})

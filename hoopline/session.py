@@ -67,6 +67,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table: filters skip data, and its size is known afresh.
+
+    A checkpoint keeps the planner's size estimate, which joins in a loop would square each time.
+    """
+    path = fresh_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that should be small, and fail rather than cut it short if it is not."""
     collected = rows.take(limit + 1)

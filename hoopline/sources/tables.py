@@ -12,6 +12,7 @@ import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -86,6 +87,13 @@ class Table:
         wanted = F.col(self._partition).isin(self._partitions(self._conform(rows)))
         return self._scan(self.location).where(wanted).select(*self.schema.names)
 
+    def read_since(self, day: date) -> DataFrame:
+        """Read a weekly table from the week of ``day`` on."""
+        if not self.exists():
+            return self.read()
+        recent = F.col(WEEK) >= F.trunc(F.lit(day), "week")
+        return self._scan(self.location).where(recent).select(*self.schema.names)
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():

@@ -78,7 +78,10 @@ def follow_games(
 
     def apply(new: DataFrame) -> None:
         warehouse.game_sightings.append_new(new)
-        history = matching(warehouse.game_sightings.read(), new, ["game_id"])
+        known = matching(warehouse.game_progress.read(), new, ["game_id"]).select("first_seen")
+        instants = known.union(new.select("fetched_at"))
+        (earliest,) = instants.agg(F.min(utc_date(F.col("first_seen")))).first()
+        history = matching(warehouse.game_sightings.read_since(earliest), new, ["game_id"])
         with spilled(warehouse.spark, history) as seen:
             warehouse.game_progress.replace(_progress(seen), ["game_id"])
 

@@ -55,10 +55,12 @@ def test_elo(histories, name):
 
 
 def test_elo_of_a_league_too_large_for_one_task(histories):
-    three_days = F.date_add(F.lit("2026-01-01"), F.col("game_id").cast("int") % 3)
-    league = F.when(F.col("game_id") < "0020", "small").otherwise("large")
-    history = histories["odd"].withColumns({"game_date": three_days, "league_id": league})
-    assert_elo(ratings.elo(history, max_league_pairs=25), history)
+    """Its middle day is too large as well; the days around it form some twenty stretches."""
+    number = F.col("game_id").cast("int")
+    day = F.date_add(F.lit("2026-01-01"), F.when(number.between(60, 200), 100).otherwise(number))
+    league = F.when(number < 5, "small").otherwise("large")
+    history = histories["odd"].withColumns({"game_date": day, "league_id": league})
+    assert_elo(ratings.elo(history, max_league_pairs=4), history)
 
 
 def assert_ridge(result, team_stats):
