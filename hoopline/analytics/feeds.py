@@ -11,7 +11,7 @@ from hoopline.functions.dates import utc_date, utc_text
 from hoopline.functions.nested import first_per_id
 from hoopline.functions.numbers import sum_or_zero
 from hoopline.operators.timeline import Timeline
-from hoopline.session import materialize
+from hoopline.scratch import checkpointed
 from hoopline.sources import box_layouts as layouts
 from hoopline.sources.box_replies import REPLY_ORDER, ROOTS, decoded, is_valid, judged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
@@ -110,7 +110,7 @@ def corrections(replies: DataFrame) -> DataFrame:
     Each reply stays one row that holds all its players, so replies are compared without a join.
     """
     lines = first_per_id(layouts.flat_players(["player_id", *CORRECTED]), "player_id")
-    valid = materialize(decoded(replies, ["flat"], new=lines).distinct())
+    valid = checkpointed(decoded(replies, ["flat"], new=lines).distinct())
     timeline = Timeline.of(valid, ["game_id"], REPLY_ORDER)
     versions = timeline.trailing(valid, 1, {"old": ("last", "new")}).where("old != new")
     by_player = [F.map_from_arrays(f"{age}.player_id", age) for age in ("old", "new")]

@@ -11,7 +11,7 @@ from hoopline.operators.blocks import MAX_LEAGUE_PAIRS
 from hoopline.operators.elo import replay_elo
 from hoopline.operators.matchups import from_both_sides, two_team_games
 from hoopline.operators.paired_ratings import RatingModel, fit_ratings
-from hoopline.session import materialize
+from hoopline.scratch import checkpointed
 
 RIDGE_ON_MARGINS = RatingModel(logistic=False, prior_games=1, tolerance=1e-7)
 BRADLEY_TERRY = RatingModel(logistic=True, prior_games=2, tolerance=1e-5)
@@ -33,7 +33,7 @@ def _win_above_half() -> Column:
 def schedule_adjusted(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS) -> DataFrame:
     """Per league, season and team: the margin that it would have against an average opponent."""
     group = ["league_id", "season_year"]
-    pairs = materialize(_pairings(team_stats, ["season_year"], F.col("margin")))
+    pairs = checkpointed(_pairings(team_stats, ["season_year"], F.col("margin")))
     ratings = fit_ratings(pairs, group, RIDGE_ON_MARGINS, max_league_pairs)
     played = (
         from_both_sides(pairs)
@@ -57,7 +57,7 @@ def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS
 
     A team of strength s beats one of strength t with probability s / (s + t).
     """
-    pairs = materialize(_pairings(team_stats, ["season_year"], _win_above_half()))
+    pairs = checkpointed(_pairings(team_stats, ["season_year"], _win_above_half()))
     ratings = fit_ratings(pairs, ["season_year"], BRADLEY_TERRY, max_league_pairs)
     played = (
         from_both_sides(pairs)
@@ -74,5 +74,5 @@ def cross_league(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS
 def elo(team_stats: DataFrame, max_league_pairs: int = MAX_LEAGUE_PAIRS) -> DataFrame:
     """Per league and team: the final and the peak Elo rating. A day's games count together."""
     pairs = _pairings(team_stats, ["game_date"], _win_above_half())
-    by_day = materialize(pairs.withColumn("day", F.unix_date("game_date")).drop("game_date"))
+    by_day = checkpointed(pairs.withColumn("day", F.unix_date("game_date")).drop("game_date"))
     return replay_elo(by_day, max_league_pairs)

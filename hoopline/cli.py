@@ -17,6 +17,7 @@ from hoopline.plans import careers, game_loads, modelling_tables, predictions
 from hoopline.plans.daily import STAGES, DailySettings, Stages, run_daily
 from hoopline.plans.quarantine import sort_out_replies
 from hoopline.queries.catalog import all_queries
+from hoopline.scratch import tidying_up
 from hoopline.session import build_session
 from hoopline.sources.exports import append_to_archive
 from hoopline.sources.landed import Landing
@@ -169,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = all_queries()[options.name].run(spark, options.input)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "queries":
@@ -178,11 +187,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hoopline").setLevel(logging.INFO)
     spark = build_session()
-    if options.command != "query":
-        _jobs()[options.command](Commands(spark, options))
-        return
-    result = all_queries()[options.name].run(spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    with tidying_up():
+        if options.command == "query":
+            _run_query(spark, options)
+        else:
+            _jobs()[options.command](Commands(spark, options))

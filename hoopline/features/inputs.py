@@ -23,7 +23,7 @@ from hoopline.features.form import (
 from hoopline.operators.joins import as_lookup
 from hoopline.operators.matchups import MATCHUP_KEY
 from hoopline.schemas import METRICS
-from hoopline.session import materialize
+from hoopline.scratch import materialize
 
 # Added to the opponent's mean before dividing by it.
 RATIO_OFFSET = 1e-5

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopline.functions.numbers import parsed_minutes
 from hoopline.operators.latest import latest_loads
 from hoopline.operators.timeline import Timeline
-from hoopline.session import materialize
+from hoopline.scratch import checkpointed
 
 PLAYER_FORM_GAMES = 5
 QUALIFYING_GAMES = 10
@@ -71,7 +71,7 @@ def scoring_history(player_box: DataFrame, games: int = PLAYER_FORM_GAMES) -> Da
 
 def standard_profiles(player_box: DataFrame, min_games: int = QUALIFYING_GAMES) -> DataFrame:
     """Per qualifying player, ``games`` and a ``profile`` array of standardised per-game means."""
-    means = materialize(
+    means = checkpointed(
         appearances(player_box, *PROFILE_STATISTICS)
         .groupBy("player_id")
         .agg(F.count("*").alias("games"), *[F.avg(s).alias(s) for s in PROFILE_STATISTICS])

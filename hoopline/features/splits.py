@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hoopline.operators.matchups import MATCHUP_ORDER, matchups
 from hoopline.operators.timeline import Timeline
-from hoopline.session import collect_at_most, concurrently, materialize
+from hoopline.scratch import checkpointed
+from hoopline.session import collect_at_most, concurrently
 
 TRAINING_SHARE = Fraction(4, 5)
 CALIBRATION_FOLDS = 3
@@ -62,7 +63,7 @@ class Holdout(NamedTuple):
         rows, trains = concurrently(
             inputs.sparkSession,
             [
-                lambda: materialize(inputs),
+                lambda: checkpointed(inputs),
                 lambda: training_filter(matchups(team_stats), chronology(team_stats)),
             ],
         )
@@ -78,7 +79,7 @@ def with_folds(rows: DataFrame, order: Timeline, folds: int = CALIBRATION_FOLDS)
 
 def fold_column(rows: DataFrame, folds: int = CALIBRATION_FOLDS) -> Column:
     """The ``fold`` that ``with_folds`` gives materialized ``rows``, as an expression."""
-    keys = materialize(rows.select(*MATCHUP_ORDER, "win"))
+    keys = checkpointed(rows.select(*MATCHUP_ORDER, "win"))
     ends = (
         with_folds(keys, chronology(keys), folds)
         .groupBy("fold", "win")

@@ -16,7 +16,7 @@ from hoopline.features.inputs import LABELLED_KEY
 from hoopline.models.win_model import fit_isotonic
 from hoopline.operators.matchups import matchups
 from hoopline.schemas import METRICS
-from hoopline.session import materialize
+from hoopline.scratch import checkpointed
 
 # Form that varies by less than this share of its size differs only by floating-point error.
 _NOISE = 1e-12
@@ -49,7 +49,7 @@ def margin_baseline(team_stats: DataFrame, games: int = ADVANCED_FORM_GAMES) ->
 def calibration_map(baseline: DataFrame) -> DataFrame:
     """The isotonic map from each probability of ``win_rate_baseline`` to the observed win rate."""
     common = "array_max(filter(sequence(1, favourable), d -> favourable % d + possible % d = 0))"
-    tallies = materialize(
+    tallies = checkpointed(
         baseline.groupBy("probability")
         .agg(
             F.min("favourable").alias("favourable"),

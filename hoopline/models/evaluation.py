@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.picks import CONFIDENCE_LABELS, confidence_label, predicts_win
 from hoopline.operators.timeline import Timeline
-from hoopline.session import collect_at_most, materialize
+from hoopline.scratch import checkpointed
+from hoopline.session import collect_at_most
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ MAX_REPORTED_GROUPS = 1000
 
 def _tallies(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """Wins and losses at each score, with ``won`` and ``lost`` summing them up to that score."""
-    tallies = materialize(
+    tallies = checkpointed(
         scored.groupBy(*by, score).agg(
             F.sum("win").alias("wins"), F.sum(1 - F.col("win")).alias("losses")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hoopline.features.inputs import linear_inputs
 from hoopline.features.players import scoring_history
 from hoopline.features.splits import Holdout
-from hoopline.session import materialize
+from hoopline.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def forecast_points(player_box: DataFrame, start: date) -> DataFrame:
 
     A mean of few games is unreliable; the last two inputs let the fit pull it to the middle.
     """
-    history = materialize(scoring_history(player_box))
+    history = checkpointed(scoring_history(player_box))
     inputs = F.expr(
         "array(prior_mean, recent_mean, recent_minutes,"
         " 1 / (prior_games + 1), prior_mean / (prior_games + 1))"

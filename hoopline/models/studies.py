@@ -21,7 +21,8 @@ from hoopline.models.evaluation import evaluate, report
 from hoopline.models.win_model import STUDY_BOOSTING, Boosting, WinModel, fit_boosted
 from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.schemas import METRICS
-from hoopline.session import collect_at_most, concurrently, materialize, small_frame
+from hoopline.scratch import checkpointed
+from hoopline.session import collect_at_most, concurrently, small_frame
 
 MAX_SEASONS = 200
 
@@ -39,7 +40,7 @@ def ranked_importances(spark: SparkSession, model: WinModel) -> DataFrame:
 
 def walk_forward(team_stats: DataFrame, boosting: Boosting = STUDY_BOOSTING) -> DataFrame:
     """Score every season but the first with a model fitted on all seasons before it."""
-    rows = materialize(advanced_inputs(team_stats, "season_year"))
+    rows = checkpointed(advanced_inputs(team_stats, "season_year"))
     sizes = sorted(collect_at_most(rows.groupBy("season_year").count(), MAX_SEASONS, "seasons"))
 
     def predict(season: int, train_rows: int) -> DataFrame:
@@ -58,7 +59,7 @@ def walk_forward(team_stats: DataFrame, boosting: Boosting = STUDY_BOOSTING) ->
         return predict(0, 0).limit(0)
     earlier_rows = accumulate(size for _, size in sizes)
     fits = [partial(predict, season, known) for (season, _), known in zip(sizes[1:], earlier_rows)]
-    scored = materialize(reduce(DataFrame.unionByName, concurrently(rows.sparkSession, fits)))
+    scored = checkpointed(reduce(DataFrame.unionByName, concurrently(rows.sparkSession, fits)))
     report(scored, "walk-forward season", ["season_year"])
     return scored
 
@@ -76,7 +77,7 @@ def tune(
     spark, order, keys = team_stats.sparkSession, chronology(team_stats), matchups(team_stats)
     trains = training_filter(keys, order)
     fits = training_filter(keys.where(trains), order)
-    builds = [partial(materialize, basic_inputs(team_stats, w).where(trains)) for w in windows]
+    builds = [partial(checkpointed, basic_inputs(team_stats, w).where(trains)) for w in windows]
     inputs = dict(zip(windows, concurrently(spark, builds)))
 
     def trial(games: int, depth: int) -> tuple:

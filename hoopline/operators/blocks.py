@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.session import materialize, ship_with_tasks
+from hoopline.scratch import materialize
+from hoopline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from hoopline.operators.blocks import in_blocks, number_teams
 from hoopline.operators.matchups import from_both_sides
-from hoopline.session import collect_at_most, ship_with_tasks, written
+from hoopline.scratch import materialize
+from hoopline.session import collect_at_most, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -86,12 +87,12 @@ def _changes(pairs: DataFrame, ratings: DataFrame, first_day: int, last_day: int
 
 
 def _replay_in_stretches(pairs: DataFrame, max_pairs: int) -> DataFrame:
-    pairs = written(pairs.orderBy("day", "block"))
+    pairs = materialize(pairs.orderBy("day", "block"))
     start = {"games": F.lit(0), "rating": F.lit(START), "peak_rating": F.lit(START)}
     ratings = from_both_sides(pairs).select(*_TEAM).distinct().withColumns(start)
     for first_day, last_day in _stretches(pairs, max_pairs):
         changes = _changes(pairs, ratings, first_day, last_day)
-        ratings = written(
+        ratings = materialize(
             ratings.unionByName(changes, allowMissingColumns=True)
             .groupBy(*_TEAM)
             .agg(

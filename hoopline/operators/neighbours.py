@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.latest import top_rows
-from hoopline.session import materialize, ship_with_tasks
+from hoopline.scratch import checkpointed
+from hoopline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -172,7 +173,7 @@ def nearest_neighbours(
     neighbour, so a crowd of identical rows costs no more than a few.
     """
     points = rows.select(F.col(id_column).alias("id"), F.col(point_column).alias("point"))
-    candidates = materialize(top_rows(points, ["point"], ["id"], count + 1, "copy_no"))
+    candidates = checkpointed(top_rows(points, ["point"], ["id"], count + 1, "copy_no"))
     by_position = candidates.join(_nearest_candidates(candidates, count + 1, cell_points), "id")
     others = F.slice(F.filter("nearest", lambda near: near["other"] != F.col("id")), 1, count)
     return (

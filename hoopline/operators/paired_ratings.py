@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.operators.blocks import MAX_LEAGUE_PAIRS, in_blocks, number_teams
-from hoopline.session import materialize, ship_with_tasks
+from hoopline.scratch import checkpointed
+from hoopline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -128,7 +129,7 @@ def _shared_teams(pairs: DataFrame, team: Sequence[str]) -> DataFrame:
     sides = pairs.withColumn("team_id", F.explode(F.array("team_a", "team_b")))
     places = sides.select(*team, "block").distinct()
     shared = places.groupBy(*team).agg(F.count("*").alias("blocks")).where("blocks > 1")
-    return materialize(places.join(shared, list(team)).toDF(*team, "block", "blocks"))
+    return checkpointed(places.join(shared, list(team)).toDF(*team, "block", "blocks"))
 
 
 def _next_step(model: RatingModel, pulls: DataFrame, softest: float) -> DataFrame:
@@ -167,7 +168,7 @@ def fit_ratings(
 
     for _ in range(MAX_PASSES):
         blocks = pairs.groupBy("block").cogroup(shared.groupBy("block"))
-        solved = materialize(
+        solved = checkpointed(
             blocks.applyInPandas(lambda own, held: _solve_block(model, group, own, held), schema)
         )
         pulls = (

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hoopline.analytics.careers import career_totals, players_without_profile, profiles
 from hoopline.functions.numbers import sum_or_zero
 from hoopline.operators.latest import latest_fetches
-from hoopline.session import concurrently, materialize
+from hoopline.scratch import materialize
+from hoopline.session import concurrently
 from hoopline.sources.exports import write_profiles
 from hoopline.sources.people import active_players, active_season_lines
 from hoopline.sources.warehouse import Warehouse

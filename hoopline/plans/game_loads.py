@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hoopline.operators.joins import not_matching
 from hoopline.operators.latest import latest_loads
 from hoopline.plans.quarantine import list_failed_games, quarantine_log_rows, quarantine_replies
-from hoopline.session import concurrently, materialize
+from hoopline.scratch import materialize
+from hoopline.session import concurrently
 from hoopline.sources import box_layouts as layouts
 from hoopline.sources import box_scores
 from hoopline.sources.box_replies import (

@@ -17,7 +17,8 @@ from hoopline.operators.joins import matching, not_matching
 from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.quarantine import list_failed_games, quarantine_replies
-from hoopline.session import concurrently, materialize
+from hoopline.scratch import materialize
+from hoopline.session import concurrently
 from hoopline.sources import box_scores
 from hoopline.sources.box_replies import is_valid, replies_for, triaged
 from hoopline.sources.game_log import completed_games

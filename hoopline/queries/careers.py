@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopline.analytics import careers
 from hoopline.plans.careers import export_profiles, refresh_careers, upsert_careers
 from hoopline.queries import sql_parts as sql
-from hoopline.session import materialize
+from hoopline.scratch import materialize
 from hoopline.sources.exports import read_profiles
 from hoopline.sources.landed import Landing
 from hoopline.sources.people import active_season_lines

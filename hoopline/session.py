@@ -1,10 +1,8 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, and small helpers for running work on it."""
 
 from __future__ import annotations
 
 import sys
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,7 +15,6 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
@@ -40,43 +37,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hoopline-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """Return a path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, as a Parquet table: filters skip data, and its size is known afresh.
-
-    A checkpoint keeps the planner's size estimate, which joins in a loop would square each time.
-    """
-    path = fresh_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that should be small, and fail rather than cut it short if it is not."""
     collected = rows.take(limit + 1)

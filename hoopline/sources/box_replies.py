@@ -94,7 +94,7 @@ def triaged(replies: DataFrame, endpoints: Sequence[str], **content: Column) ->
 def newest_replies(valid: DataFrame) -> DataFrame:
     """The newest of the decoded replies per game and endpoint.
 
-    Decoding comes first so that bodies are parsed once and never shuffled.
+    Decoding comes first, so that bodies are parsed once and stay out of this shuffle.
     """
     return newest(valid, ["game_id", "endpoint"], REPLY_ORDER)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.files import Location
 from hoopline.functions.dates import utc_date
 from hoopline.schemas import LANDED
 from hoopline.session import small_frame
 from hoopline.sources.box_replies import ROOTS
-from hoopline.sources.files import Location
 from hoopline.sources.tables import appending, clustered_for_writing
 
 PROFILE_FOLDER = "player_profiles"

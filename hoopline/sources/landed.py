@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.files import Location
 from hoopline.schemas import LANDED
-from hoopline.sources.files import Location
 
 
 def _table(name: str) -> property:

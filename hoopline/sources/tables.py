@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopline.files import Location, ScratchFolder
 from hoopline.functions.dates import utc_date
 from hoopline.operators.joins import matching, not_matching
+from hoopline.scratch import spilled
 from hoopline.session import collect_at_most, small_frame
-from hoopline.sources.files import Location, ScratchFolder, spilled
 
 MAX_PARTITIONS = 100_000
 WEEK = "week"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from hoopline.schemas import COUNTS, LANDED, METRIC_COLUMNS, METRICS
-from hoopline.session import fresh_path
+from hoopline.schemas import COUNTS, LANDED, METRICS, METRIC_COLUMNS
+from hoopline.scratch import new_folder
 from hoopline.sources import box_layouts as layouts
 from hoopline.sources.documents import Field
 from hoopline.sources.tables import Table, TableSpec
@@ -60,7 +60,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, fresh_path(spark, "warehouse"))
+        return cls(spark, new_folder(spark).path)
 
     def model_folder(self, name: str) -> str:
         return f"{self.folder}/models/{name}"

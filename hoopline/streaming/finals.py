@@ -13,11 +13,11 @@ from hoopline.operators.joins import matching
 from hoopline.operators.latest import top_rows
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.game_loads import GAME, replace_box_lines
+from hoopline.scratch import spilled
 from hoopline.session import concurrently
 from hoopline.sources import scoreboard
 from hoopline.sources.box_replies import FINAL_ENDPOINTS, REPLY_ORDER, decoded, is_valid, judged
 from hoopline.sources.box_scores import line_content
-from hoopline.sources.files import spilled
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.runner import start
 from hoopline.streaming.scoreboards import keep_live_games

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopline.sources.files import spilled
+from hoopline.scratch import spilled
 from hoopline.sources.warehouse import Warehouse
 
 # State never expires, so it belongs on the executors' disks, not on their heaps.

@@ -15,8 +15,8 @@ from hoopline.functions.picks import pick
 from hoopline.models.win_model import WinModel
 from hoopline.operators.joins import matching
 from hoopline.operators.timeline import Timeline
+from hoopline.scratch import spilled
 from hoopline.sources import scoreboard
-from hoopline.sources.files import spilled
 from hoopline.sources.scoreboard import BOARD_KEY, POLL_ORDER
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.runner import start

@@ -12,10 +12,10 @@ from hoopline.functions.numbers import missing_as_zero, sum_or_zero
 from hoopline.operators.joins import matching
 from hoopline.operators.latest import last_rows
 from hoopline.plans.quarantine import quarantine_replies
+from hoopline.scratch import spilled
 from hoopline.sources import box_scores
 from hoopline.sources.box_replies import is_valid, judged, newest_replies, triaged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
-from hoopline.sources.files import spilled
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.runner import start
 

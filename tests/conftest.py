@@ -3,7 +3,8 @@ import os
 
 import pytest
 
-from hoopline.session import CHECKPOINT_DIR, build_session
+from hoopline.scratch import CHECKPOINT_DIR
+from hoopline.session import build_session
 from hoopline.sources.landed import Landing
 from hoopline.sources.warehouse import Warehouse
 from tests.odd_league import write_odd_tables

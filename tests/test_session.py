@@ -2,20 +2,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from hoopline.session import (
-    CHECKPOINT_DIR,
-    collect_at_most,
-    concurrently,
-    fresh_path,
-    shared_folder,
-)
+from hoopline.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder, tidying_up
+from hoopline.session import collect_at_most, concurrently
+from tests.comparing import data_files
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
-    first, second = fresh_path(spark, "work"), fresh_path(spark, "work")
+    first, second = new_folder(spark).path, new_folder(spark).path
     assert first != second and first.startswith(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_tidying_up_removes_only_what_its_block_materialized(spark):
+    earlier, before = materialize(spark.range(3)), data_files(shared_folder(spark))
+    with tidying_up():
+        assert materialize(earlier.where("id > 0")).count() == 2
+    assert data_files(shared_folder(spark)) == before and earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
