@@ -44,6 +44,12 @@ def advanced_matchups(team_stats: DataFrame, *columns: Column | str) -> DataFram
     return matchups(team_stats, "home", *metrics, *columns)
 
 
+def _deviation_from_sums(count: str, total: str, squares: str) -> str:
+    """In a sliding window far cheaper than ``stddev_samp``, and for whole numbers as exact."""
+    scatter = f"greatest({count} * {squares} - double({total}) * {total}, 0)"
+    return f"if({count} > 1, sqrt({scatter} / ({count} * ({count} - 1))), 0D)"
+
+
 def with_form(
     rows: DataFrame, timeline: Timeline, games: int, statistics: Sequence[str], suffix: str = ""
 ) -> DataFrame:
@@ -53,17 +59,22 @@ def with_form(
     statistic ``_sum``, the mean ``_rolling`` (both null without history) and the sample deviation
     ``_std`` (0 under two rows). Spark computes only those that are used.
     """
-    aggregates = {
-        f"history_rows{suffix}": ("count", "win"),
-        f"history_wins{suffix}": ("sum", "win"),
-    }
+    count, types = f"history_rows{suffix}", dict(rows.dtypes)
+    aggregates = {count: ("count", "win"), f"history_wins{suffix}": ("sum", "win")}
     finished = {name: f"int(coalesce({name}, 0))" for name in aggregates}
+    squares = {}
     for name in statistics:
-        aggregates[f"{name}_sum{suffix}"] = ("sum", name)
-        aggregates[f"{name}_std{suffix}"] = ("stddev_samp", name)
-        finished[f"{name}_rolling{suffix}"] = f"{name}_sum{suffix} / history_rows{suffix}"
-        finished[f"{name}_std{suffix}"] = f"coalesce({name}_std{suffix}, 0D)"
-    windowed = timeline.trailing(rows, games, aggregates)
+        total, spread = f"{name}_sum{suffix}", f"{name}_std{suffix}"
+        aggregates[total] = ("sum", name)
+        finished[f"{name}_rolling{suffix}"] = f"{total} / {count}"
+        if types[name] == "bigint":
+            squares[f"_{name}_squared"] = F.expr(f"double({name}) * {name}")
+            aggregates[spread] = ("sum", f"_{name}_squared")
+            finished[spread] = _deviation_from_sums(count, total, spread)
+        else:
+            aggregates[spread] = ("stddev_samp", name)
+            finished[spread] = f"coalesce({spread}, 0D)"
+    windowed = timeline.trailing(rows.withColumns(squares), games, aggregates).drop(*squares)
     return windowed.withColumns({name: F.expr(value) for name, value in finished.items()})
 
 

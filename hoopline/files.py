@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ class Location:
         """Create this file, empty."""
         self._file_system.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet, with ``text`` in UTF-8."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
 
 class ScratchFolder(Location):
     """A new, uniquely named folder. It is the only kind that the library moves or removes."""

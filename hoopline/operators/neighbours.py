@@ -123,7 +123,7 @@ def _cells_of(candidates: DataFrame, cell_points: int) -> _SplitTree:
     busy = min(candidates.sparkSession.sparkContext.defaultParallelism, total // _LEAF_POINTS)
     cells = min(max(math.ceil(total / cell_points), busy), MAX_CELLS)
     wanted = _SAMPLES_PER_CELL * cells
-    sample = candidates.select("point").sample(min(1.0, wanted / max(total, 1)), seed=0)
+    sample = candidates.select("point").sample(fraction=min(1.0, wanted / max(total, 1)), seed=0)
     return _SplitTree(np.array([row.point for row in sample.take(2 * wanted)]), cells)
 
 

@@ -72,7 +72,7 @@ class Timeline:
             F.expr(_group_hash(keys)).alias("group"), _point([*keys, *order]).alias("point")
         )
         sample = (
-            points.sample(fraction, seed=0)
+            points.sample(fraction=fraction, seed=0)
             .orderBy("point")
             .limit(2 * SAMPLES_PER_SHARE * shares)
             .select("group", F.to_json("point").alias("point"))

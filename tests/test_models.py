@@ -1,5 +1,6 @@
 """Models are judged on held-out rows, against yardsticks computed here in pandas."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -269,6 +270,8 @@ def test_test_rows_never_shape_the_model(odd, holdout, tmp_path):
         for games in (history, altered)
     )
     assert first.measures != second.measures
+    saved = Path(tmp_path, "version-2", predictions.MEASURES_FILE)
+    assert json.loads(saved.read_text()) == second.measures.asDict()
     assert_same_rows(first.model.score(holdout.test), second.model.score(holdout.test))
 
 

@@ -66,6 +66,11 @@ def test_only_hot_groups_are_cut_and_no_slice_exceeds_a_share(rows):
     assert max(row["count"] for row in slices) <= 3000 / 8
 
 
+def test_the_same_rows_get_the_same_cuts(rows):
+    first, second = (Timeline.of(rows, ["team"], ["day", "game"], min_share=10) for _ in range(2))
+    assert first == second
+
+
 def test_small_and_empty_tables_are_not_cut(rows):
     assert not Timeline.of(rows, ["team"], ["day", "game"]).cuts
     assert Timeline.of(rows.limit(0), [], ["game"]).numbered(rows.limit(0), "n").isEmpty()
