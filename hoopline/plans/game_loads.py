@@ -191,6 +191,8 @@ def upsert_final_lines(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     boxes = newest_replies(decoded(replies, ["flat"], players=layouts.player_lines(["flat"])))
     known = (
         warehouse.player_boxscores.read()
+        .select(*GAME, "league_id", "game_date")
+        .distinct()
         .groupBy(*GAME)
         .agg(F.min("league_id").alias("league_id"), F.min("game_date").alias("game_date"))
     )

@@ -27,25 +27,32 @@ from hoopline.sources.warehouse import TEAM_STATISTIC_TYPES, Warehouse
 log = logging.getLogger(__name__)
 
 GAME = ["game_id"]
-TEAM_SEASON = ["team_id", "season_year"]
 
 
 class EmptySeasonError(ValueError):
     """A requested season has no game with a valid box score."""
 
 
-def _dataset_rows(team_stats: DataFrame, team_seasons: DataFrame | None = None) -> DataFrame:
-    """The ``model_dataset`` rows of ``team_stats``, or only those of ``team_seasons``.
+def _dataset_rows(team_stats: DataFrame) -> DataFrame:
+    """The ``model_dataset`` rows of ``team_stats``.
 
     Missing numbers become 0 last of all, since the label and the form must see them as missing.
     """
     copied = ["home", *(name for name in TEAM_STATISTIC_TYPES if name != "points")]
     rows = matchups(team_stats, "league_id", "season_year", *copied, opponent=copied)
-    if team_seasons is not None:
-        rows = matching(rows, team_seasons, TEAM_SEASON)
     return with_season_form(rows, team_timeline(team_stats, "season_year")).fillna(0)
 
 
+def _recompute_seasons(warehouse: Warehouse, years: Sequence[int]) -> None:
+    """Overwrite those seasons of ``model_dataset`` from ``team_stats``."""
+    stored, wanted = warehouse.team_stats.read(), F.col("season_year").isin(*years)
+    inside, outside = stored.where(wanted), stored.where(~wanted)
+    # The sides of a game can disagree on its season, and each needs the other.
+    straddling = materialize(inside.select(*GAME).intersect(outside.select(*GAME)))
+    rows = inside.unionByName(outside.join(straddling, GAME, "left_semi"))
+    warehouse.model_dataset.overwrite(_dataset_rows(rows).where(wanted), only_their_partitions=True)
+
+
 def _without_settled_games(unseen: DataFrame, stored: DataFrame) -> DataFrame:
     """Drop the games that lack two different team ids and have both sides stored already.
 
@@ -127,21 +134,17 @@ def update(
 ) -> DataFrame:
     """Add the games that ``model_dataset`` lacks to both tables, and return their ids.
 
-    Form is computed again for each team and season that gains a game, so a late game corrects the
-    rows after it. ``model_dataset`` is written last: until then a restart sees the games as new.
+    Each season that gains a game is computed again, so a late game corrects the form of the rows
+    after it. ``model_dataset`` is written last: until then a restart sees the games as new.
     """
     unseen = unseen_team_stats(game_log, replies, warehouse.model_dataset.read(), seasons, as_of)
     new_rows = materialize(_without_settled_games(unseen, warehouse.team_stats.read()))
-    new_games = new_rows.select(*GAME).distinct()
-    added = new_games.count()
+    added, years = new_rows.agg(F.count_distinct(*GAME), F.collect_set("season_year")).first()
     log.info("model dataset: %d new games", added)
     if added:
         warehouse.team_stats.replace(new_rows, GAME)
-        stored = warehouse.team_stats.read()
-        their_games = matching(stored, new_rows, TEAM_SEASON).select(*GAME)
-        their_rows = materialize(stored.join(their_games, GAME, "left_semi"))
-        warehouse.model_dataset.replace(_dataset_rows(their_rows, new_rows), TEAM_SEASON)
-    return new_games
+        _recompute_seasons(warehouse, years)
+    return new_rows.select(*GAME).distinct()
 
 
 def _form_inputs(team_stats: DataFrame) -> DataFrame:

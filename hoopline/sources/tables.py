@@ -106,14 +106,14 @@ class Table:
         if repeated:
             raise DuplicateKeyError(f"{self.spec.name} would repeat a key: {repeated.asDict()}")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. ``rows`` may be computed from the table itself."""
+    def overwrite(self, rows: DataFrame, only_their_partitions: bool = False) -> None:
+        """Replace all rows, or just the partitions of ``rows``, which may come from this table."""
         existed = self.exists()
         with self._staged(rows) as stage:
             if not existed:
                 stage.move_to(self.location)
         if existed:
-            self._commit(stage, _WHOLE_TABLE)
+            self._commit(stage, _SOME_PARTITIONS if only_their_partitions else _WHOLE_TABLE)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table on first use."""

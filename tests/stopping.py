@@ -14,14 +14,17 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_before_writing(table_name: str):
-    """Within the block, the job must fail when it first tries to replace rows in that table."""
-    replace = Table.replace
+    """Within the block, the job must fail when it first tries to change rows in that table."""
 
-    def replace_or_stop(table, *arguments, **options):
-        if table.spec.name == table_name:
-            raise Stopped
-        replace(table, *arguments, **options)
+    def stopping(write):
+        def write_or_stop(table, *arguments, **options):
+            if table.spec.name == table_name:
+                raise Stopped
+            write(table, *arguments, **options)
+
+        return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=str(Stopped())):
-        patch.setattr(Table, "replace", replace_or_stop)
+        patch.setattr(Table, "replace", stopping(Table.replace))
+        patch.setattr(Table, "overwrite", stopping(Table.overwrite))
         yield
