@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hoopline.queries.catalog import all_queries
 from hoopline.schemas import LANDED
 
 
@@ -23,6 +26,16 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Each query's Arrow table or error. Small queries mostly wait, so several run at once."""
+    queries = all_queries()
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(lambda run: run(spark, data_dir).toArrow(), queries[name].run)
+            for name in names
+        }
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the landed tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:

@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """The mid-sized sample tables: enough rows to judge a model by."""
+    """The mid-sized sample tables: enough rows to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

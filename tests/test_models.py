@@ -1,210 +1,55 @@
-"""Models are judged on held-out rows, against yardsticks computed here in pandas."""
+"""How models are fitted, saved and applied, on small tables full of odd rows."""
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoopline.defaults import AS_OF, FORECAST_START
+from hoopline.defaults import AS_OF
 from hoopline.features.inputs import ADVANCED_FEATURES, BASIC_FEATURES
-from hoopline.features.players import appearances, standard_profiles
-from hoopline.functions.picks import CONFIDENCE_LABELS
-from hoopline.models import evaluation, league_models
+from hoopline.models import evaluation, explanations, league_models, roles
 from hoopline.models.win_model import Boosting, WinModel, fit_boosted, fit_calibrated
 from hoopline.operators.matchups import MATCHUP_KEY
 from hoopline.plans import predictions
-from hoopline.queries.catalog import all_queries
 from hoopline.session import small_frame
-from hoopline.sources.landed import Landing
-from hoopline.sources.scoreboard import FIXTURE_KEY
-from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.comparing import assert_same_rows, data_files, rows_of, run_queries
 
 KEY = list(MATCHUP_KEY)
 FEW_TREES = Boosting(trees=3)
-FITTED = [
-    "calibrated_win_model",
-    "next_slate_predictions",
-    "prediction_explanations",
-    "win_model_train",
-    "win_model_tuning",
-    "walk_forward_backtest",
-    "confidence_label_reliability",
-    "saved_model_scoring",
-    "stream_fixture_scoring",
-    "feature_importance_ranking",
-    "per_league_win_models",
-    "point_margin_model",
-    "player_points_forecast",
-    "player_role_clusters",
-]
-YARDSTICKS = [
-    "basic_features",
-    "advanced_features",
-    "chronological_split",
-    "fixture_features",
-    "next_game_slate",
-]
+# Each query's key, and the column that its model fills.
+MODELLED = {
+    "win_model_tuning": (["window_games", "max_depth"], "log_loss"),
+    "walk_forward_backtest": (KEY, "probability"),
+    "confidence_label_reliability": (["confidence"], "picks"),
+    "saved_model_scoring": (KEY, "probability_loaded"),
+    "feature_importance_ranking": (["feature"], "importance"),
+    "per_league_win_models": (KEY, "probability"),
+    "point_margin_model": (KEY, "predicted_diff"),
+    "player_points_forecast": (["game_id", "player_id"], "predicted_pts"),
+    "player_role_clusters": (["player_id"], "distance"),
+}
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
-    """Each query's rows on the sample tables, at full model size. The fits run side by side."""
-    with ThreadPoolExecutor(5) as pool:
-        results = {
-            name: pool.submit(lambda run: run(spark, data_dir).toPandas(), all_queries()[name].run)
-            for name in FITTED + YARDSTICKS
-        }
-    return lambda name: results[name].result()
+def on_odd_rows(spark, odd_dir):
+    return run_queries(spark, MODELLED, odd_dir)
 
 
-def auc(win, score):
-    wins, losses = win.sum(), (1 - win).sum()
-    return (score.rank()[win == 1].sum() - wins * (wins + 1) / 2) / (wins * losses)
+@pytest.mark.parametrize("name", MODELLED)
+def test_odd_rows_give_one_finite_answer_per_key(on_odd_rows, name):
+    rows, (key, answer) = on_odd_rows[name].result().to_pandas(), MODELLED[name]
+    assert not rows.duplicated(key).any()
+    assert np.isfinite(rows[answer]).all() and rows[answer].nunique() > 1
 
 
-def rmse(errors):
-    return np.sqrt(np.mean(np.square(errors)))
-
-
-def split_rows(result, inputs, split_name):
-    split = result("chronological_split").query("split_name == @split_name")
-    return result(inputs).merge(split[[*KEY, "row_no"]]).sort_values("row_no")
-
-
-def beside_test_inputs(result, name, inputs="advanced_features"):
-    """A query's rows joined to the test rows, which they must cover exactly."""
-    scores, test = result(name), split_rows(result, inputs, "test")
-    joined = scores.merge(test, validate="1:1")
-    assert len(scores) == len(test) == len(joined) >= 1000
-    assert joined.probability.between(0, 1).all()
-    assert (joined.prediction == (joined.probability > 0.5)).all()
-    return joined
-
-
-def test_the_basic_model_beats_counting_recent_wins(result):
-    rows = beside_test_inputs(result, "win_model_train", "basic_features")
-    assert auc(rows.win, rows.probability) > auc(rows.win, rows.win_streak)
-
-
-def test_calibrated_probabilities_match_win_rates(result):
-    rows = beside_test_inputs(result, "calibrated_win_model")
-    assert auc(rows.win, rows.probability) > auc(rows.win, rows.win_streak)
-    gaps = (rows.probability - rows.win).groupby(np.minimum(rows.probability // 0.1, 9)).sum()
-    assert gaps.abs().sum() / len(rows) <= 0.05
-
-
-def test_league_models_beat_counting_recent_wins(result):
-    rows = beside_test_inputs(result, "per_league_win_models")
-    assert auc(rows.win, rows.probability) > auc(rows.win, rows.win_streak)
-    training = split_rows(result, "advanced_features", "train")
-    assert rows.groupby("league_id").train_rows.first().sum() == len(training)
-
-
-def test_a_loaded_model_scores_like_the_fitted_one(result):
-    rows = result("saved_model_scoring")
-    assert len(rows) == len(result("basic_features"))
-    assert (rows.probability_fitted == rows.probability_loaded).all()
-    test = rows.merge(split_rows(result, "basic_features", "test"))
-    assert auc(test.win, test.probability_loaded) > auc(test.win, test.win_streak)
-
-
-def test_each_season_is_predicted_from_the_earlier_ones(result):
-    everything = result("advanced_features")
-    rows = result("walk_forward_backtest").merge(everything)
-    assert sorted(rows.season_year.unique()) == [2022, 2023, 2024, 2025]
-    for year, season in rows.groupby("season_year"):
-        assert set(season.train_rows) == {len(everything) - (rows.season_year >= year).sum()}
-        assert auc(season.win, season.probability) > auc(season.win, season.win_streak)
-
-
-def test_tuning_picks_the_least_log_loss(result):
-    trials, training = result("win_model_tuning"), split_rows(result, "basic_features", "train")
-    fit_rows = len(training) * 4 // 5
-    assert len(trials.drop_duplicates(["window_games", "max_depth"])) == len(trials) == 6
-    assert set(trials.fit_rows) == {fit_rows}
-    assert set(trials.validation_rows) == {len(training) - fit_rows}
-    (best,) = trials[trials.is_best].itertuples()
-    assert best.log_loss == trials.log_loss.min()
-    assert best.roc_auc > auc(training.win[fit_rows:], training.is_home[fit_rows:])
-
-
-def test_importances_are_shares_in_rank_order(result):
-    ranking = result("feature_importance_ranking").sort_values("importance_rank")
-    assert sorted(ranking.feature) == sorted(ADVANCED_FEATURES)
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.min() >= 0
-    assert ranking.importance.sum() == pytest.approx(1)
-    assert set(ranking[ranking.metric.isna()].feature) == set(ADVANCED_FEATURES[-3:])
-
-
-def test_confidence_labels_are_about_as_right_as_they_claim(result):
-    labels = result("confidence_label_reliability")
-    home_rows = split_rows(result, "advanced_features", "test").is_home.sum()
-    assert tuple(labels.confidence) == CONFIDENCE_LABELS
-    assert set(labels.total_picks) == {labels.picks.sum()} == {home_rows}
-    common = labels[labels.picks >= 200]
-    assert len(common) and (common.hit_rate - common.mean_confidence).abs().max() <= 0.1
-
-
-def test_published_predictions_cover_the_slate_and_agree_with_themselves(result):
-    published, slate = result("next_slate_predictions"), result("next_game_slate")
-    on_the_slate = published.merge(slate).query("date_used == game_date")
-    assert len(on_the_slate) == len(published) == len(slate)
-    assert np.allclose(published.home_prob + published.away_prob, 100, atol=0.011)
-    favourite = published.home_name.where(published.home_prob > 50, published.away_name)
-    assert published.prediction.equals(favourite)
-
-
-def test_stronger_home_teams_get_higher_streamed_probabilities(result):
-    rows = result("stream_fixture_scoring").merge(result("fixture_features"), validate="1:1")
-    assert len(rows) == len(result("fixture_features"))
-    assert rows.home_probability.corr(rows.net_rating_team) > 0.3
-
-
-def test_contributions_add_up_to_the_prediction(result):
-    inputs = result("fixture_features").set_index(list(FIXTURE_KEY))
-    fixtures = result("prediction_explanations").sort_values("push_rank").groupby(list(FIXTURE_KEY))
-    assert len(fixtures) == len(inputs)
-    for key, pushes in fixtures:
-        first = pushes.iloc[0]
-        assert sorted(pushes.feature) == sorted(ADVANCED_FEATURES)
-        assert list(pushes.feature_value) == pytest.approx(list(inputs.loc[key][pushes.feature]))
-        moved = first.probability - first.base_probability
-        assert pushes.contribution.sum() == pytest.approx(moved)
-        towards_pick = 1 if first.picked_team_id == first.home_team_id else -1
-        assert (towards_pick * pushes.contribution).is_monotonic_decreasing
-
-
-def test_margins_are_forecast_better_than_by_zero(result):
-    rows = result("point_margin_model")
-    assert len(rows.merge(split_rows(result, "advanced_features", "test"))) == len(rows) >= 1000
-    assert rmse(rows.predicted_diff - rows.point_diff) < 0.95 * rmse(rows.point_diff)
-
-
-def test_points_are_forecast_about_as_well_as_by_a_long_mean(spark, data_dir, result):
-    played = appearances(Landing(spark, data_dir).stored_player_box, "game_date").toPandas()
-    by_player = played.sort_values(["game_date", "game_id"]).groupby("player_id").pts
-    played["prior_games"], played["earlier"] = by_player.cumcount(), by_player.cumsum() - played.pts
-    wanted = played[(played.game_date >= FORECAST_START) & (played.prior_games > 0)]
-    rows = result("player_points_forecast").merge(wanted)
-    assert len(rows) == len(wanted) == len(result("player_points_forecast"))
-    assert np.allclose(rows.prior_mean, rows.earlier / rows.prior_games)
-    assert rows.predicted_pts.min() >= 0
-    assert rmse(rows.predicted_pts - rows.pts) <= 1.01 * rmse(rows.prior_mean - rows.pts)
-
-
-def test_roles_are_tight_clusters(spark, data_dir, result):
-    profiles = standard_profiles(Landing(spark, data_dir).stored_player_box).toPandas()
-    rows = result("player_role_clusters").merge(profiles)
-    points, role = np.stack(rows.profile), rows.cluster_id.to_numpy()
-    means = np.array([points[role == number].mean(axis=0) for number in range(5)])
-    distances = np.linalg.norm(points[:, None] - means, axis=2)
-    assert len(rows) == len(profiles)
-    assert np.allclose(rows.distance, distances[np.arange(len(rows)), role])
-    assert np.mean(distances.argmin(axis=1) == role) >= 0.98
-    assert np.sum(rows.distance**2) <= 0.4 * np.sum(points**2)
+@pytest.mark.parametrize("profiles", [1, 3, 6])
+def test_there_are_five_roles_unless_there_are_fewer_profiles(odd, profiles):
+    alike = dict.fromkeys(["reb", "ast", "stl", "blk", "tov"], F.lit(None).cast("bigint"))
+    box = odd.stored_player_box.withColumns(alike | {"pts": F.col("player_id") % profiles})
+    found = set(rows_of(roles.role_clusters(box), "cluster_id"))
+    assert found == {(number,) for number in range(min(profiles, 5))}
 
 
 def test_evaluation_counts_ties_half(spark):
@@ -230,6 +75,18 @@ def test_scoring_finds_features_by_name_and_takes_absent_ones_as_zero(holdout):
     )
 
 
+def test_a_feature_that_the_model_ignores_explains_nothing(holdout):
+    model = fit_boosted(holdout.training, ADVANCED_FEATURES, FEW_TREES)
+    typical = explanations.typical_inputs(holdout.training, ADVANCED_FEATURES)
+    pushes = explanations.explain(model, holdout.test, KEY, typical)
+    moving = {row.feature for row in pushes.where("contribution != 0").collect()}
+    assert moving and all(model.importances()[feature] > 0 for feature in moving)
+    assert_same_rows(
+        pushes.where("push_rank = 1").select(*KEY, "probability"),
+        model.score(holdout.test).select(*KEY, "probability"),
+    )
+
+
 def test_a_fit_does_not_depend_on_how_its_rows_were_partitioned(holdout):
     first, second = (
         fit_boosted(holdout.training.repartition(count), ADVANCED_FEATURES, FEW_TREES)

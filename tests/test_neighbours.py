@@ -43,10 +43,12 @@ def test_equals_brute_force(spark, name, cell_points):
     assert_brute_force(nearest_neighbours(rows, "key", "at", 5, cell_points), ids, points)
 
 
-def test_similar_players_are_the_true_nearest(spark, data_dir):
-    profiles = standard_profiles(Landing(spark, data_dir).stored_player_box)
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_similar_players_are_the_true_nearest(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    profiles = standard_profiles(Landing(spark, folder).stored_player_box)
     ids, games, points = map(np.array, zip(*rows_of(profiles)))
     assert games.min() >= 10
     assert points.mean(axis=0) == pytest.approx(np.zeros(6), abs=1e-9)
     assert points.std(axis=0) == pytest.approx(np.ones(6))
-    assert_brute_force(similar_players(spark, data_dir), ids, points)
+    assert_brute_force(similar_players(spark, folder), ids, points)

@@ -1,12 +1,10 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from hoopline.operators import timeline
 from hoopline.queries.catalog import all_queries
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, run_queries, run_sql
 
 QUERIES = all_queries()
 # The daily run is compared with its SQL in test_daily.py.
@@ -25,33 +23,25 @@ ORDERED = [
     "box_score_corrections",
     "form_incremental_refresh",
     "stream_game_progress",
+    "stream_late_boxscores",
 ]
 
 
-def run_all(spark, names, folder):
-    """Small queries spend their time planning, so several at once finish much sooner."""
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(lambda run: run(spark, folder).toArrow(), QUERIES[name].run)
-            for name in names
-        }
-
-
 @pytest.fixture(scope="module")
 def on_sample(spark, data_dir):
-    return run_all(spark, WITH_SQL, data_dir)
+    return run_queries(spark, WITH_SQL, data_dir)
 
 
 @pytest.fixture(scope="module")
 def on_odd_rows(spark, odd_dir):
-    return run_all(spark, WITH_SQL, odd_dir)
+    return run_queries(spark, WITH_SQL, odd_dir)
 
 
 @pytest.fixture(scope="module")
 def with_hot_keys_cut(spark, odd_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(timeline, "MIN_SHARE_ROWS", 10)
-        return run_all(spark, ORDERED, odd_dir)
+        return run_queries(spark, ORDERED, odd_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
