@@ -132,13 +132,13 @@ def _shared_teams(pairs: DataFrame, team: Sequence[str]) -> DataFrame:
     return checkpointed(places.join(shared, list(team)).toDF(*team, "block", "blocks"))
 
 
-def _next_step(model: RatingModel, pulls: DataFrame, softest: float) -> DataFrame:
+def _next_step(model: RatingModel, pulls: DataFrame, ease: float) -> DataFrame:
     """Move the shared teams by a heavy-ball step (Polyak, 1964).
 
-    ``softest``, the least stiffness per curvature, bounds the spectrum from below and
-    ``2 - softest`` bounds it from above. At 1 the step is exactly Newton's.
+    ``ease``, the mean stiffness per curvature, estimates the lowest eigenvalue of the scaled
+    equations. The highest is below 2, so any estimate is stable. At 1 the step is Newton's.
     """
-    low, high = math.sqrt(softest), math.sqrt(2 - softest)
+    low, high = math.sqrt(ease), math.sqrt(2 - ease)
     gain, momentum = 4 / (high + low) ** 2, ((high - low) / (high + low)) ** 2
     step = gain * F.col("surplus") / F.col("curvature") + momentum * F.col("last_step")
     step = F.greatest(F.lit(-model.max_step), F.least(F.lit(model.max_step), step))
@@ -176,11 +176,11 @@ def fit_ratings(
             .groupBy(*team, "rating", "last_step")
             .agg(*[F.sum(name).alias(name) for name in ("surplus", "stiffness", "curvature")])
         )
-        error, softest = pulls.selectExpr(
-            "max(abs(surplus) / stiffness)", "least(1D, min(stiffness / curvature))"
+        error, ease = pulls.selectExpr(
+            "max(abs(surplus) / stiffness)", "least(1D, avg(stiffness / curvature))"
         ).first()
         if error is None or error <= model.tolerance:
             return solved.select(*team, "rating").distinct()
-        moved = _next_step(model, pulls, softest)
+        moved = _next_step(model, pulls, ease)
         shared = places.join(moved.select(*team, "rating", "last_step"), team)
     raise ArithmeticError(f"ratings did not converge in {MAX_PASSES} passes")

@@ -14,7 +14,12 @@ from hoopline.sources.landed import Landing
 @pytest.fixture(scope="module")
 def histories(spark, data_dir, odd):
     sample = Landing(spark, data_dir).stored_team_stats
-    return {"sample": sample, "odd": odd.stored_team_stats, "empty": sample.limit(0)}
+    return {
+        "sample": sample,
+        "odd": odd.stored_team_stats,
+        "no upsets": odd.stored_team_stats.withColumn("points", F.col("team_id") % 100),
+        "empty": sample.limit(0),
+    }
 
 
 def games_of(team_stats):
@@ -93,7 +98,7 @@ def test_schedule_adjusted_ratings_of_a_league_split_over_tasks(histories):
     assert_ridge(ratings.schedule_adjusted(history, max_league_pairs=3), history)
 
 
-@pytest.mark.parametrize("name", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", ["sample", "odd", "no upsets", "empty"])
 def test_cross_league_strength(histories, name):
     """The sample has one team shared between leagues; in the odd tables every team is."""
     sides = [pair for game in games_of(histories[name]) for pair in (game, game[::-1])]
