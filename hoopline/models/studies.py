@@ -56,7 +56,8 @@ def walk_forward(team_stats: DataFrame, boosting: Boosting = STUDY_BOOSTING) ->
         )
 
     if len(sizes) < 2:
-        return predict(0, 0).limit(0)
+        # There is nothing to predict; an untrained model supplies the columns.
+        return predict(season=0, train_rows=0).limit(0)
     earlier_rows = accumulate(size for _, size in sizes)
     fits = [partial(predict, season, known) for (season, _), known in zip(sizes[1:], earlier_rows)]
     scored = checkpointed(reduce(DataFrame.unionByName, concurrently(rows.sparkSession, fits)))

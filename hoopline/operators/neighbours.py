@@ -97,7 +97,8 @@ class _Cell:
         """For each of the cell's own points, a radius that holds enough neighbours."""
         radii = np.empty(len(self.points))
         for leaf in self.leaves.values():
-            radii[leaf] = self._distances(self.points[leaf], leaf)[1]
+            among = leaf if len(leaf) >= self.count else np.arange(len(self.points))
+            radii[leaf] = self._distances(self.points[leaf], among)[1]
         return radii
 
     def nearest(self, queries: pd.DataFrame) -> pd.DataFrame:
