@@ -26,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         if not self.exists():

@@ -6,7 +6,7 @@ Keeping a result there cuts its lineage and lets it outlive any executor.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
+    folder = new_folder(spark)
+    _materialized.append(folder)
+    with tidying_up():
+        rows = compute()
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping partitions and order. Cheaper for what is read back whole.
 

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.queries.catalog import all_queries
-from hoopline.schemas import LANDED
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -37,14 +36,12 @@ def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dic
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB with the landed tables of ``data_dir`` as views."""
+    """Run a statement in DuckDB with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in LANDED:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
