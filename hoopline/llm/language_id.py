@@ -39,23 +39,26 @@ class Training:
     rows_per_language: int = 4_000
     longest_ngram: int = 4
     feature_bits: int = 18
-    epochs: int = 3
-    alpha: float = 1.0
-    beta: float = 0.05
-    l1: float = 0.005
-    l2: float = 0.01
+    epochs: int = 2
+    alpha: float = 2.0
+    beta: float = 1.0
+    l1: float = 0.2
+    l2: float = 0.1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per feature and a column per language, and is mostly zero."""
+    """``weights`` has a row per feature and a column per language, and is mostly zero.
+
+    There is no ``temperature`` if no language had enough rows to keep one aside.
+    """
 
     languages: tuple[str, ...]
     longest_ngram: int
     idf: np.ndarray
     weights: np.ndarray
     log_priors: np.ndarray
-    temperature: float = 1.0
+    temperature: float | None = None
 
     def logits(self, text: str) -> np.ndarray:
         features, values = _tf_idf(text, self.longest_ngram, self.idf)
@@ -64,7 +67,8 @@ class LanguageModel:
     def best(self, text: str) -> tuple[str, float]:
         if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        chances = np.exp(_log_softmax(self.logits(text) / self.temperature + self.log_priors))
+        calibrated = self.logits(text) / (self.temperature or 1.0)
+        chances = np.exp(_log_softmax(calibrated + self.log_priors))
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -124,13 +128,14 @@ def keep_identified(
 ) -> DataFrame:
     """The ``docs`` that are in one of ``languages``, by default any, with at least ``min_score``.
 
-    A model that had nothing to learn from rejects only texts without a letter.
+    Scores count only if the model is calibrated. One that had nothing to learn from rejects only
+    null texts and those without a letter, which every model does.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
-    found = F.array(predict_language("text", model))
-    return docs.where(F.exists(found, lambda f: f.lang.isin(wanted) & (f.score >= min_score)))
+    found, least = F.array(predict_language("text", model)), min_score if model.temperature else 0
+    return docs.where(F.exists(found, lambda best: best.lang.isin(wanted) & (best.score >= least)))
 
 
 def _ngram_counts(text: str, longest: int, feature_count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -232,11 +237,11 @@ def _fit_weights(
     return _leader(*sums.reshape(shape) / shards, training).astype(np.float32)
 
 
-def _fit_temperature(aside: DataFrame, model: LanguageModel) -> float:
-    """The temperature with the least log loss on the rows kept aside; 1 if there are none."""
+def _fit_temperature(aside: DataFrame, model: LanguageModel) -> float | None:
+    """The temperature with the least log loss on the rows kept aside, if there are any."""
     rows = aside.count()
     if not rows:
-        return 1.0
+        return None
     # Platt's correction: a flawless sample must not drive the temperature to zero.
     doubt = 1 / (rows + 2)
 
