@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -36,6 +36,23 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
+    def summary(self) -> tuple[int, ...]:
+        """Numbers that change when files are added to this folder, or this file is replaced."""
+        if not self.exists():
+            return ()
+        content = self._file_system.getContentSummary(self._path)
+        changed = self._file_system.getFileStatus(self._path).getModificationTime()
+        return content.getFileCount(), content.getLength(), changed
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> None:
+        """Give this folder another name, which must still be free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def touch(self) -> None:
         """Create this file, empty."""
         self._file_system.createNewFile(self._path)
@@ -47,23 +64,17 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A new, uniquely named folder. It is the only kind that the library moves or removes."""
-
-    def __init__(self, parent: Location) -> None:
-        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
-        self._markers: list[Location] = []
+    """A uniquely named folder that this run makes. It is the only kind that the library removes."""
 
-    def mark(self, name: str) -> None:
-        """Put an empty marker file in the folder."""
-        self._markers.append(self / name)
-        self._markers[-1].touch()
+    @classmethod
+    def within(cls, parent: Location) -> ScratchFolder:
+        return cls(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
 
-    def move_to(self, target: Location) -> None:
-        """Give the folder its final name, which must still be free."""
-        if target.exists() or not self._file_system.rename(self._path, target._path):
-            raise OSError(f"cannot move {self.path} to {target.path}")
+    @classmethod
+    def of_checkpoint(cls, rows: DataFrame) -> ScratchFolder:
+        """The folder that ``DataFrame.checkpoint`` has just made for ``rows``."""
+        files = rows._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        return cls(rows.sparkSession, files.get())
 
     def remove(self) -> None:
-        """Remove the folder. Its markers go first, so half a folder never looks complete."""
-        for made in (*self._markers, self):
-            self._file_system.delete(made._path, True)
+        self._file_system.delete(self._path, True)

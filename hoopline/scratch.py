@@ -8,6 +8,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from hoopline.files import Location, ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_materialized: list[ScratchFolder] = []
+_made_in_block: ContextVar[list[ScratchFolder]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> ScratchFolder:
     """A place in the shared folder that nothing has used."""
-    return ScratchFolder(Location(spark, shared_folder(spark)))
+    return ScratchFolder.within(Location(spark, shared_folder(spark)))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,16 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     The planner sees its true size. A small set of keys is then broadcast from the start, and the
     large table that it filters is never shuffled.
     """
-    folder = new_folder(rows.sparkSession)
-    _materialized.append(folder)
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return materialize_only(rows.sparkSession, lambda: rows)
 
 
 def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove all that it materialized on the way."""
     folder = new_folder(spark)
-    _materialized.append(folder)
+    _tidy_up_later(folder)
     with tidying_up():
         rows = compute()
         rows.write.parquet(folder.path)
@@ -67,18 +65,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     It also keeps the planner's size estimate, which self-joins in a loop would square each time.
     """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _tidy_up_later(ScratchFolder.of_checkpoint(kept))
+    return kept
 
 
 @contextmanager
 def tidying_up() -> Iterator[None]:
-    """Remove all that is materialized during the block when it ends. Wrap a whole job in it."""
-    earlier = len(_materialized)
+    """Remove all that the block materializes or checkpoints when it ends. Wrap a whole job in it.
+
+    What other threads make meanwhile is theirs, unless the block started them by ``concurrently``.
+    """
+    made: list[ScratchFolder] = []
+    outer = _made_in_block.set(made)
     try:
         yield
     finally:
-        while len(_materialized) > earlier:
-            _materialized.pop().remove()
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _tidy_up_later(folder: ScratchFolder) -> None:
+    _made_in_block.get([]).append(folder)
 
 
 @contextmanager

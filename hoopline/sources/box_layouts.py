@@ -78,7 +78,7 @@ _FLAT_PLAYER = (
     Field("player_name", "name", "string"),
     *_PLAYER_LINE,
 )
-_TABULAR_PLAYER = (
+TABULAR_PLAYER = (
     Field("player_id", "PLAYER_ID"),
     Field("team_id", "TEAM_ID"),
     Field("player_name", "PLAYER_NAME", "string"),
@@ -91,7 +91,7 @@ _TABULAR_PLAYER = (
     Field("tov", None),
     Field("fg_pct", "FG_PCT", "double"),
 )
-_TABULAR_TEAM = (
+TABULAR_TEAM = (
     Field("team_id", "TEAM_ID"),
     Field("team_name", "TEAM_NAME", "string"),
     Field("pts", "PTS"),
@@ -165,7 +165,7 @@ def _traditional_player_lines() -> Column:
     )
 
 
-def _tabular_lines(number: int, fields: Sequence[Field]) -> Column:
+def tabular_lines(number: int, fields: Sequence[Field]) -> Column:
     def lines_of(table: Column) -> Column:
         return F.transform(
             table["rowSet"], lambda cells: F.struct(*typed_cells(table["headers"], cells, fields))
@@ -204,7 +204,7 @@ def player_lines(endpoints: Sequence[str]) -> Column:
     """A reply's player entries in list order, in one schema for all of ``endpoints``."""
     layouts = {
         "traditional": _traditional_player_lines,
-        "tabular": lambda: _tabular_lines(0, _TABULAR_PLAYER),
+        "tabular": lambda: tabular_lines(0, TABULAR_PLAYER),
         "flat": flat_players,
     }
     return _by_endpoint(layouts, endpoints)
@@ -214,7 +214,7 @@ def team_lines(endpoints: Sequence[str]) -> Column:
     """A reply's team entries in list order, in one schema for all of ``endpoints``."""
     layouts = {
         "traditional": lambda: nested_teams("traditional", _TEAM_LINE),
-        "tabular": lambda: _tabular_lines(1, _TABULAR_TEAM),
+        "tabular": lambda: tabular_lines(1, TABULAR_TEAM),
         "flat": _flat_teams,
     }
     return _by_endpoint(layouts, endpoints)

@@ -1,9 +1,10 @@
 """Plain Parquet tables with a declared schema, and writes that are safe to stop and repeat.
 
-Parquet has no MERGE, so rows are replaced by overwriting the partitions that hold them. The new
-content is first written to a staging folder beside the table. If the overwrite is then stopped,
-the next use of the table repeats it from there, so no row is lost or half replaced. One process at
-a time may work on a table.
+Parquet has no MERGE, so rows are replaced by swapping the partitions that hold them. The new ones
+are written once, to a staging folder, which is marked when it is complete and then renamed into
+place. The partitions that they supersede are kept in ``_superseded``. If the swap is stopped,
+readers see the rest of it in the stage, and the next write completes it. One process at a time may
+write to a table.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,12 +27,14 @@ from hoopline.scratch import spilled
 from hoopline.session import collect_at_most, small_frame
 
 MAX_PARTITIONS = 100_000
-WEEK = "week"
+BUCKETS = 8
 
-# Marker files in a staging folder. The first two say that it is complete, and what it replaces.
+_BUCKET_OF = "bucket_of_"
+_PARTITION_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+# A staging folder has the new rows, and once they are complete a marker of what they replace.
+_ROWS = "rows"
 _WHOLE_TABLE = "_REPLACES_TABLE"
 _SOME_PARTITIONS = "_REPLACES_PARTITIONS"
-_PUBLISHED = "_PUBLISHED"
 
 
 class DuplicateKeyError(ValueError):
@@ -42,58 +45,64 @@ class DuplicateKeyError(ValueError):
 class TableSpec:
     """A table's name, columns and key.
 
-    It is partitioned by the column ``partition_by``, or by the week of the first non-null date or
-    timestamp among ``weekly_by``, or not at all. Partition values are never null.
+    It is partitioned in one of three ways, or not at all: by the column ``partition_by``; by the
+    ``period``, week or month, of the first non-null date or timestamp among ``dated_by``; or by a
+    hash of the column ``bucket_by``. Partition values are never null.
     """
 
     name: str
     columns: str
     key: tuple[str, ...]
     partition_by: str | None = None
-    weekly_by: tuple[str, ...] = ()
+    dated_by: tuple[str, ...] = ()
+    period: str = "week"
+    bucket_by: str | None = None
+
+    @property
+    def placed_by(self) -> set[str]:
+        """The columns that decide a row's partition."""
+        return {self.partition_by, self.bucket_by, *self.dated_by} - {None}
 
 
 class Table:
-    """The table ``spec`` in the folder ``<parent>/<spec.name>``."""
+    """The table ``spec`` in the folder ``<parent>/<spec.name>``.
+
+    ``buckets`` applies to a table without partitions yet. Any other keeps the number that it has.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, parent: str, spec: TableSpec, buckets: int = BUCKETS
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.location = Location(spark, f"{parent}/{spec.name}")
         self._staging = Location(spark, f"{parent}/_staging/{spec.name}")
-        self._partition = WEEK if spec.weekly_by else spec.partition_by
+        self._superseded = Location(spark, f"{parent}/_superseded/{spec.name}")
+        self._buckets = buckets
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.spec.columns)
 
     def exists(self) -> bool:
-        """Whether the table was ever written. Completes an overwrite that was stopped midway."""
-        for name in self._staging.names():
-            markers = set((self._staging / name).names())
-            if markers & {_WHOLE_TABLE, _SOME_PARTITIONS} and _PUBLISHED not in markers:
-                self._publish(self._staging / name)
-        return self.location.exists()
+        """Whether the table was ever written."""
+        return self.location.exists() or self._unpublished() is not None
 
     def read(self) -> DataFrame:
         """The rows as of now. An absent table is empty; any other read error is raised."""
         if not self.exists():
             return small_frame(self.spark, [], self.spec.columns)
-        return self._scan(self.location).select(*self.schema.names)
+        return self._stored().select(*self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read only the partitions that ``rows`` would be written to."""
         if not self._partition or not self.exists():
             return self.read()
-        wanted = F.col(self._partition).isin(self._partitions(self._conform(rows)))
-        return self._scan(self.location).where(wanted).select(*self.schema.names)
+        return self._stored().where(self._around(rows)).select(*self.schema.names)
 
-    def read_since(self, day: date) -> DataFrame:
-        """Read a weekly table from the week of ``day`` on."""
-        if not self.exists():
-            return self.read()
-        recent = F.col(WEEK) >= F.trunc(F.lit(day), "week")
-        return self._scan(self.location).where(recent).select(*self.schema.names)
+    def read_matching(self, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The rows in the partitions of ``keys`` that match them in the columns ``by``."""
+        return matching(self.read_around(keys), keys, by)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -106,21 +115,18 @@ class Table:
         if repeated:
             raise DuplicateKeyError(f"{self.spec.name} would repeat a key: {repeated.asDict()}")
 
-    def overwrite(self, rows: DataFrame, only_their_partitions: bool = False) -> None:
-        """Replace all rows, or just the partitions of ``rows``, which may come from this table."""
-        existed = self.exists()
-        with self._staged(rows) as stage:
-            if not existed:
-                stage.move_to(self.location)
-        if existed:
-            self._commit(stage, _SOME_PARTITIONS if only_their_partitions else _WHOLE_TABLE)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows by ``rows``, which may come from this table."""
+        self._write_whole(self._clustered(rows))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table on first use."""
+    def append(self, rows: DataFrame, clustered: bool = True) -> None:
+        """Add rows, creating the table on first use. Only ``clustered`` shuffles them."""
+        laid_out = self._clustered(rows) if clustered else self._conform(rows)
         if self.exists():
-            self._add_new_rows(rows, self.location)
+            self._publish()
+            self._add_files(laid_out, self.location)
         else:
-            self.overwrite(rows)
+            self._write_whole(laid_out)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add, once each, the rows whose key is not stored yet. Stored rows never change."""
@@ -129,100 +135,164 @@ class Table:
             self.overwrite(unique)
             return
         with spilled(self.spark, unique) as incoming:
+            self._publish()
             self.append(incoming.join(self.read_around(incoming), list(self.spec.key), "left_anti"))
 
     def replace(self, rows: DataFrame, by: Sequence[str], keys: DataFrame | None = None) -> None:
         """Delete the stored rows that match ``keys`` in the columns ``by``, and insert ``rows``.
 
         ``keys`` defaults to those of ``rows``; pass it when a key may be left without rows.
-        Partitions that neither hold nor receive such a key are not rewritten.
+        Partitions that neither hold nor receive such a key are not rewritten. If ``by`` decides the
+        partition, they are not read either.
         """
         if not self.exists():
             self.overwrite(rows)
             return
-        with self._staged(rows) as stage:
-            incoming, stored = self._scan(stage), self._scan(self.location)
+        with self._staged(self._clustered(rows)) as stage:
+            incoming, stored = self._scan(stage / _ROWS), self._scan(self.location)
             replaced = incoming if keys is None else keys
-            changed = incoming.unionByName(matching(stored, replaced, by))
-            scope = self._stage_kept_rows(stage, not_matching(stored, replaced, by), changed)
-        if scope:
-            self._commit(stage, scope)
-        else:
-            stage.remove()
+            outgoing = matching(stored.where(self._may_hold(replaced, by)), replaced, by)
+            changed, kept = incoming.unionByName(outgoing), not_matching(stored, replaced, by)
+            if not self._partition:
+                if not changed.isEmpty():
+                    self._add_files(kept, stage / _ROWS)
+                    (stage / _WHOLE_TABLE).touch()
+            elif touched := self._distinct(changed, F.col(self._partition)):
+                self._add_files(kept.where(F.col(self._partition).isin(touched)), stage / _ROWS)
+                # A partition that is left without rows is replaced too, by an empty folder.
+                for value in touched:
+                    (stage / _ROWS / self._folder_name(value)).make_folder()
+                (stage / _SOME_PARTITIONS).touch()
+
+    @property
+    def _partition(self) -> str | None:
+        """The partition column. For buckets its name records how many there are."""
+        if self.spec.dated_by:
+            return self.spec.period
+        return self._bucket_column if self.spec.bucket_by else self.spec.partition_by
+
+    @cached_property
+    def _bucket_column(self) -> str:
+        stage = self._unpublished()
+        names = [*self.location.names(), *((stage / _ROWS).names() if stage else [])]
+        stored = (name.partition("=")[0] for name in names if name.startswith(_BUCKET_OF))
+        return next(stored, f"{_BUCKET_OF}{self._buckets}")
+
+    def _partition_of(self, rows: DataFrame) -> Column:
+        if self.spec.bucket_by:
+            key = F.col(self.spec.bucket_by).cast("string")
+            return F.pmod(F.hash(key), F.lit(int(self._partition.removeprefix(_BUCKET_OF))))
+        if not self.spec.dated_by:
+            return F.col(self._partition)
+        types = dict(rows.dtypes)
+        days = [
+            utc_date(F.col(name)) if types[name] == "timestamp" else F.col(name)
+            for name in self.spec.dated_by
+        ]
+        return F.trunc(F.coalesce(*days), self.spec.period)
+
+    def _folder_name(self, value: object) -> str:
+        naming = getattr(self.spark._jvm, _PARTITION_NAMING)
+        return naming.getPartitionPathString(self._partition, str(value))
+
+    def _distinct(self, rows: DataFrame, partition: Column) -> list:
+        values = rows.select(partition).distinct()
+        return [row[0] for row in collect_at_most(values, MAX_PARTITIONS, "partitions")]
+
+    def _around(self, rows: DataFrame) -> Column:
+        return F.col(self._partition).isin(self._distinct(rows, self._partition_of(rows)))
 
-    def _stage_kept_rows(self, stage: Location, kept: DataFrame, changed: DataFrame) -> str | None:
-        """Complete the partitions that change, and say what the stage replaces, if anything."""
+    def _may_hold(self, keys: DataFrame, by: Sequence[str]) -> Column:
+        """A filter for the scan: the keys' partitions, or else the row groups in their range."""
         if not self._partition:
-            if changed.isEmpty():
-                return None
-            self._add_files(kept, stage)
-            return _WHOLE_TABLE
-        touched = self._partitions(changed)
-        if not touched:
-            return None
-        in_touched = F.col(self._partition).isin(touched)
-        self._add_files(kept.where(in_touched), stage)
-        if sum(name.startswith(f"{self._partition}=") for name in stage.names()) == len(touched):
-            return _SOME_PARTITIONS
-        # Dynamic overwrite would leave the old rows of a partition that has become empty.
-        self._add_files(kept.where(~in_touched), stage)
-        return _WHOLE_TABLE
+            return F.lit(True)
+        if self.spec.placed_by <= set(by):
+            return self._around(keys)
+        return F.col(by[0]).between(*keys.agg(F.min(by[0]), F.max(by[0])).first())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns, which must all be there, and derive the week."""
+        """Select the declared columns, which must all be there, and derive the partition."""
         declared = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
-        if not self.spec.weekly_by:
+        if not self._partition:
             return declared
-        types = dict(declared.dtypes)
-        days = [
-            utc_date(F.col(name)) if types[name] == "timestamp" else F.col(name)
-            for name in self.spec.weekly_by
-        ]
-        return declared.withColumn(WEEK, F.trunc(F.coalesce(*days), "week"))
+        return declared.withColumn(self._partition, self._partition_of(declared))
 
-    def _partitions(self, rows: DataFrame) -> list:
-        values = rows.select(self._partition).distinct()
-        return [row[0] for row in collect_at_most(values, MAX_PARTITIONS, "partitions")]
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        conformed = self._conform(rows)
+        return clustered_for_writing(conformed, self._partition) if self._partition else conformed
 
     def _scan(self, location: Location) -> DataFrame:
-        columns = self.spec.columns + (f", {WEEK} date" if self.spec.weekly_by else "")
+        columns = self.spec.columns
+        if self._partition and not self.spec.partition_by:
+            columns += f", {self._partition} {'date' if self.spec.dated_by else 'int'}"
         return self.spark.read.schema(columns).parquet(location.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self._partition) if self._partition else rows.write
+    def _stored(self) -> DataFrame:
+        stage = self._unpublished()
+        if stage is None:
+            return self._scan(self.location)
+        if (stage / _WHOLE_TABLE).exists():
+            return self._scan(stage / _ROWS)
+        waiting = [unquote(name.partition("=")[2]) for name in _partition_folders(stage / _ROWS)]
+        others = ~F.col(self._partition).cast("string").isin(waiting)
+        return self._scan(self.location).where(others).unionByName(self._scan(stage / _ROWS))
 
     def _add_files(self, rows: DataFrame, location: Location) -> None:
-        appending(self._writer(rows)).parquet(location.path)
+        writer = rows.write.partitionBy(self._partition) if self._partition else rows.write
+        appending(writer).parquet(location.path)
 
-    def _add_new_rows(self, rows: DataFrame, location: Location) -> None:
-        conformed = self._conform(rows)
-        if self._partition:
-            conformed = clustered_for_writing(conformed, self._partition)
-        self._add_files(conformed, location)
+    def _write_whole(self, rows: DataFrame) -> None:
+        with self._staged(rows) as stage:
+            (stage / _WHOLE_TABLE).touch()
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[ScratchFolder]:
-        """A new staging folder that holds ``rows``. It is removed if preparing it fails."""
-        stage = ScratchFolder(self._staging)
+    def _staged(self, rows: DataFrame) -> Iterator[Location]:
+        """A new stage that holds ``rows``. It is published if the block marks it."""
+        stage = ScratchFolder.within(self._staging)
         try:
-            self._add_new_rows(rows, stage)
+            self._add_files(rows, stage / _ROWS)
+            # Only now is a stopped swap completed, because ``rows`` may be read from its stage.
+            self._publish()
             yield stage
         except Exception:
             stage.remove()
             raise
-
-    def _commit(self, stage: ScratchFolder, marker: str) -> None:
-        stage.mark(marker)
-        self._publish(stage)
+        self._publish()
         stage.remove()
 
-    def _publish(self, stage: Location) -> None:
-        mode = "static" if (stage / _WHOLE_TABLE).exists() else "dynamic"
-        writer = self._writer(self._scan(stage)).option("partitionOverwriteMode", mode)
-        writer.mode("overwrite").parquet(self.location.path)
-        (stage / _PUBLISHED).touch()
+    def _unpublished(self) -> Location | None:
+        """The stage that is marked but not all in place. There is at most one."""
+        for name in self._staging.names():
+            stage = self._staging / name
+            found = set(stage.names())
+            if {_ROWS, _WHOLE_TABLE} <= found:
+                return stage
+            if _SOME_PARTITIONS in found and _partition_folders(stage / _ROWS):
+                return stage
+        return None
+
+    def _publish(self) -> None:
+        stage = self._unpublished()
+        if stage is None:
+            return
+        places = (stage / _ROWS, self.location, self._superseded / stage.path.rpartition("/")[2])
+        if (stage / _WHOLE_TABLE).exists():
+            _swap(*places)
+        else:
+            for name in _partition_folders(stage / _ROWS):
+                _swap(*(place / name for place in places))
+
+
+def _partition_folders(parent: Location) -> list[str]:
+    return [name for name in parent.names() if "=" in name]
+
+
+def _swap(new: Location, current: Location, superseded: Location) -> None:
+    if current.exists():
+        current.move_to(superseded)
+    new.move_to(current)
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:

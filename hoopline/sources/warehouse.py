@@ -8,7 +8,7 @@ from hoopline.schemas import COUNTS, LANDED, METRICS, METRIC_COLUMNS
 from hoopline.scratch import new_folder
 from hoopline.sources import box_layouts as layouts
 from hoopline.sources.documents import Field
-from hoopline.sources.tables import Table, TableSpec
+from hoopline.sources.tables import BUCKETS, Table, TableSpec
 
 # The statistics of a team in a game, with their types. The modelling table has them for both teams.
 TEAM_STATISTIC_TYPES = {
@@ -21,6 +21,7 @@ TEAM_STATISTIC_TYPES = {
 _TEAM_IN_GAME = """game_id string, team_id bigint, league_id string, season_year int,
     game_date date, home int"""
 _GAME_WEEK = ("game_date", "loaded_at")
+_GAME_MONTH = {"dated_by": ("game_date",), "period": "month"}
 
 
 def _statistics(suffix: str = "") -> str:
@@ -45,17 +46,20 @@ class _Declared:
         self._spec = TableSpec(name, **self._declaration)
 
     def __get__(self, warehouse: Warehouse, owner: type) -> Table:
-        return Table(warehouse.spark, warehouse.folder, self._spec) if warehouse else self
+        if warehouse is None:
+            return self
+        return Table(warehouse.spark, warehouse.folder, self._spec, warehouse.buckets)
 
 
 class Warehouse:
     """An output folder. Each table is a Parquet folder in it, named like its attribute."""
 
-    def __init__(self, spark: SparkSession, folder: str, stream_folder: str | None = None) -> None:
-        """``stream_folder`` holds the streams' checkpoints; with a new one they start over."""
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        """New tables that change by key get ``buckets`` partitions. More make changes cheaper."""
         self.spark = spark
         self.folder = folder
-        self.stream_folder = stream_folder or f"{folder}/_streams"
+        self.buckets = buckets
+        self.stream_folder = f"{folder}/_streams"
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -67,13 +71,13 @@ class Warehouse:
 
     # Games and box scores
     team_games = _Declared(
-        LANDED["stored_team_games"], ("game_id", "team_id"), weekly_by=_GAME_WEEK
+        LANDED["stored_team_games"], ("game_id", "team_id"), dated_by=_GAME_WEEK
     )
     team_boxscores = _Declared(
-        LANDED["stored_team_box"], ("game_id", "team_id"), weekly_by=_GAME_WEEK
+        LANDED["stored_team_box"], ("game_id", "team_id"), dated_by=_GAME_WEEK
     )
     player_boxscores = _Declared(
-        LANDED["stored_player_box"], ("game_id", "player_id"), weekly_by=_GAME_WEEK
+        LANDED["stored_player_box"], ("game_id", "player_id"), dated_by=_GAME_WEEK
     )
     player_boxscores_adv = _Declared(
         f"""game_id string, player_id bigint, team_id bigint, home int, first_name string,
@@ -88,6 +92,11 @@ class Warehouse:
         ("game_id", "home"),
         partition_by="season",
     )
+    player_statistics = _Declared(
+        """game_id string, endpoint string, player_id bigint, statistic string,
+        number_value double, text_value string""",
+        ("game_id", "endpoint", "player_id", "statistic"),
+    )
 
     # Careers
     player_career_season_stats = _Declared(
@@ -106,19 +115,38 @@ class Warehouse:
         "player_id bigint, lines bigint, gp bigint, pts bigint, reb bigint, ast bigint",
         ("player_id",),
     )
+    exported_profiles = _Declared(
+        """player_id bigint, player_name string, team_name string, player_position string,
+        height string, weight string, country string, dob string, draft_class string,
+        years_in_league int""",
+        ("player_id",),
+    )
     skipped_profiles = _Declared(
         "player_id bigint, player_name string, reason string", ("player_id",)
     )
 
     # Modelling
     team_stats = _Declared(
-        f"{_TEAM_IN_GAME}, {_statistics()}", ("game_id", "team_id"), partition_by="season_year"
+        f"{_TEAM_IN_GAME}, {_statistics()}", ("game_id", "team_id"), **_GAME_MONTH
     )
     model_dataset = _Declared(
         f"""{_TEAM_IN_GAME}, {_statistics()}, team_id_opp bigint, home_opp int,
         {_statistics("_opp")}, win int, point_diff bigint, points_rolling double,
         rebounds_total_rolling double, assists_rolling double""",
         ("game_id", "team_id", "team_id_opp"),
+        **_GAME_MONTH,
+    )
+    # The same two with whatever statistics the feed sends, keyed as "<endpoint>.<statistic>".
+    team_stats_all = _Declared(
+        f"{_TEAM_IN_GAME}, points bigint, statistics map<string, double>",
+        ("game_id", "team_id"),
+        partition_by="season_year",
+    )
+    model_dataset_all = _Declared(
+        f"""{_TEAM_IN_GAME}, team_id_opp bigint, win int, endpoint string, statistic string,
+        stat_value double, stat_value_opp double, form_team double, form_opp double,
+        form_diff double, form_ratio double""",
+        ("game_id", "team_id", "endpoint", "statistic"),
         partition_by="season_year",
     )
     matchup_form = _Declared(
@@ -142,6 +170,12 @@ class Warehouse:
         home_prob double, away_prob double, prediction string, confidence string""",
         ("league_id", "game_id"),
     )
+    prediction_explanations = _Declared(
+        """league_id string, board_date date, game_id string, home_team_id bigint,
+        away_team_id bigint, probability double, base_probability double, feature string,
+        feature_value double, contribution double, push_rank int, picked_team_id bigint""",
+        ("league_id", "board_date", "game_id", "feature"),
+    )
 
     # Kept current by streams
     live_games = _Declared(
@@ -150,63 +184,82 @@ class Warehouse:
         visitor_team_name string, home_team_score bigint, visitor_team_score bigint,
         last_updated timestamp""",
         ("league_id", "game_id"),
+        bucket_by="league_id",
     )
     game_results = _Declared(
         """game_id string, game_date date, game_status_text string, home_team_id bigint,
         visitor_team_id bigint, home_team_score bigint, visitor_team_score bigint""",
         ("game_id",),
-        weekly_by=("game_date",),
+        dated_by=("game_date",),
+    )
+    pending_finals = _Declared(
+        "game_id string, league_id string, game_date date", ("game_id",), bucket_by="game_id"
+    )
+    decoded_boxes = _Declared(
+        f"""reply_id bigint, fetched_at timestamp,
+        players array<struct<{_fields(layouts.TABULAR_PLAYER)}>>,
+        teams array<struct<{_fields(layouts.TABULAR_TEAM)}>>""",
+        ("reply_id",),
+        dated_by=("fetched_at",),
+    )
+    archive_versions = _Declared(
+        "game_id string, league_id string, game_date date, fetched_at timestamp, reply_id bigint",
+        ("game_id",),
+        bucket_by="game_id",
     )
-    pending_finals = _Declared("game_id string, league_id string, game_date date", ("game_id",))
     box_score_events = _Declared(
         "game_id string, kind string, event_id bigint, fetched_at timestamp",
         ("game_id", "kind", "event_id"),
-        weekly_by=("fetched_at",),
+        bucket_by="game_id",
     )
     box_score_delays = _Declared(
         """game_id string, final_at timestamp, box_at timestamp, lag_seconds bigint,
         failed_tries bigint, box_state string""",
         ("game_id",),
-        weekly_by=("final_at",),
+        bucket_by="game_id",
     )
     awaited_box_scores = _Declared(
-        "game_id string, final_at timestamp, failed_tries bigint, box_state string", ("game_id",)
+        "game_id string, final_at timestamp, failed_tries bigint, box_state string",
+        ("game_id",),
+        bucket_by="game_id",
     )
     game_sightings = _Declared(
         "game_id string, poll_id bigint, fetched_at timestamp, status string, lead bigint",
         ("game_id", "poll_id"),
-        weekly_by=("fetched_at",),
+        bucket_by="game_id",
     )
     game_progress = _Declared(
         """game_id string, polls bigint, first_seen timestamp, last_seen timestamp,
         last_status string, lead_changes bigint, largest_lead bigint""",
         ("game_id",),
-        weekly_by=("first_seen",),
+        bucket_by="game_id",
     )
     scoreboard_results = _Declared(
         """league_id string, game_id string, board_date date, home_team_id bigint,
-        visitor_team_id bigint, home_team_score bigint, visitor_team_score bigint""",
+        visitor_team_id bigint, home_team_score bigint, visitor_team_score bigint,
+        fetched_at timestamp, poll_id bigint""",
         ("league_id", "game_id"),
-        weekly_by=("board_date",),
+        bucket_by="league_id",
     )
     live_standings = _Declared(
         """league_id string, team_id bigint, games bigint, wins bigint, losses bigint,
         points_for bigint, points_against bigint""",
         ("league_id", "team_id"),
+        bucket_by="league_id",
     )
     newest_box_sides = _Declared(
         f"""game_id string, endpoint string, fetched_at timestamp, reply_id bigint,
         traditional {_sides(layouts.TEAM_STATISTICS)},
         advanced {_sides(layouts.ADVANCED_STATISTICS)}""",
         ("game_id", "endpoint"),
-        weekly_by=("fetched_at",),
+        bucket_by="game_id",
     )
     live_team_stats = _Declared(
         f"""game_id string, home int, team_id bigint, traditional_reply_id bigint,
         advanced_reply_id bigint, points bigint, rebounds_total bigint, assists bigint,
         {METRIC_COLUMNS}, fetched_at timestamp""",
         ("game_id", "home"),
-        weekly_by=("fetched_at",),
+        bucket_by="game_id",
     )
     live_team_form = _Declared(
         """team_id bigint, games int, first_game_date date, last_game_date date,
@@ -214,21 +267,30 @@ class Warehouse:
         recent array<struct<game_date: date, game_id: string, points: double, net_rating: double,
                             pie: double>>""",
         ("team_id",),
+        bucket_by="team_id",
     )
     reply_checks = _Declared(
         "reply_id bigint, endpoint string, window_start timestamp, invalid int, size int",
         ("reply_id",),
-        weekly_by=("window_start",),
+        dated_by=("window_start",),
     )
     feed_health = _Declared(
         """endpoint string, window_start timestamp, replies bigint, invalid_replies bigint,
         failure_rate double, body_bytes bigint""",
         ("endpoint", "window_start"),
+        dated_by=("window_start",),
     )
     fixture_predictions = _Declared(
         """league_id string, board_date date, game_id string, poll_id bigint, home_team_id bigint,
         away_team_id bigint, home_probability double, picked_team_id bigint""",
         ("league_id", "board_date", "game_id"),
+        bucket_by="league_id",
+    )
+    in_game_probabilities = _Declared(
+        """poll_id bigint, game_id string, home_lead bigint, seconds_left int,
+        home_probability double, fetched_at timestamp""",
+        ("poll_id", "game_id"),
+        dated_by=("fetched_at",),
     )
 
     # What loads accepted, set aside or could not do

@@ -25,6 +25,6 @@ def stopped_before_writing(table_name: str):
         return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=str(Stopped())):
-        patch.setattr(Table, "replace", stopping(Table.replace))
-        patch.setattr(Table, "overwrite", stopping(Table.overwrite))
+        for name in ("replace", "overwrite", "append"):
+            patch.setattr(Table, name, stopping(getattr(Table, name)))
         yield

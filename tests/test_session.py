@@ -1,8 +1,17 @@
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from hoopline.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder, tidying_up
+from hoopline.scratch import (
+    CHECKPOINT_DIR,
+    checkpointed,
+    materialize,
+    new_folder,
+    shared_folder,
+    tidying_up,
+)
 from hoopline.session import collect_at_most, concurrently
 from tests.comparing import data_files
 
@@ -19,6 +28,17 @@ def test_tidying_up_removes_only_what_its_block_materialized(spark):
     assert data_files(shared_folder(spark)) == before and earlier.count() == 3
 
 
+def test_tidying_up_covers_checkpoints_and_helpers_but_spares_other_threads(spark):
+    def parts():
+        return set(Path(shared_folder(spark)).rglob("part-*"))
+
+    with tidying_up(), ThreadPoolExecutor(1) as elsewhere:
+        theirs = elsewhere.submit(materialize, spark.range(3)).result()
+        before = parts()
+        concurrently(spark, [lambda: checkpointed(theirs), lambda: materialize(theirs)])
+    assert parts() <= before and theirs.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

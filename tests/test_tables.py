@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from hoopline.files import Location
 from hoopline.session import small_frame
 from hoopline.sources.tables import DuplicateKeyError, Table, TableSpec
 from tests.comparing import data_files, rows_of
@@ -15,7 +16,8 @@ KEY = ("game_id", "player_id")
 WEEK_1, WEEK_2, WEEK_3 = date(2026, 3, 2), date(2026, 3, 9), date(2026, 3, 16)
 STORED = [("001", 1, WEEK_1), ("001", 2, WEEK_1), ("002", 1, WEEK_1), ("003", 1, WEEK_2)]
 PLAIN = TableSpec("lines", COLUMNS, KEY)
-WEEKLY = TableSpec("lines", COLUMNS, KEY, weekly_by=("game_date",))
+WEEKLY = TableSpec("lines", COLUMNS, KEY, dated_by=("game_date",))
+BUCKETED = TableSpec("lines", COLUMNS, KEY, bucket_by="game_id")
 
 
 @pytest.fixture
@@ -23,7 +25,7 @@ def frame(spark):
     return lambda *rows: small_frame(spark, rows, COLUMNS)
 
 
-@pytest.fixture(params=[WEEKLY, PLAIN], ids=["weekly", "unpartitioned"])
+@pytest.fixture(params=[WEEKLY, BUCKETED, PLAIN], ids=["weekly", "bucketed", "unpartitioned"])
 def table(request, spark, tmp_path, frame):
     filled = Table(spark, str(tmp_path), request.param)
     filled.overwrite(frame(*STORED))
@@ -78,6 +80,36 @@ def test_untouched_partitions_are_not_rewritten(spark, tmp_path, frame):
     assert before and data_files(untouched) == before
 
 
+def test_emptying_a_week_leaves_the_others_alone_and_writes_rows_once(
+    spark, tmp_path, frame, monkeypatch
+):
+    table, staged, move = Table(spark, str(tmp_path), WEEKLY), set(), Location.move_to
+    table.overwrite(frame(*STORED))
+    first_week = data_files(Path(table.location.path, f"week={WEEK_1}"))
+
+    def note_and_move(folder, target):
+        staged.update(file.name for file in data_files(tmp_path / "_staging"))
+        move(folder, target)
+
+    monkeypatch.setattr(Location, "move_to", note_and_move)
+    table.replace(frame(("003", 1, WEEK_3)), ["game_id"])
+    (written,) = data_files(table.location.path) ^ first_week
+    assert written.parent.name == f"week={WEEK_3}" and {written.name} == staged
+
+
+def test_a_change_neither_reads_nor_writes_other_buckets(spark, tmp_path, frame):
+    games = [(f"{number:03d}", 1, WEEK_1) for number in range(200)]
+    Table(spark, str(tmp_path), BUCKETED, buckets=5).overwrite(frame(*games))
+    table, change = Table(spark, str(tmp_path), BUCKETED), frame(("007", 2, WEEK_2))
+    (own,) = table.read().where("game_id = '007'").select(F.input_file_name()).first()
+    others = {file for file in data_files(table.location.path) if file.parent.name not in own}
+    for file in others:
+        file.write_text("spoiled for the test, so that reading it fails")
+    table.replace(change, ["game_id"])
+    assert rows_of(table.read_matching(change, ["game_id"])) == [("007", 2, WEEK_2)]
+    assert len(others) == 4 and others < data_files(table.location.path)
+
+
 def test_append_keeps_repeats_and_append_new_does_not(table, frame):
     new = ("004", 1, WEEK_2)
     table.append_new(frame(STORED[0], new, new))
@@ -109,21 +141,29 @@ def test_a_failing_computation_leaves_the_table_alone(table, tmp_path):
     assert data_files(tmp_path) == before
 
 
-def test_an_overwrite_stopped_midway_is_completed_later(table, frame, monkeypatch, tmp_path):
-    def delete_then_stop(self, stage):
-        for file in data_files(self.location.path):
-            if f"week={WEEK_2}" not in str(file):
-                file.unlink()
-        raise Stopped
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_swap_stopped_midway_reads_as_done_and_the_next_write_completes_it(
+    table, frame, monkeypatch, tmp_path, moves
+):
+    allowed, move = iter(range(moves)), Location.move_to
+
+    def move_or_stop(folder, target):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(folder, target)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_publish", delete_then_stop)
-        table.replace(frame(("001", 9, WEEK_1)), ["game_id"])
+        patch.setattr(Location, "move_to", move_or_stop)
+        table.replace(frame(("001", 9, WEEK_1), ("003", 1, WEEK_3)), ["game_id"])
 
-    restarted = Table(table.spark, str(tmp_path), table.spec)
-    assert rows_of(restarted.read()) == [("001", 9, WEEK_1), *STORED[2:]]
-    restarted.replace(frame(("001", 7, WEEK_1)), ["game_id"])
-    assert rows_of(restarted.read()) == [("001", 7, WEEK_1), *STORED[2:]]
+    restarted, before = Table(table.spark, str(tmp_path), table.spec), data_files(tmp_path)
+    others = [STORED[2], ("003", 1, WEEK_3)]
+    assert rows_of(restarted.read()) == [("001", 9, WEEK_1), *others]
+    assert data_files(tmp_path) == before
+    again = restarted.read().where("game_id = '001'").withColumn("player_id", F.lit(7))
+    restarted.replace(again, ["game_id"])
+    in_place = table.spark.read.parquet(table.location.path)
+    assert rows_of(in_place, *table.schema.names) == [("001", 7, WEEK_1), *others]
 
 
 def test_check_key(table, frame):
