@@ -23,8 +23,8 @@ def _assigned(players: DataFrame, roles: int, seed: int) -> DataFrame:
     for start in range(MAX_STARTS):
         model = kmeans.setSeed(seed + start).setInitSteps(2 + start).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(vectors)
+            return model.transform(vectors)
+    raise RuntimeError(f"{MAX_STARTS} starts all left one of {wanted} roles without a player")
 
 
 def role_clusters(player_box: DataFrame, roles: int = ROLES, seed: int = 42) -> DataFrame:

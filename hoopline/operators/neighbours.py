@@ -122,10 +122,12 @@ def _cells_of(candidates: DataFrame, cell_points: int) -> _SplitTree:
     """Cut space by a sample whose size depends only on the number of cells."""
     total = candidates.count()
     busy = min(candidates.sparkSession.sparkContext.defaultParallelism, total // _LEAF_POINTS)
-    cells = min(max(math.ceil(total / cell_points), busy), MAX_CELLS)
+    cells = max(math.ceil(total / cell_points), busy)
+    if cells > MAX_CELLS:
+        raise ValueError(f"{total} points need cells of {math.ceil(total / MAX_CELLS)} or more")
     wanted = _SAMPLES_PER_CELL * cells
     sample = candidates.select("point").sample(fraction=min(1.0, wanted / max(total, 1)), seed=0)
-    return _SplitTree(np.array([row.point for row in sample.take(2 * wanted)]), cells)
+    return _SplitTree(np.array([row.point for row in sample.collect()]), cells)
 
 
 def _nearest_candidates(candidates: DataFrame, count: int, cell_points: int) -> DataFrame:

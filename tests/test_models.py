@@ -5,12 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from hoopline.defaults import AS_OF
 from hoopline.features.inputs import ADVANCED_FEATURES, BASIC_FEATURES
 from hoopline.models import evaluation, explanations, league_models, roles
-from hoopline.models.win_model import Boosting, WinModel, fit_boosted, fit_calibrated
+from hoopline.models.win_model import TRAINING_FILE, Boosting, WinModel, fit_boosted, fit_calibrated
 from hoopline.operators.matchups import MATCHUP_KEY
 from hoopline.plans import predictions
 from hoopline.session import small_frame
@@ -95,6 +96,19 @@ def test_a_fit_does_not_depend_on_how_its_rows_were_partitioned(holdout):
     assert_same_rows(first.score(holdout.test), second.score(holdout.test))
 
 
+def test_a_fit_depends_on_its_settings_and_not_on_the_cores(spark, holdout, monkeypatch, tmp_path):
+    def scores(cores, boosting):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = fit_boosted(holdout.training, ADVANCED_FEATURES, boosting)
+        saved = Path(model.save(spark, str(tmp_path)), TRAINING_FILE)
+        assert Boosting(**json.loads(saved.read_text())) == boosting
+        return rows_of(model.score(holdout.test), *KEY, "probability")
+
+    settings = Boosting(trees=2, min_leaf_rows=5)
+    sampled = Boosting(trees=2, min_leaf_rows=5, max_training_rows=100)
+    assert scores(1, settings) == scores(64, settings) != scores(64, sampled)
+
+
 def test_a_stopped_save_leaves_the_earlier_model_usable(spark, holdout, tmp_path):
     with pytest.raises(FileNotFoundError):
         WinModel.load(spark, str(tmp_path))
