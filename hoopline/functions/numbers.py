@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 _PLAIN = r"[0-9]+(?:\.[0-9]+)?"
 # Checked before casting, because a cast alone also accepts "nan", "inf" and "215d".
 _SCIENTIFIC = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_MAYBE_WHOLE = r"[+-]?[0-9]+(?:\.[0-9]*)?(?:[eE](?:\+?[0-9]{1,2}|-0?[0-9]))?"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -31,9 +32,20 @@ def calendar_year(text: Column) -> Column:
     return F.when(_matches(text, "[0-9]{1,4}"), text.try_cast("int"))
 
 
+def whole_number(text: Column) -> Column:
+    """Read a whole-valued number that fits 64 bits, such as ``40``, ``40.0`` or ``4e1``.
+
+    It goes through a decimal, because a double would round a large id.
+    """
+    exact = F.when(_matches(text, _MAYBE_WHOLE), text.try_cast("decimal(38, 19)"))
+    whole = exact.try_cast("bigint")
+    return F.coalesce(text.try_cast("bigint"), F.when(whole == exact, whole))
+
+
 def read_as(text: Column, sql_type: str) -> Column:
     """Read text as ``sql_type``, giving null where it cannot be read."""
-    return real_number(text) if sql_type == "double" else text.try_cast(sql_type)
+    read = {"double": real_number, "bigint": whole_number}.get(sql_type)
+    return read(text) if read else text.try_cast(sql_type)
 
 
 def readable_minutes(text: Column) -> Column:

@@ -1,12 +1,12 @@
 """Reading typed fields out of untrusted JSON.
 
-A body is parsed once into a variant and then read through declared schemas. Leaves are taken as
-text and converted afterwards, so a quoted number counts, and a value of the wrong type spoils only
-itself.
+A body is parsed once into a variant and then read through declared schemas. Leaves are converted
+one by one, so a quoted number counts, and a value of the wrong type spoils only itself.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.numbers import read_as
 
+ANY_OBJECT = "struct<unread: int>"
+
 _DOCUMENT = "document"
-_ANY_OBJECT = "struct<unread: int>"
-_RESULT_SET = "struct<headers: array<string>, rowSet: array<array<string>>>"
+_RESULT_SET = "struct<headers: array<string>, rowSet: array<array<variant>>>"
+# Random, so that no body can imitate it.
+_END_MARKER = secrets.token_hex(16)
 
 
 class Field(NamedTuple):
@@ -33,7 +36,7 @@ def with_document(replies: DataFrame) -> DataFrame:
     # An object that repeats a key is still JSON; by default the parser would reject the body.
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after one value, so a marker behind the body shows that nothing follows it.
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')))
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARKER}"]')))
     # Behind a generator, later filters cannot be rewritten into further copies of the parse.
     return replies.withColumn(_DOCUMENT, F.explode(F.array(parsed)))
 
@@ -44,17 +47,21 @@ def value_at(path: str, sql_type: str) -> Column:
 
 
 def is_object(path: str) -> Column:
-    return value_at(path, _ANY_OBJECT).isNotNull()
+    return value_at(path, ANY_OBJECT).isNotNull()
 
 
 def is_complete_object() -> Column:
     """Whether the body is one whole JSON object and nothing else."""
-    return is_object("") & F.try_variant_get(_DOCUMENT, "$[1]", "string").eqNullSafe("end")
+    return is_object("") & F.try_variant_get(_DOCUMENT, "$[1]", "string").eqNullSafe(_END_MARKER)
+
+
+def is_list(path: str) -> Column:
+    return value_at(path, f"array<{ANY_OBJECT}>").isNotNull()
 
 
 def list_length(path: str) -> Column:
     """The length of the list at ``path``; 0 if it is no list."""
-    return F.coalesce(F.array_size(value_at(path, f"array<{_ANY_OBJECT}>")), F.lit(0))
+    return F.coalesce(F.array_size(value_at(path, f"array<{ANY_OBJECT}>")), F.lit(0))
 
 
 def is_present(path: str) -> Column:
@@ -64,24 +71,32 @@ def is_present(path: str) -> Column:
 
 def object_keys(path: str) -> Column:
     """The keys of the object at ``path``; none if it is no object."""
-    return F.coalesce(F.map_keys(value_at(path, f"map<string, {_ANY_OBJECT}>")), F.array())
+    return F.coalesce(F.map_keys(value_at(path, f"map<string, {ANY_OBJECT}>")), F.array())
 
 
 def entry_keys(path: str) -> Column:
     """The keys of all objects in the list at ``path``."""
-    objects = F.array_compact(value_at(path, f"array<map<string, {_ANY_OBJECT}>>"))
+    objects = F.array_compact(value_at(path, f"array<map<string, {ANY_OBJECT}>>"))
     return F.flatten(F.transform(objects, F.map_keys))
 
 
 def text_schema(fields: Sequence[Field], **nested: str) -> str:
-    """The schema that reads an object's ``fields`` as text, and its ``nested`` keys as given."""
-    types = {field.key: "string" for field in fields if field.key} | nested
+    """The schema that reads an object's ``fields`` leniently, and ``nested`` keys as given."""
+    leaves = {key: "variant" if kind == "string" else "string" for _, key, kind in fields if key}
+    types = leaves | nested
     return "struct<" + ", ".join(f"`{key}`: {sql_type}" for key, sql_type in types.items()) + ">"
 
 
-def _typed(fields: Sequence[Field], text_of: Callable[[str], Column]) -> list[Column]:
+def _read(leaf: Column, sql_type: str) -> Column:
+    if sql_type != "string":
+        return read_as(leaf.try_cast("string"), sql_type)
+    is_text_or_number = ~F.schema_of_variant(leaf).rlike("^(?:OBJECT|ARRAY|BOOLEAN)")
+    return F.when(is_text_or_number, leaf.try_cast("string"))
+
+
+def _typed(fields: Sequence[Field], leaf_of: Callable[[str], Column]) -> list[Column]:
     return [
-        (read_as(text_of(key), sql_type) if key else F.lit(None).cast(sql_type)).alias(column)
+        (_read(leaf_of(key), sql_type) if key else F.lit(None).cast(sql_type)).alias(column)
         for column, key, sql_type in fields
     ]
 

@@ -1,60 +1,113 @@
-"""Every team statistic that a feed sends, including those that no schema declares yet."""
+"""Every team and player statistic that a feed sends, including those that no schema declares yet.
+
+A variant forgets the order of keys, and of two leaves with one name the first must win. So the
+``statistics`` objects are cut from the body as text, and only those of the newest replies are
+walked.
+"""
 
 from __future__ import annotations
 
-import json
-import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.sources.box_replies import SIDES, decoded, newest_replies, side_path
-from hoopline.sources.box_scores import NESTED_ENDPOINTS
-from hoopline.sources.documents import is_object
+from hoopline.functions.nested import evaluated_once, first_per_id
+from hoopline.sources.box_layouts import PERSON
+from hoopline.sources.box_replies import ROOTS, SIDES, decoded, newest_replies, side_path
+from hoopline.sources.box_scores import NESTED_ENDPOINTS, player_rows
+from hoopline.sources.documents import (
+    ANY_OBJECT,
+    Field,
+    is_object,
+    result_set,
+    text_schema,
+    typed_cells,
+    typed_fields,
+    value_at,
+)
 
-_LEAVES = "array<struct<statistic: string, number_value: double, text_value: string>>"
-_QUOTED_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+# The headers of a tabular player line that say who and where, and are no statistics.
+IDENTIFYING_HEADERS = ("PLAYER_ID", "TEAM_ID", "GAME_ID", "PLAYER_NAME")
 
+_QUOTED_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_NODES = "array<struct<statistic: string, kind: string, text: string>>"
 
-def statistics_texts() -> Column:
-    """The JSON text of both sides' ``statistics`` objects in a nested reply, home first.
 
-    They are cut from the body itself, because a variant forgets the order of keys.
-    """
+def _node(name: Column, value: Column, text: Column) -> Column:
+    """A named JSON value: the start of its type's name, and its text, which keeps key order."""
+    kind = F.substring(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), 1, 6)
+    return F.struct(name.alias("statistic"), kind.alias("kind"), text.alias("text"))
 
-    def text(endpoint: str, home: int) -> Column:
-        path = f"{side_path(endpoint, home)}.statistics"
-        wanted = (F.col("endpoint") == endpoint) & is_object(path)
-        return F.when(wanted, F.get_json_object("body", f"${path}"))
 
-    return F.array(
-        *[F.coalesce(*[text(endpoint, home) for endpoint in NESTED_ENDPOINTS]) for home in SIDES]
-    )
+def _members(text: Column, prefix: Column) -> Column:
+    def nodes(json: Column) -> Column:
+        return F.zip_with(
+            F.map_entries(F.from_json(json, "map<string, string>")),
+            F.map_values(F.from_json(json, "map<string, variant>")),
+            lambda member, value: _node(F.concat(prefix, member.key), value, member.value),
+        )
+
+    return F.coalesce(evaluated_once(text, nodes), F.array())
+
+
+def _leaves(nodes: Column) -> Column:
+    """Put each object's members in its place, level by level, until no object remains."""
+
+    def opened(node: Column) -> Column:
+        members = _members(node.text, F.concat(node.statistic, F.lit("_")))
+        return F.when(node.kind == "OBJECT", members).otherwise(F.array(node))
+
+    def descend(level: Column, _: Column) -> Column:
+        deeper = F.flatten(F.transform(level, opened)).cast(_NODES)
+        return F.when(F.array_contains(level.kind, "OBJECT"), deeper).otherwise(level)
+
+    def walk(top: Column) -> Column:
+        most_levels = F.regexp_count(F.array_join(top.text, ""), F.lit("[{]"))
+        return F.reduce(F.array_repeat(F.lit(0), most_levels), top, descend)
+
+    def leaf(node: Column) -> Column:
+        quoted = node.kind == "STRING"
+        is_number = node.kind.isin("BIGINT", "DECIMA", "DOUBLE") | (
+            quoted & node.text.rlike(_QUOTED_NUMBER)
+        )
+        return F.struct(
+            node.statistic.alias("statistic"),
+            F.when(is_number, node.text.try_cast("double")).alias("number_value"),
+            F.when(quoted & ~is_number, node.text).alias("text_value"),
+        )
+
+    return F.transform(first_per_id(evaluated_once(nodes.cast(_NODES), walk), "statistic"), leaf)
 
 
 def leaves(statistics: Column) -> Column:
-    """The leaves of a JSON object at any depth, named by their keys joined with underscores.
+    """The leaves of a JSON object's text at any depth, named by their keys joined with underscores.
 
-    Of two leaves with one name the first wins. No SQL function walks a document of unknown depth
-    in order, so this is an Arrow-batched Python function, given only the small object.
+    Each has a ``number_value`` if it is a number, quoted or not, or else perhaps a ``text_value``.
     """
+    return _leaves(_members(statistics, F.lit("")))
+
 
-    def walk(text: str | None) -> list[tuple[str, float | None, str | None]]:
-        found = {}
-        members = json.loads(text or "{}", object_pairs_hook=tuple, parse_int=float)
-        pending = list(reversed(members))
-        while pending:
-            name, value = pending.pop()
-            if isinstance(value, tuple):
-                pending += [(f"{name}_{key}", inner) for key, inner in reversed(value)]
-            elif isinstance(value, str) and not _QUOTED_NUMBER.fullmatch(value):
-                found.setdefault(name, (name, None, value))
-            else:
-                number = float(value) if isinstance(value, (str, float)) else None
-                found.setdefault(name, (name, number, None))
-        return list(found.values())
+def _per_side(fields: str, read: Callable[[Column, str], Column]) -> Column:
+    """``read(side, its path)`` for both sides of a nested reply, home first, from one pass."""
 
-    return F.udf(walk, _LEAVES, useArrow=True)(statistics)
+    def both(endpoint: str) -> Column:
+        root = ROOTS[endpoint].removeprefix(".")
+        sides = ", ".join(f"{key}: struct<{fields}>" for key in SIDES.values())
+        return evaluated_once(
+            F.from_json("body", f"{root} struct<{sides}>")[root],
+            lambda box: F.array(*[read(box[SIDES[h]], side_path(endpoint, h)) for h in SIDES]),
+        )
+
+    return F.coalesce(*[F.when(F.col("endpoint") == name, both(name)) for name in NESTED_ENDPOINTS])
+
+
+def statistics_texts() -> Column:
+    """The JSON text of both sides' ``statistics`` objects in a nested reply, home first."""
+    return _per_side(
+        "statistics: string",
+        lambda side, path: F.when(is_object(f"{path}.statistics"), side["statistics"]),
+    )
 
 
 def flattened_team_statistics(replies: DataFrame) -> DataFrame:
@@ -63,3 +116,51 @@ def flattened_team_statistics(replies: DataFrame) -> DataFrame:
     sides = boxes.select("game_id", "endpoint", F.posexplode("texts").alias("position", "text"))
     home = (F.col("position") == 0).cast("int").alias("home")
     return sides.select("game_id", "endpoint", home, F.inline(leaves(F.col("text"))))
+
+
+def _nested_player_lines() -> Column:
+    listed = f"array<{text_schema(PERSON[:1], statistics=ANY_OBJECT)}>"
+
+    def line(player: Column, text: Column) -> Column:
+        statistics = F.from_json(text, "statistics string")["statistics"]
+        nodes = _members(F.when(player["statistics"].isNotNull(), statistics), F.lit(""))
+        return F.struct(*typed_fields(player, PERSON[:1]), nodes.alias("nodes"))
+
+    def lines(side: Column, path: str) -> Column:
+        players = value_at(f"{path}.players", listed)
+        return F.coalesce(F.zip_with(players, side["players"], line), F.array())
+
+    return F.flatten(_per_side("players: array<string>", lines))
+
+
+def _tabular_player_lines() -> Column:
+    def lines(table: Column) -> Column:
+        def line(cells: Column, row: Column) -> Column:
+            def node(header: Column, column: Column) -> Column:
+                cell = F.get(cells, column)
+                path = F.format_string("$.resultSets[0].rowSet[%d][%d]", row, column)
+                as_written = F.call_function("get_json_object", F.col("body"), path)
+                nested = F.when(cell.try_cast(ANY_OBJECT).isNotNull(), as_written)
+                own = F.array_position(table["headers"], header) == column + 1
+                named = _node(header, cell, F.coalesce(nested, cell.try_cast("string")))
+                return F.when(own & ~header.isin(*IDENTIFYING_HEADERS), named)
+
+            player = typed_cells(table["headers"], cells, [Field("player_id", "PLAYER_ID")])
+            nodes = F.array_compact(F.transform(table["headers"], node))
+            return F.struct(*player, nodes.alias("nodes"))
+
+        return F.transform(table["rowSet"], line)
+
+    return F.when(F.col("endpoint") == "tabular", evaluated_once(result_set(0), lines))
+
+
+def flattened_player_statistics(replies: DataFrame) -> DataFrame:
+    """One row per game, endpoint, player and statistic in the newest valid reply.
+
+    A tabular line's statistics are its cells, named by their headers.
+    """
+    players = F.coalesce(_nested_player_lines(), _tabular_player_lines())
+    boxes = newest_replies(decoded(replies, [*NESTED_ENDPOINTS, "tabular"], players=players))
+    return player_rows(boxes, "game_id", "endpoint").select(
+        "game_id", "endpoint", "player_id", F.inline(_leaves(F.col("nodes")))
+    )

@@ -9,7 +9,7 @@ from hoopline.schemas import LANDED
 from hoopline.session import small_frame
 from hoopline.sources import box_scores, raw_feeds
 from hoopline.sources.box_replies import judged
-from hoopline.sources.open_statistics import flattened_team_statistics
+from hoopline.sources.open_statistics import flattened_player_statistics, flattened_team_statistics
 from tests.comparing import rows_of
 
 NOON = datetime(2026, 3, 5, 12, tzinfo=UTC)
@@ -45,6 +45,7 @@ def test_verdicts(replies):
         ],
         ("unparsable", ("advanced", '{"boxScoreAdvanced": NaN}')),
         ("unparsable", ("advanced", '{"boxScoreAdvanced": {},}')),
+        ("unparsable", ("advanced", '{"boxScoreAdvanced":{}},"end"] <html>')),
         ("no_root", ("advanced", {"boxscoreadvanced": {}})),
         ("no_root", ("tabular", {"resultSets": None})),
         ("missing_side", traditional(None)),
@@ -70,6 +71,18 @@ def test_a_bad_value_spoils_only_itself(replies):
     assert values == [("007", 2**60 + 1, 101, None, None, 12, None)]
 
 
+def test_whole_numbers_in_any_notation_count_and_objects_are_no_text(replies):
+    statistics = '{"points": "40.0", "reboundsTotal": 2e1, "assists": "1e-999", "turnovers": 1e19}'
+    home = f'{{"teamId": "{2**60 + 1}.0", "teamName": {{"en": "A"}}, "statistics": {statistics}}}'
+    away = json.dumps({"teamId": 2, "teamName": "{B}", **SIDE})
+    body = f'{{"boxScoreTraditional": {{"homeTeam": {home}, "awayTeam": {away}}}}}'
+    lines = box_scores.unified_team_lines(replies(("traditional", body)))
+    assert rows_of(lines, "team_id", "team_name", "pts", "reb", "ast", "tov") == [
+        (2, "{B}", None, None, None, None),
+        (2**60 + 1, None, 40, 20, None, None),
+    ]
+
+
 def test_the_greater_id_wins_a_tie_and_a_bad_reply_overwrites_nothing(replies):
     scores = [traditional({"teamId": 1, "statistics": {"points": points}}) for points in (90, 91)]
     lines = box_scores.unified_team_lines(replies(*scores, ("traditional", "<html>")))
@@ -87,6 +100,37 @@ def test_flattening_keeps_the_first_of_two_leaves_with_one_name(replies):
     ]
 
 
+def test_flattening_takes_cut_characters_repeated_keys_and_any_depth(replies):
+    deep = '{"d":' * 60 + "3" + "}" * 60
+    statistics = rf'{{"note": "cut \ud83d", "twice": 1, "twice": 2, "text": "{{}}", "d": {deep}}}'
+    side = f'{{"statistics": {{"old": 1}}, "statistics": {statistics}}}'
+    body = f'{{"boxScoreAdvanced": {{"homeTeam": [], "awayTeam": {side}}}}}'
+    flat = flattened_team_statistics(replies(("advanced", body)))
+    assert rows_of(flat, "statistic", "number_value", "text_value") == [
+        ("_".join("d" * 61), 3, None),
+        ("note", None, "cut ?"),
+        ("text", None, "{}"),
+        ("twice", 1, None),
+    ]
+
+
+def test_new_player_columns_and_keys_are_flattened(replies):
+    headers = ["PLAYER_ID", "ZONE", None, "PLUS", "PLUS", "PLAYER_NAME", "LATE"]
+    rows = [[1, {"b": {"c": 1}, "a": "x", "b_c": 2}, 0, "-3", 4, "Ada"], [1, 0], [None, 0]]
+    sets = {"resultSets": [{"headers": headers, "rowSet": rows}, {}]}
+    players = [7, {"personId": 2, "statistics": '{"a":1}'}, {"personId": 3, "statistics": {"a": 5}}]
+    flat = flattened_player_statistics(
+        replies(("tabular", sets), traditional(SIDE, {"players": players, **SIDE}))
+    )
+    assert rows_of(flat, "player_id", "statistic", "number_value", "text_value") == [
+        (1, "LATE", None, None),
+        (1, "PLUS", -3, None),
+        (1, "ZONE_a", None, "x"),
+        (1, "ZONE_b_c", 1, None),
+        (3, "a", 5, None),
+    ]
+
+
 def test_tabular_feeds_are_read_by_header_and_keep_their_request(spark):
     def answered(request, value, *bodies):
         return small_frame(spark, [(value, body) for body in bodies], f"{request}, body string")
