@@ -5,7 +5,7 @@ Windows count games, not days, and never include the game that they describe.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,12 @@ def _deviation_from_sums(count: str, total: str, squares: str) -> str:
 
 
 def with_form(
-    rows: DataFrame, timeline: Timeline, games: int, statistics: Sequence[str], suffix: str = ""
+    rows: DataFrame,
+    timeline: Timeline,
+    games: int,
+    statistics: Sequence[str],
+    suffix: str = "",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Add form over up to ``games`` earlier matchup rows. ``statistics`` must not be null.
 
@@ -74,41 +79,54 @@ def with_form(
         else:
             aggregates[spread] = ("stddev_samp", name)
             finished[spread] = f"coalesce({spread}, 0D)"
-    windowed = timeline.trailing(rows.withColumns(squares), games, aggregates).drop(*squares)
-    return windowed.withColumns({name: F.expr(value) for name, value in finished.items()})
+    history = (rows if history is None else history).withColumns(squares)
+    windowed = timeline.trailing(rows.withColumns(squares), games, aggregates, history)
+    return windowed.drop(*squares).withColumns({name: F.expr(v) for name, v in finished.items()})
 
 
 def with_conceded_form(
-    rows: DataFrame, timeline: Timeline, games: int, statistics: Sequence[str]
+    rows: DataFrame,
+    timeline: Timeline,
+    games: int,
+    statistics: Sequence[str],
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Add, with the suffix ``_opp``, what other teams recently did against the row's opponent.
 
     ``timeline`` is the teams' own: a team is an opponent as often as it plays, so its cuts fit.
     """
-    against = timeline.over(["team_id_opp"], MATCHUP_ORDER)
-    return with_form(rows, against, games, statistics, "_opp")
+    against = timeline.over(["team_id_opp", *timeline.keys[1:]], MATCHUP_ORDER)
+    return with_form(rows, against, games, statistics, "_opp", history)
 
 
 def with_both_forms(
     rows: DataFrame, timeline: Timeline, games: int, statistics: Sequence[str] = ()
 ) -> DataFrame:
     """Add the team's own form and the form that its opponent conceded."""
+    rows = timeline.reusable(rows)
     own = with_form(rows, timeline, games, statistics)
-    return with_conceded_form(own, timeline, games, statistics)
+    return with_conceded_form(own, timeline, games, statistics, history=rows)
 
 
 def with_season_form(
-    rows: DataFrame, timeline: Timeline, games: int = SEASON_FORM_GAMES
+    rows: DataFrame,
+    timeline: Timeline,
+    games: int = SEASON_FORM_GAMES,
+    also: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Add each count's ``_rolling`` mean of the previous ``games`` rows, 0 unless all have one."""
-    aggregates = {
+    """Add each count's ``_rolling`` mean of the previous ``games`` rows, 0 unless all have one.
+
+    ``also`` names further aggregates over the same rows, as ``Timeline.trailing`` takes them.
+    """
+    also = dict(also or {})
+    aggregates = also | {
         f"_{name}_{function}": (function, name) for name in COUNTS for function in ("sum", "count")
     }
     means = [
         f"if(_{name}_count = {games}, _{name}_sum / {games}, 0D) AS {name}_rolling"
         for name in COUNTS
     ]
-    return timeline.trailing(rows, games, aggregates).selectExpr(*rows.columns, *means)
+    return timeline.trailing(rows, games, aggregates).selectExpr(*rows.columns, *also, *means)
 
 
 def current_form(

@@ -42,15 +42,16 @@ _BASIC = {
         ("std_diff", f"{name}_std - {name}_std_opp"),
     )
 } | _CONTEXT
+FORM_FEATURES = {
+    "diff": "{0}_rolling - {0}_rolling_opp",
+    "team": "{0}_rolling",
+    "opp": "{0}_rolling_opp",
+    "ratio": f"try_divide({{0}}_rolling, {{0}}_rolling_opp + {RATIO_OFFSET}D)",
+}
 _ADVANCED = {
-    f"{name}_{kind}": formula
+    f"{name}_{kind}": formula.format(name)
     for name in METRICS
-    for kind, formula in (
-        ("diff", f"{name}_rolling - {name}_rolling_opp"),
-        ("team", f"{name}_rolling"),
-        ("opp", f"{name}_rolling_opp"),
-        ("ratio", f"try_divide({name}_rolling, {name}_rolling_opp + {RATIO_OFFSET}D)"),
-    )
+    for kind, formula in FORM_FEATURES.items()
 } | _CONTEXT
 
 BASIC_FEATURES = tuple(_BASIC)

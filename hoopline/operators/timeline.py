@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopline.operators.latest import last_rows
+from hoopline.scratch import materialize
+from hoopline.session import shuffle_partitions
 
 # A group is oversized when it exceeds a share: one shuffle partition's even part of the table.
 MIN_SHARE_ROWS = 4096
+# Bounds the sample that is collected. With more shuffle partitions, slices get no finer.
 MAX_SHARES = 4096
 SAMPLES_PER_SHARE = 64
 SAMPLES_PER_SLICE = 16
@@ -62,7 +65,7 @@ class Timeline:
         such frame, ideally a plain scan. Without keys the whole table is one group.
         """
         total = rows.count()
-        shares = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
+        shares = min(shuffle_partitions(rows.sparkSession), MAX_SHARES)
         share = max(total / shares, min_share or MIN_SHARE_ROWS)
         if total <= share:
             return cls(tuple(keys), tuple(order))
@@ -73,8 +76,8 @@ class Timeline:
         )
         sample = (
             points.sample(fraction=fraction, seed=0)
-            .orderBy("point")
-            .limit(2 * SAMPLES_PER_SHARE * shares)
+            .repartition(1)
+            .sortWithinPartitions("point")
             .select("group", F.to_json("point").alias("point"))
             .collect()
         )
@@ -108,19 +111,28 @@ class Timeline:
             rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
         return rows
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Compute costly ``rows`` once if there are cuts, since a window then reads them twice."""
+        return materialize(rows) if self.cuts else rows
+
     def trailing(
-        self, rows: DataFrame, size: int, aggregates: Mapping[str, tuple[str, str]]
+        self,
+        rows: DataFrame,
+        size: int,
+        aggregates: Mapping[str, tuple[str, str]],
+        history: DataFrame | None = None,
     ) -> DataFrame:
         """Add aggregates over up to ``size`` rows before each row, never the row itself.
 
         ``aggregates`` maps each new column to a SQL aggregate function and its input column.
+        ``history`` may be a cheaper frame of the same rows, to take each slice's lead-in from.
         """
         if not self.cuts:
             return self._with_trailing(rows, self.keys, size, aggregates)
         inputs = dict.fromkeys([*self.keys, *self.order, *(c for _, c in aggregates.values())])
+        lead_ins = self._lead_ins((rows if history is None else history).select(*inputs), size)
         padded = self.sliced(rows).unionByName(
-            self._lead_ins(rows.select(*inputs), size).withColumn("_lead_in", F.lit(True)),
-            allowMissingColumns=True,
+            lead_ins.withColumn("_lead_in", F.lit(True)), allowMissingColumns=True
         )
         windowed = self._with_trailing(padded, (*self.keys, _SLICE), size, aggregates)
         return windowed.where("_lead_in IS NULL").drop(_SLICE, "_lead_in")
