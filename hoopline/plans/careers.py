@@ -14,25 +14,41 @@ from hoopline.operators.latest import latest_fetches
 from hoopline.scratch import materialize
 from hoopline.session import concurrently
 from hoopline.sources.exports import write_profiles
-from hoopline.sources.people import active_players, active_season_lines
+from hoopline.sources.landed import of_league
+from hoopline.sources.people import active_players, active_season_lines, named_players
+from hoopline.sources.tables import Table
 from hoopline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def refresh_careers(warehouse: Warehouse, roster: DataFrame, career_lines: DataFrame) -> int:
+def _rewrite(table: Table, rows: DataFrame, roster: DataFrame, league: str | None) -> None:
+    if league is None:
+        table.overwrite(rows)
+    else:
+        table.replace(rows, ["player_id"], named_players(roster))
+
+
+def refresh_careers(
+    warehouse: Warehouse, roster: DataFrame, career_lines: DataFrame, league: str | None = None
+) -> int:
     """Rebuild active players' season lines and career totals; return how many are active.
 
-    With no line at all the feed has probably failed, so both tables are left as they are.
+    With a ``league``, the players of all others stay as they are. With no line at all the feed has
+    probably failed, so both tables are left as they are.
     """
+    roster = of_league(roster, league)
     seasons, totals = warehouse.player_career_season_stats, warehouse.player_career_totals
     lines = materialize(active_season_lines(roster, career_lines))
-    if lines.isEmpty():
+    if (lines if league is None else career_lines).isEmpty():
         writes = [seasons.create, totals.create]
     else:
         sums = materialize(career_totals(lines))
         totals.check_key(sums)
-        writes = [partial(seasons.overwrite, lines), partial(totals.overwrite, sums)]
+        writes = [
+            partial(_rewrite, seasons, lines, roster, league),
+            partial(_rewrite, totals, sums, roster, league),
+        ]
     concurrently(warehouse.spark, writes)
     active = active_players(roster).count()
     log.info("careers refreshed for %d active players", active)
@@ -56,13 +72,21 @@ def upsert_careers(warehouse: Warehouse, fetched_lines: DataFrame) -> DataFrame:
     return totals.select("player_id")
 
 
-def export_profiles(warehouse: Warehouse, roster: DataFrame, player_bios: DataFrame) -> None:
-    """Write active players' profiles as CSV, and list those left out in ``skipped_profiles``."""
+def export_profiles(
+    warehouse: Warehouse, roster: DataFrame, player_bios: DataFrame, league: str | None = None
+) -> None:
+    """Write active players' profiles as CSV, and list those left out in ``skipped_profiles``.
+
+    With a ``league``, the players of all others stay as they are. The export is made from the table
+    ``exported_profiles``, so a stop while it is being written loses none of them.
+    """
+    roster, kept = of_league(roster, league), warehouse.exported_profiles
     skipped = players_without_profile(roster, player_bios)
     concurrently(
         warehouse.spark,
         [
-            partial(write_profiles, profiles(roster, player_bios), warehouse.folder),
-            partial(warehouse.skipped_profiles.overwrite, skipped),
+            partial(_rewrite, kept, profiles(roster, player_bios), roster, league),
+            partial(_rewrite, warehouse.skipped_profiles, skipped, roster, league),
         ],
     )
+    write_profiles(kept.read(), warehouse.folder)

@@ -10,9 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.joins import not_matching
+from hoopline.operators.joins import matching, not_matching
 from hoopline.operators.latest import latest_loads
-from hoopline.plans.quarantine import list_failed_games, quarantine_log_rows, quarantine_replies
+from hoopline.plans.quarantine import (
+    list_failed_games,
+    quarantine_log_rows,
+    quarantine_replies,
+    relist_failed_games,
+)
 from hoopline.scratch import materialize
 from hoopline.session import concurrently
 from hoopline.sources import box_layouts as layouts
@@ -22,11 +27,10 @@ from hoopline.sources.box_replies import (
     from_newest,
     is_valid,
     newest_replies,
-    replies_for,
-    triaged,
+    triaged_for,
 )
 from hoopline.sources.game_log import current_log
-from hoopline.sources.landed import Landing
+from hoopline.sources.landed import Landing, of_league
 from hoopline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,14 +72,15 @@ def replace_box_lines(warehouse: Warehouse, boxes: DataFrame) -> None:
     )
 
 
-def import_stored(warehouse: Warehouse, landing: Landing) -> None:
-    """Overwrite the three game tables with copies of those that earlier loads left."""
+def import_stored(warehouse: Warehouse, landing: Landing, only_latest: bool = False) -> None:
+    """Overwrite the three game tables with what earlier loads left, or each game's latest load."""
+    taken = latest_loads if only_latest else lambda rows: rows
     concurrently(
         warehouse.spark,
         [
-            partial(warehouse.team_games.overwrite, landing.stored_team_games),
-            partial(warehouse.team_boxscores.overwrite, landing.stored_team_box),
-            partial(warehouse.player_boxscores.overwrite, landing.stored_player_box),
+            partial(warehouse.team_games.overwrite, taken(landing.stored_team_games)),
+            partial(warehouse.team_boxscores.overwrite, taken(landing.stored_team_box)),
+            partial(warehouse.player_boxscores.overwrite, taken(landing.stored_player_box)),
         ],
     )
 
@@ -97,7 +102,7 @@ def _games_of(log_rows: DataFrame) -> DataFrame:
 def _tabular_boxes(replies: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The triaged tabular replies of ``games``, and each game with its newest valid one."""
     content = box_scores.line_content(["tabular"])
-    checked = materialize(triaged(replies_for(replies, games), ["tabular"], **content))
+    checked = materialize(triaged_for(games, replies, ["tabular"], **content))
     return checked, materialize(newest_replies(checked.where(is_valid())).join(games, GAME))
 
 
@@ -106,17 +111,25 @@ def _replace_log_rows(warehouse: Warehouse, log_rows: DataFrame, games: DataFram
 
 
 def backfill_season(
-    warehouse: Warehouse, game_log: DataFrame, replies: DataFrame, season: str
+    warehouse: Warehouse,
+    game_log: DataFrame,
+    replies: DataFrame,
+    season: str,
+    keep_archived: bool = False,
 ) -> LoadReport:
-    """Load a season's log, played or not, and the tabular box score of each game that has one."""
+    """Load a season's log, played or not, and the tabular box score of each game that has one.
+
+    ``keep_archived`` leaves the lines of the games in ``game_results`` as the archive wrote them.
+    """
     log_rows = materialize(current_log(game_log).where(F.col("season") == season))
     games = materialize(_games_of(log_rows))
     checked, boxes = _tabular_boxes(replies, games)
     skipped = games.join(boxes, GAME, "left_anti")
+    archived = warehouse.game_results.read().where(F.lit(keep_archived))
     concurrently(
         warehouse.spark,
         [
-            partial(replace_box_lines, warehouse, boxes),
+            partial(replace_box_lines, warehouse, boxes.join(archived, GAME, "left_anti")),
             partial(quarantine_log_rows, warehouse, game_log),
             partial(quarantine_replies, warehouse, checked),
             partial(list_failed_games, warehouse, "backfill", [season], skipped),
@@ -147,16 +160,57 @@ def catch_up(
     return report
 
 
+def teams_lacking_results(warehouse: Warehouse) -> DataFrame:
+    """The ``team_id`` of each row of ``team_games`` without a result."""
+    return warehouse.team_games.read().where("wl IS NULL").select("team_id")
+
+
+def reload_teams(
+    warehouse: Warehouse, game_log: DataFrame, replies: DataFrame, season: str, teams: DataFrame
+) -> DataFrame:
+    """Reload a season's games of the ``team_id``s in ``teams``; return the log rows written.
+
+    An opponent's log row is left alone, but a valid box score replaces the lines of both sides.
+    ``team_games`` is written last, so ``teams`` may be chosen by what is wrong in it.
+    """
+    logged = materialize(current_log(game_log).where(F.col("season") == season))
+    log_rows = materialize(matching(logged, teams, ["team_id"]))
+    games = materialize(_games_of(matching(logged, log_rows, GAME)))
+    checked, boxes = _tabular_boxes(replies, games)
+    skipped = games.join(boxes, GAME, "left_anti")
+    concurrently(
+        warehouse.spark,
+        [
+            partial(replace_box_lines, warehouse, boxes),
+            partial(quarantine_replies, warehouse, checked),
+            partial(relist_failed_games, warehouse, "team_reload", games, skipped),
+        ],
+    )
+    timed = log_rows.join(games.select(*GAME, "loaded_at"), GAME)
+    warehouse.team_games.replace(timed, warehouse.team_games.spec.key)
+    return log_rows
+
+
+def season_games(game_log: DataFrame, season: str) -> DataFrame:
+    """Every game that was ever logged in ``season``, with the least ``league_id`` given for it."""
+    logged = game_log.where(F.col("season") == season)
+    return logged.groupBy(*GAME, "season").agg(F.min("league_id").alias("league_id"))
+
+
 def load_advanced(
-    warehouse: Warehouse, game_log: DataFrame, replies: DataFrame, season: str
+    warehouse: Warehouse,
+    game_log: DataFrame,
+    replies: DataFrame,
+    season: str,
+    league: str | None = None,
 ) -> LoadReport:
-    """Load a season's wide player and team tables from the traditional and advanced replies."""
-    logged = game_log.where(F.col("season") == season)
-    games = materialize(logged.select(*GAME, "season").distinct())
+    """Load a season's wide player and team tables from the traditional and advanced replies.
+
+    With a ``league``, the games of all others stay as they are.
+    """
+    games = materialize(of_league(season_games(game_log, season), league))
     content = {**box_scores.wide_player_content(), "teams": layouts.wide_teams()}
-    checked = materialize(
-        triaged(replies_for(replies, games), box_scores.NESTED_ENDPOINTS, **content)
-    )
+    checked = materialize(triaged_for(games, replies, box_scores.NESTED_ENDPOINTS, **content))
     boxes = materialize(
         checked.where(is_valid())
         .groupBy(*GAME)
@@ -176,7 +230,7 @@ def load_advanced(
             partial(warehouse.player_boxscores_adv.replace, players, GAME, boxes),
             partial(warehouse.team_boxscores_wide.replace, teams, GAME),
             partial(quarantine_replies, warehouse, checked),
-            partial(list_failed_games, warehouse, "advanced", [season], failed),
+            partial(relist_failed_games, warehouse, "advanced", games, failed),
         ],
     )
     found = games.count()

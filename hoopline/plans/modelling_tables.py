@@ -17,10 +17,11 @@ from hoopline.operators.joins import matching, not_matching
 from hoopline.operators.matchups import MATCHUP_KEY, matchups
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.quarantine import list_failed_games, quarantine_replies
+from hoopline.schemas import COUNTS
 from hoopline.scratch import materialize
 from hoopline.session import concurrently
 from hoopline.sources import box_scores
-from hoopline.sources.box_replies import is_valid, replies_for, triaged
+from hoopline.sources.box_replies import is_valid, triaged, triaged_for
 from hoopline.sources.game_log import completed_games
 from hoopline.sources.warehouse import TEAM_STATISTIC_TYPES, Warehouse
 
@@ -33,24 +34,37 @@ class EmptySeasonError(ValueError):
     """A requested season has no game with a valid box score."""
 
 
+def _paired(team_stats: DataFrame) -> DataFrame:
+    copied = ["home", *(name for name in TEAM_STATISTIC_TYPES if name != "points")]
+    return matchups(team_stats, "league_id", "season_year", *copied, opponent=copied)
+
+
 def _dataset_rows(team_stats: DataFrame) -> DataFrame:
     """The ``model_dataset`` rows of ``team_stats``.
 
     Missing numbers become 0 last of all, since the label and the form must see them as missing.
     """
-    copied = ["home", *(name for name in TEAM_STATISTIC_TYPES if name != "points")]
-    rows = matchups(team_stats, "league_id", "season_year", *copied, opponent=copied)
-    return with_season_form(rows, team_timeline(team_stats, "season_year")).fillna(0)
+    timeline = team_timeline(team_stats, "season_year")
+    return with_season_form(timeline.reusable(_paired(team_stats)), timeline).fillna(0)
 
 
-def _recompute_seasons(warehouse: Warehouse, years: Sequence[int]) -> None:
-    """Overwrite those seasons of ``model_dataset`` from ``team_stats``."""
-    stored, wanted = warehouse.team_stats.read(), F.col("season_year").isin(*years)
-    inside, outside = stored.where(wanted), stored.where(~wanted)
-    # The sides of a game can disagree on its season, and each needs the other.
-    straddling = materialize(inside.select(*GAME).intersect(outside.select(*GAME)))
-    rows = inside.unionByName(outside.join(straddling, GAME, "left_semi"))
-    warehouse.model_dataset.overwrite(_dataset_rows(rows).where(wanted), only_their_partitions=True)
+def _changed_dataset_rows(warehouse: Warehouse, new_rows: DataFrame, years: list[int]) -> DataFrame:
+    """The dataset rows of the new games, and the stored ones with a new game among their last five.
+
+    Only the seasons of the teams that played are computed again. Their counts come from
+    ``team_stats``, where a missing one is still null.
+    """
+    side, in_years = ["game_id", "team_id"], F.col("season_year").isin(*years)
+    stored, counts = (
+        matching(table.read().where(in_years), new_rows, ["team_id", "season_year"])
+        for table in (warehouse.model_dataset, warehouse.team_stats)
+    )
+    new = _paired(new_rows)
+    old = stored.drop(*COUNTS).join(counts.select(*side, *COUNTS), side).select(*new.columns)
+    rows = materialize(old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1))))
+    timeline = team_timeline(rows, "season_year")
+    form = with_season_form(rows, timeline, also={"follows_new": ("max", "new")})
+    return form.where("new = 1 OR follows_new = 1").fillna(0)
 
 
 def _without_settled_games(unseen: DataFrame, stored: DataFrame) -> DataFrame:
@@ -122,7 +136,8 @@ def unseen_team_stats(
 ) -> DataFrame:
     """Materialized team rows of the completed games that ``stored`` lacks."""
     games = materialize(not_matching(completed_games(game_log, as_of, seasons), stored, GAME))
-    return materialize(box_scores.team_stats(replies_for(replies, games), games))
+    checked = triaged_for(games, replies, box_scores.NESTED_ENDPOINTS, **box_scores.side_content())
+    return materialize(box_scores.dated_team_stats(checked.where(is_valid()), games))
 
 
 def update(
@@ -134,8 +149,8 @@ def update(
 ) -> DataFrame:
     """Add the games that ``model_dataset`` lacks to both tables, and return their ids.
 
-    Each season that gains a game is computed again, so a late game corrects the form of the rows
-    after it. ``model_dataset`` is written last: until then a restart sees the games as new.
+    A late game corrects the form of its teams' rows after it, and only the months of those rows are
+    rewritten. ``model_dataset`` is written last: until then a restart sees the games as new.
     """
     unseen = unseen_team_stats(game_log, replies, warehouse.model_dataset.read(), seasons, as_of)
     new_rows = materialize(_without_settled_games(unseen, warehouse.team_stats.read()))
@@ -143,7 +158,8 @@ def update(
     log.info("model dataset: %d new games", added)
     if added:
         warehouse.team_stats.replace(new_rows, GAME)
-        _recompute_seasons(warehouse, years)
+        changed = _changed_dataset_rows(warehouse, new_rows, years)
+        warehouse.model_dataset.replace(changed, MATCHUP_KEY)
     return new_rows.select(*GAME).distinct()
 
 

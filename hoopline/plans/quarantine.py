@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators.latest import newest
+from hoopline.scratch import spilled
 from hoopline.session import small_frame
 from hoopline.sources.box_replies import is_valid, judged
 from hoopline.sources.game_log import undatable_rows
+from hoopline.sources.tables import Table
 from hoopline.sources.warehouse import Warehouse
 
 
@@ -34,10 +37,28 @@ def list_failed_games(
     warehouse.failed_games.replace(failed.withColumn("job", F.lit(job)), scope.columns, scope)
 
 
+def relist_failed_games(
+    warehouse: Warehouse, job: str, tried: DataFrame, failed: DataFrame
+) -> None:
+    """Like ``list_failed_games``, replacing only what was listed about the games ``tried``."""
+    failed, tried = (games.withColumn("job", F.lit(job)) for games in (failed, tried))
+    warehouse.failed_games.replace(failed, ["job", "season", "game_id"], tried)
+
+
+def unseen_replies(replies: DataFrame, accepted: Table, quarantined: Table) -> DataFrame:
+    """The replies that are in neither table, once each."""
+    seen = accepted.read().select("reply_id").union(quarantined.read().select("reply_id"))
+    return newest(replies, ["reply_id"], ["fetched_at"]).join(seen, "reply_id", "left_anti")
+
+
 def sort_out_replies(warehouse: Warehouse, replies: DataFrame) -> None:
-    """Add each reply, once, to either ``quarantined_replies`` or ``accepted_replies``."""
-    unseen = replies.join(warehouse.accepted_replies.read(), "reply_id", "left_anti")
-    quarantine_replies(warehouse, judged(unseen))
-    warehouse.accepted_replies.append_new(
-        unseen.join(warehouse.quarantined_replies.read(), "reply_id", "left_anti")
-    )
+    """Add each reply, once, to either ``quarantined_replies`` or ``accepted_replies``.
+
+    The input is scanned once, and shuffled once to drop repeats. Only unseen replies are judged.
+    """
+    accepted, quarantined = warehouse.accepted_replies, warehouse.quarantined_replies
+    unseen = unseen_replies(replies, accepted, quarantined)
+    verdicts = judged(unseen).select(*replies.columns, "verdict")
+    with spilled(warehouse.spark, verdicts) as checked:
+        quarantined.append(checked.where(~is_valid()).withColumn("reason", F.col("verdict")))
+        accepted.append(checked.where(is_valid()), clustered=False)

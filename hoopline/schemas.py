@@ -28,6 +28,9 @@ LANDED = {
         game_date string, team_name string, matchup string, wl string, pts bigint""",
     "box_replies": """
         reply_id bigint, endpoint string, request_key string, fetched_at timestamp, body string""",
+    "feed_replies": """
+        reply_id bigint, endpoint string, league_id string, request_key string,
+        fetched_at timestamp, body string""",
     "scoreboard_polls": f"""
         poll_id bigint, league_id string, board_date date, fetched_at timestamp,
         games array<struct<game_id: string, game_status_text: string,

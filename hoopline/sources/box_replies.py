@@ -24,6 +24,7 @@ FINAL_ENDPOINTS = ("flat", "traditional")
 
 REPLY_ORDER = ("fetched_at", "reply_id")
 VALID = "valid"
+MAX_BROADCAST_GAMES = 1_000_000
 
 
 def side_path(endpoint: str, home: int) -> str:
@@ -104,7 +105,16 @@ def from_newest(endpoint: str, content: Column | str) -> Column:
     return F.max_by(content, F.when(F.col("endpoint") == endpoint, F.struct(*REPLY_ORDER)))
 
 
-def replies_for(replies: DataFrame, games: DataFrame) -> DataFrame:
-    """The replies about ``games``, so that an incremental job parses no others."""
-    wanted = games.select(F.col("game_id").alias("request_key"))
-    return replies.join(wanted, "request_key", "left_semi")
+def triaged_for(
+    games: DataFrame, replies: DataFrame, endpoints: Sequence[str], **content: Column
+) -> DataFrame:
+    """The ``triaged`` replies about the materialized ``games``. No valid body is ever shuffled.
+
+    A short list of games is broadcast, so that no other replies are parsed. With a long one, all
+    are decoded where they are read, and the narrow rows are joined.
+    """
+    wanted = games.select("game_id")
+    if wanted.count() > MAX_BROADCAST_GAMES:
+        return triaged(replies, endpoints, **content).join(wanted, "game_id", "left_semi")
+    few = replies.join(F.broadcast(wanted.toDF("request_key")), "request_key", "left_semi")
+    return triaged(few, endpoints, **content)

@@ -72,12 +72,16 @@ def side_rows(valid: DataFrame) -> DataFrame:
     ).withColumnRenamed("minutes", "minutes_played")
 
 
-def dated_team_stats(valid: DataFrame, games: DataFrame) -> DataFrame:
-    """Two rows for each of the completed ``games`` from replies decoded by ``side_content``."""
-    calendar = games.select(
+def calendar(games: DataFrame) -> DataFrame:
+    """Where and when each of the completed ``games`` was played."""
+    return games.select(
         "game_id", "league_id", season_year(F.col("season")).alias("season_year"), "game_date"
     )
-    return side_rows(valid).join(calendar, "game_id")
+
+
+def dated_team_stats(valid: DataFrame, games: DataFrame) -> DataFrame:
+    """Two rows for each of the completed ``games`` from replies decoded by ``side_content``."""
+    return side_rows(valid).join(calendar(games), "game_id")
 
 
 def team_stats(replies: DataFrame, games: DataFrame) -> DataFrame:

@@ -8,6 +8,11 @@ from hoopline.files import Location
 from hoopline.schemas import LANDED
 
 
+def of_league(rows: DataFrame, league: str | None) -> DataFrame:
+    """The rows of one league, or of all if it is None."""
+    return rows if league is None else rows.where(rows["league_id"] == league)
+
+
 def _table(name: str) -> property:
     return property(lambda landing: landing.read(name), doc=f"The table ``{name}``.")
 
@@ -31,12 +36,19 @@ class Landing:
 
     @property
     def box_replies(self) -> DataFrame:
-        """The raw replies, spread so that parsing them keeps all cores busy.
+        return self._replies("box_replies")
+
+    @property
+    def feed_replies(self) -> DataFrame:
+        return self._replies("feed_replies")
+
+    def _replies(self, name: str) -> DataFrame:
+        """Raw replies, spread so that parsing them keeps all cores busy.
 
         JSON compresses about tenfold, so a table with few file splits can still hold much work.
         Only such a table is shuffled; a large one is parsed where it is read.
         """
-        replies = self.read("box_replies")
+        replies = self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
         if 2 * replies.rdd.getNumPartitions() <= cores:
             return replies.repartition(cores)
@@ -45,6 +57,10 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(LANDED[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def summary(self) -> dict[str, tuple[int, ...]]:
+        """Numbers that change when files land. No file is opened for them."""
+        return {n: Location(self.spark, f"{self.folder}/{n}.parquet").summary() for n in LANDED}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream that picks up files as they are added."""
         reader = self.spark.readStream.schema(LANDED[name])

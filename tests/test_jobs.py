@@ -13,8 +13,10 @@ from hoopline.plans import careers, game_loads, modelling_tables
 from hoopline.plans.quarantine import sort_out_replies
 from hoopline.session import small_frame
 from hoopline.sources import exports
+from hoopline.sources.tables import Table
 from hoopline.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.odd_league import GUEST
 from tests.stopping import stopped_before_writing
 
 GAME_TABLES = ("team_games", "team_boxscores", "player_boxscores")
@@ -103,20 +105,73 @@ def test_rebuild_writes_nothing_when_a_season_has_no_game(odd, warehouse):
 def test_update_after_a_stop_equals_a_rebuild_and_then_writes_nothing(odd, warehouse, undisturbed):
     feeds = (odd.game_log, odd.box_replies, SEASONS[1:], AS_OF)
     modelling_tables.import_history(warehouse, odd.stored_team_stats)
-    first_season = Path(warehouse.model_dataset.location.path, "season_year=2021")
-    untouched = data_files(first_season)
+    dataset = Path(warehouse.model_dataset.location.path)
+    untouched = set(dataset.glob("month=2021-*/*.parquet"))
     with stopped_before_writing("model_dataset"):
         modelling_tables.update(warehouse, *feeds)
     assert not modelling_tables.update(warehouse, *feeds).isEmpty()
 
     modelling_tables.import_history(undisturbed, warehouse.team_stats.read())
     assert_same_tables(warehouse, undisturbed, ["team_stats", "model_dataset"])
-    assert untouched and data_files(first_season) == untouched
+    assert untouched and untouched < data_files(dataset)
     before = data_files(warehouse.folder)
     assert modelling_tables.update(warehouse, *feeds).isEmpty()
     assert data_files(warehouse.folder) == before
 
 
+def test_one_late_game_changes_only_the_next_rows_of_its_teams(
+    odd, warehouse, undisturbed, monkeypatch
+):
+    scope, written, replace = (odd.box_replies, SEASONS, AS_OF), [], Table.replace
+    modelling_tables.rebuild(undisturbed, odd.game_log, *scope)
+    dataset = undisturbed.model_dataset.read()
+    late = dataset.where(f"season_year = 2025 AND team_id = {GUEST}").sort("game_date").first()
+    modelling_tables.rebuild(warehouse, odd.game_log.where(f"game_id != '{late.game_id}'"), *scope)
+
+    def note_and_replace(table, rows, *arguments):
+        written.extend(rows.collect() if table.spec.name == "model_dataset" else [])
+        replace(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "replace", note_and_replace)
+    assert rows_of(modelling_tables.update(warehouse, odd.game_log, *scope)) == [(late.game_id,)]
+    assert {row.team_id for row in written} == {GUEST, late.team_id_opp}
+    assert 2 < len(written) <= 12
+    assert_same_tables(warehouse, undisturbed, ["team_stats", "model_dataset"])
+
+
+def test_a_team_reload_survives_a_stop_and_lists_what_it_skipped(odd, warehouse, undisturbed):
+    def reload(target):
+        teams = game_loads.teams_lacking_results(target).where(f"team_id != {GUEST}")
+        game_loads.reload_teams(target, odd.game_log, odd.box_replies, CURRENT_SEASON, teams)
+
+    for target in (warehouse, undisturbed):
+        game_loads.import_stored(target, odd, only_latest=True)
+    guests = rows_of(warehouse.team_games.read().where(f"team_id = {GUEST}"))
+    reload(undisturbed)
+    with stopped_before_writing("team_boxscores"):
+        reload(warehouse)
+    reload(warehouse)
+    assert_same_tables(warehouse, undisturbed, [*GAME_TABLES, "failed_games"])
+    assert rows_of(warehouse.team_games.read().where(f"team_id = {GUEST}")) == guests
+
+
+def test_loading_league_by_league_equals_loading_all(odd, warehouse, undisturbed):
+    def load(target, league):
+        careers.refresh_careers(target, odd.roster, odd.career_lines, league)
+        careers.export_profiles(target, odd.roster, odd.player_bios, league)
+
+    load(undisturbed, None)
+    load(warehouse, "001")
+    with stopped_before_writing("skipped_profiles"):
+        load(warehouse, "002")
+    for league in ("002", "03"):
+        load(warehouse, league)
+    tables = ["player_career_season_stats", "player_career_totals", "skipped_profiles"]
+    assert_same_tables(warehouse, undisturbed, tables)
+    folders = (warehouse.folder, undisturbed.folder)
+    assert_same_rows(*(exports.read_profiles(odd.spark, folder) for folder in folders))
+
+
 def test_form_refreshed_with_late_games_equals_form_built_at_once(odd, warehouse, undisturbed):
     history, late = odd.stored_team_stats, F.col("game_id").isin("0003", "0120", "0259")
     modelling_tables.build_form(undisturbed, history)
