@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopline.analytics.teams import FINAL
-from hoopline.operators.joins import matching
-from hoopline.operators.latest import top_rows
+from hoopline.operators.latest import newest, top_rows
 from hoopline.operators.timeline import Timeline
 from hoopline.plans.game_loads import GAME, replace_box_lines
-from hoopline.scratch import spilled
+from hoopline.scratch import materialize
 from hoopline.session import concurrently
 from hoopline.sources import scoreboard
 from hoopline.sources.box_replies import FINAL_ENDPOINTS, REPLY_ORDER, decoded, is_valid, judged
@@ -31,10 +30,11 @@ def _final_entries(polls: DataFrame) -> DataFrame:
 
 
 def _archive(warehouse: Warehouse, finals: DataFrame) -> None:
-    """Write the finals that have a ``box``, and list the others as pending."""
-    ready = finals.where("box IS NOT NULL").selectExpr(
-        "game_id", "league_id", "game_date", "box.*", "box.fetched_at AS loaded_at"
-    )
+    """Write the finals that have a ``reply_id``, and list the others as pending."""
+    answered = finals.where("reply_id IS NOT NULL")
+    boxes = warehouse.decoded_boxes.read_around(answered).drop("fetched_at")
+    ready = materialize(boxes.join(answered, "reply_id").selectExpr("*", "fetched_at AS loaded_at"))
+    pending = finals.where("reply_id IS NULL")
     results = ready.selectExpr(
         "game_id",
         "game_date",
@@ -49,7 +49,7 @@ def _archive(warehouse: Warehouse, finals: DataFrame) -> None:
         [
             partial(replace_box_lines, warehouse, ready),
             partial(warehouse.game_results.replace, results, GAME),
-            partial(warehouse.pending_finals.replace, finals.where("box IS NULL"), GAME, finals),
+            partial(warehouse.pending_finals.replace, pending, GAME, finals),
         ],
     )
 
@@ -59,28 +59,36 @@ def archive_finals(
 ) -> list[StreamingQuery]:
     """Archive each finished game from its newest valid box score, and keep ``live_games`` current.
 
-    The state holds one entry per game: when it was first seen as final, and its newest box score.
-    A correction replaces the game's rows in ``game_results`` and in both box-score tables.
+    The stream has no state. Box scores wait in the append-only table ``decoded_boxes``, and
+    ``archive_versions`` says where each game was first seen as final and which reply is its newest.
+    A game is written again only when that changes, so repeated polls cost no rewriting.
     """
-    finals = _final_entries(polls).select("game_id", "league_id", "board_date")
-    boxes = decoded(replies, FINAL_ENDPOINTS, **line_content(FINAL_ENDPOINTS)).select(
-        "game_id",
-        F.struct(*REPLY_ORDER).alias("version"),
-        F.struct("fetched_at", "players", "teams").alias("box"),
-    )
-    games = (
-        finals.unionByName(boxes, allowMissingColumns=True)
-        .groupBy("game_id")
-        .agg(
-            F.min("league_id").alias("league_id"),
-            F.min("board_date").alias("game_date"),
-            F.max_by("box", "version").alias("box"),
+    versions = warehouse.archive_versions
+    finals = _final_entries(polls).selectExpr("game_id", "league_id", "board_date AS game_date")
+    boxes = decoded(replies, FINAL_ENDPOINTS, **line_content(FINAL_ENDPOINTS))
+
+    def changes(new: DataFrame) -> DataFrame:
+        known = versions.read_matching(new, GAME)
+        merged = (
+            known.unionByName(new.select(*known.columns))
+            .groupBy(*GAME)
+            .agg(F.min("league_id"), F.min("game_date"), F.max(F.struct(*REPLY_ORDER)))
+            .toDF("game_id", "league_id", "game_date", "reply")
+            .select("game_id", "league_id", "game_date", "reply.*")
         )
-        .where("game_date IS NOT NULL")
-    )
+        return materialize(merged.subtract(known))
+
+    def apply(new: DataFrame) -> None:
+        received = newest(new.where("reply_id IS NOT NULL"), GAME, REPLY_ORDER)
+        steps = [partial(changes, new), partial(warehouse.decoded_boxes.append_new, received)]
+        changed, _ = concurrently(warehouse.spark, steps)
+        _archive(warehouse, changed.where("game_date IS NOT NULL"))
+        versions.replace(changed, GAME)
+
+    events = finals.unionByName(boxes, allowMissingColumns=True)
     return [
         keep_live_games(warehouse, polls, every),
-        start(warehouse, "game_results", games, partial(_archive, warehouse), every),
+        start(warehouse, "archive_versions", events, apply, every),
     ]
 
 
@@ -128,12 +136,9 @@ def track_late_box_scores(
         failed = F.col("kind") == "invalid"
         earliest = top_rows(new.where(~failed), ["game_id", "kind"], ["fetched_at"], 1, "rank")
         warehouse.box_score_events.append_new(earliest.drop("rank").unionByName(new.where(failed)))
-        history = matching(warehouse.box_score_events.read(), new, GAME)
-        with (
-            spilled(warehouse.spark, history) as events,
-            spilled(warehouse.spark, _delays(events)) as delays,
-        ):
-            warehouse.box_score_delays.replace(delays, GAME)
-            warehouse.awaited_box_scores.replace(delays.where("box_at IS NULL"), GAME, delays)
+        events = materialize(warehouse.box_score_events.read_matching(new, GAME))
+        delays = materialize(_delays(events))
+        warehouse.box_score_delays.replace(delays, GAME)
+        warehouse.awaited_box_scores.replace(delays.where("box_at IS NULL"), GAME, delays)
 
     return start(warehouse, "box_score_delays", finals.unionByName(answers), apply, every)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopline.scratch import spilled
+from hoopline.scratch import spilled, tidying_up
 from hoopline.sources.warehouse import Warehouse
 
 # State never expires, so it belongs on the executors' disks, not on their heaps.
@@ -45,6 +45,8 @@ def start(
 ) -> StreamingQuery:
     """Pass each micro-batch of ``changes`` to ``apply``, which must be safe to repeat.
 
+    What ``apply`` materializes is removed after each batch.
+
     With ``every``, such as ``"30 seconds"``, the stream keeps running. Without, it works through
     what has landed and ends. Either way a later start continues where this one stopped.
     """
@@ -52,7 +54,7 @@ def start(
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its own session. The copy belongs to
         # the warehouse's session, so that joins on it can still split hot keys.
-        with spilled(warehouse.spark, batch) as rows:
+        with tidying_up(), spilled(warehouse.spark, batch) as rows:
             apply(rows)
 
     writer = (

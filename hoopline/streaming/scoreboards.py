@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import Context
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.features.inputs import ServingForm
 from hoopline.functions.dates import utc_date
 from hoopline.functions.picks import pick
+from hoopline.models.in_game import InGameModel, live_entries
 from hoopline.models.win_model import WinModel
-from hoopline.operators.joins import matching
+from hoopline.operators.latest import newest
 from hoopline.operators.timeline import Timeline
-from hoopline.scratch import spilled
+from hoopline.scratch import materialize
 from hoopline.sources import scoreboard
 from hoopline.sources.scoreboard import BOARD_KEY, POLL_ORDER
 from hoopline.sources.warehouse import Warehouse
@@ -78,12 +80,8 @@ def follow_games(
 
     def apply(new: DataFrame) -> None:
         warehouse.game_sightings.append_new(new)
-        known = matching(warehouse.game_progress.read(), new, ["game_id"]).select("first_seen")
-        instants = known.union(new.select("fetched_at"))
-        (earliest,) = instants.agg(F.min(utc_date(F.col("first_seen")))).first()
-        history = matching(warehouse.game_sightings.read_since(earliest), new, ["game_id"])
-        with spilled(warehouse.spark, history) as seen:
-            warehouse.game_progress.replace(_progress(seen), ["game_id"])
+        seen = materialize(warehouse.game_sightings.read_matching(new, ["game_id"]))
+        warehouse.game_progress.replace(_progress(seen), ["game_id"])
 
     return start(warehouse, "game_progress", sightings, apply, every)
 
@@ -111,43 +109,61 @@ def keep_standings(
     finals = (
         scoreboard.entries(polls)
         .where(scoreboard.is_final() & (F.col("home_team_id") != F.col("visitor_team_id")))
-        .select(*warehouse.scoreboard_results.schema.names, *POLL_ORDER)
+        .select(*warehouse.scoreboard_results.schema.names)
         .dropna()
     )
-    game = ["league_id", "game_id"]
+    game, results = ["league_id", "game_id"], warehouse.scoreboard_results
 
-    def apply(changed: DataFrame) -> None:
-        warehouse.scoreboard_results.replace(changed, game)
-        results = matching(warehouse.scoreboard_results.read(), changed, ["league_id"])
-        with spilled(warehouse.spark, results) as counted:
-            warehouse.live_standings.replace(_standings(counted), ["league_id"])
+    def apply(new: DataFrame) -> None:
+        candidates = results.read_matching(new, game).unionByName(new)
+        results.replace(newest(candidates, game, POLL_ORDER), game)
+        counted = results.read_matching(new, ["league_id"])
+        warehouse.live_standings.replace(_standings(counted), ["league_id"])
 
-    return start(warehouse, "live_standings", _newest_so_far(finals, game), apply, every)
+    return start(warehouse, "scoreboard_results", finals, apply, every)
 
 
 def score_fixtures(
     warehouse: Warehouse,
     polls: DataFrame,
-    team_stats: DataFrame,
+    read_team_stats: Callable[[], DataFrame],
     model_folder: str,
     as_of: date,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a saved model's view of every coming board in ``fixture_predictions``.
 
-    The model is loaded, and the teams' form before ``as_of`` computed, once at the start.
+    Boards are those of the ten days from today, and form is that of the games before today. Today
+    is ``as_of``. A stream that keeps running moves it on to each later day that polls are fetched
+    on, and then calls ``read_team_stats`` for the history anew.
     """
     model = WinModel.load(warehouse.spark, model_folder)
-    form = ServingForm.as_of(team_stats, as_of).materialized()
-    boards = _newest_so_far(scoreboard.upcoming_polls(polls, as_of), BOARD_KEY)
+    today = F.greatest(F.lit(as_of), utc_date(F.col("fetched_at"))) if every else F.lit(as_of)
+    days_ahead = F.datediff("board_date", today).between(0, scoreboard.HORIZON_DAYS - 1)
+    boards = _newest_so_far(polls.where(days_ahead & F.col("games").isNotNull()), BOARD_KEY)
     probability = F.col("probability")
     published = {
         "home_probability": probability,
         "picked_team_id": pick(probability, F.col("home_team_id"), F.col("away_team_id")),
     }
+    forms: dict[date, ServingForm] = {}
 
     def apply(changed: DataFrame) -> None:
-        scored = model.score(form.inputs(scoreboard.fixtures(changed))).withColumns(published)
-        warehouse.fixture_predictions.replace(scored, BOARD_KEY, changed)
+        day = max([changed.agg(F.max(today)).first()[0] or as_of, *forms])
+        if day not in forms:
+            # In a context of its own, so that it is not tidied away with this batch.
+            forms[day] = Context().run(ServingForm.as_of(read_team_stats(), day).materialized)
+        scored = model.score(forms[day].inputs(scoreboard.fixtures(changed)))
+        warehouse.fixture_predictions.replace(scored.withColumns(published), BOARD_KEY, changed)
 
     return start(warehouse, "fixture_predictions", boards, apply, every)
+
+
+def score_games_in_progress(
+    warehouse: Warehouse, polls: DataFrame, model_folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Add a saved model's view of each poll of a game in progress to ``in_game_probabilities``."""
+    model, table = InGameModel.load(warehouse.spark, model_folder), warehouse.in_game_probabilities
+    scored = live_entries(polls).withColumn("home_probability", model.home_probability())
+    table.create()
+    return start(warehouse, "in_game_probabilities", scored, table.append_new, every)

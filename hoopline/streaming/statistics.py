@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopline.features.form import ADVANCED_FORM_GAMES
 from hoopline.functions.dates import utc_hour
 from hoopline.functions.numbers import missing_as_zero, sum_or_zero
-from hoopline.operators.joins import matching
 from hoopline.operators.latest import last_rows
 from hoopline.plans.quarantine import quarantine_replies
-from hoopline.scratch import spilled
+from hoopline.scratch import materialize
 from hoopline.sources import box_scores
 from hoopline.sources.box_replies import is_valid, judged, newest_replies, triaged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
@@ -33,12 +32,12 @@ def keep_team_stats(
 
     def apply(new: DataFrame) -> None:
         quarantine_replies(warehouse, new)
-        stored = warehouse.newest_box_sides.read()
-        valid = new.where(is_valid()).select(*stored.columns)
-        known = matching(stored, valid, ["game_id"])
-        with spilled(warehouse.spark, newest_replies(valid.unionByName(known))) as newest:
-            warehouse.newest_box_sides.replace(newest, ["game_id"])
-            warehouse.live_team_stats.replace(box_scores.side_rows(newest), ["game_id"])
+        sides = warehouse.newest_box_sides
+        valid = new.where(is_valid()).select(*sides.schema.names)
+        known = sides.read_matching(valid, ["game_id"])
+        newest = materialize(newest_replies(valid.unionByName(known)))
+        sides.replace(newest, ["game_id"])
+        warehouse.live_team_stats.replace(box_scores.side_rows(newest), ["game_id"])
 
     checked = triaged(replies, NESTED_ENDPOINTS, **box_scores.side_content())
     return start(warehouse, "live_team_stats", checked, apply, every)
@@ -59,7 +58,7 @@ def keep_team_form(
     values = [missing_as_zero(name).alias(name) for name in FORM_STATISTICS]
 
     def apply(new: DataFrame) -> None:
-        stored = matching(warehouse.live_team_form.read(), new, ["team_id"])
+        stored = warehouse.live_team_form.read_matching(new, ["team_id"])
         merged = new.unionByName(stored.select("team_id", F.inline("recent"))).distinct()
         form = (
             last_rows(merged, ["team_id"], order, games)

@@ -1,5 +1,6 @@
 """Streams end at the batch result whatever the arrival order, batching, repeats and stops."""
 
+from datetime import UTC, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,16 +8,19 @@ import pytest
 
 from hoopline.defaults import AS_OF
 from hoopline.features.inputs import ADVANCED_FEATURES, ServingForm
+from hoopline.models.in_game import InGameModel, live_entries
 from hoopline.models.win_model import Boosting, fit_boosted
 from hoopline.plans.predictions import advanced_holdout
 from hoopline.queries import streams
+from hoopline.schemas import LANDED
+from hoopline.session import small_frame
 from hoopline.sources.box_replies import is_valid, judged
 from hoopline.sources.box_scores import NESTED_ENDPOINTS
 from hoopline.sources.landed import Landing
 from hoopline.sources.scoreboard import FIXTURE_KEY, entries, is_final, upcoming_fixtures
 from hoopline.streaming import finals, scoreboards, statistics
 from hoopline.streaming.runner import await_all
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.stopping import stopped_before_writing
 
 POLLS, REPLIES, TEAM_ROWS = "scoreboard_polls", "box_replies", "stored_team_stats"
@@ -117,6 +121,48 @@ def test_the_archive_of_finals_keeps_its_tables_consistent(deliver, odd, warehou
     )
     live = warehouse.live_games.read()
     assert_matches_sql(live, streams.LIVE_SCOREBOARD_SNAPSHOT_SQL, odd.folder)
+    progress = Path(warehouse.stream_folder, "archive_versions")
+    assert progress.exists() and not (progress / "state").exists()
+
+
+def test_in_game_probabilities(spark, deliver, odd, warehouse):
+    model, folder = InGameModel((0.1, 0.0, 0.2)), warehouse.model_folder("test")
+    model.save(spark, folder)
+
+    def job(target, polls):
+        return scoreboards.score_games_in_progress(target, polls, folder)
+
+    streamed = deliver(job, [POLLS], "in_game_probabilities")
+    live = live_entries(odd.scoreboard_polls.distinct())
+    expected = live.withColumn("home_probability", model.home_probability())
+    assert_same_rows(streamed, expected.select(*streamed.columns))
+
+
+def test_a_running_fixture_stream_moves_on_with_the_days(spark, odd, warehouse, tmp_path):
+    folder, reads = warehouse.model_folder("test"), []
+    fit_boosted(odd.stored_team_stats.limit(0), ADVANCED_FEATURES).save(spark, folder)
+
+    def poll(days_later):
+        day, games = AS_OF + timedelta(days_later), [("007", "7 pm", (1, "", 0), (2, "", 0))]
+        row = (days_later, "00", day, datetime.combine(day, time(), UTC), games)
+        polls = small_frame(spark, [row], LANDED[POLLS])
+        polls.write.mode("append").parquet(str(tmp_path / f"{POLLS}.parquet"))
+
+    def read_history():
+        reads.append(odd.stored_team_stats)
+        return reads[-1]
+
+    poll(0)
+    polls = Landing(spark, str(tmp_path)).stream(POLLS)
+    stream = scoreboards.score_fixtures(warehouse, polls, read_history, folder, AS_OF, "1 second")
+    try:
+        stream.processAllAvailable()
+        poll(30)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.fixture_predictions.read(), "poll_id") == [(0,), (30,)]
+    assert len(reads) == 2
 
 
 def test_fixture_scores_equal_batch_scoring(spark, deliver, odd, warehouse):
@@ -125,7 +171,7 @@ def test_fixture_scores_equal_batch_scoring(spark, deliver, odd, warehouse):
     model.save(spark, folder)
 
     def job(target, polls):
-        return scoreboards.score_fixtures(target, polls, history, folder, AS_OF)
+        return scoreboards.score_fixtures(target, polls, lambda: history, folder, AS_OF)
 
     streamed = deliver(job, [POLLS], "fixture_predictions")
     fixtures = upcoming_fixtures(odd.scoreboard_polls, AS_OF)
