@@ -12,9 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions.dates import leading_date
+from hoopline.sources.box_layouts import tabular_lines
+from hoopline.sources.box_replies import VALID, is_valid
 from hoopline.sources.documents import (
     Field,
     is_complete_object,
+    is_list,
     result_set,
     text_schema,
     typed_cells,
@@ -68,6 +72,12 @@ SCOREBOARD_SIDE = (
     Field("score", "score"),
 )
 
+TABULAR_FEEDS = {"game_log": GAME_LOG, "roster": ROSTER, "career": CAREER, "biography": BIOGRAPHY}
+FEEDS = (*TABULAR_FEEDS, "scoreboard")
+
+_FIRST_SET = ".resultSets[0]"
+_GAMES = ".scoreboard.games"
+
 
 def tabular_rows(replies: DataFrame, fields: Sequence[Field], position: str) -> DataFrame:
     """One row per row of each reply's first result set, numbered from 0 in ``position``."""
@@ -114,22 +124,68 @@ def biography_rows(replies: DataFrame) -> DataFrame:
     return tabular_rows(replies, BIOGRAPHY, "row_no")
 
 
-def poll_rows(replies: DataFrame) -> DataFrame:
-    """``scoreboard_polls`` rows from replies with the other columns of that table."""
+def _scoreboard_games() -> Column:
     side = text_schema(SCOREBOARD_SIDE)
     listed = f"array<{text_schema(SCOREBOARD_GAME, homeTeam=side, awayTeam=side)}>"
 
     def team(texts: Column) -> Column:
         return F.when(texts.isNotNull(), F.struct(*typed_fields(texts, SCOREBOARD_SIDE)))
 
-    games = F.transform(
-        value_at(".scoreboard.games", listed),
+    return F.transform(
+        value_at(_GAMES, listed),
         lambda game: F.struct(
             *typed_fields(game, SCOREBOARD_GAME),
             team(game["homeTeam"]).alias("home_team"),
             team(game["awayTeam"]).alias("away_team"),
         ),
     )
-    return with_document(replies).select(
-        *replies.drop("body").columns, F.when(is_complete_object(), games).alias("games")
+
+
+def poll_rows(replies: DataFrame) -> DataFrame:
+    """``scoreboard_polls`` rows from replies with the other columns of that table."""
+    games = F.when(is_complete_object(), _scoreboard_games())
+    return with_document(replies).select(*replies.drop("body").columns, games.alias("games"))
+
+
+def triaged_feed_replies(replies: DataFrame) -> DataFrame:
+    """Judge and decode ``feed_replies`` of all five feeds in one pass.
+
+    The ``verdict`` is ``valid`` or the first thing found wrong. An invalid reply keeps its body. A
+    valid one gets its request as ``season``, ``player_id`` or ``board_date``, and its
+    ``rows_listed`` rows as an array: in ``games`` for a scoreboard, otherwise in the column named
+    like its feed.
+    """
+    feed, key = F.col("endpoint"), F.col("request_key")
+    is_board = feed == "scoreboard"
+    season = feed.isin("game_log", "roster") & key.rlike(r"\A[0-9]{4}-[0-9]{2}\z")
+    player = feed.isin("career", "biography") & key.rlike(r"\A[0-9]+\z")
+    request = {
+        "season": F.when(season, key),
+        "player_id": F.when(player, key.try_cast("bigint")),
+        "board_date": F.when(is_board & (F.length(key) == 10), leading_date(key)),
+    }
+    has_table = is_list(f"{_FIRST_SET}.headers") & is_list(f"{_FIRST_SET}.rowSet")
+    verdict = (
+        F.when(~feed.isin(*FEEDS), "unknown_endpoint")
+        .when(F.expr(" AND ".join(f"{name} IS NULL" for name in request)), "bad_key")
+        .when(~is_complete_object(), "unparsable")
+        .when(~F.when(is_board, is_list(_GAMES)).otherwise(has_table), "bad_shape")
+        .otherwise(VALID)
+    )
+    content = {
+        name: F.when(feed == name, tabular_lines(0, fields))
+        for name, fields in TABULAR_FEEDS.items()
+    } | {"games": F.when(is_board, _scoreboard_games())}
+    return (
+        with_document(replies)
+        .withColumns(request)
+        .withColumn("verdict", verdict)
+        .select(
+            *replies.drop("body").columns,
+            *request,
+            "verdict",
+            F.when(~is_valid(), F.col("body")).alias("body"),
+            *[F.when(is_valid(), rows).alias(name) for name, rows in content.items()],
+        )
+        .withColumn("rows_listed", F.coalesce(*map(F.array_size, content)))
     )

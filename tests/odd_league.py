@@ -300,8 +300,53 @@ def _people_tables(make: _Maker) -> dict:
     }
 
 
+def _feed_replies(make: _Maker, games: dict):
+    def cell(value):
+        return make.sometimes(make.number(value), True, 1.5, f"{value}.0", share=0.05)
+
+    def table(headers, record):
+        records = [{k: cell(v) for k, v in record().items()} for _ in range(make.randint(0, 6))]
+        found = make.result_set(records, headers.split())
+        found["rowSet"] += make.sometimes([], [None], ["row"], found["rowSet"][:1], share=0.3)
+        odd_sets = ([], [{"rowSet": []}], {"0": found}, [found, 1])
+        return {"resultSets": make.sometimes([found], *odd_sets)}
+
+    def board():
+        side = {"teamId": cell(make.choice(TEAMS)), "teamName": cell("Newts"), "score": cell(7)}
+        game = {"gameId": cell("0300"), "homeTeam": side, "awayTeam": make.sometimes(side, None, 1)}
+        listed = [make.sometimes(game, None, [game]) for _ in range(make.randint(0, 3))]
+        return {"scoreboard": {"games": make.sometimes(listed, None, {})}}
+
+    def log_row():
+        game = make.hot(list(games))
+        return {"GAME_ID": game, "TEAM_ID": make.choice(games[game]), "GAME_DATE": "2026-03-09"}
+
+    def person():
+        return {"PERSON_ID": make.hot(PLAYERS)}
+
+    feeds = {
+        "game_log": lambda: table("GAME_ID TEAM_ID GAME_DATE TEAM_NAME MATCHUP WL PTS", log_row),
+        "roster": lambda: table("PERSON_ID DISPLAY_FIRST_LAST", person),
+        "career": lambda: table("SEASON_ID TEAM_ID GP PTS REB AST", lambda: {"SEASON_ID": 22003}),
+        "biography": lambda: table("TEAM_NAME POSITION HEIGHT FROM_YEAR TO_YEAR", dict),
+        "scoreboard": board,
+    }
+    keys = {"game_log": SEASONS[-1], "roster": SEASONS[-1], "scoreboard": "2026-03-09"}
+    for reply_id in range(300):
+        feed = make.choice(list(feeds))
+        key, text = keys.get(feed, str(make.hot(PLAYERS))), json.dumps(feeds[feed]())
+        yield {
+            "reply_id": reply_id,
+            "endpoint": make.sometimes(feed, "Roster", "", share=0.03),
+            "league_id": make.league(),
+            "request_key": make.sometimes(key, f"{key}\n", f" {key}", "9" * 20, "2026-02-30", "-1"),
+            "fetched_at": make.instant(),
+            "body": make.sometimes(text, None, "", text[:-3], f"{text} x", '{"message":"no"}'),
+        }
+
+
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
-    """Write all ten tables, each shuffled and with exact repeats of some rows."""
+    """Write all eleven tables, each shuffled and with exact repeats of some rows."""
     make = _Maker(seed)
     games = {f"{number:04d}": make.teams() for number in range(245, 340)}
     tables = {
@@ -311,6 +356,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "scoreboard_polls": list(_scoreboard_polls(make, games)),
         **_stored_game_tables(make),
         **_people_tables(make),
+        "feed_replies": list(_feed_replies(_Maker(seed), games)),
     }
     for name, rows in tables.items():
         if name != "roster":
