@@ -7,7 +7,7 @@ import logging
 import threading
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from hoopline import defaults
 from hoopline.models.win_model import BASIC_BOOSTING, CALIBRATED_BOOSTING, Boosting
 from hoopline.plans import careers, game_loads, modelling_tables, predictions
-from hoopline.session import concurrently, small_frame
+from hoopline.scratch import tidying_up
+from hoopline.session import small_frame
 from hoopline.sources.landed import Landing
+from hoopline.sources.tables import BUCKETS
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming.finals import archive_finals
 from hoopline.streaming.runner import await_all
@@ -37,8 +39,6 @@ STAGES = {
     "win_model_train": ("model_dataset_update",),
     "next_slate_predictions": ("model_dataset_update",),
 }
-# The last two stages share no output, and boosting leaves cores idle, so they run side by side.
-MODEL_STAGES = ("win_model_train", "next_slate_predictions")
 DAILY_TABLES = (
     "team_games",
     "team_boxscores",
@@ -60,8 +60,8 @@ FINISHED, FAILED, BLOCKED = "finished", "failed", "blocked"
 class DailySettings:
     """What a run covers. The greatest of ``seasons`` is the current one.
 
-    Equal settings name the same run, so a finished run is not repeated. To load what has landed
-    since on the same day, give another ``label``.
+    Equal settings and input files name the same run, so a finished run is not repeated, and files
+    that land start a new one. Another ``label`` forces that.
     """
 
     seasons: tuple[str, ...] = defaults.SEASONS
@@ -76,7 +76,8 @@ class DailySettings:
 class Stages:
     """The jobs of ``STAGES``, bound to their folders and settings.
 
-    Streams end once they have caught up, unless they are given an interval in ``every``.
+    Streams end once they have caught up, unless they are given an interval in ``every``. A
+    ``league`` limits the advanced and career loads to it.
     """
 
     def __init__(
@@ -85,9 +86,10 @@ class Stages:
         warehouse: Warehouse,
         settings: DailySettings,
         every: str | None = None,
+        league: str | None = None,
     ) -> None:
         self.landing, self.warehouse, self.settings = landing, warehouse, settings
-        self.every = every
+        self.every, self.league = every, league
         self.season = max(settings.seasons)
 
     @property
@@ -102,16 +104,17 @@ class Stages:
         return self.warehouse, self.landing.game_log, self.landing.box_replies
 
     def season_backfill(self) -> None:
-        """Load the current season's game log and tabular box scores."""
-        game_loads.backfill_season(*self._game_feeds(), self.season)
+        """Load the current season's game log and tabular box scores, sparing archived finals."""
+        game_loads.backfill_season(*self._game_feeds(), self.season, keep_archived=True)
 
     def player_advanced_load(self) -> None:
         """Load the current season's wide player and team tables."""
-        game_loads.load_advanced(*self._game_feeds(), self.season)
+        game_loads.load_advanced(*self._game_feeds(), self.season, self.league)
 
     def career_stats_refresh(self) -> None:
         """Rebuild the season lines and career totals of active players."""
-        careers.refresh_careers(self.warehouse, self.landing.roster, self.landing.career_lines)
+        feeds = (self.landing.roster, self.landing.career_lines)
+        careers.refresh_careers(self.warehouse, *feeds, self.league)
 
     def live_scoreboard_snapshot(self) -> None:
         """Keep each league's most recent scoreboard."""
@@ -183,7 +186,8 @@ class _Run:
             self._record(stage, BLOCKED, f"needs {', '.join(missing)}")
             return
         try:
-            getattr(self._stages, stage)()
+            with tidying_up():
+                getattr(self._stages, stage)()
         except Exception as error:
             self.failures.append(error)
             self._record(stage, FAILED, f"{type(error).__name__}: {error}")
@@ -203,21 +207,19 @@ def run_daily(
     input_folder: str,
     output_folder: str,
     settings: DailySettings = DailySettings(),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Run the unfinished ``STAGES`` in order, and return the ``table_counts``.
 
     Each outcome is added to the table ``run_log``. A failed stage blocks those that depend on it;
     the others still run, and the failures are raised together at the end.
     """
-    digest = hashlib.sha256(repr((input_folder, settings)).encode()).hexdigest()
+    landing, warehouse = Landing(spark, input_folder), Warehouse(spark, output_folder, buckets)
+    digest = hashlib.sha256(repr((input_folder, landing.summary(), settings)).encode()).hexdigest()
     run_id = f"{settings.as_of}-{digest[:12]}"
-    # Each run streams from the start, so that archived finals replace what it has backfilled.
-    warehouse = Warehouse(spark, output_folder, f"{output_folder}/_runs/{run_id}")
-    run = _Run(Stages(Landing(spark, input_folder), warehouse, settings), run_id)
+    run = _Run(Stages(landing, warehouse, settings), run_id)
     for stage in STAGES:
-        if stage not in MODEL_STAGES:
-            run.attempt(stage)
-    concurrently(spark, [partial(run.attempt, stage) for stage in MODEL_STAGES])
+        run.attempt(stage)
     if run.failures:
         raise ExceptionGroup(f"run {run_id} is unfinished; start it again", run.failures)
     return table_counts(warehouse)

@@ -1,3 +1,7 @@
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from hoopline.models.win_model import Boosting, WinModel
@@ -7,6 +11,7 @@ from hoopline.queries.daily import FULL_DAILY_RUN_SQL
 from tests.comparing import assert_matches_sql, data_files, rows_of
 from tests.stopping import Stopped
 
+REPLIES = "box_replies.parquet"
 QUICK = DailySettings(basic_boosting=Boosting(trees=2), calibrated_boosting=Boosting(trees=2))
 
 
@@ -35,3 +40,19 @@ def test_a_failed_run_blocks_dependants_and_a_restart_finishes_it(
     before = data_files(warehouse.folder)
     assert rows_of(run_daily(spark, odd_dir, warehouse.folder, QUICK)) == rows_of(counts)
     assert data_files(warehouse.folder) == before
+
+
+def test_a_run_with_the_same_settings_loads_files_that_have_landed_since(
+    spark, odd_dir, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(Stages, "win_model_train", lambda stages: None)
+    folder = Path(shutil.copytree(odd_dir, tmp_path / "landing", ignore=lambda *_: [REPLIES]))
+    replies = pq.read_table(Path(odd_dir, REPLIES))
+    (folder / REPLIES).mkdir()
+    counts = []
+    for number, part in enumerate([replies.slice(200), replies.slice(0, 200)]):
+        pq.write_table(part, folder / REPLIES / f"part-{number}.parquet")
+        result = run_daily(spark, str(folder), warehouse.folder, QUICK)
+        counts.append(rows_of(result))
+    assert counts[0] != counts[1]
+    assert_matches_sql(result, FULL_DAILY_RUN_SQL, odd_dir)
