@@ -12,15 +12,19 @@ from pyspark.sql import SparkSession
 
 from hoopline import defaults
 from hoopline.features.inputs import inputs_for
+from hoopline.models.in_game import InGameModel
 from hoopline.models.win_model import BASIC_BOOSTING, CALIBRATED_BOOSTING, Boosting, WinModel
 from hoopline.plans import careers, game_loads, modelling_tables, predictions
+from hoopline.plans.all_statistics import rebuild_all_statistics
 from hoopline.plans.daily import STAGES, DailySettings, Stages, run_daily
 from hoopline.plans.quarantine import sort_out_replies
+from hoopline.plans.raw_landing import FeedLanding
 from hoopline.queries.catalog import all_queries
 from hoopline.scratch import tidying_up
-from hoopline.session import build_session
+from hoopline.session import build_session, small_frame
 from hoopline.sources.exports import append_to_archive
 from hoopline.sources.landed import Landing
+from hoopline.sources.tables import BUCKETS
 from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming import finals, scoreboards, statistics
 from hoopline.streaming.runner import await_all
@@ -44,8 +48,10 @@ class Commands(Stages):
             saved_model=options.model,
             label=options.label,
         )
-        landing, warehouse = Landing(spark, options.input), Warehouse(spark, options.output)
-        super().__init__(landing, warehouse, settings, options.every)
+        landing = Landing(spark, options.input)
+        warehouse = Warehouse(spark, options.output, options.buckets)
+        super().__init__(landing, warehouse, settings, options.every, options.league)
+        self._teams, self._statistics = options.teams, options.statistics
 
     def _model_folder(self, name: str) -> str:
         return self.settings.saved_model or self.warehouse.model_folder(name)
@@ -53,7 +59,55 @@ class Commands(Stages):
     def daily(self) -> None:
         """Run all stages in order, continuing an unfinished run."""
         folders = (self.landing.folder, self.warehouse.folder)
-        run_daily(self.warehouse.spark, *folders, self.settings).show(truncate=False)
+        counts = run_daily(self.warehouse.spark, *folders, self.settings, self.warehouse.buckets)
+        counts.show(truncate=False)
+
+    def land_raw_feeds(self) -> None:
+        """Decode feed_replies into tables that the other commands can take as their input."""
+        FeedLanding(self.warehouse.spark, self.warehouse.folder).land(self.landing.feed_replies)
+
+    def reload_teams(self) -> None:
+        """Reload the season's games of --teams, or of the teams with a game without a result."""
+        teams = game_loads.teams_lacking_results(self.warehouse)
+        if self._teams:
+            teams = small_frame(self.warehouse.spark, zip(self._teams), "team_id bigint")
+        game_loads.reload_teams(*self._game_feeds(), self.season, teams)
+
+    def all_statistics_rebuild(self) -> None:
+        """Rebuild the modelling tables of --statistics, or of all that the feed sends."""
+        scope = (self.settings.seasons, self.settings.as_of, self._statistics)
+        rebuild_all_statistics(*self._game_feeds(), *scope)
+
+    def train_on_statistics(self) -> None:
+        """Train, test and save a win model on the form of --statistics."""
+        if not self._statistics:
+            raise SystemExit("name the model's inputs with --statistics")
+        predictions.train_on_statistics(
+            self.warehouse.model_dataset_all.read(),
+            self._statistics,
+            self._model_folder(predictions.CUSTOM_MODEL),
+            self.settings.basic_boosting,
+        )
+
+    def explain_predictions(self) -> None:
+        """Explain a saved model's picks of the coming fixtures, without training."""
+        predictions.explain_fixtures(
+            self.warehouse,
+            self.warehouse.team_stats.read(),
+            self.landing.scoreboard_polls,
+            self.settings.as_of,
+            self._model_folder(predictions.CALIBRATED_MODEL),
+        )
+
+    def in_game_model_train(self) -> None:
+        """Learn from finished games how lead and clock decide a game."""
+        model = InGameModel.fit(self.landing.scoreboard_polls)
+        model.save(self.warehouse.spark, self._model_folder(predictions.IN_GAME_MODEL))
+
+    def stream_in_game_probabilities(self) -> None:
+        """Publish the home team's chance at every poll of a game in progress."""
+        inputs = (self.poll_stream, self._model_folder(predictions.IN_GAME_MODEL))
+        await_all([scoreboards.score_games_in_progress(self.warehouse, *inputs, self.every)])
 
     def import_stored(self) -> None:
         """Start the game and modelling tables from the stored_* tables of the input."""
@@ -62,7 +116,8 @@ class Commands(Stages):
 
     def export_profiles(self) -> None:
         """Write the profiles of active players as CSV."""
-        careers.export_profiles(self.warehouse, self.landing.roster, self.landing.player_bios)
+        feeds = (self.landing.roster, self.landing.player_bios)
+        careers.export_profiles(self.warehouse, *feeds, self.league)
 
     def upsert_careers(self) -> None:
         """Replace the career lines of the players that were fetched."""
@@ -109,7 +164,7 @@ class Commands(Stages):
         stream = scoreboards.score_fixtures(
             self.warehouse,
             self.poll_stream,
-            self.warehouse.team_stats.read(),
+            self.warehouse.team_stats.read,
             self._model_folder(predictions.CALIBRATED_MODEL),
             self.settings.as_of,
             self.every,
@@ -150,7 +205,11 @@ def _job_options() -> argparse.ArgumentParser:
     add("--cutoff", type=date.fromisoformat, default=defaults.CATCHUP_CUTOFF, help="of catch-up")
     add("--model", help="folder of a saved model to score with")
     add("--every", help="keep a stream running at this interval, such as '30 seconds'")
-    add("--label", default="", help="tells apart daily runs that have the same settings")
+    add("--label", default="", help="makes a daily run start anew though nothing has changed")
+    add("--league", help="limits the advanced, career and profile loads to one league id")
+    add("--teams", nargs="+", type=int, help="ids of the teams to reload")
+    add("--statistics", nargs="+", help="names as the feed sends them")
+    add("--buckets", type=int, default=BUCKETS, help="partitions of new tables that streams keep")
     for field in fields(Boosting):
         add(f"--{field.name.replace('_', '-')}", type=type(field.default), help="of boosting")
     return options

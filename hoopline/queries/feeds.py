@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from hoopline.analytics import feeds
 from hoopline.defaults import AS_OF, SEASONS
 from hoopline.plans.quarantine import quarantine_log_rows, sort_out_replies
+from hoopline.plans.raw_landing import FeedLanding
 from hoopline.queries import sql_parts as sql
+from hoopline.scratch import new_folder
 from hoopline.sources import box_scores, exports, game_log, scoreboard
 from hoopline.sources.box_replies import VALID
 from hoopline.sources.landed import Landing
-from hoopline.sources.open_statistics import flattened_team_statistics
+from hoopline.sources.open_statistics import flattened_player_statistics, flattened_team_statistics
 from hoopline.sources.warehouse import TEAM_STATISTIC_TYPES, Warehouse
 
 FIRST_ARCHIVE_LOAD = datetime(2026, 3, 10, tzinfo=UTC)
@@ -81,26 +83,103 @@ def team_statistics_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattened_team_statistics(Landing(spark, data_dir).box_replies)
 
 
-TEAM_STATISTICS_FLATTEN_SQL = rf"""
-WITH RECURSIVE {sql.REPLIES},
-tree(game_id, endpoint, home, names, places, node) AS (
-    SELECT game_id, s.endpoint, home, []::VARCHAR[], []::BIGINT[], stat
-    FROM sides s JOIN newest USING (reply_id) WHERE json_type(stat) = 'OBJECT'
+TEAM_STATISTICS_FLATTEN_SQL = f"WITH RECURSIVE {sql.REPLIES}, {sql.TEAM_LEAVES} FROM leaves"
+
+
+def player_statistics_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every player statistic and tabular player column, known or new, one row each."""
+    table = Warehouse.fresh(spark).player_statistics
+    table.overwrite(flattened_player_statistics(Landing(spark, data_dir).box_replies))
+    return table.read()
+
+
+PLAYER_STATISTICS_FLATTEN_SQL = f"""
+WITH RECURSIVE {sql.REPLIES}, {sql.LINES},
+tabular_players AS (
+    SELECT *, {sql.cell("PLAYER_ID")} AS player_id FROM {sql.tabular(0)} WHERE player_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reply_id, player_id ORDER BY place) = 1),
+roots(reply_id, player_id, names, places, node) AS (
+    SELECT reply_id, player_id, []::VARCHAR[], []::BIGINT[], stat
+    FROM nested_players WHERE json_type(stat) = 'OBJECT'
     UNION ALL
-    SELECT game_id, endpoint, home, list_append(names, unnest(json_keys(node))),
-           list_append(places, generate_subscripts(json_keys(node), 1)),
-           coalesce(unnest(json_extract(node, '$.*')), 'null'::JSON)
-    FROM tree WHERE json_type(node) = 'OBJECT'),
-leaves AS (
-    SELECT *, array_to_string(names, '_') AS statistic, node ->> '$' AS written,
-           json_type(node) = 'VARCHAR'
-               AND NOT regexp_full_match(node ->> '$', '-?\d+(\.\d+)?') AS is_text
-    FROM tree WHERE json_type(node) <> 'OBJECT')
-SELECT game_id, endpoint, home, statistic,
-       CASE WHEN NOT is_text THEN try_cast(written AS DOUBLE) END AS number_value,
-       CASE WHEN is_text THEN written END AS text_value
-FROM leaves
-QUALIFY row_number() OVER (PARTITION BY game_id, endpoint, home, statistic ORDER BY places) = 1"""
+    SELECT reply_id, player_id, [header], [list_position(headers, header)],
+           coalesce(json_extract(item, '$[*]')[list_position(headers, header)], 'null'::JSON)
+    FROM (SELECT *, unnest(list_distinct(headers)) AS header FROM tabular_players)
+    WHERE header NOT IN ('PLAYER_ID', 'TEAM_ID', 'GAME_ID', 'PLAYER_NAME')),
+{sql.leaves("reply_id, player_id", "FROM roots SEMI JOIN newest USING (reply_id)")}
+SELECT game_id, endpoint, l.* EXCLUDE (reply_id) FROM newest JOIN leaves l USING (reply_id)"""
+
+
+def raw_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw replies of five feeds as typed tables, and account for every reply."""
+    output = FeedLanding(spark, new_folder(spark).path)
+    output.land(Landing(spark, data_dir).feed_replies)
+    return output.account()
+
+
+_LISTED_ROWS = sql.listed(
+    "reply_id, endpoint, texts, integers, headers",
+    "json_extract(items, '$[*]')",
+    "judged WHERE verdict = 'valid'",
+)
+RAW_FEED_LANDING_SQL = rf"""
+WITH feeds(endpoint, texts, integers) AS (VALUES
+    ('game_log', ['GAME_ID', 'GAME_DATE', 'TEAM_NAME', 'MATCHUP', 'WL'], ['TEAM_ID', 'PTS']),
+    ('roster', ['DISPLAY_FIRST_LAST'], ['PERSON_ID']),
+    ('career', ['SEASON_ID', 'TEAM_ABBREVIATION'], ['TEAM_ID', 'GP', 'PTS', 'REB', 'AST']),
+    ('biography', ['TEAM_NAME', 'POSITION', 'HEIGHT', 'WEIGHT', 'COUNTRY', 'BIRTHDATE',
+                   'DRAFT_YEAR', 'FROM_YEAR', 'TO_YEAR'], []),
+    ('scoreboard', ['gameId', 'gameStatusText', 'homeTeam.teamName', 'awayTeam.teamName'],
+     ['homeTeam.teamId', 'awayTeam.teamId', 'homeTeam.score', 'awayTeam.score'])),
+parsed AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc,
+           json_extract(doc, '$.resultSets[0].headers') AS headers,
+           json_extract(doc, if(endpoint = 'scoreboard', '$.scoreboard.games',
+                                '$.resultSets[0].rowSet')) AS items
+    FROM (SELECT DISTINCT * FROM feed_replies) LEFT JOIN feeds USING (endpoint)),
+judged AS (
+    SELECT *, CASE
+        WHEN texts IS NULL THEN 'unknown_endpoint'
+        WHEN NOT CASE
+            WHEN endpoint IN ('game_log', 'roster')
+            THEN regexp_full_match(request_key, '\d{{4}}-\d\d')
+            WHEN endpoint = 'scoreboard'
+            THEN regexp_full_match(request_key, '\d{{4}}-\d\d-\d\d')
+                AND try_cast(request_key AS DATE) IS NOT NULL
+            ELSE regexp_full_match(request_key, '\d+')
+                AND try_cast(request_key AS BIGINT) IS NOT NULL END
+        THEN 'bad_key'
+        WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'unparsable'
+        WHEN json_type(items) IS DISTINCT FROM 'ARRAY'
+            OR endpoint <> 'scoreboard' AND json_type(headers) IS DISTINCT FROM 'ARRAY'
+        THEN 'bad_shape' ELSE 'valid' END AS verdict
+    FROM parsed),
+cells AS (
+    SELECT *, CASE WHEN endpoint = 'scoreboard' THEN json_extract(item, '$.' || field)
+        ELSE json_extract(item, '$[*]')[list_position(headers ->> '$[*]', field)] END AS cell
+    FROM (SELECT *, unnest(texts || integers) AS field FROM {_LISTED_ROWS})),
+fields AS (
+    SELECT *, CASE WHEN json_type(cell) IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN NULL
+        WHEN field IN texts THEN cell ->> '$'
+        WHEN try_cast(cell ->> '$' AS DECIMAL(38, 10)) % 1 = 0
+        THEN try_cast(cell ->> '$' AS BIGINT)::VARCHAR END AS value
+    FROM cells),
+lines AS (
+    SELECT reply_id, place, count(*) - count(value) AS nulls,
+           sum(try_cast(value AS BIGINT)) FILTER (field = 'PTS' OR field LIKE '%.score') AS pts,
+           CASE endpoint WHEN 'roster' THEN max(value) FILTER (field = 'PERSON_ID')
+               WHEN 'game_log' THEN max(value) FILTER (field = 'TEAM_ID') || ' '
+                   || max(value) FILTER (field = 'GAME_ID')
+               ELSE place::VARCHAR END AS key
+    FROM fields GROUP BY reply_id, endpoint, place),
+landed AS (
+    FROM lines WHERE key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reply_id, key ORDER BY place) = 1)
+SELECT reply_id, endpoint, verdict, count(place) AS rows_landed,
+       if(verdict = 'valid', any_value(json_array_length(items))::BIGINT, 0) - rows_landed
+           AS rows_dropped,
+       coalesce(sum(nulls), 0)::BIGINT AS null_values, coalesce(sum(pts), 0)::BIGINT AS pts
+FROM judged LEFT JOIN landed USING (reply_id) GROUP BY reply_id, endpoint, verdict"""
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

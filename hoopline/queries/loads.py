@@ -1,17 +1,27 @@
 """Queries that run a loading job and return what it wrote."""
 
+from datetime import UTC, datetime
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.defaults import AS_OF, CATCHUP_CUTOFF, CURRENT_SEASON, SEASONS
+from hoopline.functions.numbers import sum_or_zero
 from hoopline.operators.latest import latest_loads
 from hoopline.operators.matchups import MATCHUP_KEY
-from hoopline.plans import game_loads, modelling_tables
+from hoopline.plans import careers, game_loads, modelling_tables
+from hoopline.plans.all_statistics import rebuild_all_statistics
 from hoopline.queries import sql_parts as sql
 from hoopline.schemas import COUNTS
+from hoopline.session import concurrently
+from hoopline.sources.exports import read_profiles
 from hoopline.sources.landed import Landing
+from hoopline.sources.people import named_players
 from hoopline.sources.warehouse import Warehouse
 
+STALE_SINCE = datetime(2026, 3, 12, tzinfo=UTC)
+
 _DATASET_KEY = (*MATCHUP_KEY, "season_year", "game_date", "home")
 _DATASET_RESULT = ("win", "point_diff", *(f"{name}_rolling" for name in COUNTS))
 
@@ -46,8 +56,8 @@ def _log_with_box_totals_sql(condition: str) -> str:
     WHERE season = {sql.SEASON} AND {condition} GROUP BY ALL"""
 
 
-def _flagged(rows: DataFrame, games: DataFrame, flag: str) -> DataFrame:
-    return rows.join(games.withColumn(flag, F.lit(True)), "game_id", "left").fillna(False, [flag])
+def _flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    return rows.join(keys.withColumn(flag, F.lit(True)), keys.columns, "left").fillna(False, [flag])
 
 
 def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +213,148 @@ SELECT {sql.KEY}, game_date, is_new, avg(coalesce(points, 0)) OVER w AS points_r
        coalesce(sum(1 - win) OVER w, 0)::INT AS loss_streak
 FROM {sql.paired("merged")} WINDOW w AS {sql.preceding("team_id", 20)}
 QUALIFY is_new OR bool_or(is_new) OVER w"""
+
+
+def all_statistics_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry every numeric team statistic into modelling tables; its form for each side."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.fresh(spark)
+    rebuild_all_statistics(warehouse, landing.game_log, landing.box_replies, SEASONS, AS_OF)
+    values = ("stat_value", "stat_value_opp", "form_team", "form_opp", "form_diff", "form_ratio")
+    dataset = warehouse.model_dataset_all.read()
+    return dataset.select(*MATCHUP_KEY, "game_date", "endpoint", "statistic", *values)
+
+
+ALL_STATISTICS_DATASET_SQL = f"""
+WITH RECURSIVE {sql.LANDED_STATS}, {sql.TEAM_LEAVES},
+pairs AS (FROM {sql.paired("landed_stats")}),
+carried AS (
+    SELECT DISTINCT endpoint, statistic FROM leaves SEMI JOIN pairs USING (game_id)
+    WHERE number_value IS NOT NULL),
+form AS (
+    SELECT *, avg(stat_value) OVER {sql.preceding("team_id, endpoint, statistic", 20)} AS own,
+           avg(stat_value) OVER {sql.preceding("team_id_opp, endpoint, statistic", 20)} AS conceded
+    FROM (SELECT {sql.KEY}, game_date, endpoint, statistic, coalesce(number_value, 0) AS stat_value
+          FROM (FROM pairs, carried) LEFT JOIN leaves USING (game_id, home, endpoint, statistic)))
+SELECT a.* EXCLUDE (own, conceded), b.stat_value AS stat_value_opp, coalesce(a.own, 0) AS form_team,
+       coalesce(a.conceded, 0) AS form_opp, coalesce(a.own - a.conceded, 0) AS form_diff,
+       coalesce(a.own / nullif(a.conceded + 0.00001, 0), 0) AS form_ratio
+FROM form a JOIN form b USING (game_id, endpoint, statistic) WHERE b.team_id = a.team_id_opp"""
+
+
+def team_games_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the teams with a stored game that lacks its result; all of team_games afterwards."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.fresh(spark)
+    game_loads.import_stored(warehouse, landing, only_latest=True)
+    teams = game_loads.teams_lacking_results(warehouse)
+    feeds = (landing.game_log, landing.box_replies)
+    written = game_loads.reload_teams(warehouse, *feeds, CURRENT_SEASON, teams)
+    side = ["game_id", "team_id"]
+    return _flagged(_log_with_box_totals(warehouse), written.select(*side), "reloaded").select(
+        *side, "game_date", "wl", "pts", "reloaded", "box_pts", "player_lines", "player_pts"
+    )
+
+
+TEAM_GAMES_REPAIR_SQL = f"""
+WITH {sql.CURRENT_LOG}, {sql.REPLIES}, {sql.LINES},
+stored AS (SELECT game_id, team_id, game_date, wl, pts FROM {sql.latest("stored_team_games")}),
+logged AS (
+    SELECT game_id, team_id, game_date, wl, pts FROM current_log
+    WHERE season = {sql.SEASON} AND team_id IN (SELECT team_id FROM stored WHERE wl IS NULL)),
+boxes AS (FROM newest SEMI JOIN logged USING (game_id) WHERE endpoint = 'tabular'),
+teams AS (
+    SELECT game_id, team_id, pts FROM boxes JOIN team_lines USING (reply_id) UNION ALL
+    SELECT game_id, team_id, pts FROM {sql.latest("stored_team_box")}
+    ANTI JOIN boxes USING (game_id)),
+players AS (
+    SELECT game_id, team_id, pts FROM boxes JOIN player_lines USING (reply_id) UNION ALL
+    SELECT game_id, team_id, pts FROM {sql.latest("stored_player_box")}
+    ANTI JOIN boxes USING (game_id))
+SELECT g.*, t.pts AS box_pts, count(p.game_id) AS player_lines,
+       coalesce(sum(p.pts), 0)::BIGINT AS player_pts
+FROM (SELECT *, true AS reloaded FROM logged UNION ALL
+      SELECT *, false FROM stored ANTI JOIN logged USING (game_id, team_id)) g
+LEFT JOIN teams t USING (game_id, team_id) LEFT JOIN players p USING (game_id, team_id)
+GROUP BY ALL"""
+
+
+def league_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the largest league over stale tables; rows and points per table and league."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.fresh(spark)
+    roster = landing.roster
+    feeds = [landing.game_log, landing.box_replies, landing.career_lines, landing.player_bios]
+
+    def load(log, replies, career_lines, bios, league: str | None = None) -> None:
+        loads = [
+            partial(game_loads.load_advanced, warehouse, log, replies, CURRENT_SEASON, league),
+            partial(careers.refresh_careers, warehouse, roster, career_lines, league),
+            partial(careers.export_profiles, warehouse, roster, bios, league),
+        ]
+        concurrently(spark, loads)
+
+    load(*[feed.where(F.col("fetched_at") < STALE_SINCE) for feed in feeds])
+    sizes = roster.groupBy("league_id").agg(F.count_if("is_active").alias("active"))
+    (chosen,) = sizes.selectExpr("min_by(league_id, (-active, league_id))").first()
+    if chosen is not None:
+        load(*feeds, chosen)
+
+    games = game_loads.season_games(landing.game_log, CURRENT_SEASON)
+    players = named_players(roster)
+    scored = {
+        "player_boxscores_adv": (games, "statistics_points"),
+        "team_boxscores_wide": (games, "points"),
+        "player_career_season_stats": (players, "pts"),
+        "player_career_totals": (players, "pts"),
+        "player_profiles": (players, "0"),
+    }
+
+    def by_league(name: str, leagues: DataFrame, points: str) -> DataFrame:
+        table = getattr(warehouse, name, None)
+        rows = table.read() if table else read_profiles(spark, warehouse.folder)
+        return rows.join(leagues, leagues.columns[0]).selectExpr(
+            f"'{name}' AS table_name", "league_id", f"{points} AS pts"
+        )
+
+    return (
+        reduce(DataFrame.unionByName, [by_league(name, *source) for name, source in scored.items()])
+        .groupBy("table_name", "league_id", F.col("league_id").eqNullSafe(chosen).alias("reloaded"))
+        .agg(F.count("*").alias("row_count"), sum_or_zero("pts").alias("pts"))
+    )
+
+
+def _loaded_by_league_sql(condition: str) -> str:
+    """What the three loads give each table and league from the fetches that meet ``condition``."""
+    feeds = ("game_log", "box_replies", "career_lines", "player_bios")
+    return rf"""(
+    WITH {sql.each(f"# AS (FROM main.# WHERE {condition})", feeds)}, {sql.REPLIES}, {sql.LINES},
+    boxes AS (
+        FROM newest JOIN leagues USING (game_id) WHERE endpoint = 'traditional'
+        AND game_id IN (SELECT game_id FROM game_log WHERE season = {sql.SEASON})),
+    seasons AS (
+        FROM {sql.latest("career_lines", "player_id", "fetched_at")} JOIN active USING (player_id)
+        WHERE regexp_matches(season_id, '\d{{4}}'))
+    SELECT 'player_boxscores_adv' AS table_name, league_id, {sql.whole("stat", "points")} AS pts
+    FROM boxes JOIN nested_players USING (reply_id)
+    UNION ALL SELECT 'team_boxscores_wide', league_id, {sql.whole("stat", "points")}
+    FROM boxes JOIN sides USING (reply_id)
+    UNION ALL SELECT 'player_career_season_stats', league_id, pts FROM seasons
+    UNION ALL SELECT 'player_career_totals', league_id, sum(pts)
+    FROM seasons GROUP BY league_id, player_id
+    UNION ALL SELECT 'player_profiles', league_id, 0
+    FROM {sql.latest("player_bios", "player_id", "fetched_at")} JOIN active USING (player_id)
+    WHERE row_no = 0 AND regexp_full_match(from_year, ' *\d{{1,4}} *')
+        AND regexp_full_match(to_year, ' *\d{{1,4}} *'))"""
+
+
+LEAGUE_RELOAD_SQL = f"""
+WITH leagues AS (
+    SELECT game_id, min(league_id) AS league_id FROM game_log WHERE season = {sql.SEASON}
+    GROUP BY game_id),
+active AS (SELECT person_id AS player_id, league_id FROM roster WHERE is_active),
+chosen AS (SELECT league_id FROM active GROUP BY league_id ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT table_name, league_id, reloaded, count(*) AS row_count, coalesce(sum(pts), 0)::BIGINT AS pts
+FROM (SELECT *, true AS reloaded FROM {_loaded_by_league_sql("true")}
+      SEMI JOIN chosen USING (league_id)
+      UNION ALL
+      SELECT *, false FROM {_loaded_by_league_sql(f"fetched_at < '{STALE_SINCE.date()}'")}
+      ANTI JOIN chosen USING (league_id))
+GROUP BY ALL"""

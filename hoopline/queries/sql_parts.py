@@ -82,6 +82,38 @@ def season_form() -> str:
     )
 
 
+def leaves(columns: str, roots: str) -> str:
+    """The table ``leaves`` of JSON values, for a WITH RECURSIVE.
+
+    ``roots`` selects ``columns``, the lists of names and places that lead to a value, and the
+    value.
+    """
+    return rf"""
+    tree({columns}, names, places, node) AS (
+        {roots}
+        UNION ALL
+        SELECT {columns}, list_append(names, unnest(json_keys(node))),
+               list_append(places, generate_subscripts(json_keys(node), 1)),
+               coalesce(unnest(json_extract(node, '$.*')), 'null'::JSON)
+        FROM tree WHERE json_type(node) = 'OBJECT'),
+    leaves AS (
+        SELECT {columns}, statistic,
+               CASE WHEN NOT is_text THEN try_cast(written AS DOUBLE) END AS number_value,
+               CASE WHEN is_text THEN written END AS text_value
+        FROM (SELECT *, array_to_string(names, '_') AS statistic, node ->> '$' AS written,
+                     json_type(node) = 'VARCHAR'
+                         AND NOT regexp_full_match(node ->> '$', '-?\d+(\.\d+)?') AS is_text
+              FROM tree WHERE json_type(node) <> 'OBJECT')
+        QUALIFY row_number() OVER (PARTITION BY {columns}, statistic ORDER BY places) = 1)"""
+
+
+# The leaves of both sides' statistics in the newest replies; needs REPLIES.
+TEAM_LEAVES = leaves(
+    "game_id, endpoint, home",
+    """SELECT game_id, s.endpoint, home, []::VARCHAR[], []::BIGINT[], stat
+    FROM sides s JOIN newest USING (reply_id) WHERE json_type(stat) = 'OBJECT'""",
+)
+
 MATCHUPS = f"""
 stats AS (SELECT DISTINCT * FROM stored_team_stats),
 matchups AS (
@@ -137,17 +169,17 @@ sides AS (
     WHERE endpoint IN ('traditional', 'advanced'))"""
 
 
-def _listed(columns: str, items: str, source: str) -> str:
+def listed(columns: str, items: str, source: str) -> str:
     return f"""(SELECT {columns}, unnest({items}) AS item, generate_subscripts({items}, 1) AS place
         FROM {source})"""
 
 
-def _cell(header: str, sql_type: str = "BIGINT") -> str:
+def cell(header: str, sql_type: str = "BIGINT") -> str:
     return f"try_cast((item ->> '$[*]')[list_position(headers, '{header}')] AS {sql_type})"
 
 
-def _tabular(number: int) -> str:
-    return _listed(
+def tabular(number: int) -> str:
+    return listed(
         f"reply_id, root ->> '$[{number}].headers[*]' AS headers",
         f"json_extract(root, '$[{number}].rowSet[*]')",
         "valid WHERE endpoint = 'tabular'",
@@ -155,7 +187,7 @@ def _tabular(number: int) -> str:
 
 
 def _flat(key: str) -> str:
-    return _listed("reply_id", f"json_extract(root, '$.{key}[*]')", "valid WHERE endpoint = 'flat'")
+    return listed("reply_id", f"json_extract(root, '$.{key}[*]')", "valid WHERE endpoint = 'flat'")
 
 
 _PLAYER_KEYS = ("points", "reboundsTotal", "assists", "steals", "blocks", "turnovers")
@@ -166,7 +198,7 @@ LINES = f"""
 nested_players AS (
     SELECT *, {whole("item", "personId")} AS player_id, {whole("side", "teamId")} AS team_id,
            item -> '$.statistics' AS stat
-    FROM {_listed("reply_id, endpoint, home, side", "json_extract(side, '$.players[*]')", "sides")}
+    FROM {listed("reply_id, endpoint, home, side", "json_extract(side, '$.players[*]')", "sides")}
     WHERE player_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY reply_id, player_id ORDER BY home DESC, place) = 1),
 player_entries(reply_id, place, player_id, team_id, player_name, minutes_played,
@@ -180,10 +212,10 @@ player_entries(reply_id, place, player_id, team_id, player_name, minutes_played,
            item ->> 'name', item ->> 'minutes', {each(whole("item", "#"), _PLAYER_KEYS)}, NULL
     FROM {_flat("playerStats")}
     UNION ALL
-    SELECT reply_id, place, {_cell("PLAYER_ID")}, {_cell("TEAM_ID")},
-           {_cell("PLAYER_NAME", "VARCHAR")}, {_cell("MIN", "VARCHAR")},
-           {each(_cell("#"), ("PTS", "REB", "AST"))}, NULL, NULL, NULL, {_cell("FG_PCT", "DOUBLE")}
-    FROM {_tabular(0)}),
+    SELECT reply_id, place, {cell("PLAYER_ID")}, {cell("TEAM_ID")},
+           {cell("PLAYER_NAME", "VARCHAR")}, {cell("MIN", "VARCHAR")},
+           {each(cell("#"), ("PTS", "REB", "AST"))}, NULL, NULL, NULL, {cell("FG_PCT", "DOUBLE")}
+    FROM {tabular(0)}),
 player_lines AS (
     SELECT * EXCLUDE (place) FROM player_entries WHERE player_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY reply_id, player_id ORDER BY place) = 1),
@@ -196,9 +228,9 @@ team_entries(reply_id, place, team_id, home, team_name, pts, reb, ast, tov, fg_p
            {each(whole("item", "#"), _TEAM_KEYS)}, {real("item", "fieldGoalsPercentage")}
     FROM {_flat("teamStats")}
     UNION ALL
-    SELECT reply_id, place, {_cell("TEAM_ID")}, NULL, {_cell("TEAM_NAME", "VARCHAR")},
-           {each(_cell("#"), ("PTS", "REB", "AST", "TURNOVERS"))}, {_cell("FG_PCT", "DOUBLE")}
-    FROM {_tabular(1)}),
+    SELECT reply_id, place, {cell("TEAM_ID")}, NULL, {cell("TEAM_NAME", "VARCHAR")},
+           {each(cell("#"), ("PTS", "REB", "AST", "TURNOVERS"))}, {cell("FG_PCT", "DOUBLE")}
+    FROM {tabular(1)}),
 team_lines AS (
     SELECT * EXCLUDE (place) FROM team_entries WHERE team_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY reply_id, team_id ORDER BY place) = 1)"""
@@ -231,7 +263,7 @@ listed AS (
            item.home_team.team_id AS home_team_id, item.home_team.team_name AS home_name,
            item.away_team.team_id AS away_team_id, item.away_team.team_name AS away_name,
            item.home_team.score AS home_score, item.away_team.score AS away_score
-    FROM {_listed("poll_id, league_id, board_date, fetched_at", "games", "polls")}
+    FROM {listed("poll_id, league_id, board_date, fetched_at", "games", "polls")}
     WHERE item.game_id IS NOT NULL),
 entries AS (
     SELECT * FROM listed

@@ -1,12 +1,15 @@
 """Queries that run a stream over everything that has landed, and return its final table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.defaults import AS_OF
 from hoopline.features.inputs import ADVANCED_FEATURES
+from hoopline.models.in_game import InGameModel
 from hoopline.models.win_model import STUDY_BOOSTING, fit_boosted
-from hoopline.plans.predictions import advanced_holdout
+from hoopline.plans.predictions import IN_GAME_MODEL, advanced_holdout
 from hoopline.queries import sql_parts as sql
 from hoopline.schemas import COUNTS
 from hoopline.sources.landed import Landing
@@ -14,6 +17,8 @@ from hoopline.sources.warehouse import Warehouse
 from hoopline.streaming import finals, scoreboards, statistics
 from hoopline.streaming.runner import await_all
 
+IN_GAME_TRAINING_END = datetime(2026, 3, 14, tzinfo=UTC)
+
 
 def live_scoreboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's most recent scoreboard, kept from the stream of polls."""
@@ -179,5 +184,16 @@ def stream_fixture_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training, _ = advanced_holdout(team_stats)
     fit_boosted(training, ADVANCED_FEATURES, STUDY_BOOSTING).save(spark, folder)
     polls = landing.stream("scoreboard_polls")
-    await_all([scoreboards.score_fixtures(warehouse, polls, team_stats, folder, AS_OF)])
+    await_all([scoreboards.score_fixtures(warehouse, polls, lambda: team_stats, folder, AS_OF)])
     return warehouse.fixture_predictions.read()
+
+
+def stream_in_game_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the earlier polls, then give the home team's chance at each later live one."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse.fresh(spark)
+    earlier = F.col("fetched_at") < IN_GAME_TRAINING_END
+    folder = warehouse.model_folder(IN_GAME_MODEL)
+    InGameModel.fit(landing.scoreboard_polls.where(earlier)).save(spark, folder)
+    later = landing.stream("scoreboard_polls").where(~earlier)
+    await_all([scoreboards.score_games_in_progress(warehouse, later, folder)])
+    return warehouse.in_game_probabilities.read().drop("fetched_at")

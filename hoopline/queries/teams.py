@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.analytics import ratings, sketches, teams
+from hoopline.analytics import projections, ratings, sketches, teams
+from hoopline.defaults import AS_OF, CURRENT_SEASON
 from hoopline.queries import sql_parts as sql
 from hoopline.sources.landed import Landing
 from hoopline.sources.warehouse import Warehouse
@@ -189,3 +190,10 @@ def cross_league_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five estimated percentiles of each advanced metric per season."""
     return sketches.metric_quantiles(Landing(spark, data_dir).stored_team_stats)
+
+
+def season_finish_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's expected wins this season, and its chance of each place in its league."""
+    landing = Landing(spark, data_dir)
+    rows = projections.season_rows(landing.game_log, landing.stored_team_games, CURRENT_SEASON)
+    return projections.finish_odds(rows, AS_OF)

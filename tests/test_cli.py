@@ -1,6 +1,8 @@
 import pytest
 
 from hoopline import cli
+from hoopline.models.win_model import WinModel
+from hoopline.plans.predictions import CUSTOM_MODEL
 from hoopline.queries.teams import SEASON_STANDINGS_SQL
 from tests.comparing import assert_matches_sql
 
@@ -27,3 +29,22 @@ def test_one_command_trains_and_another_scores_from_the_saved_model(odd_dir, war
     matchup_rows = warehouse.model_dataset.read().count()
     assert warehouse.win_scores.read().count() == matchup_rows
     assert warehouse.matchup_form.read().count() == matchup_rows
+
+
+def test_any_statistic_of_the_feed_can_be_a_model_input(spark, data_dir, warehouse):
+    options = ["--input", data_dir, "--output", warehouse.folder, "--trees", "2", "--statistics"]
+    for command in ("all-statistics-rebuild", "train-on-statistics"):
+        cli.main([command, *options, "estimatedOffensiveRating", "traditional.points"])
+    model = WinModel.load(spark, warehouse.model_folder(CUSTOM_MODEL))
+    assert len(model.features) == 9 and "advanced_estimatedOffensiveRating_diff" in model.features
+    with pytest.raises(ValueError, match="not carried: assists"):
+        cli.main(["train-on-statistics", *options, "assists"])
+
+
+def test_published_picks_are_explained_by_the_saved_model(odd_dir, warehouse):
+    steps = {"import-stored": 0, "next-slate-predictions": 2, "explain-predictions": 0}
+    for command, trees in steps.items():
+        cli.main([command, "--input", odd_dir, "--output", warehouse.folder, f"--trees={trees}"])
+    explained = warehouse.prediction_explanations.read().selectExpr("*", "board_date AS date_used")
+    both = warehouse.predictions_today.read().join(explained, ["league_id", "date_used", "game_id"])
+    assert both.selectExpr("max(abs(home_prob - 100 * probability))").first()[0] <= 0.0051

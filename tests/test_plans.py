@@ -3,11 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hoopline.defaults import CURRENT_SEASON
+from hoopline.operators import timeline
 from hoopline.operators.joins import matching, not_matching
 from hoopline.operators.latest import latest_batch
+from hoopline.plans import game_loads
+from hoopline.plans.quarantine import sort_out_replies
 from hoopline.queries import features, feeds, teams
+from hoopline.sources import box_replies
 
 # With these, a thousand rows behave like a table too large to broadcast.
 AS_IF_LARGE = {
@@ -27,6 +33,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def skewed(spark):
     before = {key: spark.conf.get(key) for key in AS_IF_LARGE}
@@ -72,3 +91,34 @@ def test_features_take_one_narrow_scan_three_shuffles_and_no_python(spark, odd_d
 
 def test_recent_games_are_limited_before_the_shuffle(spark, odd_dir, plan_of):
     assert "20, Partial" in plan_of(teams.team_last_games(spark, odd_dir))
+
+
+@pytest.mark.usefixtures("skewed")
+@pytest.mark.parametrize("max_broadcast", [0, box_replies.MAX_BROADCAST_GAMES])
+def test_season_loads_shuffle_no_raw_bodies(
+    odd, warehouse, written_plans, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(box_replies, "MAX_BROADCAST_GAMES", max_broadcast)
+    for load in (game_loads.backfill_season, game_loads.load_advanced):
+        assert load(warehouse, odd.game_log, odd.read("box_replies"), CURRENT_SEASON).loaded
+    parsing = [plan for plan in written_plans if "parseJson" in plan]
+    assert len(parsing) == 2 and not any("hashpartitioning(request_key" in p for p in parsing)
+
+
+def test_validation_scans_and_parses_the_bodies_once(odd, warehouse, written_plans):
+    sort_out_replies(warehouse, odd.read("box_replies"))
+    assert "".join(written_plans).count("parseJson") == 1
+    assert "".join(written_plans).count("box_replies.parquet") == 1
+
+
+def test_statistics_are_flattened_without_python(spark, odd_dir, plan_of):
+    assert "Python" not in plan_of(feeds.team_statistics_flatten(spark, odd_dir))
+
+
+def test_with_hot_keys_cut_the_teams_are_still_paired_once(
+    spark, odd_dir, plan_of, written_plans, monkeypatch
+):
+    monkeypatch.setattr(timeline, "MIN_SHARE_ROWS", 10)
+    plan = plan_of(features.advanced_features(spark, odd_dir))
+    (pairing,) = written_plans
+    assert "_lead_in" in plan and "explode(sides" not in plan and "explode(sides" in pairing
