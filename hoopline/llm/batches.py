@@ -8,11 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from hoopline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 << 20
 BATCH_BYTES = 16 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
@@ -23,6 +26,15 @@ CLOSING_MARKS = b",.;:!?"
 WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default a batch may hold 64 MB, of which the JVM and each Python worker keep several copies.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries in a row, and the bounds between them."""
     _, offsets, data = values.cast(pa.large_binary()).buffers()
@@ -67,10 +79,18 @@ def balanced(
             room -= bounds[stop] - bounds[start]
             start = stop
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], max_bytes
+                yield _drained(held)
+                room = max_bytes
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join the batches, and give their memory back before work on the result begins."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    pa.default_memory_pool().release_unused()
+    return joined
 
 
 def balanced_arrays(arrays: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm.batches import (
     balanced_arrays,
+    bound_arrow_batches,
     buffers,
     concatenated,
     from_buffers,
@@ -37,7 +38,7 @@ ship_with_tasks(__name__)
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODE_BATCH_BYTES = 8 << 20
+ENCODE_BATCH_BYTES = 6 << 20
 DECODE_BATCH_BYTES = 2 << 20
 NONE = np.iinfo(np.int32).max
 
@@ -49,8 +50,9 @@ def encode(text: Column | str, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     machine that submits the job. Each match of ``pattern``, which must not capture groups, is
     encoded on its own. There are no special tokens. Null and empty texts give an empty binary.
     """
-    ranks = read_ranks(ranks_file)
-    tables = SparkSession.active().sparkContext.broadcast((_by_id(ranks), *_merge_tables(ranks)))
+    spark, ranks = SparkSession.active(), read_ranks(ranks_file)
+    bound_arrow_batches(spark)
+    tables = spark.sparkContext.broadcast((_by_id(ranks), *_merge_tables(ranks)))
 
     def bpe_encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(*tables.value, pattern)
@@ -62,7 +64,9 @@ def encode(text: Column | str, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
 
 def decode(ids: Column | str, ranks_file: str) -> Column:
     """The bytes that a binary of ids stands for. Null gives none; an unknown id fails the job."""
-    tokens = SparkSession.active().sparkContext.broadcast(_by_id(read_ranks(ranks_file)))
+    spark = SparkSession.active()
+    bound_arrow_batches(spark)
+    tokens = spark.sparkContext.broadcast(_by_id(read_ranks(ranks_file)))
 
     def bpe_decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = np.append(tokens.value.is_valid().to_numpy(zero_copy_only=False), False)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopline.llm.batches import balanced
+from hoopline.llm.batches import balanced, bound_arrow_batches
 from hoopline.llm.components import connected_components
 from hoopline.llm.expressions import whole_text
 from hoopline.llm.frames import IdSet, broadcast_if_small
@@ -60,6 +60,7 @@ def near_duplicates(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
+    bound_arrow_batches(docs.sparkSession)
     bands = Bands(threshold)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoopline.llm.batches import bound_arrow_batches
 from hoopline.llm.expressions import whole_text
 from hoopline.scratch import spilled
 from hoopline.session import collect_at_most, ship_with_tasks
@@ -79,6 +80,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     Repeated rows count as often as they occur.
     """
     spark = docs.sparkSession
+    bound_arrow_batches(spark)
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(
         F.xxhash64("doc_id").alias("lot"), "lang", whole_text("text").alias("text")
     )

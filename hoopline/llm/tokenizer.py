@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hoopline.llm.batches import (
     BATCH_BYTES,
     balanced_arrays,
+    bound_arrow_batches,
     bounds_of,
     concatenated,
     from_buffers,
@@ -68,8 +69,9 @@ def _apply(
     path = Path(vocabulary)
     if path.suffix not in _LOADERS:
         raise ValueError(f"expected a .json or .model vocabulary, not {vocabulary}")
-    load = _LOADERS[path.suffix]
-    content = SparkSession.active().sparkContext.broadcast(path.read_bytes())
+    spark, load = SparkSession.active(), _LOADERS[path.suffix]
+    bound_arrow_batches(spark)
+    content = spark.sparkContext.broadcast(path.read_bytes())
 
     def tokenize(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _Tokenizer(load(content.value))
