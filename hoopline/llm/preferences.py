@@ -73,8 +73,7 @@ def format_preferences(
     sides = {"prompt": shared, **{side: ~shared & F.col(side) for side in ("chosen", "rejected")}}
     gathered = {side: F.collect_list(F.when(on, F.col("place"))) for side, on in sides.items()}
     parts = (
-        merged.hint("rebalance")
-        .join(as_lookup(forks), "pair")
+        merged.join(as_lookup(forks), "pair")
         .groupBy(F.col("pair.conv_id").alias("conv_id"), part.alias("part"), "trainable")
         .agg(*(F.sort_array(messages).alias(side) for side, messages in gathered.items()))
     )
