@@ -63,7 +63,7 @@ def test_every_field_arrives_under_the_feeds_own_name(spark, output, tmp_path):
     assert landed("roster") == [(9, "Ada Quill", "00", True)]
     assert landed("career_lines") == [(9, 0, "22003", 5, "NEW", 1, 2, 3, 4)]
     assert landed("player_bios") == [(9, 0, *biography.values())]
-    games = [("007", "Q1 3:00", (5, "Newts", 12), (5, "Newts", 12)), None]
+    games = [("007", "Q1 3:00", (5, "Newts", 12), (5, "Newts", 12)), (None,) * 4]
     assert landed("scoreboard_polls") == [(4, "00", date(2026, 3, 5), games)]
     assert [row[2:] for row in rows_of(output.account())] == [
         ("valid", 1, 2, 0, 99),
