@@ -37,6 +37,13 @@ ship_with_tasks(__name__)
 
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Where Unicode has added letters and digits since version 16. tiktoken does not take them for such.
+NEWER_CODE_POINTS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6
+187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF
+2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
 
 ENCODE_BATCH_BYTES = 6 << 20
 DECODE_BATCH_BYTES = 2 << 20
@@ -164,13 +171,14 @@ class _Encoder:
         pattern: str,
     ) -> None:
         self._tokens, self._byte_ids, self._pairs, self._merged = tokens, byte_ids, pairs, merged
-        self._matches = regex.compile(pattern).findall
+        self._pattern = pattern
         # The cuts between words are known to be safe for this pattern only.
         self._split = split_words if pattern == SPLIT_PATTERN else uncut
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = self._split(texts)
-        matches = map(self._matches, words.distinct.to_numpy(zero_copy_only=False))
+        pattern = _compiled(self._pattern, words.distinct)
+        matches = map(pattern.findall, words.distinct.to_numpy(zero_copy_only=False))
         matches = pa.array(matches, pa.large_list(pa.large_string()))
         pieces = matches.flatten().cast(pa.large_binary()).dictionary_encode()
         by_piece = self._merge(pieces.dictionary)
@@ -226,6 +234,15 @@ class _Encoder:
         return np.where(self._pairs[found] == pairs, self._merged[found], NONE)
 
 
+def _compiled(pattern: str, texts: pa.Array) -> regex.Pattern:
+    """The pattern, with its letters and digits narrowed if ``texts`` have any that are too new."""
+    ends = (span.split("-") for span in NEWER_CODE_POINTS.split())
+    newer = "[" + "".join("-".join(chr(int(end, 16)) for end in span) for span in ends) + "]"
+    if not pc.any(pc.match_substring_regex(texts, newer)).as_py():
+        return regex.compile(pattern)
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{newer}]", pattern), regex.VERSION1)
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of a run of pairs that overlap, as in "aaaa", every other one from the left."""
     overlapping = after[positions[:-1]] == positions[1:]

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def test_odd_texts_and_very_long_pre_tokens(spark, ranks_file):
     assert_encodes_like_tiktoken(spark, texts, ranks_file)
 
 
+def test_every_letter_and_digit_splits_as_in_tiktoken(spark, ranks_file):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    assert_encodes_like_tiktoken(spark, ["'s".join(characters)], ranks_file)
+
+
 def test_another_split_pattern(spark, ranks_file):
     assert_encodes_like_tiktoken(spark, ODD_TEXTS, ranks_file, r"\S+\s*|\s+")
 
