@@ -7,17 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hoopline.functions.nested import evaluated_once
+
+# Binds a value to a name. Written inside a lambda, it would be evaluated again for each element.
+let = evaluated_once
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty instead of null."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Written inside a lambda, it would be evaluated for each element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indexes(count: Column) -> Column:
     """The integers from 0 to below ``count``; none if that is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hoopline.llm.batches import bound_arrow_batches
 from hoopline.llm.expressions import whole_text
 from hoopline.scratch import spilled
-from hoopline.session import collect_at_most, ship_with_tasks
+from hoopline.session import collect_at_most, ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,9 @@ SHARD_ROWS = 2_000
 CALIBRATION_EVERY = 5
 TEMPERATURES = np.geomspace(0.02, 20, 121)
 
+_SAVED_COLUMNS = """languages array<string>, longest_ngram int, idf array<float>,
+    log_priors array<double>, temperature double, cells array<long>, weights array<float>"""
+
 
 @dataclass(frozen=True)
 class Training:
@@ -104,6 +107,22 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
         return replace(model, temperature=_fit_temperature(sample.where("aside"), model))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write the model to a new Parquet folder, as one row with only the weights that are not 0."""
+    cells = np.flatnonzero(model.weights)
+    row = (model.languages, model.longest_ngram, model.idf, model.log_priors, model.temperature)
+    saved = small_frame(spark, [(*row, cells, model.weights.flat[cells])], _SAVED_COLUMNS)
+    saved.write.parquet(folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    (row,) = spark.read.schema(_SAVED_COLUMNS).parquet(folder).collect()
+    weights = np.zeros((len(row.idf), len(row.languages)), np.float32)
+    weights.flat[row.cells] = row.weights
+    arrays = (np.array(row.idf, np.float32), weights, np.array(row.log_priors))
+    return LanguageModel(tuple(row.languages), row.longest_ngram, *arrays, row.temperature)
+
+
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the likeliest language, ``lang``, and its probability, ``score``.
 

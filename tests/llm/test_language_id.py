@@ -8,7 +8,9 @@ from hoopline.llm.language_id import (
     Training,
     fit_language_model,
     keep_identified,
+    load_language_model,
     predict_language,
+    save_language_model,
 )
 from hoopline.session import small_frame
 from tests.llm.texts import ODD_TEXTS, documents, values, with_clashing_columns
@@ -86,6 +88,12 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
             assert (lang, score) == ("und", 0)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    save_language_model(spark, model, str(tmp_path / "model"))
+    loaded = load_language_model(spark, str(tmp_path / "model"))
+    assert all(loaded.best(text) == model.best(text) for _, text, _ in written(3, 100, 5))
+
+
 def test_filtering_by_language_and_score(spark, model):
     docs = with_clashing_columns(documents(spark, ["vovo rivo", "züzü pezü", "ka", None, "42"]))
     assert [row.doc_id for row in keep_identified(docs, model, 0.9).collect()] == [0, 1]
