@@ -7,6 +7,7 @@ empty table passes through every stage; the operators' docstrings say more about
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from hoopline.llm.packing import pack_documents
 from hoopline.llm.pii import mask_personal_data
 from hoopline.llm.queries import END_ID, PACKING_VOCABULARY, read_documents
 from hoopline.llm.tokenizer import vocabulary_path
-from hoopline.scratch import materialize_only
+from hoopline.scratch import materialize_only, tidying_up
+from hoopline.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +66,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in the folder ``sf_dir``."""
 
-    def last_stage() -> DataFrame:
-        docs = read_documents(spark, sf_dir)
-        for _, stage in STAGES[:-1]:
-            docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
-        return STAGES[-1][1](spark, docs, sf_dir)
+    def through(count: int) -> DataFrame:
+        if count == 1:
+            docs = read_documents(spark, sf_dir)
+        else:
+            # Once a stage's result is written, the results before it are removed.
+            docs = materialize_only(spark, partial(through, count - 1))
+        return STAGES[count - 1][1](spark, docs, sf_dir)
 
-    return materialize_only(spark, last_stage)
+    return through(len(STAGES))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the pieces")
+    options = parser.parse_args()
+    with tidying_up():
+        run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
