@@ -83,7 +83,7 @@ class Commands(Stages):
         if not self._statistics:
             raise SystemExit("name the model's inputs with --statistics")
         predictions.train_on_statistics(
-            self.warehouse.model_dataset_all.read(),
+            self.warehouse,
             self._statistics,
             self._model_folder(predictions.CUSTOM_MODEL),
             self.settings.basic_boosting,

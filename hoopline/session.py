@@ -25,6 +25,9 @@ SETTINGS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and streams repeat a few hundred plans. Have all sessions share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes wide feature plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
