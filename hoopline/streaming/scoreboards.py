@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextvars import Context
+from contextvars import copy_context
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -147,12 +147,13 @@ def score_fixtures(
         "picked_team_id": pick(probability, F.col("home_team_id"), F.col("away_team_id")),
     }
     forms: dict[date, ServingForm] = {}
+    caller = copy_context()
 
     def apply(changed: DataFrame) -> None:
         day = max([changed.agg(F.max(today)).first()[0] or as_of, *forms])
         if day not in forms:
-            # In a context of its own, so that it is not tidied away with this batch.
-            forms[day] = Context().run(ServingForm.as_of(read_team_stats(), day).materialized)
+            # It serves later batches too, so it is tidied up with the caller's intermediates.
+            forms[day] = caller.run(ServingForm.as_of(read_team_stats(), day).materialized)
         scored = model.score(forms[day].inputs(scoreboard.fixtures(changed)))
         warehouse.fixture_predictions.replace(scored.withColumns(published), BOARD_KEY, changed)
 
