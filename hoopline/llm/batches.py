@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,9 @@ TRANSFER_BYTES = 4 << 20
 BATCH_BYTES = 16 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
+# A batch is scanned, and its results are built, in steps of these sizes.
+WINDOW_BYTES = 1 << 18
+PART_WORDS = 1 << 17
 
 ASCII_SPACES = b" \t\n\v\f\r"
 CLOSING_MARKS = b",.;:!?"
@@ -83,16 +87,23 @@ def balanced(
                 room = max_bytes
     if held:
         yield _drained(held)
+    release_memory()
 
 
 def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Join the batches, and give their memory back before work on the result begins."""
     joined = pa.concat_batches(held)
     held.clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return joined
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def balanced_arrays(arrays: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
     """Like ``balanced``, for one column alone."""
     batches = (pa.record_batch({"value": array}) for array in arrays)
@@ -106,24 +117,32 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    def in_parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The codes and bounds of a few texts at a time, to keep what is built on them small."""
+        firsts = np.searchsorted(self.bounds, np.arange(0, len(self.codes), PART_WORDS))
+        for first, stop in pairwise(sorted({0, *firsts, len(self.bounds) - 1})):
+            bounds = self.bounds[first : stop + 1]
+            yield self.codes[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+    def joined(self, by_word: pa.Array) -> Iterator[pa.Array]:
+        """For each text, the binaries of its words in a row."""
+        return (concatenated(by_word, *part).cast(pa.binary()) for part in self.in_parts())
+
 
 def split_words(texts: pa.Array) -> Words:
     """Cut texts where no token can span the cut, so that each distinct word is encoded once.
 
     A cut goes before ASCII white space that follows anything but white space, and before a closing
-    mark that follows an ASCII letter. A word thus keeps the white space that leads it.
+    mark that follows a small ASCII letter. A word thus keeps the white space that leads it.
     """
     data, text_bounds = buffers(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    spaces = 1 + np.flatnonzero(_one_of(data[1:], ASCII_SPACES) & (data[:-1] > ord(" ")))
-    cut[spaces] = (data[spaces - 1] < 0x80) | ~_one_of(data[spaces - 2], WIDE_SPACE_BYTES)
-    marks = 1 + np.flatnonzero(_one_of(data[1:], CLOSING_MARKS))
-    cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
-    cut[text_bounds] = True
-    cuts = np.flatnonzero(cut)
-    words = from_buffers(data, cuts).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_string())
-    return Words(distinct, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
+    windows = range(0, len(data) + 1, WINDOW_BYTES)
+    cuts = np.concatenate([_cuts(data, text_bounds, start) for start in windows])
+    pieces = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, pieces).dictionary_encode()
+    release_memory()
+    bounds = np.searchsorted(cuts, text_bounds.astype(np.int32))
+    return Words(words.dictionary, words.indices.to_numpy(), bounds)
 
 
 def uncut(texts: pa.Array) -> Words:
@@ -132,5 +151,18 @@ def uncut(texts: pa.Array) -> Words:
     return Words(whole.dictionary, whole.indices.to_numpy(), np.arange(len(texts) + 1))
 
 
+def _cuts(data: np.ndarray, text_bounds: np.ndarray, start: int) -> np.ndarray:
+    """The cuts and text bounds in the window that begins at ``start``."""
+    window, cut = data[start : start + WINDOW_BYTES], np.zeros(WINDOW_BYTES, bool)
+    spaces = np.flatnonzero(_one_of(window, ASCII_SPACES))
+    last, second_last = (data.take(start + spaces - back, mode="clip") for back in (1, 2))
+    cut[spaces] = (last > ord(" ")) & ((last < 0x80) | ~_one_of(second_last, WIDE_SPACE_BYTES))
+    marks = np.flatnonzero(_one_of(window, CLOSING_MARKS))
+    last = data.take(start + marks - 1, mode="clip")
+    cut[marks] = (last >= ord("a")) & (last <= ord("z"))
+    cut[text_bounds[(text_bounds >= start) & (text_bounds < start + WINDOW_BYTES)] - start] = True
+    return (start + np.flatnonzero(cut)).astype(np.int32)
+
+
 def _one_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(b in wanted for b in range(256))), bool)

@@ -64,7 +64,7 @@ def encode(text: Column | str, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     def bpe_encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(*tables.value, pattern)
         for texts in balanced_arrays(arrays, ENCODE_BATCH_BYTES):
-            yield encoder.encode(texts).cast(pa.binary())
+            yield from encoder.encode(texts)
 
     return F.arrow_udf(bpe_encode, "binary")(whole_text(text))
 
@@ -175,7 +175,7 @@ class _Encoder:
         # The cuts between words are known to be safe for this pattern only.
         self._split = split_words if pattern == SPLIT_PATTERN else uncut
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         words = self._split(texts)
         pattern = _compiled(self._pattern, words.distinct)
         matches = map(pattern.findall, words.distinct.to_numpy(zero_copy_only=False))
@@ -183,7 +183,7 @@ class _Encoder:
         pieces = matches.flatten().cast(pa.large_binary()).dictionary_encode()
         by_piece = self._merge(pieces.dictionary)
         by_word = concatenated(by_piece, pieces.indices.to_numpy(), matches.offsets.to_numpy())
-        return concatenated(by_word, words.codes, words.bounds)
+        return words.joined(by_word)
 
     def _merge(self, pieces: pa.Array) -> pa.Array:
         """The ids of each pre-token. Nodes without an id stand before, between and after them."""

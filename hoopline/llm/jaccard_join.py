@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 250_000
 HOT_SETS = 100_000
 # What a document weighs in a block besides its shingles.
 DOCUMENT_SHINGLES = 32

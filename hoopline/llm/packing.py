@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopline.llm.batches import BATCH_BYTES
 from hoopline.llm.tokenizer import ID_TYPE, token_ids
 from hoopline.session import ship_with_tasks
 
@@ -24,7 +25,9 @@ ship_with_tasks(__name__)
 
 SEQUENCE_TOKENS = 2048
 # With so many documents packed together, about a thousandth of the room stays unused.
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 5_000
+# While the JVM shuffles and sorts ids, the tokenizer trades some speed for less memory.
+SHUFFLING_BATCH_BYTES = 4 << 20
 
 NEW_SEQUENCE, NO_SEQUENCE = 1 << 60, 1 << 61
 
@@ -33,12 +36,16 @@ def pack_documents(
     docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """The rows of ``cut_pieces``, placed by ``pack_pieces``."""
-    pieces = cut_pieces(docs, vocabulary, end_id, max_tokens)
+    pieces = cut_pieces(docs, vocabulary, end_id, max_tokens, SHUFFLING_BATCH_BYTES)
     return pack_pieces(pieces, shards_for(docs), max_tokens)
 
 
 def cut_pieces(
-    docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    vocabulary: str,
+    end_id: int,
+    max_tokens: int = SEQUENCE_TOKENS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Tokenize each document, append ``end_id`` and cut it so that only its first piece is short.
 
@@ -47,7 +54,8 @@ def cut_pieces(
     even if it is repeated or its id is null.
     """
     width = ID_TYPE.itemsize
-    ids = F.concat(token_ids("text", vocabulary), F.lit(end_id.to_bytes(width, "little")))
+    ending = F.lit(end_id.to_bytes(width, "little"))
+    ids = F.concat(token_ids("text", vocabulary, batch_bytes), ending)
     total = (F.length("ids") / width).cast("int")
 
     def piece(end):

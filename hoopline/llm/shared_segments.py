@@ -28,8 +28,8 @@ from hoopline.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-SCAN_BATCH_BYTES = 4 << 20
-BUCKET_SIGNATURES = 1_000_000
+SCAN_BATCH_BYTES = 2 << 20
+BUCKET_SIGNATURES = 500_000
 # Any further hot signatures take the ordinary way, which is as exact but less evenly spread.
 MAX_HOT_SIGNATURES = 1_000_000
 HOT_IN_SAMPLE = 20

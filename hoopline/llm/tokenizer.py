@@ -25,8 +25,8 @@ from hoopline.llm.batches import (
     balanced_arrays,
     bound_arrow_batches,
     bounds_of,
-    concatenated,
     from_buffers,
+    release_memory,
     split_words,
     uncut,
 )
@@ -36,7 +36,7 @@ from hoopline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-LIBRARY_CALL_BYTES = 64 << 10
+LIBRARY_CALL_BYTES = 32 << 10
 # Has every kind of cut, beside the characters that tokenizers like to join across one.
 PROBE_TEXT = "It's 12 o'clock,sharp.\n\n  Two  words;\tthen (more)!?\r\nA.b ... été \n end. "
 
@@ -60,7 +60,7 @@ def token_ids(text: Column | str, vocabulary: str, batch_bytes: int = BATCH_BYTE
 
 
 def _apply(
-    method: Callable[[_Tokenizer, pa.Array], pa.Array],
+    method: Callable[[_Tokenizer, pa.Array], Iterator[pa.Array]],
     result_type: str,
     text: Column | str,
     vocabulary: str,
@@ -76,7 +76,9 @@ def _apply(
     def tokenize(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _Tokenizer(load(content.value))
         for texts in balanced_arrays(arrays, batch_bytes):
-            yield method(tokenizer, texts)
+            yield from method(tokenizer, texts)
+        tokenizer = texts = None
+        release_memory()
 
     return F.arrow_udf(tokenize, result_type)(whole_text(text))
 
@@ -111,19 +113,19 @@ class _Tokenizer:
         by_word = chain.from_iterable(encode(probe.distinct.take(probe.codes).to_pylist()))
         self._split = split_words if [list(by_word)] == encode([PROBE_TEXT]) else uncut
 
-    def counts(self, texts: pa.Array) -> pa.Array:
+    def counts(self, texts: pa.Array) -> Iterator[pa.Array]:
         words = self._split(texts)
         sizes = np.fromiter(map(len, chain.from_iterable(self._encoded(words.distinct))), np.int32)
-        return pa.array(np.diff(bounds_of(sizes[words.codes])[words.bounds]))
+        for codes, bounds in words.in_parts():
+            yield pa.array(np.diff(bounds_of(sizes[codes])[bounds]))
 
-    def ids(self, texts: pa.Array) -> pa.Array:
+    def ids(self, texts: pa.Array) -> Iterator[pa.Array]:
         words = self._split(texts)
         sizes, ids = [], [np.empty(0, ID_TYPE)]
         for lists in self._encoded(words.distinct):
             sizes.extend(map(len, lists))
             ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-        by_word = from_buffers(np.concatenate(ids), bounds_of(sizes))
-        return concatenated(by_word, words.codes, words.bounds).cast(pa.binary())
+        return words.joined(from_buffers(np.concatenate(ids), bounds_of(sizes)))
 
     def _encoded(self, words: pa.Array) -> Iterator[list[list[int]]]:
         for some in balanced_arrays([words], LIBRARY_CALL_BYTES):
