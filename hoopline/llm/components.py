@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.llm.frames import materialize_narrow
 from hoopline.operators.joins import as_lookup
-from hoopline.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, about: float = 0) -> DataFrame:
     """Follow links from ``doc_id`` to a smaller ``component_id`` to each component's least id.
 
     The result has those two columns, and one row for every linked id but the least of a component.
+    ``about`` is a rough bound on the number of links, by which intermediate files are sized.
     """
-    edges = materialize(links.select("doc_id", "component_id").distinct())
+    edges = materialize_narrow(links.select("doc_id", "component_id").distinct(), about)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = materialize_narrow(step(edges), about)
     return edges
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,19 @@ from hoopline.scratch import materialize
 from hoopline.session import shuffle_partitions
 
 MAX_BROADCAST_ENTRIES = 1_000_000
+FILE_ROWS = 500_000
+# A row of ids is at least this many times smaller than a document.
+NARROWNESS = 32
+
+
+def materialize_narrow(rows: DataFrame, about: float = 0) -> DataFrame:
+    """Materialize rows of a few numbers in fewer files than shuffles that are sized for texts give.
+
+    ``about`` is a rough bound on the number of rows, if one is known.
+    """
+    spark = rows.sparkSession
+    least = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // NARROWNESS)
+    return materialize(rows.coalesce(max(least, math.ceil(about / FILE_ROWS))))
 
 
 def broadcast_if_small(rows: DataFrame, entries: int) -> DataFrame:
@@ -25,7 +39,7 @@ class IdSet:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        ids = materialize(rows.select("doc_id").distinct())
+        ids = materialize_narrow(rows.select("doc_id").distinct())
         self._ids = broadcast_if_small(ids, ids.count())
 
     def among(self, docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hoopline.llm.batches import balanced, bound_arrow_batches
 from hoopline.llm.components import connected_components
 from hoopline.llm.expressions import whole_text
-from hoopline.llm.frames import IdSet, broadcast_if_small
+from hoopline.llm.frames import IdSet, broadcast_if_small, materialize_narrow
 from hoopline.llm.pigeonhole import Bands, merged_labels
 from hoopline.llm.shared_segments import SCAN_BATCH_BYTES, choose_segments
 from hoopline.llm.shingles import mix, shingle_sets
@@ -66,10 +66,10 @@ def near_duplicates(
     texts = texts.where("doc_id IS NOT NULL")
 
     def compute() -> DataFrame:
-        sizes, anchors = choose_segments(texts, shingle_words, bands, hot_sets)
-        members = materialize(_cells(anchors, block_shingles))
+        sizes, anchors, about = choose_segments(texts, shingle_words, bands, hot_sets)
+        members = _cells(anchors, block_shingles, about)
         needed = IdSet(members).among(texts).withColumn("text_key", F.xxhash64("text"))
-        join = _BlockJoin(materialize(needed), shingle_words, threshold, block_shingles)
+        join = _BlockJoin(materialize(needed), shingle_words, threshold, block_shingles, about)
         return sizes.join(join.components(members), "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
@@ -85,24 +85,25 @@ def drop_near_duplicates(
     return IdSet(groups.where("component_id < doc_id")).removed_from(docs)
 
 
-def _cells(anchors: DataFrame, block_shingles: int) -> DataFrame:
+def _cells(anchors: DataFrame, block_shingles: int, about: float) -> DataFrame:
     """Rows of ``doc_id``, ``cell``, the document's ``weight`` and the cell's number of ``blocks``.
 
     All who chose an anchor go to one cell: the least anchor that any of them chose. Near copies
     thus meet once, however many subsets they share, and yet cells do not chain up without end.
     """
     least = F.min("anchor").over(Window.partitionBy("doc_id"))
-    anchors = materialize(anchors.withColumn("least", least))
+    anchors = materialize_narrow(anchors.withColumn("least", least), about)
     homes = anchors.groupBy("anchor").agg(
         F.min("least").alias("cell"), (F.min("doc_id") < F.max("doc_id")).alias("shared")
     )
-    members = materialize(
+    members = (
         anchors.join(as_lookup(homes.where("shared")), "anchor")
         .groupBy("doc_id", "cell")
         .agg((F.max("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
+        .transform(materialize_narrow, about)
     )
     blocks = members.groupBy("cell").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
-    return members.join(as_lookup(blocks), "cell")
+    return materialize_narrow(members.join(as_lookup(blocks), "cell"), about)
 
 
 def _own_block(count: Column | str) -> Column:
@@ -114,8 +115,10 @@ def _all_blocks(count: str) -> Column:
 
 
 class _BlockJoin:
-    def __init__(self, texts: DataFrame, width: int, threshold: float, block_shingles: int) -> None:
-        self._texts, self._width = texts, width
+    def __init__(
+        self, texts: DataFrame, width: int, threshold: float, block_shingles: int, about: float
+    ) -> None:
+        self._texts, self._width, self._about = texts, width, about
         self._threshold, self._block_shingles = threshold, block_shingles
 
     def components(self, members: DataFrame) -> DataFrame:
@@ -129,11 +132,11 @@ class _BlockJoin:
         )
         seats = members.withColumn("block", F.explode(blocks))
         seats = seats.withColumns({"task": task, "component_id": F.col("doc_id")})
-        found = connected_components(self._links(seats))
+        found = connected_components(self._links(seats), self._about)
         if most_blocks == 1:
             return found
         across = self._links(self._stray_seats(members.where("blocks > 1"), found))
-        return connected_components(found.union(across))
+        return connected_components(found.union(across), self._about)
 
     def _stray_seats(self, members: DataFrame, found: DataFrame) -> DataFrame:
         """Seat the members outside their cell's main component with all that they may link to."""
@@ -143,9 +146,9 @@ class _BlockJoin:
         counts = labelled.groupBy("cell", "component_id").count()
         mains = counts.groupBy("cell").agg(F.max(F.struct("count", "component_id")).alias("main"))
         stray = F.col("component_id") != F.col("main.component_id")
-        labelled = materialize(labelled.join(as_lookup(mains), "cell").withColumn("stray", stray))
+        labelled = self._kept(labelled.join(as_lookup(mains), "cell").withColumn("stray", stray))
         labelled = matching(labelled, labelled.where("stray"), ["cell"])
-        labelled = materialize(labelled.join(self._leeway(labelled), ["doc_id", "cell"]))
+        labelled = self._kept(labelled.join(self._leeway(labelled), ["doc_id", "cell"]))
 
         limits = labelled.groupBy("cell").agg(
             F.min("private").alias("least_private"),
@@ -154,7 +157,7 @@ class _BlockJoin:
         left = (
             labelled.join(as_lookup(limits), "cell")
             .where("room >= least_private AND (stray OR private <= most_room)")
-            .transform(materialize)
+            .transform(self._kept)
         )
         stray_weight = F.when(F.col("stray"), F.col("weight"))
         block_counts = left.groupBy("cell").agg(
@@ -207,8 +210,11 @@ class _BlockJoin:
             .agg(F.min("private").alias("private"), F.max(room).alias("room"))
         )
 
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return materialize_narrow(rows, self._about)
+
     def _with_texts(self, rows: DataFrame) -> DataFrame:
-        rows = materialize(rows)
+        rows = self._kept(rows)
         return self._texts.join(broadcast_if_small(rows, rows.count()), "doc_id")
 
     def _links(self, seats: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hoopline.llm.batches import balanced, bounds_of
+from hoopline.llm.frames import materialize_narrow
 from hoopline.llm.pigeonhole import Bands
 from hoopline.llm.shingles import mix, shingle_sets
-from hoopline.scratch import materialize, spilled
 from hoopline.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -51,15 +51,19 @@ _PARCEL = pa.schema(
 
 
 class Choices(NamedTuple):
-    """All documents' ``n_shingles``, and with those the ``anchor`` of each shared subset chosen."""
+    """All documents' ``n_shingles``, and with those the ``anchor`` of each shared subset chosen.
+
+    No table derived from these has more rows than there are ``signatures``, which is an estimate.
+    """
 
     sizes: DataFrame
     anchors: DataFrame
+    signatures: float
 
 
 def choose_segments(texts: DataFrame, width: int, bands: Bands, hot_sets: int) -> Choices:
     """A signature counts as hot if about ``hot_sets`` or more sets have it."""
-    hot, total = _survey(texts, width, bands, min(1.0, HOT_IN_SAMPLE / hot_sets))
+    hot, total = _estimates(texts, width, bands, min(1.0, HOT_IN_SAMPLE / hot_sets))
     buckets = max(math.ceil(total / BUCKET_SIGNATURES), shuffle_partitions(texts.sparkSession))
     hot = texts.sparkSession.sparkContext.broadcast(hot)
 
@@ -76,8 +80,8 @@ def choose_segments(texts: DataFrame, width: int, bands: Bands, hot_sets: int) -
             yield from _filled(parcels, _PARCEL).to_batches()
 
     parcels = texts.mapInArrow(post, from_arrow_schema(_PARCEL))
-    findings = materialize(
-        parcels.groupBy("bucket").applyInArrow(_match_bucket, from_arrow_schema(_FINDING))
+    findings = materialize_narrow(
+        parcels.groupBy("bucket").applyInArrow(_match_bucket, from_arrow_schema(_FINDING)), total
     )
     sizes = findings.where("n_shingles IS NOT NULL").groupBy("doc_id").max("n_shingles")
 
@@ -91,7 +95,7 @@ def choose_segments(texts: DataFrame, width: int, bands: Bands, hot_sets: int) -
         (costlier > F.min("spare").over(one_set)).alias("chosen"),
     )
     anchors = anchors.where("chosen AND anchor IS NOT NULL").drop("chosen").distinct()
-    return Choices(sizes.toDF("doc_id", "n_shingles"), anchors)
+    return Choices(sizes.toDF("doc_id", "n_shingles"), anchors, total)
 
 
 def _signed(batches: Iterator[pa.RecordBatch], width: int, bands: Bands):
@@ -111,7 +115,7 @@ def _signed(batches: Iterator[pa.RecordBatch], width: int, bands: Bands):
         yield described, segments.signatures.view(np.int64) & ~1 | sides[owners], ids[owners]
 
 
-def _survey(texts: DataFrame, width: int, bands: Bands, share: float) -> tuple[pa.Table, float]:
+def _estimates(texts: DataFrame, width: int, bands: Bands, share: float) -> tuple[pa.Table, float]:
     """Estimate the hot signatures, and the number of all. Both affect only how work is spread."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,16 +123,14 @@ def _survey(texts: DataFrame, width: int, bands: Bands, share: float) -> tuple[p
             yield pa.record_batch({"signature": signatures, "doc_id": owners})
 
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48)) < share * (1 << 48))
-    counted = (
-        sample.hint("rebalance")
-        .mapInArrow(listed, "signature long, doc_id long")
+    counted = materialize_narrow(
+        sample.mapInArrow(listed, "signature long, doc_id long")
         .groupBy("signature")
         .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("seen"))
         .withColumn("cost", F.ceil(F.col("seen") / share))
     )
-    with spilled(texts.sparkSession, counted) as counted:
-        hot = counted.where(F.col("seen") >= HOT_IN_SAMPLE).orderBy(F.desc("seen"), "signature")
-        return hot.limit(MAX_HOT_SIGNATURES).toArrow(), counted.agg(F.sum("cost")).first()[0] or 0
+    hot = counted.where(F.col("seen") >= HOT_IN_SAMPLE).orderBy(F.desc("seen"), "signature")
+    return hot.limit(MAX_HOT_SIGNATURES).toArrow(), counted.agg(F.sum("cost")).first()[0] or 0
 
 
 def _by_bucket(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> dict:
