@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,12 @@ from hoopline.llm.components import connected_components
 from hoopline.llm.expressions import whole_text
 from hoopline.llm.frames import IdSet, broadcast_if_small, materialize_narrow
 from hoopline.llm.pigeonhole import Bands, merged_labels
-from hoopline.llm.shared_segments import SCAN_BATCH_BYTES, choose_segments
+from hoopline.llm.shared_segments import (
+    BUCKET_SIGNATURES,
+    SCAN_BATCH_BYTES,
+    by_bucket,
+    choose_segments,
+)
 from hoopline.llm.shingles import mix, shingle_sets
 from hoopline.operators.joins import as_lookup, matching
 from hoopline.scratch import materialize, materialize_only
@@ -114,6 +120,14 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
+def _count_private(parcels: pa.Table) -> pa.Table:
+    """Each owner's signatures that nobody else has. A clash can only lower that, which is safe."""
+    signatures, owners = (pc.list_flatten(parcels[c]).to_numpy() for c in ("signatures", "owners"))
+    _, firsts, counts = np.unique(signatures, return_index=True, return_counts=True)
+    sets, private = np.unique(owners[firsts[counts == 1]], return_counts=True)
+    return pa.table({"set": sets, "private": private})
+
+
 class _BlockJoin:
     def __init__(
         self, texts: DataFrame, width: int, threshold: float, block_shingles: int, about: float
@@ -178,33 +192,30 @@ class _BlockJoin:
         X and Y can link only if X's shared shingles reach the threshold against all of X's plus Y's
         private ones. That rules out filled-in copies of a form, which match in many segments.
         """
-        width = self._width
+        width, weight = self._width, members.agg(F.sum("weight")).first()[0]
+        buckets = math.ceil((weight or 1) / BUCKET_SIGNATURES)
 
-        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in balanced(batches, "text", SCAN_BATCH_BYTES):
                 sets = shingle_sets(batch["text"], width)
-                owners = np.repeat(np.arange(len(batch)), sets.sizes)
-                in_cell = (sets.tokens + mix(batch["cell"].to_numpy())[owners]).view(np.int64)
-                lists = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), in_cell)
-                yield batch.drop_columns("text").append_column("shingles", lists)
-
-        rows = self._with_texts(members.select("doc_id", "cell"))
-        sets = rows.select("doc_id", "text_key", "cell", "text").mapInArrow(
-            shingles, "doc_id long, text_key long, cell long, shingles array<long>"
-        )
-        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+                cells, owners = (batch[c].to_numpy().repeat(sets.sizes) for c in ("cell", "set"))
+                in_cell = (sets.tokens + mix(cells)).view(np.int64)
+                yield pa.record_batch(by_bucket(in_cell, owners, buckets))
+
+        rows = self._with_texts(members.select("doc_id", "cell", "weight"))
+        rows = rows.withColumn("set", F.xxhash64("doc_id", "text_key", "cell"))
         private = (
-            sets.select("set_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
-            .where("sets = 1")
-            .groupBy("set_id")
-            .agg(F.count("*").alias("private"))
+            rows.select("set", "cell", "text")
+            .mapInArrow(post, "bucket long, signatures array<int>, owners array<long>")
+            .groupBy("bucket")
+            .applyInArrow(_count_private, "set long, private long")
+            .groupBy("set")
+            .agg(F.sum("private").alias("private"))
         )
-        sizes = sets.select("set_id", "doc_id", "cell", F.size("shingles").alias("size"))
-        room = F.ceil((F.col("size") - F.col("private")) / self._threshold) - F.col("size")
+        size = F.col("weight") - DOCUMENT_SHINGLES
+        room = F.ceil((size - F.col("private")) / self._threshold) - size
         return (
-            sizes.join(private, "set_id", "left")
+            rows.join(private, "set", "left")
             .fillna(0, ["private"])
             .groupBy("doc_id", "cell")
             .agg(F.min("private").alias("private"), F.max(room).alias("room"))

@@ -76,7 +76,7 @@ def choose_segments(texts: DataFrame, width: int, bands: Bands, hot_sets: int) -
             for rows in (described, resolved):
                 bucket = (mix(np.asarray(rows["doc_id"])) % buckets).view(np.int64)
                 yield from _filled(rows | {"bucket": bucket}, _PARCEL).to_batches()
-            parcels = _by_bucket(signatures[~is_hot], owners[~is_hot], buckets)
+            parcels = by_bucket(signatures[~is_hot], owners[~is_hot], buckets)
             yield from _filled(parcels, _PARCEL).to_batches()
 
     parcels = texts.mapInArrow(post, from_arrow_schema(_PARCEL))
@@ -133,7 +133,7 @@ def _estimates(texts: DataFrame, width: int, bands: Bands, share: float) -> tupl
     return hot.limit(MAX_HOT_SIGNATURES).toArrow(), counted.agg(F.sum("cost")).first()[0] or 0
 
 
-def _by_bucket(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> dict:
+def by_bucket(signatures: np.ndarray, owners: np.ndarray, buckets: int) -> dict:
     """The upper half of a signature picks its bucket, so only the lower half need travel."""
     placed = np.sort((signatures >> 32) % buckets << 32 | np.arange(len(signatures)))
     order = placed & 0xFFFFFFFF
