@@ -23,6 +23,8 @@ ROW_BYTES = 64
 # A batch is scanned, and its results are built, in steps of these sizes.
 WINDOW_BYTES = 1 << 18
 PART_WORDS = 1 << 17
+# Returning less memory than this to the system costs more in page faults than it saves.
+RELEASE_BYTES = 1 << 20
 
 ASCII_SPACES = b" \t\n\v\f\r"
 CLOSING_MARKS = b",.;:!?"
@@ -94,7 +96,8 @@ def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Join the batches, and give their memory back before work on the result begins."""
     joined = pa.concat_batches(held)
     held.clear()
-    release_memory()
+    if joined.nbytes >= RELEASE_BYTES:
+        release_memory()
     return joined
 
 
