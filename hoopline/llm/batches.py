@@ -17,7 +17,7 @@ ship_with_tasks(__name__)
 
 _TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TRANSFER_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 32 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 # A batch is scanned, and its results are built, in steps of these sizes.
