@@ -2,6 +2,9 @@
 
 The turns that both conversations begin with are rendered once, as the prompt. The rest of each is
 its completion, with a mask that marks what the assistant says, since only that is trained on.
+
+Each text is shuffled once. What the parts of a long conversation must know of each other travels as
+a few numbers.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from hoopline.operators.joins import as_lookup
 
 LAST_TURN = (1 << 63) - 1
 PART_TURN_BITS = 10
+SIDES = ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -51,36 +55,27 @@ def format_preferences(
     last part. A null ``conv_id`` is a conversation like any other. Markers inside texts are left as
     they are and do not affect the masks.
     """
-    messages = _messages(chosen, "chosen", template).unionByName(
-        _messages(rejected, "rejected", template), allowMissingColumns=True
-    )
-    merged = messages.groupBy("pair", "place").agg(
-        (F.count("chosen") > 0).alias("chosen"), (F.count("rejected") > 0).alias("rejected")
+    parts = _parts(_messages(chosen, True, template).union(_messages(rejected, False, template)))
+    differing = F.zip_with(*SIDES, lambda a, b: ~a.eqNullSafe(b))
+    parts = parts.withColumn("differs_at", F.array_position(differing, True).cast("int"))
+
+    prompt_turns = (
+        F.when(F.col("part") > F.col("fork_part"), 0)
+        .when(F.col("part") == F.col("fork_part"), F.col("differs_at") - 1)
+        .otherwise(F.size("chosen"))
     )
-    is_trained = F.col("place.role") == template.trained_role
-    turn = F.nullif(F.col("place.turn"), F.lit(LAST_TURN))
-    forks = merged.groupBy("pair").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("place"))).alias("fork"),
-        F.max(F.when(is_trained & F.col("chosen"), F.col("place"))).alias("chosen"),
-        F.max(F.when(is_trained & F.col("rejected"), F.col("place"))).alias("rejected"),
-        F.max(turn).alias("last_turn"),
+    completions = (F.slice(s, F.col("prompt_turns") + 1, F.size(s)).alias(s) for s in SIDES)
+    # Joining on the key that the parts were gathered by leaves their texts where they are.
+    divided = (
+        parts.join(as_lookup(_forks(parts, template)), ["pair", "part"])
+        .withColumn("prompt_turns", prompt_turns)
+        .withColumn("prompt", F.slice("chosen", 1, F.col("prompt_turns")))
+        .select("pair.conv_id", "part", "prompt_turns", "prompt", *completions, "trainable")
     )
-    trainable = F.coalesce(F.expr("chosen >= fork AND rejected >= fork"), F.lit(False))
-    forks = forks.select("pair", "fork", "last_turn", trainable.alias("trainable"))
-
-    part = F.shiftright(F.greatest(F.coalesce(turn, "last_turn"), F.lit(0)), PART_TURN_BITS)
-    shared = F.coalesce(F.col("place") < F.col("fork"), F.lit(True))
-    sides = {"prompt": shared, **{side: ~shared & F.col(side) for side in ("chosen", "rejected")}}
-    gathered = {side: F.collect_list(F.when(on, F.col("place"))) for side, on in sides.items()}
-    parts = (
-        merged.join(as_lookup(forks), "pair")
-        .groupBy(F.col("pair.conv_id").alias("conv_id"), part.alias("part"), "trainable")
-        .agg(*(F.sort_array(messages).alias(side) for side, messages in gathered.items()))
-    )
-    return parts.select(
+    return divided.select(
         "conv_id",
         "part",
-        F.size("prompt").alias("prompt_turns"),
+        "prompt_turns",
         _rendered("prompt", template).alias("prompt"),
         _rendered("chosen", template).alias("chosen"),
         _mask("chosen", template).alias("chosen_mask"),
@@ -90,15 +85,57 @@ def format_preferences(
     )
 
 
-def _messages(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    """A message's ``place`` both identifies and orders it. As a struct, a null id still joins."""
-    place = F.struct(
-        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
+def _messages(turns: DataFrame, is_chosen: bool, template: ChatTemplate) -> DataFrame:
+    """A ``message`` sorts by turn, role and text. Inside the struct ``pair``, a null id joins."""
+    turn = F.col("turn").cast("long")
+    message = F.struct(
+        F.coalesce(turn, F.lit(LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         whole_text("text").alias("text"),
     )
-    pair = F.struct("conv_id")
-    return turns.select(pair.alias("pair"), place.alias("place"), F.lit(True).alias(side))
+    return turns.select(
+        F.struct("conv_id").alias("pair"),
+        turn.alias("turn"),
+        message.alias("message"),
+        F.lit(is_chosen).alias("is_chosen"),
+    )
+
+
+def _parts(messages: DataFrame) -> DataFrame:
+    """One row per ``pair`` and ``part``, with its ``chosen`` and ``rejected`` messages in order."""
+    part = F.shiftright(F.greatest("turn", F.lit(0)), PART_TURN_BITS)
+    far = messages.where(F.col("turn") >= 1 << PART_TURN_BITS)
+    last_turns = far.groupBy("pair").agg(F.max("turn").alias("turn"))
+    unnumbered = messages.where("turn IS NULL").drop("turn")
+    placed = messages.where("turn IS NOT NULL").unionByName(
+        unnumbered.join(as_lookup(last_turns), "pair", "left")
+    )
+
+    def gathered(on_side: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(on_side, F.col("message"))))
+
+    return placed.groupBy("pair", part.alias("part")).agg(
+        gathered(F.col("is_chosen")).alias("chosen"),
+        gathered(~F.col("is_chosen")).alias("rejected"),
+    )
+
+
+def _forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part, the ``fork_part`` where its pair first differs, and if it is ``trainable``."""
+
+    def place(position: Column) -> Column:
+        return F.when(position > 0, F.struct("part", position.alias("position")))
+
+    def last_trained(side: str) -> Column:
+        trained = F.transform(side, lambda m, at: F.when(m.role == template.trained_role, at + 1))
+        return F.max(place(F.array_max(trained)))
+
+    fork = F.min(place(F.col("differs_at")))
+    trainable = (last_trained("chosen") >= fork) & (last_trained("rejected") >= fork)
+    pairs = parts.groupBy("pair").agg(
+        fork["part"].alias("fork_part"), F.coalesce(trainable, F.lit(False)).alias("trainable")
+    )
+    return parts.select("pair", "part").join(as_lookup(pairs), "pair")
 
 
 def _turn_texts(messages: str, template: ChatTemplate) -> Column:

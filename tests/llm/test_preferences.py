@@ -77,3 +77,12 @@ def test_a_very_long_conversation_comes_in_parts(spark):
     answers = [answer for row in rows for answer in trained(row, "chosen")]
     assert answers == [f"{n}]" for n in range(1_501, 3_000, 2)]
     assert "".join(row.rejected for row in rows) == "[a:no] "
+
+
+def test_parts_after_the_fork_are_completions_even_if_equal(spark):
+    ending = [(1, 2_000, "a", "same"), (1, None, "u", "bye")]
+    rows = formatted(spark, [(1, 0, "u", "yes"), *ending], [(1, 0, "u", "no"), *ending])
+    assert [(row.part, row.prompt, row.chosen, row.rejected, row.trainable) for row in rows] == [
+        (0, "", "[u:yes] ", "[u:no] ", True),
+        (1, "", "[a:same] [u:bye] ", "[a:same] [u:bye] ", True),
+    ]
