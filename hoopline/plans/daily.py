@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import threading
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from hoopline import defaults
 from hoopline.models.win_model import BASIC_BOOSTING, CALIBRATED_BOOSTING, Boosting
 from hoopline.plans import careers, game_loads, modelling_tables, predictions
-from hoopline.scratch import tidying_up
+from hoopline.scratch import spilled, tidying_up
 from hoopline.session import small_frame
+from hoopline.sources.box_scores import triaged_nested
 from hoopline.sources.landed import Landing
 from hoopline.sources.tables import BUCKETS
 from hoopline.sources.warehouse import Warehouse
@@ -103,13 +104,20 @@ class Stages:
     def _game_feeds(self) -> tuple[Warehouse, DataFrame, DataFrame]:
         return self.warehouse, self.landing.game_log, self.landing.box_replies
 
+    @property
+    def nested_replies(self) -> DataFrame:
+        return self.landing.box_replies
+
+    def _nested_feeds(self) -> tuple[Warehouse, DataFrame, DataFrame]:
+        return self.warehouse, self.landing.game_log, self.nested_replies
+
     def season_backfill(self) -> None:
         """Load the current season's game log and tabular box scores, sparing archived finals."""
         game_loads.backfill_season(*self._game_feeds(), self.season, keep_archived=True)
 
     def player_advanced_load(self) -> None:
         """Load the current season's wide player and team tables."""
-        game_loads.load_advanced(*self._game_feeds(), self.season, self.league)
+        game_loads.load_advanced(*self._nested_feeds(), self.season, self.league)
 
     def career_stats_refresh(self) -> None:
         """Rebuild the season lines and career totals of active players."""
@@ -130,11 +138,11 @@ class Stages:
 
     def model_dataset_rebuild(self) -> None:
         """Rebuild both modelling tables from raw replies."""
-        modelling_tables.rebuild(*self._game_feeds(), self.settings.seasons, self.settings.as_of)
+        modelling_tables.rebuild(*self._nested_feeds(), self.settings.seasons, self.settings.as_of)
 
     def model_dataset_update(self) -> None:
         """Add unseen games to both modelling tables."""
-        modelling_tables.update(*self._game_feeds(), self.settings.seasons, self.settings.as_of)
+        modelling_tables.update(*self._nested_feeds(), self.settings.seasons, self.settings.as_of)
 
     def win_model_train(self) -> None:
         """Train, test and save the 11-feature win model."""
@@ -156,6 +164,21 @@ class Stages:
         )
 
 
+class _SharingStages(Stages):
+    """Stages that parse the nested replies once, when first needed, and keep them for the run."""
+
+    def __init__(
+        self, landing: Landing, warehouse: Warehouse, settings: DailySettings, run: ExitStack
+    ) -> None:
+        super().__init__(landing, warehouse, settings)
+        self._run = run
+
+    @cached_property
+    def nested_replies(self) -> DataFrame:
+        parsed = triaged_nested(self.landing.box_replies)
+        return self._run.enter_context(spilled(self.landing.spark, parsed))
+
+
 def table_counts(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each of the ``DAILY_TABLES``; 0 for one never written."""
     counts = [
@@ -172,7 +195,7 @@ class _Run:
 
     def __init__(self, stages: Stages, run_id: str) -> None:
         self._stages, self._id = stages, run_id
-        self._table, self._writing = stages.warehouse.run_log, threading.Lock()
+        self._table = stages.warehouse.run_log
         entries = self._table.read().where(F.col("run_id") == run_id)
         done = entries.where(F.col("outcome") == FINISHED).agg(F.collect_set("stage"))
         self._finished = set(done.first()[0])
@@ -198,8 +221,7 @@ class _Run:
     def _record(self, stage: str, outcome: str, detail: str | None = None) -> None:
         log.info("run %s: %s %s", self._id, stage, outcome)
         entry = (self._id, stage, outcome, detail, datetime.now(UTC))
-        with self._writing:
-            self._table.append(small_frame(self._table.spark, [entry], self._table.spec.columns))
+        self._table.append(small_frame(self._table.spark, [entry], self._table.spec.columns))
 
 
 def run_daily(
@@ -217,9 +239,10 @@ def run_daily(
     landing, warehouse = Landing(spark, input_folder), Warehouse(spark, output_folder, buckets)
     digest = hashlib.sha256(repr((input_folder, landing.summary(), settings)).encode()).hexdigest()
     run_id = f"{settings.as_of}-{digest[:12]}"
-    run = _Run(Stages(landing, warehouse, settings), run_id)
-    for stage in STAGES:
-        run.attempt(stage)
+    with ExitStack() as shared:
+        run = _Run(_SharingStages(landing, warehouse, settings, shared), run_id)
+        for stage in STAGES:
+            run.attempt(stage)
     if run.failures:
         raise ExceptionGroup(f"run {run_id} is unfinished; start it again", run.failures)
     return table_counts(warehouse)

@@ -209,7 +209,7 @@ def load_advanced(
     With a ``league``, the games of all others stay as they are.
     """
     games = materialize(of_league(season_games(game_log, season), league))
-    content = {**box_scores.wide_player_content(), "teams": layouts.wide_teams()}
+    content = box_scores.wide_content()
     checked = materialize(triaged_for(games, replies, box_scores.NESTED_ENDPOINTS, **content))
     boxes = materialize(
         checked.where(is_valid())

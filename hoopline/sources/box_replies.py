@@ -81,17 +81,25 @@ def decoded(replies: DataFrame, endpoints: Sequence[str], **content: Column) ->
 
 
 def triaged(replies: DataFrame, endpoints: Sequence[str], **content: Column) -> DataFrame:
-    """Like ``decoded``, but invalid replies stay, with verdict and body, to be quarantined."""
+    """Like ``decoded``, but invalid replies stay, with verdict and body, to be quarantined.
+
+    The result can stand in for the raw replies wherever no other content is asked for. Several jobs
+    can thus share one parse.
+    """
+    about = ("game_id", "endpoint", *REPLY_ORDER, "verdict")
+    if _are_triaged(replies):
+        return replies.where(F.col("endpoint").isin(*endpoints)).select(*about, "body", *content)
     return judged(replies, endpoints).select(
-        "game_id",
-        "endpoint",
-        *REPLY_ORDER,
-        "verdict",
+        *about,
         F.when(~is_valid(), F.col("body")).alias("body"),
         *[F.when(is_valid(), column).alias(name) for name, column in content.items()],
     )
 
 
+def _are_triaged(replies: DataFrame) -> bool:
+    return {"game_id", "verdict"} <= set(replies.columns) and "request_key" not in replies.columns
+
+
 def newest_replies(valid: DataFrame) -> DataFrame:
     """The newest of the decoded replies per game and endpoint.
 
@@ -114,7 +122,7 @@ def triaged_for(
     are decoded where they are read, and the narrow rows are joined.
     """
     wanted = games.select("game_id")
-    if wanted.count() > MAX_BROADCAST_GAMES:
+    if _are_triaged(replies) or wanted.count() > MAX_BROADCAST_GAMES:
         return triaged(replies, endpoints, **content).join(wanted, "game_id", "left_semi")
     few = replies.join(F.broadcast(wanted.toDF("request_key")), "request_key", "left_semi")
     return triaged(few, endpoints, **content)

@@ -11,7 +11,7 @@ from hoopline.functions.dates import season_year
 from hoopline.functions.nested import first_per_id, flattened
 from hoopline.schemas import METRICS
 from hoopline.sources import box_layouts as layouts
-from hoopline.sources.box_replies import decoded, from_newest, newest_replies
+from hoopline.sources.box_replies import decoded, from_newest, newest_replies, triaged
 
 NESTED_ENDPOINTS = ("traditional", "advanced")
 
@@ -97,6 +97,16 @@ def wide_player_content() -> dict[str, Column]:
     }
 
 
+def wide_content() -> dict[str, Column]:
+    """What the wide player and team tables need decoded from the nested replies."""
+    return {**wide_player_content(), "teams": layouts.wide_teams()}
+
+
+def triaged_nested(replies: DataFrame) -> DataFrame:
+    """The nested replies, with all that the wide tables and the modelling tables take from them."""
+    return triaged(replies, NESTED_ENDPOINTS, **wide_content(), **side_content())
+
+
 def wide_player_rows(games: DataFrame) -> DataFrame:
     """One row per game and player, with ``statistics_*`` and ``statistics_adv_*`` side by side.
 

@@ -8,6 +8,9 @@ from hoopline.models.win_model import Boosting, WinModel
 from hoopline.plans.daily import STAGES, DailySettings, Stages, run_daily
 from hoopline.plans.predictions import BASIC_MODEL
 from hoopline.queries.daily import FULL_DAILY_RUN_SQL
+from hoopline.scratch import materialize
+from hoopline.sources import box_scores
+from hoopline.sources.box_replies import triaged_for
 from tests.comparing import assert_matches_sql, data_files, rows_of
 from tests.stopping import Stopped
 
@@ -56,3 +59,15 @@ def test_a_run_with_the_same_settings_loads_files_that_have_landed_since(
         counts.append(rows_of(result))
     assert counts[0] != counts[1]
     assert_matches_sql(result, FULL_DAILY_RUN_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("content", [box_scores.wide_content, box_scores.side_content])
+def test_replies_that_were_parsed_once_stand_in_for_raw_ones(odd, content):
+    parsed = materialize(box_scores.triaged_nested(odd.box_replies))
+    assert parsed.where("verdict = 'valid' AND body IS NOT NULL").isEmpty()
+    games = materialize(odd.game_log.select("game_id").where("crc32(game_id) % 2 = 0").distinct())
+    raw, shared = (
+        triaged_for(games, replies, box_scores.NESTED_ENDPOINTS, **content()).collect()
+        for replies in (odd.box_replies, parsed)
+    )
+    assert raw and sorted(map(str, shared)) == sorted(map(str, raw))
