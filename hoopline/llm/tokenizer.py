@@ -14,9 +14,11 @@ import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,10 @@ from hoopline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-LIBRARY_CALL_BYTES = 32 << 10
+LIBRARY_CALL_BYTES = 64 << 10
+BYTE_LEVEL_SPACE = "Ġ"
+# Words in which one token begins with a space, and those in which one has an end-of-word suffix.
+ONE_START, ONE_END = r"^ [\p{L}!-~]+$", r"^ \p{L}+$"
 # Has every kind of cut, beside the characters that tokenizers like to join across one.
 PROBE_TEXT = "It's 12 o'clock,sharp.\n\n  Two  words;\tthen (more)!?\r\nA.b ... été \n end. "
 
@@ -83,50 +88,93 @@ def _apply(
     return F.arrow_udf(tokenize, result_type)(whole_text(text))
 
 
-Encoder = Callable[[list[str]], list[list[int]]]
+class _Library(NamedTuple):
+    """If tokens mark words, ``word_bounds`` parts the ids of words that match ``plain_word``."""
 
+    encode: Callable[[list[str]], list[list[int]]]
+    word_bounds: Callable[[np.ndarray], np.ndarray] | None = None
+    plain_word: str | None = None
 
-def _load_tokenizers(content: bytes) -> Encoder:
-    from tokenizers import Tokenizer
+
+def _load_tokenizers(content: bytes) -> _Library:
+    from tokenizers import Tokenizer, pre_tokenizers
 
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = Tokenizer.from_buffer(content)
     library.no_truncation()
     library.no_padding()
-    return lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    tokens, suffix = library.get_vocab(), getattr(library.model, "end_of_word_suffix", None) or ""
+    knows_all_bytes = all(byte + suffix in tokens for byte in pre_tokenizers.ByteLevel.alphabet())
+    steps = library.pre_tokenizer
+    steps = steps if isinstance(steps, pre_tokenizers.Sequence) else [steps]
+    if not (knows_all_bytes and any(isinstance(step, pre_tokenizers.ByteLevel) for step in steps)):
+        return _Library(encode)
+    marked = np.zeros(max(tokens.values()) + 1, bool)
+    for token, number in tokens.items():
+        marked[number] = token.endswith(suffix) if suffix else token.startswith(BYTE_LEVEL_SPACE)
+
+    def word_bounds(ids: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(marked[ids])
+        return np.append(0, marks + 1) if suffix else np.append(marks, len(ids))
+
+    return _Library(encode, word_bounds, ONE_END if suffix else ONE_START)
 
 
-def _load_sentencepiece(content: bytes) -> Encoder:
+def _load_sentencepiece(content: bytes) -> _Library:
     from sentencepiece import SentencePieceProcessor
 
-    return SentencePieceProcessor(model_proto=content, num_threads=1).encode
+    return _Library(SentencePieceProcessor(model_proto=content, num_threads=1).encode)
 
 
 _LOADERS = {".json": _load_tokenizers, ".model": _load_sentencepiece}
 
 
 class _Tokenizer:
-    def __init__(self, encode: Encoder) -> None:
-        self._encode = encode
+    def __init__(self, library: _Library) -> None:
+        self._encode, self._word_bounds, plain_word = library
         probe = split_words(pa.array([PROBE_TEXT]))
-        by_word = chain.from_iterable(encode(probe.distinct.take(probe.codes).to_pylist()))
-        self._split = split_words if [list(by_word)] == encode([PROBE_TEXT]) else uncut
+        by_word = chain.from_iterable(self._encode(probe.distinct.take(probe.codes).to_pylist()))
+        cuts_are_safe = [list(by_word)] == self._encode([PROBE_TEXT])
+        self._split = split_words if cuts_are_safe else uncut
+        self._plain_word = plain_word if cuts_are_safe else None
 
     def counts(self, texts: pa.Array) -> Iterator[pa.Array]:
         words = self._split(texts)
-        sizes = np.fromiter(map(len, chain.from_iterable(self._encoded(words.distinct))), np.int32)
+        sizes = pc.binary_length(self._word_ids(words.distinct)).to_numpy() // ID_TYPE.itemsize
         for codes, bounds in words.in_parts():
             yield pa.array(np.diff(bounds_of(sizes[codes])[bounds]))
 
     def ids(self, texts: pa.Array) -> Iterator[pa.Array]:
         words = self._split(texts)
-        sizes, ids = [], [np.empty(0, ID_TYPE)]
-        for lists in self._encoded(words.distinct):
-            sizes.extend(map(len, lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-        return words.joined(from_buffers(np.concatenate(ids), bounds_of(sizes)))
-
-    def _encoded(self, words: pa.Array) -> Iterator[list[list[int]]]:
-        for some in balanced_arrays([words], LIBRARY_CALL_BYTES):
-            yield self._encode(some.to_numpy(zero_copy_only=False).tolist())
+        return words.joined(self._word_ids(words.distinct))
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as a binary."""
+        plain = np.zeros(len(words), bool)
+        if self._plain_word:
+            plain = np.asarray(pc.match_substring_regex(words, self._plain_word))
+        encoded = [
+            encode(some.to_numpy(zero_copy_only=False).tolist())
+            for encode, chosen in ((self._as_one_text, plain), (self._one_by_one, ~plain))
+            for some in balanced_arrays([words.filter(chosen)], LIBRARY_CALL_BYTES)
+        ]
+        places = np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1
+        return pa.chunked_array(encoded, pa.large_binary()).combine_chunks().take(places)
+
+    def _as_one_text(self, words: list[str]) -> pa.Array:
+        """Spares the library's cost per text, which is about that of encoding a word."""
+        ids = np.array(self._encode(["".join(words)])[0], ID_TYPE)
+        bounds = self._word_bounds(ids)
+        # Normalising can break a word in two, and then nothing shows which it was.
+        whole = len(bounds) == len(words) + 1
+        return from_buffers(ids, bounds) if whole else self._one_by_one(words)
+
+    def _one_by_one(self, words: list[str]) -> pa.Array:
+        lists = self._encode(words)
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return from_buffers(ids, bounds_of(list(map(len, lists))))

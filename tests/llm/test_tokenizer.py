@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,6 +47,16 @@ def test_no_token_spans_a_cut(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_that_are_encoded_together_keep_their_own_ids(spark, name):
+    chance = random.Random(1)
+    parts = [*"      \naabstéİĠΣ日1$'", "'s", "</w>", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(2_000)]
+    found = values(spark, texts, token_ids("text", vocabulary_path(name), 300))
+    expected = list(map(library_encoder(name), texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 def test_batches_are_split_and_merged_to_even_bytes():
     arrays = [pa.array(["x" * 936] * count) for count in (1, 1, 25, 3)]
     batches = balanced_arrays(arrays, 10 * (936 + ROW_BYTES))
