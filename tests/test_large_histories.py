@@ -24,3 +24,13 @@ def test_the_next_slate_is_published(odd, warehouse):
     predictions.predict_next_slate(warehouse, *feeds, AS_OF, boosting=FEW_TREES)
     chances = rows_of(warehouse.predictions_today.read(), "home_prob", "away_prob")
     assert chances and all(sum(pair) == pytest.approx(100, abs=0.011) for pair in chances)
+
+
+def test_explanations_build_the_training_rows_once(spark, odd_dir, monkeypatch):
+    builds, build = [], predictions.advanced_inputs
+    monkeypatch.setattr(predictions, "advanced_inputs", lambda t: builds.append(t) or build(t))
+    monkeypatch.setattr(models, "fit_calibrated", lambda *a: win_model.fit_calibrated(*a, FEW_TREES))
+    pushes = models.prediction_explanations(spark, odd_dir).toPandas()
+    moved = (pushes.probability - pushes.base_probability)[pushes.push_rank == 1]
+    assert len(builds) == 1 and len(moved)
+    assert pushes.contribution.sum() == pytest.approx(moved.sum())
