@@ -34,3 +34,8 @@ def test_explanations_build_the_training_rows_once(spark, odd_dir, monkeypatch):
     moved = (pushes.probability - pushes.base_probability)[pushes.push_rank == 1]
     assert len(builds) == 1 and len(moved)
     assert pushes.contribution.sum() == pytest.approx(moved.sum())
+
+
+def test_seasons_are_backtested(spark, odd_dir):
+    rows = models.walk_forward_backtest(spark, odd_dir).toPandas()
+    assert rows.probability.between(0, 1).all() and rows.probability.nunique() > 1
