@@ -39,3 +39,8 @@ def test_explanations_build_the_training_rows_once(spark, odd_dir, monkeypatch):
 def test_seasons_are_backtested(spark, odd_dir):
     rows = models.walk_forward_backtest(spark, odd_dir).toPandas()
     assert rows.probability.between(0, 1).all() and rows.probability.nunique() > 1
+
+
+def test_features_are_ranked(spark, odd_dir):
+    ranking = models.feature_importance_ranking(spark, odd_dir).toPandas()
+    assert len(ranking) == 43 and ranking.importance.sum() == pytest.approx(1)
