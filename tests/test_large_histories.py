@@ -44,3 +44,8 @@ def test_seasons_are_backtested(spark, odd_dir):
 def test_features_are_ranked(spark, odd_dir):
     ranking = models.feature_importance_ranking(spark, odd_dir).toPandas()
     assert len(ranking) == 43 and ranking.importance.sum() == pytest.approx(1)
+
+
+def test_streamed_fixtures_are_scored(spark, odd_dir):
+    chances = streams.stream_fixture_scoring(spark, odd_dir).toPandas().home_probability
+    assert len(chances) and chances.between(0, 1).all()
