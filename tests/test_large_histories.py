@@ -49,3 +49,8 @@ def test_features_are_ranked(spark, odd_dir):
 def test_streamed_fixtures_are_scored(spark, odd_dir):
     chances = streams.stream_fixture_scoring(spark, odd_dir).toPandas().home_probability
     assert len(chances) and chances.between(0, 1).all()
+
+
+def test_confidence_labels_are_checked(spark, odd_dir):
+    labels = models.confidence_label_reliability(spark, odd_dir).toPandas()
+    assert len(labels) == 4 and set(labels.total_picks) == {labels.picks.sum()} != {0}
