@@ -54,3 +54,9 @@ def test_streamed_fixtures_are_scored(spark, odd_dir):
 def test_confidence_labels_are_checked(spark, odd_dir):
     labels = models.confidence_label_reliability(spark, odd_dir).toPandas()
     assert len(labels) == 4 and set(labels.total_picks) == {labels.picks.sum()} != {0}
+
+
+def test_a_loaded_model_scores_like_the_fitted_one(spark, odd_dir):
+    rows = models.saved_model_scoring(spark, odd_dir).toPandas()
+    assert (rows.probability_fitted == rows.probability_loaded).all()
+    assert rows.probability_loaded.nunique() > 1
