@@ -60,3 +60,9 @@ def test_a_loaded_model_scores_like_the_fitted_one(spark, odd_dir):
     rows = models.saved_model_scoring(spark, odd_dir).toPandas()
     assert (rows.probability_fitted == rows.probability_loaded).all()
     assert rows.probability_loaded.nunique() > 1
+
+
+def test_the_basic_model_is_tested_and_saved(spark, odd, tmp_path):
+    trained = predictions.train_basic(odd.stored_team_stats, str(tmp_path), FEW_TREES)
+    assert 0 < trained.measures.accuracy <= 1
+    assert win_model.WinModel.load(spark, str(tmp_path)).features == BASIC_FEATURES
