@@ -66,3 +66,13 @@ def test_the_basic_model_is_tested_and_saved(spark, odd, tmp_path):
     trained = predictions.train_basic(odd.stored_team_stats, str(tmp_path), FEW_TREES)
     assert 0 < trained.measures.accuracy <= 1
     assert win_model.WinModel.load(spark, str(tmp_path)).features == BASIC_FEATURES
+
+
+def test_the_daily_stages_train_and_predict(spark, odd, warehouse):
+    settings = daily.DailySettings(basic_boosting=FEW_TREES, calibrated_boosting=FEW_TREES)
+    stages = daily.Stages(odd, warehouse, settings)
+    stages.model_dataset_rebuild()
+    stages.win_model_train()
+    stages.next_slate_predictions()
+    assert win_model.WinModel.load(spark, warehouse.model_folder(predictions.BASIC_MODEL)).has_trees
+    assert not warehouse.predictions_today.read().isEmpty()
