@@ -76,3 +76,8 @@ def test_the_daily_stages_train_and_predict(spark, odd, warehouse):
     stages.next_slate_predictions()
     assert win_model.WinModel.load(spark, warehouse.model_folder(predictions.BASIC_MODEL)).has_trees
     assert not warehouse.predictions_today.read().isEmpty()
+
+
+def test_settings_are_compared(spark, odd_dir):
+    trials = models.win_model_tuning(spark, odd_dir).toPandas()
+    assert len(trials) == 6 and list(trials.log_loss[trials.is_best]) == [trials.log_loss.min()]
