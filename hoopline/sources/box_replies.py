@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.latest import newest
+from hoopline.operators.latest import newest, newest_of_wide
 from hoopline.sources import documents
 
 # The root key of each endpoint's reply.
@@ -100,12 +100,14 @@ def _are_triaged(replies: DataFrame) -> bool:
     return {"game_id", "verdict"} <= set(replies.columns) and "request_key" not in replies.columns
 
 
-def newest_replies(valid: DataFrame) -> DataFrame:
+def newest_replies(valid: DataFrame, wide: bool = False) -> DataFrame:
     """The newest of the decoded replies per game and endpoint.
 
-    Decoding comes first, so that bodies are parsed once and stay out of this shuffle.
+    Decoding comes first, so that bodies are parsed once and stay out of this shuffle. Content that
+    is ``wide``, as large as the bodies or larger, also stays out of every sort.
     """
-    return newest(valid, ["game_id", "endpoint"], REPLY_ORDER)
+    choose = newest_of_wide if wide else newest
+    return choose(valid, ["game_id", "endpoint"], REPLY_ORDER)
 
 
 def from_newest(endpoint: str, content: Column | str) -> Column:

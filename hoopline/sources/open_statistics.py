@@ -160,7 +160,8 @@ def flattened_player_statistics(replies: DataFrame) -> DataFrame:
     A tabular line's statistics are its cells, named by their headers.
     """
     players = F.coalesce(_nested_player_lines(), _tabular_player_lines())
-    boxes = newest_replies(decoded(replies, [*NESTED_ENDPOINTS, "tabular"], players=players))
+    valid = decoded(replies, [*NESTED_ENDPOINTS, "tabular"], players=players)
+    boxes = newest_replies(valid, wide=True)
     return player_rows(boxes, "game_id", "endpoint").select(
         "game_id", "endpoint", "player_id", F.inline(_leaves(F.col("nodes")))
     )

@@ -131,6 +131,19 @@ def test_new_player_columns_and_keys_are_flattened(replies):
     ]
 
 
+def test_the_newest_player_lines_are_kept_once_without_being_sorted(replies, capsys):
+    def scoring(points):
+        return traditional({"players": [{"personId": 1, "statistics": {"pts": points}}], **SIDE})
+
+    fetched = replies(scoring(4), scoring(6), ("traditional", "{"))
+    flat = flattened_player_statistics(fetched.union(fetched))
+    assert rows_of(flat, "player_id", "statistic", "number_value") == [(1, "pts", 6)]
+    flat.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    sorts = [step for step in steps if ") Sort" in step.strip().partition("\n")[0]]
+    assert sorts and not any("players" in step for step in sorts)
+
+
 def test_tabular_feeds_are_read_by_header_and_keep_their_request(spark):
     def answered(request, value, *bodies):
         return small_frame(spark, [(value, body) for body in bodies], f"{request}, body string")
