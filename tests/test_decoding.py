@@ -4,11 +4,12 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hoopline.schemas import LANDED
 from hoopline.session import small_frame
-from hoopline.sources import box_scores, raw_feeds
-from hoopline.sources.box_replies import judged
+from hoopline.sources import box_layouts, box_scores, documents, raw_feeds
+from hoopline.sources.box_replies import ROOTS, decoded, judged
 from hoopline.sources.open_statistics import flattened_player_statistics, flattened_team_statistics
 from tests.comparing import rows_of
 
@@ -36,6 +37,26 @@ def tabular(headers, *rows):
     return json.dumps({"resultSets": [{"headers": headers, "rowSet": rows}]})
 
 
+def listing(endpoint, *players):
+    """A reply whose players each have the given JSON members, as their statistics too."""
+    listed = ", ".join(f'{{{members}, "statistics": {{{members}}}}}' for members in players)
+    side = f'{{"teamId": 1, "statistics": {{"points": 9}}, "players": [{listed}]}}'
+    content = f'"homeTeam": {side}, "awayTeam": {json.dumps(SIDE)}'
+    if endpoint == "flat":
+        content = f'"playerStats": [{listed}], "teamStats": [{{}}, {{}}]'
+    return endpoint, f'{{"{ROOTS[endpoint][1:]}": {{{content}}}}}'
+
+
+def first_players(replies, endpoint):
+    players = {
+        "traditional": box_layouts.nested_players("traditional", box_layouts.PLAYER_STATISTICS),
+        "advanced": box_layouts.nested_players("advanced", box_layouts.ADVANCED_STATISTICS),
+        "flat": box_layouts.flat_players(),
+    }
+    lines = decoded(replies, [endpoint], player=F.to_json(players[endpoint][0]))
+    return [player for _, player in rows_of(lines, "reply_id", "player")]
+
+
 def test_verdicts(replies):
     cases = [
         ("unknown_endpoint", ("Advanced", None)),
@@ -83,6 +104,33 @@ def test_whole_numbers_in_any_notation_count_and_objects_are_no_text(replies):
     ]
 
 
+@pytest.mark.parametrize("endpoint", ["traditional", "advanced", "flat"])
+def test_well_typed_players_are_not_converted_leaf_by_leaf(replies, endpoint, monkeypatch):
+    members = '"personId": 7, "playerId": 7, "minutes": "31:55", "points": 12, "pace": 99.5'
+    fetched = replies(listing(endpoint, members))
+    monkeypatch.setattr(documents, "_read", lambda _, kind: F.raise_error("converted").cast(kind))
+    (player,) = map(json.loads, first_players(fetched, endpoint))
+    values = list(player.get("statistics", player).values())
+    assert player["player_id"] == 7
+    assert values[-2:] == ["31:55", 99.5 if endpoint == "advanced" else 12]
+
+
+@pytest.mark.parametrize("endpoint", ["traditional", "advanced", "flat"])
+def test_a_player_reads_the_same_beside_a_mistyped_one(replies, endpoint):
+    values = r"""null true 0 -0 -0.0 7 12.50 0.1 2e1 1e999 -1e999 9007199254740993 1e19 "" "7"
+        99999999999999999999 0.1234567890123456789012 "12.50" "NaN" "Infinity" "true" "{B}" "Åda"
+        "\ud83d" [] [1] {} {"en":"A"}""".split()
+    keys = ("personId", "playerId", "firstName", "name", "minutes", "points", "pace")
+    players = [f'"{key}": 3, "{key}" :  {value} ' for key in keys for value in values]
+    players += [f'"{key}":{value}' for key in keys for value in values]
+    mistyped = '"personId": "8", "playerId": "8"'
+    alone = replies(*[listing(endpoint, player) for player in players])
+    beside = replies(*[listing(endpoint, player, mistyped) for player in players])
+    expected = first_players(beside, endpoint)
+    assert len(expected) == len(players)
+    assert first_players(alone, endpoint) == expected
+
+
 def test_the_greater_id_wins_a_tie_and_a_bad_reply_overwrites_nothing(replies):
     scores = [traditional({"teamId": 1, "statistics": {"points": points}}) for points in (90, 91)]
     lines = box_scores.unified_team_lines(replies(*scores, ("traditional", "<html>")))
